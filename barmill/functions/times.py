@@ -37,7 +37,7 @@ def to_micros(time: str) -> str:
     return micros_between(EPOCH, f"CAST({time} AS TIMESTAMP_NTZ)")
 
 
-def from_micros(micros: str) -> str:
+def from_micros(micros: str | int) -> str:
     """Microseconds since 1970 as a timestamp."""
     return f"({EPOCH} + {MICROSECOND} * ({micros}))"
 

@@ -47,7 +47,8 @@ def select_period(bars: DataFrame, period: str, as_of: dt.date) -> DataFrame:
 def _distinct(bars: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Copies are merged before the shuffle as well as after it, so any number of them is harmless."""
     if columns:
-        bars = bars.selectExpr("symbol", bar_series(bars).time, *map(quote, columns))
+        series = bar_series(bars)
+        bars = bars.selectExpr(*series.keys, series.time, *map(quote, columns))
     return bars.distinct()
 
 

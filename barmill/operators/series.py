@@ -50,9 +50,13 @@ TRADES = Series(("symbol",), ("traded_at", "trade_id"))
 
 
 def bar_series(bars: DataFrame, time: str | None = None) -> Series:
-    """The series of a bar table, along ``time``; by default ``datetime`` if it is there, else ``date``."""
+    """The series of a bar table, along ``time``; by default ``datetime`` if it is there, else ``date``.
+
+    A table without a ``symbol`` column is a single series.
+    """
     time = time or ("datetime" if "datetime" in bars.columns else "date")
-    return Series(("symbol",), (time,), bounded=bars.schema[time].dataType.typeName() == "date")
+    keys = ("symbol",) if "symbol" in bars.columns else ()
+    return Series(keys, (time,), bounded=dict(bars.dtypes).get(time) == "date")
 
 
 @dataclass(frozen=True)

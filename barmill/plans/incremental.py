@@ -12,7 +12,7 @@ from barmill.operators.continuation import STATE, continue_indicators
 from barmill.operators.indicators import DEFAULT_FEATURES, FeatureSpec, curated_indicators
 from barmill.operators.revisions import as_current_bars, fold_current_bars
 from barmill.operators.series import bar_series
-from barmill.sources.versioned import VersionedTable
+from barmill.sources.versioned import Merge, VersionedTable
 
 _TAIL = "tail"
 
@@ -65,4 +65,4 @@ def merge_delivery(deliveries: DataFrame, table: VersionedTable, run_date: dt.da
     A bar takes the values of its latest delivery. Runs may be merged in any order and more than once.
     """
     delivery = as_current_bars(deliveries.where(F.col("run_date") == run_date))
-    table.merge(delivery, F.trunc("date", "quarter"), fold_current_bars)
+    table.merge(delivery, Merge(("symbol", "date"), F.trunc("date", "quarter"), fold_current_bars))

@@ -3,7 +3,7 @@
 import json
 from collections import defaultdict
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
 import pyarrow as pa
@@ -39,11 +39,12 @@ _CATALOGUE_LISTING = pa.schema(
 
 @dataclass(frozen=True)
 class Checkpoint:
-    """The name of a suite, the path of the table that it checks, and what to do with the results."""
+    """A suite's name, the path and series keys of the table to check, and what to do with the results."""
 
     name: str
     suite: str
     table: str
+    keys: tuple[str, ...] = ("symbol",)
     actions: tuple[str, ...] = (STORE_RESULTS, REFRESH_REPORT)
 
 
@@ -55,8 +56,10 @@ def save_checkpoint(store: QualityStore, checkpoint: Checkpoint) -> str:
 def run_checkpoint(store: QualityStore, name: str, run_name: str, table: DataFrame | None = None) -> Verdict:
     """Run a saved checkpoint on its own table, or on ``table`` instead."""
     checkpoint = Checkpoint(**json.loads(store.load("checkpoints", name)))
-    suite = store.load_suite(checkpoint.suite)
-    results = evaluate(read_table(store.spark, checkpoint.table) if table is None else table, suite, keys=store.keys)
+    store, suite = replace(store, keys=tuple(checkpoint.keys)), store.load_suite(checkpoint.suite)
+    if table is None:
+        table = read_table(store.spark, checkpoint.table)
+    results = evaluate(table, suite, keys=store.keys)
     if STORE_RESULTS in checkpoint.actions:
         results = store.record(results, [suite.name], run_name)
     (verdict,) = store.verdicts(results, [suite.name], run_name)
@@ -71,7 +74,7 @@ def author_suite(store: QualityStore, suite: Suite, table_path: str, checkpoint:
     Returns the rules as loaded again, each with its number of ``failed_symbols``.
     """
     store.save_suite(suite)
-    save_checkpoint(store, Checkpoint(checkpoint, suite.name, table_path))
+    save_checkpoint(store, Checkpoint(checkpoint, suite.name, table_path, store.keys))
     saved = store.load_suite(suite.name)
     rules = [
         (index, rule.kind, rule.column, rule.min_value, rule.max_value, rule.strict_min)

@@ -35,6 +35,21 @@ class Version:
     batch_id: int | None = None
 
 
+@dataclass(frozen=True)
+class Merge:
+    """How changes are folded into a table.
+
+    Attributes:
+        keys: Stored rows are affected by the changes that are equal in these never-null columns.
+        partition: A row's partition, such as its day or symbol bucket. It must follow from the keys.
+        combine: Turns the affected stored rows and the changes into the rows that replace them.
+    """
+
+    keys: tuple[str, ...]
+    partition: Column
+    combine: Callable[[DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A table below ``root`` whose readers always see one whole version."""
@@ -78,34 +93,27 @@ class VersionedTable:
         base = base or self.current()
         self._commit(base, df, base.folders | self._write_partitions(df, partition))
 
-    def merge(
-        self,
-        changes: DataFrame,
-        partition: Column,
-        combine: Callable[[DataFrame], DataFrame],
-        batch_id: int | None = None,
-    ) -> None:
-        """Fold ``changes`` into the partitions that they touch.
+    def merge(self, changes: DataFrame, merge: Merge, batch_id: int | None = None) -> None:
+        """Fold ``changes`` into the table, rewriting only the partitions that they touch.
 
-        Args:
-            changes: New rows. Stored columns that they lack are null.
-            partition: A row's partition, such as its day or symbol bucket. Never null.
-            combine: Turns the stored and the new rows of the touched partitions into their new content.
-            batch_id: The number of a stream's batch. A batch that is delivered again changes nothing.
+        ``batch_id`` is the number of a stream's batch. A batch that is delivered again changes nothing.
         """
         base = self.current()
+        if None not in (batch_id, base.batch_id) and batch_id <= base.batch_id:
+            return
+        if not base.number:
+            rows = _gathered(merge.combine(changes), merge.partition)
+            self._commit(base, rows, self._write_partitions(rows, merge.partition), batch_id)
+            return
         with cached(changes):
-            # A stateful stream saves its state only when its batch is read, so this comes before the check.
-            touched = [row[0] for row in changes.select(partition.cast("string")).distinct().collect()]
-            repeated = None not in (batch_id, base.batch_id) and batch_id <= base.batch_id
-            if repeated or (base.number and not touched):
-                return
-            rows = changes
-            if base.number:
-                rows = self._read(base, touched).unionByName(changes, allowMissingColumns=True)
-            merged = combine(rows)
-            kept = {name: base.folders[name] for name in sorted(base.folders.keys() - touched)}
-            self._commit(base, merged, kept | self._write_partitions(merged, partition, gather=True), batch_id)
+            touched = {row[0] for row in changes.select(merge.partition.cast("string")).distinct().collect()}
+            stored, keys = self._read(base, touched), list(merge.keys)
+            changed = changes.select(*keys).distinct()
+            affected = stored.join(changed, keys, "left_semi").unionByName(changes, allowMissingColumns=True)
+            combined = _gathered(merge.combine(affected), merge.partition)
+            rows = combined.unionByName(stored.join(changed, keys, "left_anti"))
+            kept = {name: folder for name, folder in base.folders.items() if name not in touched}
+            self._commit(base, rows, kept | self._write_partitions(rows, merge.partition), batch_id)
 
     def unused_folders(self) -> list[str]:
         """The write folders that the newest version does not use, for a retention policy to expire."""
@@ -125,14 +133,13 @@ class VersionedTable:
         names = version.folders.keys() if partitions is None else version.folders.keys() & partitions
         paths = [f"{self.root}/{version.folders[name]}" for name in sorted(names)]
         reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        return reader.parquet(*paths, recursiveFileLookup=True)
+        rows = reader.parquet(*paths, recursiveFileLookup=True)
+        # The limit tells the optimizer that there are no rows, so joins with them drop out of the plan.
+        return rows if paths else rows.limit(0)
 
-    def _write_partitions(self, df: DataFrame, partition: Column, gather: bool = False) -> dict[str, str]:
+    def _write_partitions(self, df: DataFrame, partition: Column) -> dict[str, str]:
         folder = self._new_folder()
         rows = df.withColumn(_PARTITION, partition.cast("string"))
-        if gather:
-            # Few files per partition, while a large partition is still split between tasks.
-            rows = rows.hint("rebalance", _PARTITION)
         rows.write.parquet(f"{self.root}/{folder}", partitionBy=_PARTITION, compression="snappy")
         names = (name for name in list_names(self.spark, f"{self.root}/{folder}") if "=" in name)
         return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in names}
@@ -145,6 +152,11 @@ class VersionedTable:
         self._log.add(version.number, asdict(version))
 
 
+def _gathered(df: DataFrame, partition: Column) -> DataFrame:
+    """Arrange for few files per partition. A large partition is still split between tasks."""
+    return df.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION).drop(_PARTITION)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored table, be it versioned or plain Parquet."""
     table = VersionedTable(spark, path)

@@ -13,6 +13,7 @@ from barmill.operators.indicators import DEFAULT_FEATURES, FeatureSpec, curated_
 from barmill.operators.revisions import latest_deliveries
 from barmill.operators.series import Series, add_indicators
 from barmill.sources.tables import BAR_VALUES
+from barmill.sources.versioned import Merge
 from barmill.streaming.jobs import StreamJob, append_job, merge_job
 from barmill.streaming.live_features import with_live_features
 
@@ -23,8 +24,8 @@ _BY_COMPLETENESS = Series(("symbol", "is_complete"), ("date",), bounded=True)
 def maintain_curated(deliveries: DataFrame, root: str, buckets: int = 8) -> StreamJob:
     """Keep the curated table current from vendor deliveries that arrive in any order.
 
-    A revised bar changes the indicators of all later ones, so the symbol buckets that a batch touches are
-    restated. An incomplete latest delivery stays stored but hidden, to keep an older one from coming back.
+    A revised bar changes the indicators of all later ones, so every symbol in a batch is restated.
+    An incomplete latest delivery stays stored but hidden, to keep an older one from coming back.
     """
 
     def restate(rows: DataFrame) -> DataFrame:
@@ -35,8 +36,7 @@ def maintain_curated(deliveries: DataFrame, root: str, buckets: int = 8) -> Stre
     return merge_job(
         deliveries.selectExpr(*_DELIVERY),
         root,
-        symbol_bucket(buckets),
-        restate,
+        Merge(("symbol",), symbol_bucket(buckets), restate),
         present=lambda stored: stored.where("is_complete").drop("is_complete"),
     )
 

@@ -1,15 +1,16 @@
 """Sources, sinks and starting: what all streaming jobs share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from barmill.session import session_settings
-from barmill.sources.partitions import read_like
+from barmill.sources.partitions import read_like, replace_partitions
 from barmill.sources.tables import SCHEMAS
-from barmill.sources.versioned import VersionedTable
+from barmill.sources.versioned import Merge, VersionedTable
 
 # State lives on disk rather than on the heap, and a batch saves only what it changed.
 _STATE_SETTINGS = {
@@ -19,7 +20,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-Transform = Callable[[DataFrame], DataFrame]
+BatchStep = Callable[[DataFrame, int], DataFrame]
+"""Takes the rows of a batch and its number."""
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -61,32 +63,39 @@ def append_job(rows: DataFrame, root: str, *partition_columns: str) -> StreamJob
     return StreamJob(rows.sparkSession, root, writer, lambda: read_like(rows, output))
 
 
-def _unchanged(df: DataFrame) -> DataFrame:
-    return df
+def append_batches_job(
+    rows: DataFrame, root: str, prepare: BatchStep, schema: str, partition_columns: Sequence[str] = ()
+) -> StreamJob:
+    """A job that appends the ``schema`` columns of what ``prepare`` makes of each batch to ``<root>/output``.
+
+    Every batch has folders of its own below the partitions, which it replaces if it runs again.
+    """
+    spark, output = rows.sparkSession, f"{root}/output"
+    columns = StructType.fromDDL(schema).names
+
+    def append_batch(batch: DataFrame, batch_id: int) -> None:
+        prepared = prepare(batch, batch_id).selectExpr(*columns, f"{batch_id} AS batch_id")
+        folders = (*partition_columns, "batch_id")
+        replace_partitions(prepared.hint("rebalance", *folders), output, *folders)
+
+    writer = rows.writeStream.foreachBatch(append_batch)
+    return StreamJob(spark, root, writer, lambda: spark.read.schema(schema).parquet(output).select(*columns))
 
 
 def merge_job(
     rows: DataFrame,
     root: str,
-    partition: Column,
-    combine: Transform,
-    prepare: Transform = _unchanged,
-    present: Transform = _unchanged,
+    merge: Merge,
+    prepare: BatchStep = lambda batch, batch_id: batch,
+    present: Callable[[DataFrame], DataFrame] = lambda stored: stored,
 ) -> StreamJob:
-    """A job that merges each batch into the versioned table ``<root>/output``, exactly once.
-
-    Args:
-        rows: The stream.
-        root: The job's folder.
-        partition: The table's partitioning. A batch rewrites only the partitions that it touches.
-        combine: Turns the stored and the new rows of those partitions into their new content.
-        prepare: Condenses a batch before it is merged.
-        present: Turns the stored table into the job's result.
+    """A job that merges what ``prepare`` makes of each batch into the table ``<root>/output``, exactly once.
+
+    ``present`` turns the stored table into the job's result.
     """
     table = VersionedTable(rows.sparkSession, f"{root}/output")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(prepare(batch), partition, combine, batch_id)
+        table.merge(prepare(batch, batch_id), merge, batch_id)
 
-    writer = rows.writeStream.outputMode("update").foreachBatch(merge_batch)
-    return StreamJob(rows.sparkSession, root, writer, lambda: present(table.read()))
+    return StreamJob(table.spark, root, rows.writeStream.foreachBatch(merge_batch), lambda: present(table.read()))

@@ -1,15 +1,18 @@
 """Quality rules on the live trade feed."""
 
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.functions.sql import exprs
-from barmill.functions.times import floor_time, to_micros
+from barmill.functions.sql import exprs, with_exprs
+from barmill.functions.times import floor_time
 from barmill.quality.conditions import breaks
-from barmill.quality.rules import in_set, not_null, positive
+from barmill.quality.rules import Rule, in_set, not_null, positive
+from barmill.sources.versioned import Merge
+from barmill.streaming.deliveries import DeliveryLog
 from barmill.streaming.jobs import StreamJob, merge_job
 
 VENUES = ("VORX", "QUELL", "MIBB", "OLKD")
@@ -21,39 +24,26 @@ FEED_RULES = {
 """Each count of the monitor, with the rules of which a row must break one to be counted."""
 
 
-def monitor_feed(trades: DataFrame, root: str, window: str = "15m", horizon: str | None = None) -> StreamJob:
-    """Keep the counts of repeated and faulty rows per window of report time. A failing window stops nothing.
-
-    One running aggregation counts each row twice over: for its window, and for its trade. Only windows and
-    repeated trades reach the table. With a ``horizon``, windows older than that are closed and forgotten.
-    """
-    faults = [
-        F.count_if(reduce(or_, (breaks(rule, trades.schema) for rule in rules))).alias(name)
-        for name, rules in FEED_RULES.items()
-    ]
-    rows = trades.selectExpr(
-        "*", f"{floor_time('reported_at', window)} AS window_start", "explode(array(NULL, trade_id)) AS repeated_id"
-    )
-    keys = ["window_start", "repeated_id"]
-    if horizon:
-        timed = rows.selectExpr("*", f"timestamp_micros({to_micros('window_start')}) AS _opened")
-        rows, keys = timed.withWatermark("_opened", horizon), [*keys, "_opened"]
-    totals = rows.groupBy(*keys).agg(*exprs(row_count="count(1)"), *faults).drop("_opened")
-    return merge_job(
-        totals.where("repeated_id IS NULL OR row_count > 1"),
-        root,
-        F.expr("DATE(window_start)"),
-        _update_results,
-        present=lambda stored: stored.where("repeated_id IS NULL").drop("repeated_id"),
-    )
-
-
-def _update_results(totals: DataFrame) -> DataFrame:
-    """Running totals only grow, so the greatest is the newest, and a window's exceeds those of its trades."""
-    faults = {name: f"max({name})" for name in FEED_RULES}
-    newest = totals.groupBy("window_start", "repeated_id").agg(*exprs(row_count="max(row_count)", **faults))
-    windows = newest.groupBy("window_start").agg(
-        *exprs(row_count="max(row_count)", repeated_rows="sum(IF(repeated_id IS NULL, 0, row_count))", **faults)
-    )
-    judged = windows.selectExpr("*", f"repeated_rows + {' + '.join(FEED_RULES)} = 0 AS success")
-    return judged.unionByName(newest.where("repeated_id IS NOT NULL"), allowMissingColumns=True)
+def monitor_feed(
+    trades: DataFrame, root: str, window: str = "15m", checks: Mapping[str, Sequence[Rule]] = FEED_RULES
+) -> StreamJob:
+    """Keep the counts of repeated and faulty rows per window of report time. A failing window stops nothing."""
+    faults = ("repeated_rows", *checks)
+    flags = (reduce(or_, (breaks(rule, trades.schema) for rule in rules)).alias(name) for name, rules in checks.items())
+
+    def counts_of_batch(batch: DataFrame, batch_id: int) -> DataFrame:
+        earlier = DeliveryLog(root).earlier_deliveries(batch, batch_id).groupBy("trade_id").agg(*exprs(seen="count(1)"))
+        arrived = batch.groupBy(*batch.columns).agg(*exprs(copies="count(1)")).join(earlier, "trade_id", "left")
+        # The second copy of a trade also makes a repeated row of the first.
+        repeated = "CASE WHEN seen IS NULL AND copies = 1 THEN 0 WHEN seen = 1 THEN copies + 1 ELSE copies END"
+        flagged = {name: f"sum(IF({name}, copies, 0))" for name in checks}
+        return arrived.groupBy(*exprs(window_start=floor_time("reported_at", window))).agg(
+            *exprs(row_count="sum(copies)", repeated_rows=f"sum({repeated})", **flagged)
+        )
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        totals = counts.groupBy("window_start").agg(*exprs(**{name: f"sum({name})" for name in ("row_count", *faults)}))
+        return with_exprs(totals, {"success": f"{' + '.join(faults)} = 0"})
+
+    merge = Merge(("window_start",), F.expr("DATE(window_start)"), add_up)
+    return merge_job(trades.select("trade_id", "reported_at", *flags), root, merge, counts_of_batch)

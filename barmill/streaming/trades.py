@@ -1,158 +1,148 @@
-"""Jobs on the live trade feed.
-
-The feed repeats trades and reports some a day late. By default every ``trade_id`` is remembered, so a trade
-counts exactly once however late it comes. A deployment that runs for months can pass a ``horizon`` such as
-``"3 days"`` to bound that state, at the price of dropping what arrives later than that after its report time.
-"""
+"""Jobs on the live trade feed. A trade counts exactly once, however late and however often it arrives."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions.missing import drop_incomplete
 from barmill.functions.sql import double, exprs, symbol_bucket, with_exprs
-from barmill.functions.times import bar_seconds, floor_time, to_micros
+from barmill.functions.times import bar_seconds, floor_time
 from barmill.operators.as_of import join_previous_day
 from barmill.operators.trades import BAR_OF_TRADES, IS_VALID, TRADE_ORDER
-from barmill.sources.partitions import replace_partition
-from barmill.sources.scratch import cached
-from barmill.streaming.jobs import StreamJob, append_job, merge_job
+from barmill.sources.tables import SCHEMAS
+from barmill.sources.versioned import Merge
+from barmill.streaming.deliveries import DeliveryLog
+from barmill.streaming.jobs import StreamJob, append_batches_job, merge_job
 
+_LANDED_SCHEMA = f"{SCHEMAS['trades']}, report_date date, route string"
 _ALERT_SCHEMA = "trade_id bigint, symbol string, price double, prev_close double, atr_14d double"
 
 
-def first_deliveries(trades: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Each trade of a stream once."""
-    if horizon is None:
-        return trades.dropDuplicates(["trade_id"])
-    timed = trades.selectExpr("*", f"timestamp_micros({to_micros('reported_at')}) AS _reported")
-    return timed.withWatermark("_reported", horizon).dropDuplicatesWithinWatermark(["trade_id"]).drop("_reported")
-
-
-def _new_valid_trades(trades: DataFrame, horizon: str | None) -> DataFrame:
-    return first_deliveries(trades.where(IS_VALID).drop("venue"), horizon)
+def _valid(trades: DataFrame) -> DataFrame:
+    return trades.where(IS_VALID).drop("venue")
 
 
-def land_trades(trades: DataFrame, root: str, late_after_minutes: int = 10, horizon: str | None = None) -> StreamJob:
+def land_trades(trades: DataFrame, root: str, late_after_minutes: int = 10) -> StreamJob:
     """Append every trade to ``output/route=<landed, late or rejected>/report_date=<date>``."""
     route = f"""CASE WHEN ({IS_VALID}) IS NOT TRUE THEN 'rejected'
                      WHEN reported_at - traded_at > INTERVAL '{late_after_minutes}' MINUTE THEN 'late'
                      ELSE 'landed' END"""
-    routed = first_deliveries(trades, horizon).selectExpr("*", "DATE(reported_at) AS report_date", f"{route} AS route")
-    return append_job(routed, root, "route", "report_date")
+
+    def routed(batch: DataFrame, batch_id: int) -> DataFrame:
+        new = DeliveryLog(root).first_deliveries(batch, batch_id)
+        return with_exprs(new, {"report_date": "DATE(reported_at)", "route": route})
+
+    return append_batches_job(trades, root, routed, _LANDED_SCHEMA, ["route", "report_date"])
 
 
-def maintain_bars(trades: DataFrame, root: str, bar_size: str = "1m", horizon: str | None = None) -> StreamJob:
+def maintain_bars(trades: DataFrame, root: str, bar_size: str = "1m") -> StreamJob:
     """Keep a table of bars current. A bar notes its first and last trade, so a late one can take their place."""
 
-    def bars_of_batch(batch: DataFrame) -> DataFrame:
-        ends = {"first_trade": f"min({TRADE_ORDER})", "last_trade": f"max({TRADE_ORDER})"}
-        buckets = batch.groupBy("symbol", *exprs(datetime=floor_time("traded_at", bar_size)))
-        return buckets.agg(*exprs(**BAR_OF_TRADES, **ends))
-
-    def combine(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("symbol", "datetime").agg(
-            *exprs(
-                close="max_by(close, last_trade)",
-                high="max(high)",
-                low="min(low)",
-                open="min_by(open, first_trade)",
-                volume="sum(volume)",
-                trade_count="sum(trade_count)",
-                first_trade="min(first_trade)",
-                last_trade="max(last_trade)",
-            )
+    def bars_of_batch(batch: DataFrame, batch_id: int) -> DataFrame:
+        new = DeliveryLog(root).first_deliveries(batch, batch_id)
+        return new.groupBy("symbol", *exprs(datetime=floor_time("traded_at", bar_size))).agg(
+            *exprs(**BAR_OF_TRADES, first_trade=f"min({TRADE_ORDER})", last_trade=f"max({TRADE_ORDER})")
         )
 
-    return merge_job(
-        _new_valid_trades(trades, horizon),
-        root,
-        F.expr("DATE(datetime)"),
-        combine,
-        prepare=bars_of_batch,
-        present=lambda bars: bars.drop("first_trade", "last_trade"),
+    merge = Merge(("symbol", "datetime"), F.expr("DATE(datetime)"), _join_partial_bars)
+    return merge_job(_valid(trades), root, merge, bars_of_batch, lambda bars: bars.drop("first_trade", "last_trade"))
+
+
+def _join_partial_bars(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("symbol", "datetime").agg(
+        *exprs(
+            close="max_by(close, last_trade)",
+            high="max(high)",
+            low="min(low)",
+            open="min_by(open, first_trade)",
+            volume="sum(volume)",
+            trade_count="sum(trade_count)",
+            first_trade="min(first_trade)",
+            last_trade="max(last_trade)",
+        )
     )
 
 
-def track_spells(
-    trades: DataFrame, root: str, pause: str = "30m", buckets: int = 8, horizon: str | None = None
-) -> StreamJob:
+def track_spells(trades: DataFrame, root: str, pause: str = "30m", buckets: int = 8) -> StreamJob:
     """Keep a table of each symbol's spells of trading without a break longer than ``pause``.
 
     A late trade can join two spells, so spells stay open to change and are merged as intervals.
     """
+    spell = exprs(
+        first_trade="min(first_trade)",
+        last_trade="max(last_trade)",
+        trade_count="sum(trade_count)",
+        volume="sum(volume)",
+    )
 
-    def pieces_of_batch(batch: DataFrame) -> DataFrame:
+    def pieces_of_batch(batch: DataFrame, batch_id: int) -> DataFrame:
+        new = DeliveryLog(root).first_deliveries(batch, batch_id)
+        singles = {"first_trade": "traded_at", "last_trade": "traded_at", "trade_count": "1", "volume": "quantity"}
         # Trades in one bucket of that length always share a spell. However busy a symbol, few pieces remain.
-        pieces = batch.groupBy("symbol", *exprs(bucket=floor_time("traded_at", pause))).agg(
-            *exprs(first_trade="min(traded_at)", last_trade="max(traded_at)", trade_count="count(1)", volume="sum(quantity)")
-        )
-        return pieces.drop("bucket")
+        pieces = with_exprs(new, singles).groupBy("symbol", *exprs(bucket=floor_time("traded_at", pause)))
+        return pieces.agg(*spell).drop("bucket")
 
-    def combine(pieces: DataFrame) -> DataFrame:
+    def join_pieces(pieces: DataFrame) -> DataFrame:
         in_order = "PARTITION BY symbol ORDER BY first_trade"
         reached = f"max(last_trade) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        marked = pieces.selectExpr("*", f"first_trade - {reached} > INTERVAL '{bar_seconds(pause)}' SECOND AS starts")
-        spells = marked.selectExpr("*", f"count_if(starts) OVER ({in_order}) AS spell").groupBy("symbol", "spell")
-        return spells.agg(
-            *exprs(first_trade="min(first_trade)", last_trade="max(last_trade)", trade_count="sum(trade_count)", volume="sum(volume)")
-        ).drop("spell")
+        marked = with_exprs(pieces, {"starts": f"first_trade - {reached} > INTERVAL '{bar_seconds(pause)}' SECOND"})
+        numbered = with_exprs(marked, {"number": f"count_if(starts) OVER ({in_order})"})
+        return numbered.groupBy("symbol", "number").agg(*spell).drop("number")
 
-    return merge_job(_new_valid_trades(trades, horizon), root, symbol_bucket(buckets), combine, pieces_of_batch)
+    return merge_job(_valid(trades), root, Merge(("symbol",), symbol_bucket(buckets), join_pieces), pieces_of_batch)
 
 
-def alert_on_price_bands(
-    trades: DataFrame, levels: DataFrame, root: str, ranges: float = 3, horizon: str | None = None
-) -> StreamJob:
+def alert_on_price_bands(trades: DataFrame, levels: DataFrame, root: str, ranges: float = 3) -> StreamJob:
     """Append the trades that lie more than ``ranges`` times the ATR from the previous daily close.
 
     ``levels`` is a stored table with ``symbol``, ``date``, ``close`` and ``atr_14d``.
     """
-    spark, output = trades.sparkSession, f"{root}/output"
     bands = levels.selectExpr("symbol", "date", "close AS prev_close", "atr_14d")
     strays = f"atr_14d > 0 AND abs(price - prev_close) - {double(ranges)} * atr_14d > 1e-9"
 
-    def append_alerts(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.select("trade_id", "symbol", "traded_at", "price")) as arrived:
-            alerts = join_previous_day(arrived, bands, "traded_at").where(strays).drop("traded_at", "date")
-            replace_partition(alerts.hint("rebalance"), output, batch_id=batch_id)
+    def alerts(batch: DataFrame, batch_id: int) -> DataFrame:
+        earlier = DeliveryLog(root).earlier_deliveries(batch, batch_id)
+        # Copies are removed last, when few rows are left.
+        straying = join_previous_day(batch, bands, "traded_at").where(strays)
+        return straying.distinct().join(earlier, "trade_id", "left_anti")
 
-    writer = _new_valid_trades(trades, horizon).writeStream.foreachBatch(append_alerts)
-    return StreamJob(spark, root, writer, lambda: spark.read.schema(_ALERT_SCHEMA).parquet(output).drop("batch_id"))
+    return append_batches_job(_valid(trades), root, alerts, _ALERT_SCHEMA)
 
 
 def check_against_bars(
-    trades: DataFrame, bars: DataFrame, root: str, bar_size: str = "5m", tolerance: float = 0.005, horizon: str | None = None
+    trades: DataFrame, bars: DataFrame, root: str, bar_size: str = "5m", tolerance: float = 0.005
 ) -> StreamJob:
     """Count, per symbol and bar time, the trades and those among them that lie outside the vendor's bar.
 
     Either feed may be ahead by any length of time. Until its bar arrives, a bucket keeps a count per price;
     afterwards a single row of totals.
     """
-    bucket = ["symbol", "datetime"]
-    priced = _new_valid_trades(trades, horizon).selectExpr(
-        "symbol", f"{floor_time('traded_at', bar_size)} AS datetime", "price", "1L AS trade_count", "0L AS outside_count"
-    )
-    quotes = drop_incomplete(bars).select(*bucket, "high", "low")
-
-    def tally(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*bucket, "price").agg(
-            *exprs(trade_count="sum(trade_count)", outside_count="sum(outside_count)", high="max(high)", low="max(low)")
-        )
-
-    def settle(rows: DataFrame) -> DataFrame:
-        known = rows.where("high IS NOT NULL").select(*bucket, "high", "low").distinct()
+    bucket = ("symbol", "datetime")
+
+    def evidence_of_batch(batch: DataFrame, batch_id: int) -> DataFrame:
+        arrived = batch.where("trade_id IS NOT NULL").select("trade_id", "reported_at", *bucket, "price")
+        prices = DeliveryLog(root).first_deliveries(arrived, batch_id).groupBy(*bucket, "price")
+        counts = prices.agg(*exprs(trade_count="count(1)", outside_count="0L"))
+        quotes = batch.where("trade_id IS NULL").select(*bucket, "high", "low")
+        return counts.unionByName(quotes, allowMissingColumns=True)
+
+    def settle(evidence: DataFrame) -> DataFrame:
+        quotes = evidence.where("high IS NOT NULL").select(*bucket, "high", "low").distinct()
+        judged = evidence.drop("high", "low").join(quotes, list(bucket), "left")
         outside = f"greatest(price - high, low - price) > {double(tolerance)}"
-        judged = rows.drop("high", "low").join(known, bucket, "left")
-        changes = {"price": "IF(high IS NULL, price, NULL)", "outside_count": f"IF({outside}, trade_count, outside_count)"}
-        return tally(with_exprs(judged, changes))
+        return judged.groupBy(*bucket, "high", "low", *exprs(price="IF(high IS NULL, price, NULL)")).agg(
+            *exprs(trade_count="sum(trade_count)", outside_count=f"sum(IF({outside}, trade_count, outside_count))")
+        )
 
-    def present(rows: DataFrame) -> DataFrame:
-        totals = exprs(
+    def totals(evidence: DataFrame) -> DataFrame:
+        figures = exprs(
             trade_count="sum(trade_count)",
             has_bar="count(high) > 0",
             outside_count="sum(IF(high IS NULL, NULL, outside_count))",
         )
-        return rows.where("trade_count > 0").groupBy(*bucket).agg(*totals)
+        return evidence.where("trade_count > 0").groupBy(*bucket).agg(*figures)
 
-    both = priced.unionByName(quotes, allowMissingColumns=True)
-    return merge_job(both, root, F.expr("DATE(datetime)"), settle, tally, present)
+    placed = _valid(trades).selectExpr(
+        "trade_id", "reported_at", "symbol", f"{floor_time('traded_at', bar_size)} AS datetime", "price"
+    )
+    both = placed.unionByName(drop_incomplete(bars).select(*bucket, "high", "low"), allowMissingColumns=True)
+    return merge_job(both, root, Merge(bucket, F.expr("DATE(datetime)"), settle), evidence_of_batch, totals)
