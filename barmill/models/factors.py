@@ -4,21 +4,20 @@ The matrix of symbols by dates is tall, but its Gram matrix has one row per date
 shares of that, and its eigenvectors are the right singular vectors of the whole.
 """
 
-import sys
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from barmill.functions.sql import exprs
 from barmill.models.registry import ModelRegistry
 from barmill.operators.tiles import return_matrix
 from barmill.research.similarity import days_of_year
+from barmill.session import ship_with_tasks
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 MODEL_NAME = "return_factors"
 

@@ -4,18 +4,17 @@ A daily history is bounded by the calendar, so it travels as one row and the ite
 rather than as one Spark job per step.
 """
 
-import sys
 from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from barmill.operators.bars import return_histories
+from barmill.session import ship_with_tasks
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 MOST_PERSISTENCE = 0.99
 # The steps of the GARCH search, in thousandths. The first covers all pairs, the others close in on the best.

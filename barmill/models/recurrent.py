@@ -1,12 +1,12 @@
 """The arithmetic of a small gated recurrent network: the minimal gated unit of Zhou et al. (2016)."""
 
-import sys
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import cloudpickle
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from barmill.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 
 @dataclass(frozen=True)

@@ -36,8 +36,8 @@ def learn_regimes(points: DataFrame, registry: ModelRegistry, regimes: int = 4,
     scaling = {"means": means, "deviations": [deviation or 1.0 for deviation in deviations]}
     standard = _standardise(points, scaling)
 
-    cells = (f"floor(asinh({axis}) * {_CELLS_PER_DEVIATION})" for axis in ("_x", "_y"))
-    grid = standard.groupBy(*exprs(cell=f"struct({', '.join(cells)})")).agg(*exprs(x="avg(_x)", y="avg(_y)", n="count(1)"))
+    cell = ", ".join(f"floor(asinh({axis}) * {_CELLS_PER_DEVIATION})" for axis in ("_x", "_y"))
+    grid = standard.groupBy(*exprs(cell=f"struct({cell})")).agg(*exprs(x="avg(_x)", y="avg(_y)", n="count(1)"))
     summary = np.array([row[1:] for row in sorted(grid.collect())] or [(0.0, 0.0, 1.0)])
     random = np.random.default_rng(seed)
     tried = (_weighted_k_means(summary[:, :2], summary[:, 2], regimes, random) for _ in range(_STARTS))
@@ -53,7 +53,8 @@ def assign_regimes(points: DataFrame, registry: ModelRegistry, version: int | No
 
 def _standardise(points: DataFrame, scaling: dict) -> DataFrame:
     scales = zip(("_x", "_y"), _AXES, scaling["means"], scaling["deviations"])
-    return with_exprs(points, {name: f"({axis} - {double(mean)}) / {double(unit)}" for name, axis, mean, unit in scales})
+    scaled = {name: f"({axis} - {double(mean)}) / {double(unit)}" for name, axis, mean, unit in scales}
+    return with_exprs(points, scaled)
 
 
 def _nearest(centres: np.ndarray | list) -> str:

@@ -6,14 +6,13 @@ Windows are cut inside the tasks, so no row is ever shuffled or stored once per
 """
 
 import datetime as dt
-import sys
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from barmill.functions.sql import clip, exprs
@@ -21,8 +20,9 @@ from barmill.models.inputs import INPUT_COLUMNS
 from barmill.models.recurrent import GatedNetwork
 from barmill.models.registry import ModelRegistry
 from barmill.operators.bars import RETURN_LIMIT
+from barmill.session import ship_with_tasks
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 MODEL_NAME = "sequence"
 _SYMBOLS_AT_ONCE = 256
@@ -52,7 +52,8 @@ class SequenceModel:
 
 def feature_sequences(inputs: DataFrame) -> DataFrame:
     """One row per symbol with its ``rows`` of model inputs in date order. The calendar bounds their number."""
-    row = f"struct(date, next_time, array({', '.join(INPUT_COLUMNS)}) AS inputs, {clip('next_return', RETURN_LIMIT)} AS target)"
+    target = clip("next_return", RETURN_LIMIT)
+    row = f"struct(date, next_time, array({', '.join(INPUT_COLUMNS)}) AS inputs, {target} AS target)"
     return inputs.groupBy("symbol").agg(*exprs(rows=f"sort_array(collect_list({row}))"))
 
 
@@ -95,7 +96,9 @@ def train_sequence_model(
     return version
 
 
-def forecast_returns(sequences: DataFrame, registry: ModelRegistry, since: dt.date, version: int | None = None) -> DataFrame:
+def forecast_returns(
+    sequences: DataFrame, registry: ModelRegistry, since: dt.date, version: int | None = None
+) -> DataFrame:
     """The ``forecast`` of the next return for each bar from ``since`` on that ends a full window.
 
     ``actual`` is the clipped return that followed; null on a symbol's last bar.
@@ -156,7 +159,9 @@ def _train_on_partition(
         yield pa.record_batch({"place": places, "weight": mean_weights, "examples": np.full_like(places, examples)})
 
 
-def _forecast_partition(batches: Iterator[pa.RecordBatch], model: SequenceModel, since: dt.date) -> Iterator[pa.RecordBatch]:
+def _forecast_partition(
+    batches: Iterator[pa.RecordBatch], model: SequenceModel, since: dt.date
+) -> Iterator[pa.RecordBatch]:
     weights = np.array(model.weights)
     for windows in _windows(batches, model):
         wanted = np.flatnonzero(windows.is_full & (windows.column("date") >= np.datetime64(since)))

@@ -1,8 +1,9 @@
 """Point-in-time lookups."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from barmill.functions.sql import quote, quote_all
+from barmill.functions.sql import exprs, quote, quote_all
 
 
 def join_previous_day(events: DataFrame, daily: DataFrame, time: str) -> DataFrame:
@@ -15,7 +16,11 @@ def join_previous_day(events: DataFrame, daily: DataFrame, time: str) -> DataFra
     values = [name for name in daily.columns if name != "symbol"]
     dated = events.selectExpr("*", f"CAST({quote(time)} AS DATE) AS _day")
     questions = dated.select("symbol", "_day").dropna().distinct()
-    facts = daily.selectExpr("symbol", "date AS _day", f"struct({quote_all(values)}) AS _fact")
+    # Of all rows before the first event only the last can matter, so the history is not shuffled.
+    eve = questions.selectExpr("min(_day) - 1").scalar()
+    relevant = daily.withColumn("_day", F.greatest("date", eve)).groupBy("symbol", "_day")
+    facts = relevant.agg(*exprs(**{name: f"max_by({quote(name)}, date)" for name in values}))
+    facts = facts.selectExpr("symbol", "_day", f"struct({quote_all(values)}) AS _fact")
     # A question sorts ahead of the fact of its own day and therefore does not see it.
     so_far = "OVER (PARTITION BY symbol ORDER BY _day, _fact IS NOT NULL ROWS UNBOUNDED PRECEDING)"
     answers = (

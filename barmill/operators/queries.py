@@ -52,6 +52,12 @@ def rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_indicators(bars, *of_close, indicators.moving_average("volume", 20)).drop("close", "volume")
 
 
+def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekday, month and month-end flag of every daily bar, complete or not."""
+    dates = load(spark, data_dir, "daily_bars").select("symbol", "date").distinct()
+    return add_indicators(dates, indicators.calendar_flags())
+
+
 def bar_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each intraday bar's earlier and next closes, and its change."""
     return add_indicators(

@@ -124,6 +124,7 @@ def add_indicators(df: DataFrame, *indicators: Indicator, series: Series = DAILY
 
 
 def _compute(rows: DataFrame, indicator: Indicator, series: Series, segmented: bool = False) -> DataFrame:
+    """Evaluate the offsets and then each layer. A segment drops its copies of other segments' rows at the end."""
     blocks = {mean.blocks for layer in indicator.means for mean in layer}
     blocks = sorted(blocks, key=lambda block: (-block.size, block.clock))
     counters = {block.counter: f"count({quote(block.clock)}) {SO_FAR}" for block in blocks}
@@ -133,14 +134,17 @@ def _compute(rows: DataFrame, indicator: Indicator, series: Series, segmented: b
     rows = with_exprs(rows, {block.name: f"({block.counter} - 1) DIV {block.size}" for block in blocks})
 
     windows = _windows_on_one_sort(series, blocks)
-    for layer in indicator.layers:
-        formulas = {name: Formula(value) if isinstance(value, str) else value for name, value in layer.items()}
-        partials = {name: sql for formula in formulas.values() for name, sql in formula.partials.items()}
-        rows = _project(rows, partials, windows)
-        rows = _project(rows, {name: formula.sql for name, formula in formulas.items()}, windows)
-    if segmented:
-        rows = rows.where(f"{_SEGMENT} <=> _home")
-    return _project(rows, {name: f"last({quote(name)}, true) {SO_FAR}" for name in indicator.carried}, windows)
+    is_own = f"{_SEGMENT} <=> _home" if segmented else "true"
+    last_defined = {name: index for index, layer in enumerate(indicator.layers) for name in layer}
+    for index, layer in enumerate(indicator.layers):
+        partials, columns = {}, {}
+        for name, value in layer.items():
+            formula = Formula(value) if isinstance(value, str) else value
+            partials |= formula.partials
+            carry = name in indicator.carried and index == last_defined[name]
+            columns[name] = f"last(IF({is_own}, {formula.sql}, NULL), true) {SO_FAR}" if carry else formula.sql
+        rows = _project(_project(rows, partials, windows), columns, windows)
+    return rows.where(is_own)
 
 
 def _windows_on_one_sort(series: Series, blocks: list[Blocks]) -> dict[str, str]:
@@ -165,6 +169,7 @@ def _project(rows: DataFrame, columns: dict[str, str], windows: dict[str, str])
 
 
 def _compute_in_segments(sliced: Sliced, indicator: Indicator, series: Series) -> DataFrame:
+    """Send each slice to its home segment, and to the neighbouring segments that need it as context."""
     # Rows that a mean skips do not age it, so they do not count towards the overlap either.
     clocks = sorted({quote(mean.clock) for layer in indicator.means for mean in layer})
     weight = f"IF({' OR '.join(f'{clock} IS NULL' for clock in clocks)}, 0, 1)" if clocks else "1"

@@ -4,18 +4,17 @@ A self-join would shuffle a row for every pair, and give a large group to one ta
 into blocks, and each pair of blocks forms a tile that one task compares with matrix products.
 """
 
-import sys
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from barmill.functions.sql import exprs
+from barmill.session import ship_with_tasks
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 Comparison = Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table]
 """Takes a tile's rows in symbol order and the row numbers of its two blocks, which are equal on the diagonal."""
@@ -51,7 +50,9 @@ def compare_within_groups(
     return tiles.join(payloads, "symbol").groupBy(*group, "_left", "_right").applyInArrow(on_tile, schema)
 
 
-def return_matrix(histories: pa.Table | pa.RecordBatch, days: np.ndarray | None = None, absent: float = 0.0) -> np.ndarray:
+def return_matrix(
+    histories: pa.Table | pa.RecordBatch, days: np.ndarray | None = None, absent: float = 0.0
+) -> np.ndarray:
     """Return histories as a matrix with a column for each of the sorted ``days``; by default those that occur."""
     dated = np.asarray(pc.list_flatten(histories["days"]))
     days = np.unique(dated) if days is None else days

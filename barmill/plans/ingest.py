@@ -59,8 +59,9 @@ def ingest_yearly(
 
     A later run in the same year replaces a symbol's rows whole. Finding nothing is no error.
     """
-    recent = select_period(_delivered(deliveries, run_date, symbols), period, run_date)
-    location = zone.land(_adjusted_history(recent), run_date.year)
+    delivered = _delivered(deliveries, run_date, symbols)
+    recent = _adjusted_history(select_period(delivered, period, run_date))
+    location = zone.land(recent, run_date.year, replacing=delivered)
     log.info("landed %s of daily bars in %s", period, location)
     return location
 

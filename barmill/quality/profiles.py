@@ -3,14 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barmill.functions.sql import double, exprs, quote
-from barmill.operators.bars import warmup_rows
+from barmill.operators.bars import feature_values, warmup_rows
 from barmill.operators.indicators import BAR_NUMBER, DEFAULT_FEATURES, FeatureSpec
 from barmill.operators.ranks import exact_median
-from barmill.quality.conditions import breaks
-from barmill.quality.rules import Suite, between, positive
+from barmill.quality.rules import Suite, between
 from barmill.sources.scratch import materialize
 
 DRIFT_CUTS = (-0.25, -0.125, -0.0625, 0.0, 0.0625, 0.125, 0.25)
@@ -38,11 +36,6 @@ def profile_columns(df: DataFrame, columns: Sequence[str], keys: Sequence[str])
     return figures.join(medians.withColumnRenamed("median", "median_value"), group, "left")
 
 
-def feature_values(features: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
-    """One row per non-null ``value`` of each ``feature`` column, beside the ``kept`` columns."""
-    return features.unpivot(list(kept), list(columns), "feature", "value").where("value IS NOT NULL")
-
-
 def monthly_drift(features: DataFrame, columns: Sequence[str], cuts: Sequence[float] = DRIFT_CUTS) -> DataFrame:
     """Per feature and month, the population stability index ``psi`` against the calendar month before.
 
@@ -84,13 +77,14 @@ def check_invariants(features: DataFrame, view: str = "features", spec: FeatureS
     Gives the ``row_count``, whether each momentum column has a null after the warm-up, and the number of bars
     whose ATR is not positive or whose RSI is out of bounds.
     """
-    features.createOrReplaceTempView(view)
     warm = f"{BAR_NUMBER} > {warmup_rows(features.columns)}"
-    momentum = [name for name in features.columns if name.startswith("mom_")]
-    has_null = {f"{name}_has_null": f"bool_or({warm} AND {quote(name)} IS NULL)" for name in momentum}
-    ranges = {
-        "atr_not_positive": positive(f"atr_{spec.atr_window}d"),
-        "rsi_out_of_bounds": between(f"rsi_{spec.rsi_window}d", 0, 100),
-    }
-    outside = (F.count_if(breaks(rule, features.schema)).alias(name) for name, rule in ranges.items())
-    return features.sparkSession.table(view).groupBy("symbol").agg(*exprs(row_count="count(*)", **has_null), *outside)
+    figures = {"row_count": "count(*)"}
+    for name in features.columns:
+        if name.startswith("mom_"):
+            figures[f"{name}_has_null"] = f"bool_or({warm} AND {quote(name)} IS NULL)"
+    figures["atr_not_positive"] = f"count_if(atr_{spec.atr_window}d <= 0)"
+    figures["rsi_out_of_bounds"] = f"count_if(rsi_{spec.rsi_window}d NOT BETWEEN 0 AND 100)"
+
+    features.createOrReplaceTempView(view)
+    selected = ", ".join(f"{sql} AS {quote(name)}" for name, sql in figures.items())
+    return features.sparkSession.sql(f"SELECT symbol, {selected} FROM {quote(view)} GROUP BY symbol")

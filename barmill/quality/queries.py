@@ -9,6 +9,8 @@ from barmill.operators.bars import complete_bars, positive_closes
 from barmill.operators.series import add_indicators
 from barmill.operators.sessions import session_gaps
 from barmill.operators.trades import valid_trades
+from barmill.plans.curate import curate
+from barmill.plans.features import features_of_raw_bars
 from barmill.quality import bar_monitors, checkpoints, feed_monitors, history, profiles, suites
 from barmill.quality.conditions import violations
 from barmill.quality.rules import between, positive
@@ -34,8 +36,7 @@ def _momentum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _numbered_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    bars = complete_bars(load(spark, data_dir, "daily_bars"))
-    return add_indicators(bars, *indicators.DEFAULT_FEATURES.indicators(), indicators.bar_number())
+    return features_of_raw_bars(load(spark, data_dir, "daily_bars"), indicators.bar_number())
 
 
 def validate_curated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +47,14 @@ def validate_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def curation_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report on the daily bars before and after curation, which shows what curation mends and what not."""
+    raw, store = load(spark, data_dir, "daily_bars"), _new_store(spark)
+    store.check(raw, suites.curated_suite(), "raw")
+    store.check(curate(raw), suites.curated_suite(), "curated")
+    return store.report()
+
+
 def author_rule_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the curated rules and a checkpoint for the intraday bars, and count the symbols that break each."""
     suite = suites.curated_suite("datetime", name="intraday_bars")
@@ -65,6 +74,12 @@ def feature_suite_as_shipped(spark: SparkSession, data_dir: str) -> DataFrame:
     return gate.results.selectExpr("symbol", "rule_index", "success", "unexpected_count")
 
 
+def validate_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature rules that gate publishing, per symbol and rule: why a symbol would be held back."""
+    gate = _new_store(spark).check(_numbered_features(spark, data_dir), suites.feature_suite(), _today())
+    return gate.results.selectExpr("symbol", "rule_index", "column_name", "success", "unexpected_count")
+
+
 def feature_invariant_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol: momentum is filled after the warm-up, ATR is positive, RSI is in bounds, and no row is lost."""
     return profiles.check_invariants(_numbered_features(spark, data_dir))

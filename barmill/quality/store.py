@@ -117,7 +117,8 @@ class QualityStore:
     def record(self, results: DataFrame, suites: Sequence[str], run_name: str) -> DataFrame:
         """Replace the stored results of these suites in this run, and return them as stored."""
         partitions = [{"suite": suite, "run_name": run_name} for suite in suites]
-        folders = replace_listed_partitions(results.withColumn("run_name", F.lit(run_name)), self._results_root, partitions)
+        named = results.withColumn("run_name", F.lit(run_name))
+        folders = replace_listed_partitions(named, self._results_root, partitions)
         reader = self.spark.read.schema(results.schema).option("basePath", self._results_root)
         return reader.parquet(*folders).select(*results.columns) if folders else results
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from barmill.functions.sql import exprs
 from barmill.operators import indicators
+from barmill.operators.bars import feature_values
 from barmill.operators.ranks import exact_median, with_standing
 from barmill.operators.series import DAILY, add_indicators
 from barmill.sources.scratch import materialize
@@ -37,8 +38,8 @@ def information_coefficients(
     momentum = indicators.momentum(windows)
     measured = add_indicators(bars, momentum, indicators.shift("close", -horizon, "later_close"))
     outcomes = measured.selectExpr("symbol", "date", *momentum.outputs, "try_divide(later_close, close) - 1 AS outcome")
-    pairs = materialize(outcomes.where("outcome IS NOT NULL"), "outcomes")
-    pairs = pairs.unpivot(["symbol", "date", "outcome"], momentum.outputs, "feature", "value").where("value IS NOT NULL")
+    known = materialize(outcomes.where("outcome IS NOT NULL"), "outcomes")
+    pairs = feature_values(known, momentum.outputs, "symbol", "date", "outcome")
     for column in ("value", "outcome"):
         pairs = with_standing(pairs, ["feature", "date"], column, ["symbol"], name=f"by_{column}")
     # Mean ranks, measured from the middle rank. They sum to 0, so plain products give the correlation.

@@ -1,26 +1,27 @@
 """How the symbols of a peer group move together."""
 
-import sys
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from barmill.functions.sql import exprs
 from barmill.operators.bars import return_histories
 from barmill.operators.graph import connected_components
 from barmill.operators.tiles import Comparison, compare_within_groups, return_matrix
+from barmill.session import ship_with_tasks
 from barmill.sources.scratch import materialize
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # Below this share of the sum of squares, a variance from raw sums has lost too many digits to be trusted.
 _CANCELLATION_LIMIT = 1e-4
 
 
-def correlate_peers(returns: DataFrame, instruments: DataFrame, least_days: int = 60, block_size: int = 256) -> DataFrame:
+def correlate_peers(
+    returns: DataFrame, instruments: DataFrame, least_days: int = 60, block_size: int = 256
+) -> DataFrame:
     """Pearson's ``correlation`` of each two peers over their ``shared_days``; null if either is constant there."""
     schema = "symbol_a string, symbol_b string, peer_group bigint, shared_days bigint, correlation double"
     compare = partial(_correlated_pairs, least_days=least_days)
@@ -47,7 +48,9 @@ def cluster_peers(
     )
 
 
-def _compare_peers(histories: DataFrame, instruments: DataFrame, compare: Comparison, schema: str, block_size: int) -> DataFrame:
+def _compare_peers(
+    histories: DataFrame, instruments: DataFrame, compare: Comparison, schema: str, block_size: int
+) -> DataFrame:
     members = instruments.where("peer_group IS NOT NULL").select("symbol", "peer_group")
     return compare_within_groups(members, ["peer_group"], histories, compare, schema, block_size)
 

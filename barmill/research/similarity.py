@@ -7,21 +7,20 @@ approximate is that a neighbour may be missed.
 
 import datetime as dt
 import math
-import sys
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from barmill.functions.sql import exprs
 from barmill.operators.bars import return_histories
 from barmill.operators.tiles import compare_within_groups, return_matrix
+from barmill.session import ship_with_tasks
 from barmill.sources.scratch import materialize
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _LEAST_BITS = 2
 # Equal vectors must tie exactly, whatever the order in which their products were summed.
@@ -62,7 +61,8 @@ def similar_symbols(
         seed: Fixes the hyperplanes.
     """
     moving = year_histories(returns, year, least_returns).where("exists(returns, value -> value != 0)")
-    vectors = materialize(moving.selectExpr("*", "struct(xxhash64(days, returns), hash(days, returns)) AS shape"), "vectors")
+    shape = "struct(xxhash64(days, returns), hash(days, returns)) AS shape"
+    vectors = materialize(moving.selectExpr("*", shape), "vectors")
     # Of symbols with equal returns only the least few can be anyone's neighbour, and all the others have the
     # same neighbours as the last of these. So a crowd of copies is searched as a handful.
     place = "row_number() OVER (PARTITION BY shape ORDER BY symbol) AS place"
@@ -72,11 +72,11 @@ def similar_symbols(
     collision = (1 - math.acos(threshold) / math.pi) ** bits
     bands = math.ceil(math.log1p(-recall) / math.log1p(-collision)) if collision < 1 else 1
     hashing = partial(_hash_into_buckets, year=year, bands=bands, bits=bits, seed=seed)
-    members = searched.select("symbol", "days", "returns").mapInArrow(hashing, "symbol string, band bigint, bucket bigint")
+    histories = searched.select("symbol", "days", "returns")
     candidates = compare_within_groups(
-        members,
+        histories.mapInArrow(hashing, "symbol string, band bigint, bucket bigint"),
         ["band", "bucket"],
-        searched.select("symbol", "days", "returns"),
+        histories,
         partial(_closest_in_tile, neighbours=neighbours, threshold=threshold),
         "symbol string, neighbour string, similarity double",
         block_size=4 * bucket_size,
@@ -89,7 +89,9 @@ def similar_symbols(
         .selectExpr("symbol AS stand_in", "neighbour", "similarity")
     )
     last_searched = searched.where(f"place = {neighbours + 1}").selectExpr("shape", "symbol AS last_searched")
-    stand_ins = vectors.join(last_searched, "shape", "left").selectExpr("symbol", "least(symbol, last_searched) AS stand_in")
+    stand_ins = vectors.join(last_searched, "shape", "left").selectExpr(
+        "symbol", "least(symbol, last_searched) AS stand_in"
+    )
     return stand_ins.join(found, "stand_in").drop("stand_in")
 
 
@@ -105,7 +107,9 @@ def _hash_into_buckets(
             yield pa.record_batch({"symbol": batch["symbol"], "band": np.full(len(batch), band), "bucket": buckets})
 
 
-def _closest_in_tile(tile: pa.Table, left: np.ndarray, right: np.ndarray, neighbours: int, threshold: float) -> pa.Table:
+def _closest_in_tile(
+    tile: pa.Table, left: np.ndarray, right: np.ndarray, neighbours: int, threshold: float
+) -> pa.Table:
     vectors = return_matrix(tile)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = vectors[left] @ vectors[right].T
@@ -116,4 +120,6 @@ def _closest_in_tile(tile: pa.Table, left: np.ndarray, right: np.ndarray, neighb
     order = np.lexsort((neighbour, -similarity, symbol))
     best = order[np.arange(len(order)) - np.searchsorted(symbol[order], symbol[order]) < neighbours]
     names = tile["symbol"]
-    return pa.table({"symbol": names.take(symbol[best]), "neighbour": names.take(neighbour[best]), "similarity": similarity[best]})
+    return pa.table(
+        {"symbol": names.take(symbol[best]), "neighbour": names.take(neighbour[best]), "similarity": similarity[best]}
+    )

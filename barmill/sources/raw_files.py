@@ -2,7 +2,6 @@
 
 import hashlib
 import re
-import sys
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -11,7 +10,6 @@ from urllib.parse import unquote
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, TimestampType
@@ -20,11 +18,13 @@ from barmill.functions.headers import flatten_columns, parse_header
 from barmill.functions.missing import nan_to_null
 from barmill.functions.sql import with_exprs
 from barmill.functions.times import from_micros, from_nanos
+from barmill.session import ship_with_tasks
 from barmill.sources.raw_zone import SYMBOL_KEY
 from barmill.sources.tables import PRICES
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
+_LEAST_FOOTERS_PER_TASK = 64
 _TIME_TYPES = {"date": "DATE", "datetime": "TIMESTAMP_NTZ"}
 _VALUE_TYPES = {**dict.fromkeys(("adj_close", *PRICES), "DOUBLE"), "volume": "BIGINT"}
 
@@ -76,7 +76,7 @@ def _group_by_layout(spark: SparkSession, paths: list[str]) -> list[list[str]]:
     """Group files by the schema in their footers, which the executors read."""
     if len(paths) == 1:
         return [paths]
-    listing = spark.createDataFrame(pa.table({"path": paths}))
+    listing = spark.createDataFrame(pa.table({"path": paths})).coalesce(len(paths) // _LEAST_FOOTERS_PER_TASK + 1)
     groups = defaultdict(list)
     for path, layout in sorted(listing.mapInArrow(_read_layouts, "path string, layout string").collect()):
         groups[layout].append(path)

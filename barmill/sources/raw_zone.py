@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from barmill.functions.sql import quote, symbol_bucket
 from barmill.sources import files
-from barmill.sources.partitions import partition_path, replace_partitions
+from barmill.sources.partitions import partition_path, replace_listed_partitions, replace_partitions
 
 SYMBOL_KEY = "symbol_key"
 _BUCKET = "symbol_bucket"
@@ -40,20 +40,25 @@ class RawZone:
         """The folder of one period."""
         return partition_path(self.root, **{self.period: period})
 
-    def land(self, bars: DataFrame, period: object) -> str:
-        """Replace the symbols of ``bars`` within one period, keep all others, and return the folder."""
+    def land(self, bars: DataFrame, period: object, replacing: DataFrame | None = None) -> str:
+        """Replace some symbols within one period, keep all others, and return the period's folder.
+
+        The symbols are those of ``bars``, or those of ``replacing``, which may include some without any bars.
+        """
         rows = bars.withColumn(self.period, F.lit(period))
         if not files.exists(self.spark, self._layout_path):
             layout = {"buckets": self.buckets, "schema": rows.schema.jsonValue()}
             files.write_text(self.spark, self._layout_path, json.dumps(layout))
-        buckets, _ = self._layout()
-        rows = rows.withColumns({SYMBOL_KEY: F.lower("symbol"), _BUCKET: symbol_bucket(buckets)})
+        bucket = symbol_bucket(self._layout()[0])
+        rows = rows.withColumns({SYMBOL_KEY: F.lower("symbol"), _BUCKET: bucket})
         if files.exists(self.spark, self.location(period)):
-            touched = [row[0] for row in rows.select(_BUCKET).distinct().collect()]
-            neighbours = self._stored(period).where(F.col(_BUCKET).isin(touched))
-            rows = rows.unionByName(neighbours.join(bars.select("symbol").distinct(), "symbol", "left_anti"))
-        ordered = rows.hint("rebalance", _BUCKET).sortWithinPartitions(self.period, _BUCKET, SYMBOL_KEY, "date")
-        replace_partitions(ordered, self.root, self.period, _BUCKET)
+            symbols = (bars if replacing is None else replacing).select("symbol").distinct()
+            touched = [row[0] for row in symbols.select(bucket).distinct().collect()]
+            others = self._stored(period).where(F.col(_BUCKET).isin(touched)).join(symbols, "symbol", "left_anti")
+            partitions = [{self.period: period, _BUCKET: number} for number in touched]
+            replace_listed_partitions(self._in_file_order(rows.unionByName(others)), self.root, partitions)
+        else:
+            replace_partitions(self._in_file_order(rows), self.root, self.period, _BUCKET)
         return self.location(period)
 
     def read(self, period: object, symbols: Sequence[str] | None = None) -> DataFrame:
@@ -74,6 +79,9 @@ class RawZone:
         layout = json.loads(files.read_text(self.spark, self._layout_path))
         return layout["buckets"], StructType.fromJson(layout["schema"])
 
+    def _in_file_order(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", _BUCKET).sortWithinPartitions(self.period, _BUCKET, SYMBOL_KEY, "date")
+
     def _stored(self, period: object) -> DataFrame:
         schema = self._layout()[1].add(SYMBOL_KEY, "string").add(_BUCKET, "integer")
         paths = [self.location(period)] if files.exists(self.spark, self.location(period)) else []

@@ -27,15 +27,18 @@ class DeliveryLog:
     def earlier_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Log a batch, and return the ``trade_id`` of every earlier row of which it could hold a copy."""
         spark, folder = batch.sparkSession, f"{self.root}/deliveries"
-        ids = batch.selectExpr("trade_id", "reported_at", "DATE(reported_at) AS report_date", f"{batch_id}L AS batch_id")
-        span = exprs(first=to_micros("min(reported_at)"), last=to_micros("max(reported_at)"))
-        days = {partition_path(folder, report_date=day[0]): day for day in ids.groupBy("report_date").agg(*span).collect()}
-        logged = {path: day for path, day in days.items() if exists(spark, path)}
+        ids = batch.select("trade_id", "reported_at", *exprs(report_date="DATE(reported_at)", batch_id=f"{batch_id}L"))
+        ends = exprs(first=to_micros("min(reported_at)"), last=to_micros("max(reported_at)"))
+        spans = {}
+        for date, first, last in ids.groupBy("report_date").agg(*ends).collect():
+            if exists(spark, path := partition_path(folder, report_date=date)):
+                spans[path] = f"reported_at BETWEEN {from_micros(first)} AND {from_micros(last)}"
         replace_partitions(ids, folder, "report_date", "batch_id")
 
-        spans = (f"reported_at BETWEEN {from_micros(day.first)} AND {from_micros(day.last)}" for day in logged.values())
-        log = spark.read.schema(_SCHEMA).option("basePath", folder).parquet(*logged) if logged else ids
-        return log.where(f"batch_id < {batch_id} AND ({' OR '.join(spans) or 'false'})").select("trade_id")
+        if not spans:
+            return ids.select("trade_id").limit(0)
+        log = spark.read.schema(_SCHEMA).option("basePath", folder).parquet(*spans)
+        return log.where(f"batch_id < {batch_id} AND ({' OR '.join(spans.values())})").select("trade_id")
 
     def first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Log a batch, and return once each of its trades that no earlier batch brought."""

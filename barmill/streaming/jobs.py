@@ -75,8 +75,7 @@ def append_batches_job(
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         prepared = prepare(batch, batch_id).selectExpr(*columns, f"{batch_id} AS batch_id")
-        folders = (*partition_columns, "batch_id")
-        replace_partitions(prepared.hint("rebalance", *folders), output, *folders)
+        replace_partitions(prepared, output, *partition_columns, "batch_id")
 
     writer = rows.writeStream.foreachBatch(append_batch)
     return StreamJob(spark, root, writer, lambda: spark.read.schema(schema).parquet(output).select(*columns))

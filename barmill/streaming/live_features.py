@@ -1,20 +1,19 @@
 """The features of the batch build, continued bar by bar from a small state per symbol."""
 
-import sys
 from collections.abc import Iterator
 from dataclasses import asdict, astuple, dataclass, field
 
 import numpy as np
 import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from barmill.functions.times import from_micros, to_micros
 from barmill.operators.indicators import DEFAULT_FEATURES, FeatureSpec, calendar_flags
+from barmill.session import ship_with_tasks
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _MEMORY_SCHEMA = (
     "last_time bigint, bars bigint, weighted_sums array<double>, closes array<double>, true_ranges array<double>"
@@ -83,10 +82,13 @@ class _Memory:
             return weighted / ((1 - decay ** np.arange(self.bars + 1, self.bars + new + 1)) / (1 - decay))
 
         closes = _after(self.closes, close, depth)
-        previous, changes = closes[-new - 1 : -1], np.diff(closes)
+        previous = closes[-new - 1 : -1]
+        # The first bar of a series counts as unchanged. Before it, changes stay undefined.
+        changes = closes[1:] - np.where(np.isnan(closes[:-1]), closes[1:], closes[:-1])
         true_range = np.fmax(high - low, np.fmax(abs(high - previous), abs(low - previous)))
         true_ranges = _after(self.true_ranges, true_range, atr_window)
-        gain, loss = (sliding_window_view(np.fmax(moves, 0), rsi_window)[-new:].sum(axis=1) for moves in (changes, -changes))
+        gain = sliding_window_view(np.maximum(changes, 0), rsi_window)[-new:].sum(axis=1)
+        loss = sliding_window_view(np.maximum(-changes, 0), rsi_window)[-new:].sum(axis=1)
 
         features = {f"ema_{span}": ema(close, span) for span in ema_spans}
         features |= {f"mom_{rows}d": _ratio(close, closes[-new - rows : -rows]) - 1 for rows in momentum_windows}

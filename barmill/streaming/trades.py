@@ -15,6 +15,7 @@ from barmill.streaming.jobs import StreamJob, append_batches_job, merge_job
 
 _LANDED_SCHEMA = f"{SCHEMAS['trades']}, report_date date, route string"
 _ALERT_SCHEMA = "trade_id bigint, symbol string, price double, prev_close double, atr_14d double"
+_DAY_PARTITIONS = 128
 
 
 def _valid(trades: DataFrame) -> DataFrame:
@@ -145,4 +146,6 @@ def check_against_bars(
         "trade_id", "reported_at", "symbol", f"{floor_time('traded_at', bar_size)} AS datetime", "price"
     )
     both = placed.unionByName(drop_incomplete(bars).select(*bucket, "high", "low"), allowMissingColumns=True)
-    return merge_job(both, root, Merge(bucket, F.expr("DATE(datetime)"), settle), evidence_of_batch, totals)
+    # A vendor may send years of bars at once. Days share partitions in turn, so that this makes few files.
+    partition = F.expr(f"pmod(unix_date(DATE(datetime)), {_DAY_PARTITIONS})")
+    return merge_job(both, root, Merge(bucket, partition, settle), evidence_of_batch, totals)

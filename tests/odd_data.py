@@ -58,14 +58,15 @@ def _daily_bars(chance: random.Random) -> list[tuple]:
     rows += bars("HALTED", moving + [moving[-1]] * 1100 + walk(30, seed=21), "2020-01-01")
     rows += [("FLAT", date, 5.1, 5.1, 5.1, 5.1, 0) for date in weekdays(140)]
     rows += bars("ONE", [7.0]) + bars("NOTHING", [None, NAN, None]) + bars("ZERO", [0.0, *walk(25), 0.0, *walk(25)])
-    rows += [bar("GAPS", day(date), 3.0) for date in ("1969-12-31", "2023-01-31", "2024-01-02", "2024-01-06", "2024-12-30")]
-    return rows
+    far_apart = ("1969-12-31", "2023-01-31", "2024-01-02", "2024-01-06", "2024-12-30")
+    return rows + [bar("GAPS", day(date), 3.0) for date in far_apart]
 
 
 def _intraday_bars(chance: random.Random) -> list[tuple]:
     rows = _spoil(five_minute_bars("ZZIDX", walk(2400, seed=3, step=0.002), "2024-12-26 00:00"), chance, 0.02)
     rows += _spoil(five_minute_bars("abc", walk(80, seed=4), f"{CLOCK_CHANGE} 00:00"), chance)
-    rows += five_minute_bars("FLAT", [5.1] * 40, "2025-01-02 14:30") + five_minute_bars("", [1.0], "1969-12-31 23:57:30")
+    rows += five_minute_bars("FLAT", [5.1] * 40, "2025-01-02 14:30")
+    rows += five_minute_bars("", [1.0], "1969-12-31 23:57:30")
     return rows + five_minute_bars("NOTHING", [None, NAN])
 
 
@@ -82,6 +83,7 @@ def _vendor_bars(chance: random.Random) -> list[tuple]:
 
 def _trades(chance: random.Random) -> list[tuple]:
     starts = [at(f"{CLOCK_CHANGE} 01:00"), at("2024-12-31 13:00"), at("2025-01-01 23:00"), at("2025-01-02 19:00")]
+    faults = [(2, [None]), (4, [None, NAN, 0.0, -1.0, 999.0]), (5, [None, 0, -5]), (6, [None, "vorx"])]
     rows = []
     for trade_id in range(-100, 3400):
         time = chance.choice(starts) + dt.timedelta(seconds=chance.randrange(2400) * 5)
@@ -89,7 +91,7 @@ def _trades(chance: random.Random) -> list[tuple]:
         symbol = chance.choice([None, "zzidx", "UNLISTED", *AWKWARD_SYMBOLS]) if trade_id % 4 == 0 else "ZZIDX"
         row = [trade_id, symbol, time, time + delay, round(chance.uniform(95, 105), 2), chance.randint(1, 500), "VORX"]
         if chance.random() < 0.08:
-            column, values = chance.choice([(2, [None]), (4, [None, NAN, 0.0, -1.0, 999.0]), (5, [None, 0, -5]), (6, [None, "vorx"])])
+            column, values = chance.choice(faults)
             row[column] = chance.choice(values)
         rows.append(tuple(row))
     pauses = ("2024-12-31 14:30", "2024-12-31 15:00", "2024-12-31 15:30:00.000001", "2024-12-31 21:00")
@@ -101,7 +103,8 @@ def _vendor_frames() -> list[tuple]:
     closes = walk(30)
     sound = [(f"('{field}', 'AAA')", closes) for field in ("Close", "High", "Low", "Open", "Volume")]
     # Deliberately garbled headers.
-    garbled = ["(Close, X)", "('Close')", "()", "", " High", "('a', 'b'", "('a' 'b')", "('a',,)", "('a', 'b')\n", "('', 'X')"]
+    garbled = ["(Close, X)", "('Close')", "()", "", " High", "('a', 'b'"]
+    garbled += ["('a' 'b')", "('a',,)", "('a', 'b')\n", "('', 'X')"]
     contents = [
         (times, sound),
         (times[::-1], [*sound, ("('Adj Close', 'AAA')", [NAN, None, *closes[2:]]), ("('Échanges', 'É')", closes)]),
@@ -122,9 +125,10 @@ def _vendor_frames() -> list[tuple]:
 
 def _instruments() -> list[tuple]:
     sectors = ["Mining", "mining", "unknown", "all", None]
-    peers = [(symbol, None, "share", sectors[index % 5], 1) for index, symbol in enumerate(AWKWARD_SYMBOLS) if symbol != "abc"]
+    peers = [(symbol, None, "share", sectors[index % 5], 1) for index, symbol in enumerate(AWKWARD_SYMBOLS[1:], 1)]
     tied = [(f"TIED{index}", "Tied", "share", sectors[index // 50], 2) for index in range(55)]
-    return [*peers, *tied, ("ZZIDX", "Fund", "fund", None, 1), ("FLAT", None, None, "Mining", 1), ("ONE", None, None, None, None)]
+    others = [("ZZIDX", "Fund", "fund", None, 1), ("FLAT", None, None, "Mining", 1), ("ONE", None, None, None, None)]
+    return peers + tied + others
 
 
 def _corporate_actions() -> list[tuple]:
@@ -155,11 +159,13 @@ def _corporate_actions() -> list[tuple]:
 
 
 def _headlines() -> list[tuple]:
-    times = ["2001-01-01", "2024-01-05 20:59:59.999999", "2024-01-05 21:00", "2024-01-07", "2024-01-12", "2024-01-15", "2031-01-01", None]
+    times = ["2001-01-01", "2024-01-05 20:59:59.999999", "2024-01-05 21:00", "2024-01-07"]
+    times += ["2024-01-12", "2024-01-15", "2031-01-01", None]
     lists = [["ABC", "ABC", None, "abc"], [], None, [""]]
     titles = ["Acme lifts profit", "  ACME  lifts\tprofit ", "Acme lifts losses", "", None]
     stories = [(time and at(time), symbols) for time in times for symbols in lists]
-    return [(index, *story, titles[index % 5], [1, None, -1, 0, 1, 5, 0][index % 7]) for index, story in enumerate(stories)]
+    labels = [1, None, -1, 0, 1, 5, 0]
+    return [(index, *story, titles[index % 5], labels[index % 7]) for index, story in enumerate(stories)]
 
 
 def _validation_runs(chance: random.Random) -> list[tuple]:
@@ -168,9 +174,8 @@ def _validation_runs(chance: random.Random) -> list[tuple]:
         return chance.choice([listed, listed, listed, listed[:1], [None, *listed], [], None])
 
     checks = [(suite, date, symbol) for suite in ("a", "A/é") for date in weekdays(8) for symbol in ("ABC", "abc", "")]
-    return [
-        (index, *chance.choice(checks), at(chance.choice(["2024-02-01", "2024-02-02"])), outcomes()) for index in range(90)
-    ]
+    stored_at = [at("2024-02-01"), at("2024-02-02")]
+    return [(index, *chance.choice(checks), chance.choice(stored_at), outcomes()) for index in range(90)]
 
 
 def _trading_days() -> list[tuple]:

@@ -36,7 +36,8 @@ def test_stage_by_stage(spark, folder, run):
 
     run("build-features --curated ~/curated --features ~/table --momentum-windows 3")
     assert "mom_3d" in read_table(spark, f"{folder}/table").columns
-    summary, held_back = run("publish-features --curated ~/curated --features ~/features --quality ~/quality").split("\n")
+    published = run("publish-features --curated ~/curated --features ~/features --quality ~/quality")
+    summary, held_back = published.splitlines()
     assert held_back == "held back: BAD"
     assert spark.read.parquet(json.loads(summary)["location"]).count() == 30
 

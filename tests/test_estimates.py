@@ -74,7 +74,8 @@ def test_coverage_grows_a_day_at_a_time(spark, folder):
     for date, symbols in (("2025-01-02", "AB"), ("2025-01-03", "X"), ("2025-01-03", "BC")):
         rows = [trade(ord(symbol), f"{date} 15:00", 1.0, symbol) for symbol in symbols]
         feed_monitors.store_daily_summaries(frame(spark, "trades", rows), folder)
-    assert rows_of(feed_monitors.coverage_to_date(spark, folder), "distinct_symbols", "symbols_to_date") == [(2, 2), (2, 3)]
+    coverage = feed_monitors.coverage_to_date(spark, folder)
+    assert rows_of(coverage, "distinct_symbols", "symbols_to_date") == [(2, 2), (2, 3)]
 
 
 def assert_neighbours(found, data_dir):
@@ -109,7 +110,8 @@ def test_a_crowd_of_copies_and_look_alikes(spark, folder):
     ("name", "analyse"), [("peer_correlations", peers.correlate_peers), ("correlation_clusters", peers.cluster_peers)]
 )
 def test_tiling_a_peer_group_changes_nothing(spark, data_dir, name, analyse):
-    tiled = analyse(log_returns(load(spark, data_dir, "daily_bars")), load(spark, data_dir, "instruments"), block_size=3)
+    returns = log_returns(load(spark, data_dir, "daily_bars"))
+    tiled = analyse(returns, load(spark, data_dir, "instruments"), block_size=3)
     assert_same_rows(tiled.toArrow(), run_sql(sql_definition(name), data_dir))
 
 

@@ -83,10 +83,20 @@ def test_recursive_ema_follows_worked_figures(spark):
     assert_allclose(result["mean"], [612.702729, 613.855802, 614.644775, 615.556698, 616.733201], rtol=0, atol=1e-6)
 
 
+def test_wilder_rsi_follows_worked_figures(spark):
+    closes = [623.619995, 624.809998, 622.140015, 624.219971, 627.909973]
+    # One rise and one fall that leave the average gain and loss at their worked starting values.
+    rise, fall = 2.2124173168 * 14 * 14 / 13, 1.0198078692 * 14
+    lead_in = [closes[0] + fall - rise] * 13 + [closes[0] + fall]
+    rsi = local(curate(daily(spark, bars("AAA", lead_in + closes))), "date").rsi
+    assert_allclose(rsi[-5:], [68.448737, 69.317680, 64.992697, 66.733989, 69.620970], rtol=0, atol=1e-5)
+
+
 def test_curated_indicators_match_pandas(spark):
     result = local(curate(daily(spark, bars("AAA", walk(3000)))), "date")
     change = result.close.diff().fillna(0)
-    gain, loss = (move.clip(lower=0).ewm(alpha=1 / 14, adjust=False, min_periods=14).mean() for move in (change, -change))
+    gain = change.clip(lower=0).ewm(alpha=1 / 14, adjust=False, min_periods=14).mean()
+    loss = (-change).clip(lower=0).ewm(alpha=1 / 14, adjust=False, min_periods=14).mean()
     assert_allclose(result.rsi, 100 * gain / (gain + loss), rtol=1e-11)
     assert_allclose(result.ema_20, result.close.ewm(span=20, adjust=False, min_periods=20).mean(), rtol=1e-12)
 
@@ -123,7 +133,9 @@ def test_rolling_statistics_match_pandas(spark):
 def test_month_end_follows_the_rows_not_the_calendar(spark):
     dates = ["2024-01-31", "2025-01-05", "2025-03-28", "2025-04-01"]
     flags = add_indicators(daily(spark, [bar("AAA", day(date), 1.0) for date in dates]), indicators.calendar_flags())
-    assert [row[1:] for row in rows_of(flags, "date", "day_of_week", "is_month_end")] == [(3, 0), (7, 1), (5, 1), (2, 1)]
+    result = local(flags, "date")
+    assert result.day_of_week.tolist() == [3, 7, 5, 2]
+    assert result.is_month_end.tolist() == [0, 1, 1, 1]
 
 
 def test_settings_name_the_columns_and_others_pass_through(spark):
@@ -161,7 +173,11 @@ def test_order_of_input_and_other_symbols_change_nothing(spark):
 
 @pytest.mark.parametrize(
     "make",
-    [lambda: indicators.ema([0]), lambda: indicators.simple_rsi(0), lambda: indicators.exponential_mean("close", 1.5, "x")],
+    [
+        lambda: indicators.ema([0]),
+        lambda: indicators.simple_rsi(0),
+        lambda: indicators.exponential_mean("close", 1.5, "mean"),
+    ],
 )
 def test_impossible_settings_are_refused(make):
     with pytest.raises(ValueError, match="not"):

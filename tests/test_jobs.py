@@ -54,6 +54,8 @@ def test_a_later_yearly_ingest_replaces_its_symbols_whole(spark, folder):
         ingest.ingest_yearly(source, zone, day(run_date), symbols)
     assert rows_of(zone.read(2024).groupBy("symbol").count()) == [("A", 10), ("B", 10)]
     assert rows_of(zone.read(2025).groupBy("symbol").count()) == [("A", 2), ("B", 9)]
+    ingest.ingest_yearly(source, zone, day("2025-06-01"), ["B"])
+    assert rows_of(zone.read(2025).groupBy("symbol").count()) == [("A", 2)]
 
 
 def test_an_intraday_rerun_replaces_its_run_date_only(spark, folder):

@@ -34,7 +34,8 @@ def test_split_series_give_the_same_features(spark, tiny_segments):
     closes = [*moving, *[moving[-1]] * 6000, *walk(2000, seed=1)]
     source = frame(spark, "intraday_bars", five_minute_bars("HOT", closes) + five_minute_bars("CALM", walk(30)))
     split = features_of_raw_bars(source, indicators.bar_number())
-    assert_same_rows(split.toArrow(), features_of_raw_bars(source, indicators.bar_number(), series=UNSPLIT).toArrow(), 1e-11)
+    whole = features_of_raw_bars(source, indicators.bar_number(), series=UNSPLIT)
+    assert_same_rows(split.toArrow(), whole.toArrow(), 1e-11)
 
 
 def test_a_long_gap_does_not_age_a_split_mean(spark, tiny_segments):

@@ -118,7 +118,8 @@ def test_direction_never_looks_ahead(spark, odd_dir, registry):
 
     assert registry.load("direction")["features"] == list(INPUT_COLUMNS)
     test = local(scores[1].where(f"date >= '{CUTOFF}' AND label IS NOT NULL"), "date")
-    assert registry.metrics("direction")["test"]["auc"] == pytest.approx(area_under_curve(test.label, test.p_up), abs=0.005)
+    logged = registry.metrics("direction")["test"]["auc"]
+    assert logged == pytest.approx(area_under_curve(test.label, test.p_up), abs=0.005)
 
 
 def test_the_chosen_volatility_model_beats_the_last_month(spark, large_dir):
@@ -187,7 +188,7 @@ def test_sentiment_on_later_headlines(spark, medium_dir, registry):
     assert accuracy > later.sentiment.value_counts(normalize=True).max() + 0.35
     assert registry.metrics("sentiment")["test_accuracy"] == pytest.approx(accuracy)
 
-    shouted = headlines.selectExpr("headline_id", r"concat(' ', regexp_replace(upper(title), ' ', ' \t '), '\n') AS title")
+    shouted = headlines.selectExpr("headline_id", r"concat(' ', replace(upper(title), ' ', ' \t '), '\n') AS title")
     assert local(sentiment.predict_sentiment(shouted, registry), "headline_id").predicted.equals(result.predicted)
 
 
@@ -195,7 +196,8 @@ def test_sentiment_of_odd_headlines(spark, odd_dir):
     titled = pd.read_parquet(f"{odd_dir}/headlines.parquet").dropna(subset="title")
     titled = titled.drop_duplicates("headline_id").sort_values("headline_id")
     result = local(queries.headline_sentiment(spark, odd_dir), "headline_id")
-    assert result.in_training.tolist() == (titled.sentiment.isin([-1, 0, 1]) & (titled.published_at < "2024-10")).tolist()
+    trained_on = titled.sentiment.isin([-1, 0, 1]) & (titled.published_at < "2024-10")
+    assert result.in_training.tolist() == trained_on.tolist()
     assert result.predicted.isin([-1, 0, 1]).all()
 
 
@@ -212,7 +214,8 @@ def test_the_network_gradient_matches_finite_differences():
 
 
 def test_the_network_learns_a_cycle(spark, registry):
-    cycles = {f"S{seed}": np.exp(0.05 * np.sin(np.arange(200) / 2 + seed)) * walk(200, seed, 0.003) for seed in range(120)}
+    phase = np.arange(200) / 2
+    cycles = {f"S{seed}": np.exp(0.05 * np.sin(phase + seed)) * walk(200, seed, 0.003) for seed in range(120)}
     source = frame(spark, "daily_bars", [row for symbol, closes in cycles.items() for row in bars(symbol, closes)])
     sequences = materialize(sequence.feature_sequences(model_inputs(source)).repartition(3), "sequences")
     sequence.train_sequence_model(sequences, registry, CUTOFF)
@@ -232,7 +235,8 @@ def test_forecasts_cover_every_later_bar_with_a_full_window(spark, odd_dir):
 
 def test_planted_faults_that_break_no_rule_are_found(spark, medium_dir, folder):
     rows = brute_force.complete_bars(medium_dir).iloc[:, :7]
-    chosen = rows[rows.groupby("symbol").cumcount() > 30].query("high > low and volume > 0").sample(30, random_state=0).index
+    ordinary = rows[rows.groupby("symbol").cumcount() > 30].query("high > low and volume > 0")
+    chosen = ordinary.sample(30, random_state=0).index
     # Deliberately corrupted for the test: prices ten times too high, a wild high, and a volume in the wrong unit.
     rows.loc[chosen[:10], ["close", "high", "low", "open"]] *= 10
     rows.loc[chosen[10:20], "high"] *= 2

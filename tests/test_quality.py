@@ -15,7 +15,13 @@ from barmill.quality.suites import curated_suite, feature_suite, legacy_feature_
 from barmill.sources.tables import load
 from tests.tables import NAN, bars, day, frame, rows_of, walk, write_tables
 
-ROWS = [("A", 1.0, 1, "x", True), ("A", 0.0, 1, "X", True), ("A", -1.0, 2, None, False), ("A", None, None, "1", None), ("A", NAN, 3, "x", None)]
+ROWS = [
+    ("A", 1.0, 1, "x", True),
+    ("A", 0.0, 1, "X", True),
+    ("A", -1.0, 2, None, False),
+    ("A", None, None, "1", None),
+    ("A", NAN, 3, "x", None),
+]
 CASES = [
     (rules.exists("close"), True, None),
     (rules.exists("Close"), False, None),
@@ -87,7 +93,8 @@ def test_only_the_legacy_feature_suite_fails_on_sound_bars(spark):
     features = add_features(frame(spark, "daily_bars", bars("AAA", walk(60))), indicators.bar_number())
     failures = evaluate(features, feature_suite(), legacy_feature_suite()).where("NOT success")
     expected = [("day_of_week", 60), ("mom_10d", 10), ("mom_20d", 20), ("mom_5d", 5)]
-    assert rows_of(failures, "suite", "column_name", "unexpected_count") == [("features_legacy", *row) for row in expected]
+    found = rows_of(failures, "suite", "column_name", "unexpected_count")
+    assert found == [("features_legacy", *row) for row in expected]
 
 
 def test_the_gate_stores_results_and_report_also_on_failure(spark, store):

@@ -40,7 +40,7 @@ def test_all_features_take_one_shuffle_and_two_sorts(spark, small_dir, plan):
 
 def test_curating_on_the_way_adds_only_the_shuffle_that_merges_copies(spark, small_dir, plan):
     text = plan(features_of_raw_bars(load(spark, small_dir, "daily_bars")))
-    assert (count("Exchange", text), count("Sort", text), count("Window", text)) == (2, 2, 6)
+    assert (count("Exchange", text), count("Sort", text), count("Window", text)) == (2, 2, 5)
 
 
 def test_very_different_spans_still_share_a_sort(spark, small_dir, plan):
@@ -54,11 +54,13 @@ def test_a_suite_reads_its_table_once_and_only_the_checked_columns(spark, small_
 
 
 def test_momentum_reads_only_the_close(spark, small_dir, plan):
-    assert "ReadSchema: struct<symbol:string,date:date,close:double>" in plan(all_queries()["momentum"](spark, small_dir))
+    text = plan(all_queries()["momentum"](spark, small_dir))
+    assert "ReadSchema: struct<symbol:string,date:date,close:double>" in text
 
 
 def test_symbols_and_period_reach_the_scan(spark, small_dir, plan):
-    text = plan(select_period(select_symbols(load(spark, small_dir, "vendor_bars"), ["A", "B"]), "1y", day("2024-02-29")))
+    chosen = select_symbols(load(spark, small_dir, "vendor_bars"), ["A", "B"])
+    text = plan(select_period(chosen, "1y", day("2024-02-29")))
     assert "In(symbol, [A,B])" in text
     assert "GreaterThan(date,2023-02-28)" in text
 

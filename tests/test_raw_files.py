@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from barmill.functions.headers import header_field, header_ticker, parse_header
+from barmill.functions.sql import exprs
 from barmill.sources.raw_files import RawLayoutError, read_raw_files
 from tests.tables import NAN, at, day, frame, rows_of
 
@@ -32,7 +33,7 @@ def test_headers_as_column_names(header, field, ticker):
 
 
 def test_headers_as_data(spark):
-    parsed = frame(spark, "h string", HEADERS).selectExpr("h", f"{header_field('h')} AS f", f"{header_ticker('h')} AS t")
+    parsed = frame(spark, "h string", HEADERS).select("h", *exprs(field=header_field("h"), ticker=header_ticker("h")))
     assert rows_of(parsed) == sorted(HEADERS)
 
 

@@ -85,7 +85,8 @@ def test_a_partition_is_replaced_alone_and_can_be_emptied(spark, folder):
 
 def test_the_raw_zone_replaces_exact_symbols_and_finds_them_in_any_case(spark, folder):
     zone = RawZone(spark, folder, buckets=3)
-    everyone = frame(spark, "daily_bars", [row for name in ("ABC", "abc", *"DEFGHIJ") for row in bars(name, [1.0, 2.0])])
+    symbols = ("ABC", "abc", *"DEFGHIJ")
+    everyone = frame(spark, "daily_bars", [row for symbol in symbols for row in bars(symbol, [1.0, 2.0])])
     zone.land(everyone, OTHER_RUN)
     zone.land(everyone, RUN)
     RawZone(spark, folder).land(frame(spark, "daily_bars", bars("ABC", [9.0])), RUN)

@@ -29,7 +29,8 @@ class Feed:
         self.inboxes = {table: Path(folder, table) for table in tables}
         for inbox in self.inboxes.values():
             inbox.mkdir()
-        self.job = define(*(read_feed(spark, str(self.inboxes[table]), table) for table in tables), root=f"{folder}/job")
+        streams = (read_feed(spark, str(inbox), table) for table, inbox in self.inboxes.items())
+        self.job = define(*streams, root=f"{folder}/job")
 
     def deliver(self, **tables):
         for table, rows in tables.items():
@@ -103,7 +104,8 @@ def test_live_scores_equal_a_local_least_squares_fit(spark, odd_dir):
     closes = pd.read_parquet(f"{odd_dir}/intraday_bars.parquet").query("close > 0")
     closes = closes.drop_duplicates(["symbol", "datetime"]).sort_values(["symbol", "datetime"])
     along = closes.groupby("symbol")
-    inputs = np.column_stack([np.ones(len(closes)), *(along.close.pct_change(rows).clip(-0.05, 0.05) for rows in (5, 10, 20))])
+    features = [along.close.pct_change(rows).clip(-0.05, 0.05) for rows in (5, 10, 20)]
+    inputs = np.column_stack([np.ones(len(closes)), *features])
     target = (along.close.shift(-1) / closes.close - 1).clip(-0.05, 0.05)
     complete = ~np.isnan(inputs).any(axis=1)
     train, due = complete & (along.datetime.shift(-1) < "2025-01-02"), complete & (closes.datetime >= "2025-01-02")
