@@ -88,6 +88,12 @@ class Indicator:
         """The exponential means of each layer."""
         return [[value for value in layer.values() if isinstance(value, Ewm)] for layer in self.layers]
 
+    @property
+    def is_only_means(self) -> bool:
+        """Whether there is nothing but exponential means without a warm-up."""
+        values = (value for layer in (self.offsets, *self.layers) for value in layer.values())
+        return all(isinstance(value, Ewm) and not value.warmup for value in values)
+
     @property
     def history(self) -> int:
         """How many earlier rows can influence a value."""
@@ -180,10 +186,15 @@ def _compute_in_segments(sliced: Sliced, indicator: Indicator, series: Series) -
         SLICE,
         "_rows_before",
         f"_before DIV {length} AS _home",
-        f"min(_before) {slices_before} DIV {length} AS _first_user",
-        f"(_before + _size + {indicator.history}) DIV {length} AS _last_user",
+        f"min(_before) {slices_before} DIV {length} AS _first",
+        f"(_before + _size + {indicator.history}) DIV {length} AS _last",
     )
-    copies = sliced.join(routes).selectExpr("*", f"explode_outer(sequence(_first_user, _last_user)) AS {_SEGMENT}")
+    routed = sliced.join(routes)
+    if len(clocks) == 1 and indicator.is_only_means:
+        # Skipped rows then need no context and give none. Segments of their own keep a long gap from piling up.
+        apart = f"IF({clocks[0]} IS NULL, -1 - _rows_before DIV {length}, NULL)"
+        routed = with_exprs(routed, {name: f"coalesce({apart}, {name})" for name in ("_home", "_first", "_last")})
+    copies = routed.selectExpr("*", f"explode_outer(sequence(_first, _last)) AS {_SEGMENT}")
     segments = replace(series, keys=(*series.keys, _SEGMENT))
     rows = _compute(copies, indicator, segments, segmented=True)
     return _carry_across_segments(rows, indicator.carried) if indicator.carried else rows

@@ -2,14 +2,13 @@
 
     <root>/suites/<suite>.json
     <root>/checkpoints/<name>.json
-    <root>/results/suite=<suite>/run_name=<run>/    Parquet, one row per series and rule
-    <root>/report/suite=<suite>/run_name=<run>/     JSON, one row
+    <root>/results/suite_key=<suite>/run_name=<run>/    Parquet, one row per series and rule
+    <root>/report/suite_key=<suite>/run_name=<run>/     JSON, one row
 """
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
-from urllib.parse import quote as url_quote
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,11 +115,13 @@ class QualityStore:
 
     def record(self, results: DataFrame, suites: Sequence[str], run_name: str) -> DataFrame:
         """Replace the stored results of these suites in this run, and return them as stored."""
-        partitions = [{"suite": suite, "run_name": run_name} for suite in suites]
-        named = results.withColumn("run_name", F.lit(run_name))
-        folders = replace_listed_partitions(named, self._results_root, partitions)
-        reader = self.spark.read.schema(results.schema).option("basePath", self._results_root)
-        return reader.parquet(*folders).select(*results.columns) if folders else results
+        if not suites:
+            return results
+        keys = F.create_map(*(F.lit(text) for suite in suites for text in (suite, files.safe_name(suite))))
+        labelled = results.withColumns({"suite_key": keys[F.col("suite")], "run_name": F.lit(run_name)})
+        partitions = [_partition(suite, run_name) for suite in suites]
+        folders = replace_listed_partitions(labelled, f"{self.root}/results", partitions)
+        return self.spark.read.schema(results.schema).parquet(*folders)
 
     def verdicts(self, results: DataFrame, suites: Sequence[str], run_name: str) -> list[Verdict]:
         """Sum up a run's results in one verdict per suite."""
@@ -132,22 +133,20 @@ class QualityStore:
     def refresh_report(self, *verdicts: Verdict) -> None:
         """Put verdicts into the report, each in place of any earlier one for its suite and run."""
         for verdict in verdicts:
-            folder = partition_path(f"{self.root}/report", suite=verdict.suite, run_name=verdict.run_name)
-            figures = {name: getattr(verdict, name) for name in REPORT_FIGURES}
-            files.write_text(self.spark, f"{folder}/report.json", json.dumps(figures))
+            folder = partition_path(f"{self.root}/report", **_partition(verdict.suite, verdict.run_name))
+            files.write_text(self.spark, f"{folder}/report.json", json.dumps(asdict(verdict)))
 
     def results(self, suite: str, run_name: str) -> DataFrame:
         """The stored results of one run of one suite."""
-        return self.spark.read.parquet(partition_path(self._results_root, suite=suite, run_name=run_name))
+        return self.spark.read.parquet(partition_path(f"{self.root}/results", **_partition(suite, run_name)))
 
     def report(self) -> DataFrame:
         """The report: one row per suite and run."""
-        report = self.spark.read.schema(_REPORT_SCHEMA).json(f"{self.root}/report")
-        return report.select("suite", "run_name", *REPORT_FIGURES)
-
-    @property
-    def _results_root(self) -> str:
-        return f"{self.root}/results"
+        return self.spark.read.schema(_REPORT_SCHEMA).json(f"{self.root}/report", recursiveFileLookup=True)
 
     def _document(self, kind: str, name: str) -> str:
-        return f"{self.root}/{kind}/{url_quote(name, safe='')}.json"
+        return f"{self.root}/{kind}/{files.safe_name(name)}.json"
+
+
+def _partition(suite: str, run_name: str) -> dict[str, str]:
+    return {"suite_key": files.safe_name(suite), "run_name": run_name}

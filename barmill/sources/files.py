@@ -3,7 +3,9 @@
 PySpark has no file API of its own, so this module, and no other, talks to Hadoop's.
 """
 
+import hashlib
 import json
+import re
 import uuid
 from dataclasses import dataclass
 from typing import Any
@@ -16,6 +18,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def safe_name(text: str) -> str:
+    """A file name for any text: the text itself if it is plain, else what is plain of it and a hash."""
+    plain = "_".join(re.findall(r"[A-Za-z0-9-]+", text))[:80]
+    return text if plain and plain == text else f"{plain}-{hashlib.sha256(text.encode()).hexdigest()[:16]}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)

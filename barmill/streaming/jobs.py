@@ -12,7 +12,7 @@ from barmill.sources.partitions import read_like, replace_partitions
 from barmill.sources.tables import SCHEMAS
 from barmill.sources.versioned import Merge, VersionedTable
 
-# State lives on disk rather than on the heap, and a batch saves only what it changed.
+# Unless the session says otherwise, state lives on disk and a batch saves only what it changed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -48,7 +48,8 @@ class StreamJob:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress: with a batch ``every`` interval, or until all that is there is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with session_settings(self.spark, _STATE_SETTINGS):
+        defaults = {name: self.spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+        with session_settings(self.spark, defaults):
             return self.writer.trigger(**trigger).option("checkpointLocation", f"{self.root}/progress").start()
 
     def catch_up(self) -> None:

@@ -1,12 +1,15 @@
 """Jobs on the live trade feed. A trade counts exactly once, however late and however often it arrives."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions.missing import drop_incomplete
-from barmill.functions.sql import double, exprs, symbol_bucket, with_exprs
+from barmill.functions.sql import double, exprs, with_exprs
 from barmill.functions.times import bar_seconds, floor_time
 from barmill.operators.as_of import join_previous_day
+from barmill.operators.series import Series
 from barmill.operators.trades import BAR_OF_TRADES, IS_VALID, TRADE_ORDER
 from barmill.sources.tables import SCHEMAS
 from barmill.sources.versioned import Merge
@@ -63,10 +66,11 @@ def _join_partial_bars(parts: DataFrame) -> DataFrame:
     )
 
 
-def track_spells(trades: DataFrame, root: str, pause: str = "30m", buckets: int = 8) -> StreamJob:
+def track_spells(trades: DataFrame, root: str, pause: str = "30m") -> StreamJob:
     """Keep a table of each symbol's spells of trading without a break longer than ``pause``.
 
-    A late trade can join two spells, so spells stay open to change and are merged as intervals.
+    A late trade can join two spells, so spells stay open to change and are merged as intervals. They are stored
+    by day, so that a batch leaves earlier days alone; the result joins those that run through midnight.
     """
     spell = exprs(
         first_trade="min(first_trade)",
@@ -79,17 +83,19 @@ def track_spells(trades: DataFrame, root: str, pause: str = "30m", buckets: int
         new = DeliveryLog(root).first_deliveries(batch, batch_id)
         singles = {"first_trade": "traded_at", "last_trade": "traded_at", "trade_count": "1", "volume": "quantity"}
         # Trades in one bucket of that length always share a spell. However busy a symbol, few pieces remain.
-        pieces = with_exprs(new, singles).groupBy("symbol", *exprs(bucket=floor_time("traded_at", pause)))
-        return pieces.agg(*spell).drop("bucket")
+        bucket = exprs(date="DATE(traded_at)", bucket=floor_time("traded_at", pause))
+        return with_exprs(new, singles).groupBy("symbol", *bucket).agg(*spell).drop("bucket")
 
-    def join_pieces(pieces: DataFrame) -> DataFrame:
-        in_order = "PARTITION BY symbol ORDER BY first_trade"
+    def join_pieces(pieces: DataFrame, keys: tuple[str, ...] = ("symbol",)) -> DataFrame:
+        in_order = Series(keys, ("first_trade",)).window
         reached = f"max(last_trade) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         marked = with_exprs(pieces, {"starts": f"first_trade - {reached} > INTERVAL '{bar_seconds(pause)}' SECOND"})
         numbered = with_exprs(marked, {"number": f"count_if(starts) OVER ({in_order})"})
-        return numbered.groupBy("symbol", "number").agg(*spell).drop("number")
+        return numbered.groupBy(*keys, "number").agg(*spell).drop("number")
 
-    return merge_job(_valid(trades), root, Merge(("symbol",), symbol_bucket(buckets), join_pieces), pieces_of_batch)
+    day = ("symbol", "date")
+    merge = Merge(day, F.col("date"), partial(join_pieces, keys=day))
+    return merge_job(_valid(trades), root, merge, pieces_of_batch, join_pieces)
 
 
 def alert_on_price_bands(trades: DataFrame, levels: DataFrame, root: str, ranges: float = 3) -> StreamJob:

@@ -38,10 +38,11 @@ def test_split_series_give_the_same_features(spark, tiny_segments):
     assert_same_rows(split.toArrow(), whole.toArrow(), 1e-11)
 
 
-def test_a_long_gap_does_not_age_a_split_mean(spark, tiny_segments):
+@pytest.mark.parametrize("others", [[], [indicators.shift("close", -7, "later"), indicators.momentum([20])]])
+def test_a_long_gap_does_not_age_a_split_mean(spark, tiny_segments, others):
     closes = [*[None] * 300, *walk(500), *[None] * 2000, *walk(500, seed=1)]
     source = frame(spark, "intraday_bars", five_minute_bars(None, closes))
-    wanted = indicators.ema([3]), indicators.shift("close", -7, "later"), indicators.momentum([20])
+    wanted = indicators.ema([3]), *others
     split, whole = (add_indicators(source, *wanted, series=series).toArrow() for series in (INTRADAY, UNSPLIT))
     assert_same_rows(split, whole, 1e-12)
 

@@ -142,6 +142,8 @@ def test_a_catalogue_with_broken_suites(spark, sample, store):
     text = Suite("ignored", (rules.exists("close"), rules.not_null("close"), rules.not_null("Close"))).to_json()
     entries = [
         ("révisé/1", "sample", text),
+        ("", "sample", Suite("", (rules.row_count(9),)).to_json()),
+        ("z" * 300, "sample", Suite("", (rules.unique("lot"),)).to_json()),
         ("elsewhere", "absent", Suite("", (rules.row_count(1),)).to_json()),
         ("cut", "sample", text[:40]),
         ("list", "sample", "[]"),
@@ -150,6 +152,7 @@ def test_a_catalogue_with_broken_suites(spark, sample, store):
     ]
     summary, verdicts = run_catalogue(store, frame(spark, "rule_suites", entries), {"sample": sample}, "run")
     assert rows_of(summary.drop("error")) == [
+        ("", 0, "failed", 1, None),
         ("cut", -1, "error", None, None),
         ("elsewhere", 0, "error", None, None),
         ("junk", 0, "error", None, None),
@@ -157,6 +160,7 @@ def test_a_catalogue_with_broken_suites(spark, sample, store):
         ("révisé/1", 0, "passed", 0, None),
         ("révisé/1", 1, "failed", 1, 2),
         ("révisé/1", 2, "error", None, None),
+        ("z" * 300, 0, "failed", 1, 2),
     ]
     assert [(verdict.suite, verdict.success) for verdict in verdicts] == [(name, False) for name, *_ in entries]
     assert store.results("révisé/1", "run").count() == 3

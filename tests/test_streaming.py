@@ -19,6 +19,7 @@ from barmill.streaming import bars, quality, queries, trades
 from barmill.streaming.deliveries import DeliveryLog
 from barmill.streaming.jobs import read_feed
 from tests.comparison import assert_same_rows, run_sql
+from tests.parallel import run_selected
 from tests.tables import arrow_table, at, five_minute_bars, frame, local, rows_of, trade, walk, write_tables
 
 
@@ -46,29 +47,42 @@ class Feed:
         self.job.catch_up()
 
 
-@pytest.mark.parametrize(
-    ("name", "define", "tables"),
-    [
-        ("stream_raw_landing", trades.land_trades, ["trades"]),
-        ("stream_trades_to_bars", trades.maintain_bars, ["trades"]),
-        ("stream_activity_spells", trades.track_spells, ["trades"]),
-        ("stream_quality_monitor", quality.monitor_feed, ["trades"]),
-        ("stream_price_band_alerts", trades.alert_on_price_bands, ["trades"]),
-        ("stream_trades_against_bars", trades.check_against_bars, ["trades", "intraday_bars"]),
-        ("stream_curate_revisions", bars.maintain_curated, ["vendor_bars"]),
-    ],
-)
-def test_arrival_order_and_a_crash_do_not_matter(spark, odd_dir, folder, name, define, tables):
-    if define is trades.alert_on_price_bands:
-        define = partial(define, levels=materialize(features_of_raw_bars(load(spark, odd_dir, "daily_bars")), "levels"))
-    feed = Feed(spark, folder, define, *tables)
-    shuffled = {table: pq.read_table(f"{odd_dir}/{table}.parquet") for table in tables}
-    for batch in range(3):
-        feed.deliver(**{table: rows.take(np.arange(batch, len(rows), 3)) for table, rows in shuffled.items()})
-        if batch == 1:
-            feed.crash_before_last_commit()
+ORDER_FREE_JOBS = {
+    "stream_raw_landing": (trades.land_trades, ["trades"]),
+    "stream_trades_to_bars": (trades.maintain_bars, ["trades"]),
+    "stream_activity_spells": (trades.track_spells, ["trades"]),
+    "stream_quality_monitor": (quality.monitor_feed, ["trades"]),
+    "stream_price_band_alerts": (trades.alert_on_price_bands, ["trades"]),
+    "stream_trades_against_bars": (trades.check_against_bars, ["trades", "intraday_bars"]),
+    "stream_curate_revisions": (bars.maintain_curated, ["vendor_bars"]),
+}
+
+
+@pytest.fixture(scope="module")
+def shuffled_results(request, spark, odd_dir, tmp_path_factory):
+    """Each job's result when the shuffled odd tables come in three batches, with a crash after the second."""
+    folders = {name: tmp_path_factory.mktemp(name) for name in ORDER_FREE_JOBS}
+
+    def play(name):
+        define, tables = ORDER_FREE_JOBS[name]
+        if define is trades.alert_on_price_bands:
+            levels = materialize(features_of_raw_bars(load(spark, odd_dir, "daily_bars")), "levels")
+            define = partial(define, levels=levels)
+        feed = Feed(spark, folders[name], define, *tables)
+        shuffled = {table: pq.read_table(f"{odd_dir}/{table}.parquet") for table in tables}
+        for batch in range(3):
+            feed.deliver(**{table: rows.take(np.arange(batch, len(rows), 3)) for table, rows in shuffled.items()})
+            if batch == 1:
+                feed.crash_before_last_commit()
+        return feed.job.result().toArrow()
+
+    return run_selected(request, play)
+
+
+@pytest.mark.parametrize("name", ORDER_FREE_JOBS)
+def test_arrival_order_and_a_crash_do_not_matter(name, shuffled_results, odd_dir):
     expected = run_sql(sql_definition(name), odd_dir)
-    assert_same_rows(feed.job.result().select(*expected.column_names).toArrow(), expected)
+    assert_same_rows(shuffled_results[name].result().select(expected.column_names), expected)
 
 
 def test_a_late_trade_joins_two_spells(spark, folder):
