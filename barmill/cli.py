@@ -1,4 +1,7 @@
-"""The command line. Every path may be a URI of any file system that Spark can reach."""
+"""Ingest, curate, check and publish market data. Every path may be a URI.
+
+The exit code is 1 if the data fails its rules, and 2 if the input or a setting cannot be used.
+"""
 
 import argparse
 import datetime as dt
@@ -9,6 +12,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from barmill.catalogue import all_queries
@@ -20,7 +24,6 @@ from barmill.quality import checkpoints
 from barmill.quality.store import QualityError, QualityStore, Verdict
 from barmill.quality.suites import curated_suite
 from barmill.session import get_session
-from barmill.sources.raw_files import RawLayoutError
 from barmill.sources.raw_zone import RawZone
 from barmill.sources.versioned import VersionedTable, read_table
 from barmill.streaming import bars as bar_streams
@@ -73,7 +76,6 @@ _STREAMS = {
     "curated": ("vendor_bars", bar_streams.maintain_curated),
     "live-features": ("intraday_bars", bar_streams.emit_features),
 }
-_EXPECTED_FAILURES = (QualityError, RawLayoutError, ingest.NothingToIngestError, incremental.OutOfOrderError)
 
 
 def _spec(args: argparse.Namespace) -> FeatureSpec:
@@ -146,12 +148,15 @@ def _update_features(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _publish_features(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish the symbols whose features pass their rules as the snapshot of the run date."""
-    curated, store = read_table(spark, args.curated), QualityStore(spark, args.quality)
+    """Publish the symbols whose features pass their rules under the run date; exit with 1 if none does."""
+    curated = read_table(spark, args.curated)
+    store = _store_for(curated, args.quality)
     published = snapshots.publish_features(curated, args.features, args.run_date, store, _spec(args))
     print(json.dumps({"location": published.location, **asdict(published.verdict)}))
     for row in published.failed_symbols.toLocalIterator():
-        print("held back:", row.symbol)
+        print("held back:", *row)
+    if published.verdict.symbols_failed == published.verdict.symbols_checked:
+        published.verdict.require_success()
 
 
 def _daily_run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -249,7 +254,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("barmill").setLevel(logging.INFO)
     try:
         args.command(get_session(), args)
-    except _EXPECTED_FAILURES as failure:
-        print(f"barmill: {failure}", file=sys.stderr)
-        return 1
+    except (QualityError, ValueError, AnalysisException) as failure:
+        print(f"barmill: {str(failure).splitlines()[0]}", file=sys.stderr)
+        return 1 if isinstance(failure, QualityError) else 2
     return 0

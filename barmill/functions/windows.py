@@ -69,8 +69,9 @@ def _chunk_rows(rows: int) -> int:
 def rolling_mean(value: str, rows: int) -> Formula:
     """The plain mean of the last ``rows`` rows; null unless all of them have a value."""
     size = _chunk_rows(rows)
-    frame = trailing(size)
-    total = f"IF(count({value}) {frame} = {size}, sum(CAST({value} AS DOUBLE)) {frame}, NULL)"
+    # A missing value spoils the sum as NaN, which is cheaper than counting the values beside it.
+    spoilable = f"sum(coalesce(CAST({value} AS DOUBLE), DOUBLE('NaN'))) {trailing(size)}"
+    total = f"IF({ROW} >= {size}, nanvl({spoilable}, NULL), NULL)"
     if size == rows:
         return Formula(f"{total} / {rows}")
     chunk = _helper_name("sum", total)

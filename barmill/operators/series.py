@@ -113,12 +113,13 @@ def combine(*indicators: Indicator) -> Indicator:
     )
 
 
-def add_indicators(df: DataFrame, *indicators: Indicator, series: Series = DAILY) -> DataFrame:
+def add_indicators(df: DataFrame, *indicators: Indicator, series: Series | None = None) -> DataFrame:
     """Add the indicators' columns to every row, in one shuffle. NaN counts as null and comes out as null.
 
-    A series too long for one task is split into segments, each with a copy of the neighbouring rows that its
-    values depend on, so the results are those of the unsplit series.
+    ``series`` is by default that of ``bar_series``. One that is too long for a task is split into segments, each
+    with a copy of the neighbouring rows that its values depend on, so the results are those of the whole series.
     """
+    series = series or bar_series(df)
     outputs = (name for indicator in indicators for name in indicator.outputs)
     columns = list(dict.fromkeys([*df.columns, *outputs]))
     indicator, rows = combine(*indicators), nan_to_null(df)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from barmill.functions.sql import double, exprs
 from barmill.functions.times import floor_time
-from barmill.functions.windows import ROW, lag
+from barmill.functions.windows import SERIES
 from barmill.operators.series import TRADES, Indicator, add_indicators
 
 IS_VALID = "symbol IS NOT NULL AND traded_at IS NOT NULL AND price > 0 AND NOT isnan(price) AND quantity > 0"
@@ -46,14 +46,16 @@ def flag_mispriced(trades: DataFrame, window: int = 21, tolerance: float = 0.25)
 
     A trade strays if it is off by more than the share ``tolerance``. The column is null on all others.
     """
-    earlier = {f"_price_{rows}": lag("price", rows) for rows in range(1, window + 1)}
-    above, below = double(1 + tolerance), double(1 - tolerance)
-    # To be far from the median, a price must be far from half of the window. That rules out nearly every
-    # trade without sorting anything.
-    far = " + ".join(f"IF(price > {above} * {name} OR price < {below} * {name}, 1, 0)" for name in earlier)
+
+    def strays(low: str, high: str) -> str:
+        return f"(price > {double(1 + tolerance)} * {low} OR price < {double(1 - tolerance)} * {high})"
+
+    earlier = f"collect_list(price) OVER ({SERIES} ROWS BETWEEN {window} PRECEDING AND 1 PRECEDING)"
+    # A price near both extremes is near the median too, so the window of nearly every trade goes unsorted.
+    suspect = f"size(_earlier) = {window} AND {strays('array_min(_earlier)', 'array_max(_earlier)')}"
     layers = [
-        {"_sorted": f"IF({ROW} > {window} AND 2 * ({far}) >= {window}, sort_array(array({', '.join(earlier)})), NULL)"},
+        {"_sorted": f"IF({suspect}, sort_array(_earlier), NULL)"},
         {"_median": f"_sorted[{(window - 1) // 2}] / 2 + _sorted[{window // 2}] / 2"},
-        {"median_price": f"IF(price > {above} * _median OR price < {below} * _median, _median, NULL)"},
+        {"median_price": f"IF({strays('_median', '_median')}, _median, NULL)"},
     ]
-    return add_indicators(trades, Indicator(earlier, layers, lookback=window), series=TRADES)
+    return add_indicators(trades, Indicator({"_earlier": earlier}, layers, lookback=window), series=TRADES)

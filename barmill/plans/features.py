@@ -29,5 +29,5 @@ def features_of_raw_bars(
 
 def write_features(features: DataFrame, path: str) -> VersionedTable:
     """Replace the feature table at ``path``. Within a file, each symbol's rows are in time order."""
-    ordered = features.sortWithinPartitions("symbol", bar_series(features).time)
-    return VersionedTable(features.sparkSession, path).replace(ordered)
+    series = bar_series(features)
+    return VersionedTable(features.sparkSession, path).replace(features.sortWithinPartitions(*series.keys, series.time))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barmill.operators.indicators import BAR_NUMBER, DEFAULT_FEATURES, FeatureSpec, bar_number
 from barmill.operators.revisions import latest_deliveries, run_dates
-from barmill.operators.series import Series
+from barmill.operators.series import Series, bar_series
 from barmill.plans.features import add_features, features_of_raw_bars
 from barmill.quality.store import QualityStore, Verdict
 from barmill.quality.suites import feature_suite
@@ -51,7 +51,8 @@ def publish_passing(
 
 def write_snapshot(features: DataFrame, root: str, run_date: dt.date) -> str:
     """Replace the snapshot of one run date, unchecked, and return its folder."""
-    return replace_partition(features, root, order=("symbol", "date"), run_date=run_date)
+    series = bar_series(features)
+    return replace_partition(features, root, order=(*series.keys, series.time), run_date=run_date)
 
 
 def read_snapshots(spark: SparkSession, root: str, run_date: dt.date | None = None) -> DataFrame:

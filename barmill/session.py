@@ -7,28 +7,31 @@ from contextlib import contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+_START_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python call site of every column costs several JVM calls each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_PREFERRED_SETTINGS = {
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Window stages do much work per byte, so even a small shuffle is worth spreading over all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Enough for any daily series to stay in the window operator's fast buffer.
     "spark.sql.windowExec.buffer.in.memory.threshold": "65536",
-    # Recording the Python call site of every column costs several JVM calls each.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. Master and sizes come from ``spark-submit`` or from ``settings``.
 
-    No result depends on these defaults or on the session's time zone, so any other session will do too.
+    No result depends on the settings made here or on the time zone, so any other session will do too.
     """
-    builder = SparkSession.builder.appName("barmill")
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName("barmill").config(map={**_START_SETTINGS, **(settings or {})})
+    spark = builder.getOrCreate()
+    for name, value in _PREFERRED_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 @contextmanager

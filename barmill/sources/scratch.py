@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barmill.session import session_settings
 from barmill.sources.files import new_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -35,7 +36,10 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors within a ``with`` block. Its lineage stays, so lost blocks are rebuilt."""
+    # Otherwise Spark would keep every shuffle partition of a cached result, however small they are.
+    with session_settings(df.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        df.persist()
     try:
-        yield df.persist()
+        yield df
     finally:
         df.unpersist()

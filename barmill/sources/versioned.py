@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from barmill.sources.files import VersionLog, list_names
 from barmill.sources.scratch import cached
 
-_PARTITION = "part"
+_PARTITION = "table_partition"
 _WHOLE = ""
 
 
@@ -144,9 +144,7 @@ class VersionedTable:
         names = (name for name in list_names(self.spark, f"{self.root}/{folder}") if "=" in name)
         return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in names}
 
-    def _commit(
-        self, base: Version, df: DataFrame, folders: dict[str, str], batch_id: int | None = None
-    ) -> None:
+    def _commit(self, base: Version, df: DataFrame, folders: dict[str, str], batch_id: int | None = None) -> None:
         last_batch = base.batch_id if batch_id is None else batch_id
         version = Version(base.number + 1, df.schema.jsonValue(), folders, last_batch)
         self._log.add(version.number, asdict(version))

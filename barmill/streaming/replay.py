@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from barmill.functions.times import from_micros, to_micros
+from barmill.session import session_settings
 from barmill.sources.scratch import scratch_folder
 from barmill.sources.tables import load
 from barmill.streaming.jobs import StreamJob, read_feed
@@ -13,6 +14,8 @@ from barmill.streaming.jobs import StreamJob, read_feed
 ARRIVAL_TIMES = {"trades": "reported_at", "intraday_bars": "datetime", "vendor_bars": "run_date"}
 """The column by which each table's rows reached us."""
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def replay(
     spark: SparkSession, data_dir: str, tables: Sequence[str], define: Callable[..., StreamJob], batches: int = 3
@@ -30,9 +33,12 @@ def replay(
     arrivals = reduce(DataFrame.union, (rows.selectExpr(f"{times[table]} AS time") for table, rows in sources.items()))
     first, last = arrivals.selectExpr(*(f"coalesce({to_micros(end)}, 0)" for end in ("min(time)", "max(time)"))).first()
     bounds = [from_micros(f"{first + (last + 1 - first) * batch // batches}L") for batch in range(batches + 1)]
+    # State stores are never coalesced. Unless the session has chosen a number, there is one per core.
+    partitions = spark.conf.get(_PARTITIONS, str(spark.sparkContext.defaultParallelism))
     for batch in range(batches):
         for table, rows in sources.items():
             due = f"{times[table]} >= {bounds[batch]} AND {times[table]} < {bounds[batch + 1]}"
             rows.where(due).write.parquet(f"{inboxes[table]}/delivery-{batch}")
-        job.catch_up()
+        with session_settings(spark, {_PARTITIONS: partitions}):
+            job.catch_up()
     return job.result()

@@ -1,5 +1,7 @@
 """Comparing Spark results with SQL definitions."""
 
+import re
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -8,10 +10,14 @@ from barmill.sources.tables import SCHEMAS
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """Run a statement in an embedded DuckDB, with the tables of a data folder as views."""
+    """Run a statement in an embedded DuckDB on the tables of a data folder.
+
+    They are loaded rather than viewed: Parquet statistics leave out NaN, from which DuckDB can wrongly conclude
+    that a column has none.
+    """
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
+        for table in SCHEMAS.keys() & re.findall(r"\w+", statement):
+            connection.execute(f"CREATE TABLE {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
         return connection.sql(statement).to_arrow_table()
 
 

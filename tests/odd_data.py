@@ -13,8 +13,8 @@ AWKWARD_SYMBOLS = ("abc", "ABC", " ABC", "", "É/%=", "￮", "\U0001d4b3")
 CLOCK_CHANGE = "2024-03-10"
 
 
-def odd_tables() -> dict[str, list[tuple]]:
-    chance = random.Random(7)
+def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
+    chance = random.Random(seed)
     repeatable = {
         "daily_bars": _daily_bars(chance),
         "intraday_bars": _intraday_bars(chance),

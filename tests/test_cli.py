@@ -49,8 +49,13 @@ def test_checks_pass_with_exit_code_zero_also_without_symbols(spark, folder, run
     assert json.loads(run("run-checkpoint --quality ~/quality --checkpoint nightly"))["rules_passed"] == 7
 
 
+def test_unusable_input_is_told_apart_from_failed_rules(run):
+    run("validate --path ~/nowhere --quality ~/quality", exit_code=2)
+    run("ingest-intraday --source ~/trades.parquet --raw ~/intraday --interval 5min", exit_code=2)
+
+
 def test_the_other_ingests(spark, run):
-    run("ingest-daily --source ~/vendor_bars.parquet --raw ~/raw --symbols NONE", exit_code=1)
+    run("ingest-daily --source ~/vendor_bars.parquet --raw ~/raw --symbols NONE", exit_code=2)
     yearly = run("ingest-yearly --source ~/vendor_bars.parquet --raw ~/raw --symbols AAA --run-date 2024-03-01")
     assert yearly.endswith("/raw/market_data/year=2024")
     assert spark.read.parquet(yearly).count() == 30

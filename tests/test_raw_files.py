@@ -9,6 +9,7 @@ from barmill.functions.sql import exprs
 from barmill.sources.raw_files import RawLayoutError, read_raw_files
 from tests.tables import NAN, at, day, frame, rows_of
 
+# Made up for the tests; the last ones are deliberately garbled.
 HEADERS = [
     ("('Close', 'ABC')", "close", "ABC"),
     ("('Date', '')", "date", None),
