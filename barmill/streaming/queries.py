@@ -7,10 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barmill.models.intraday_returns import train_return_model
 from barmill.models.registry import ModelRegistry
-from barmill.operators.bars import complete_bars
-from barmill.operators.indicators import average_true_range
-from barmill.operators.series import add_indicators
-from barmill.sources.scratch import materialize, scratch_folder
+from barmill.sources.scratch import scratch_folder
 from barmill.sources.tables import load
 from barmill.streaming import bars, quality, trades
 from barmill.streaming.replay import replay
@@ -41,9 +38,8 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_price_band_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades more than three average true ranges away from the previous daily close."""
-    daily = complete_bars(load(spark, data_dir, "daily_bars"), "close", "high", "low")
-    levels = materialize(add_indicators(daily, average_true_range()).drop("high", "low"), "levels")
-    return replay(spark, data_dir, ["trades"], partial(trades.alert_on_price_bands, levels=levels))
+    define = partial(trades.alert_on_price_bands, daily_bars=load(spark, data_dir, "daily_bars"))
+    return replay(spark, data_dir, ["trades"], define)
 
 
 def stream_trades_against_bars(spark: SparkSession, data_dir: str) -> DataFrame:

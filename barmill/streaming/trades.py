@@ -9,10 +9,12 @@ from barmill.functions.missing import drop_incomplete
 from barmill.functions.sql import double, exprs, with_exprs
 from barmill.functions.times import bar_seconds, floor_time
 from barmill.operators.as_of import join_previous_day
-from barmill.operators.series import Series
+from barmill.operators.bars import complete_bars
+from barmill.operators.indicators import average_true_range, shift
+from barmill.operators.series import Series, add_indicators
 from barmill.operators.trades import BAR_OF_TRADES, IS_VALID, TRADE_ORDER
 from barmill.sources.tables import SCHEMAS
-from barmill.sources.versioned import Merge
+from barmill.sources.versioned import Merge, VersionedTable
 from barmill.streaming.deliveries import DeliveryLog
 from barmill.streaming.jobs import StreamJob, append_batches_job, merge_job
 
@@ -98,23 +100,34 @@ def track_spells(trades: DataFrame, root: str, pause: str = "30m") -> StreamJob:
     return merge_job(_valid(trades), root, merge, pieces_of_batch, join_pieces)
 
 
-def alert_on_price_bands(trades: DataFrame, levels: DataFrame, root: str, ranges: float = 3) -> StreamJob:
+def alert_on_price_bands(trades: DataFrame, daily_bars: DataFrame, root: str, ranges: float = 3) -> StreamJob:
     """Append the trades that lie more than ``ranges`` times the ATR from the previous daily close.
 
-    ``levels`` is a stored table with ``symbol``, ``date``, ``close`` and ``atr_14d``.
+    The bands are stored now. Call ``refresh_price_bands`` when new daily bars are in; the next batch uses them.
     """
-    bands = levels.selectExpr("symbol", "date", "close AS prev_close", "atr_14d")
+    bands = refresh_price_bands(daily_bars, root)
     strays = f"atr_14d > 0 AND abs(price - prev_close) - {double(ranges)} * atr_14d > 1e-9"
 
     def alerts(batch: DataFrame, batch_id: int) -> DataFrame:
         earlier = DeliveryLog(root).earlier_deliveries(batch, batch_id)
+        first_day = batch.selectExpr("DATE(min(traded_at))").first()[0]
+        in_force = bands.read().where(F.col("valid_until").isNull() | (F.col("valid_until") >= first_day))
         # Copies are removed last, when few rows are left.
-        straying = join_previous_day(batch, bands, "traded_at").where(strays)
+        straying = join_previous_day(batch, in_force.drop("valid_until"), "traded_at").where(strays)
         return straying.distinct().join(earlier, "trade_id", "left_anti")
 
     return append_batches_job(_valid(trades), root, alerts, _ALERT_SCHEMA)
 
 
+def refresh_price_bands(daily_bars: DataFrame, root: str) -> VersionedTable:
+    """Store each day's close and ATR for the alert job in ``root``, sorted so that a batch skips expired ones."""
+    bars = complete_bars(daily_bars, "close", "high", "low")
+    bands = add_indicators(bars, average_true_range(), shift("date", -1, "valid_until")).selectExpr(
+        "symbol", "date", "valid_until", "close AS prev_close", "atr_14d"
+    )
+    return VersionedTable(bars.sparkSession, f"{root}/bands").replace(bands.sortWithinPartitions("valid_until"))
+
+
 def check_against_bars(
     trades: DataFrame, bars: DataFrame, root: str, bar_size: str = "5m", tolerance: float = 0.005
 ) -> StreamJob:

@@ -12,7 +12,6 @@ from numpy.testing import assert_allclose
 
 from barmill import FeatureSpec
 from barmill.plans.features import features_of_raw_bars
-from barmill.sources.scratch import materialize
 from barmill.sources.tables import load
 from barmill.sql_definitions import sql_definition
 from barmill.streaming import bars, quality, queries, trades
@@ -20,7 +19,19 @@ from barmill.streaming.deliveries import DeliveryLog
 from barmill.streaming.jobs import read_feed
 from tests.comparison import assert_same_rows, run_sql
 from tests.parallel import run_selected
-from tests.tables import arrow_table, at, five_minute_bars, frame, local, rows_of, trade, walk, write_tables
+from tests.tables import (
+    arrow_table,
+    at,
+    bar,
+    five_minute_bars,
+    frame,
+    local,
+    rows_of,
+    trade,
+    walk,
+    weekdays,
+    write_tables,
+)
 
 
 class Feed:
@@ -66,8 +77,7 @@ def shuffled_results(request, spark, odd_dir, tmp_path_factory):
     def play(name):
         define, tables = ORDER_FREE_JOBS[name]
         if define is trades.alert_on_price_bands:
-            levels = materialize(features_of_raw_bars(load(spark, odd_dir, "daily_bars")), "levels")
-            define = partial(define, levels=levels)
+            define = partial(define, daily_bars=load(spark, odd_dir, "daily_bars"))
         feed = Feed(spark, folders[name], define, *tables)
         shuffled = {table: pq.read_table(f"{odd_dir}/{table}.parquet") for table in tables}
         for batch in range(3):
@@ -93,6 +103,17 @@ def test_a_late_trade_joins_two_spells(spark, folder):
     assert rows_of(feed.job.result()) == [("AAA", at("2025-01-02 15:00"), at("2025-01-02 16:00"), 3, 30)]
 
 
+def test_refreshed_bands_apply_from_the_next_batch(spark, folder):
+    def history(close):
+        return frame(spark, "daily_bars", [bar("AAA", date, close) for date in weekdays(20)])
+
+    feed = Feed(spark, folder, partial(trades.alert_on_price_bands, daily_bars=history(100.0)), "trades")
+    feed.deliver(trades=arrow_table("trades", [trade(1, "2025-01-02 15:00", 100), trade(2, "2025-01-02 15:00", 50)]))
+    trades.refresh_price_bands(history(50.0), feed.job.root)
+    feed.deliver(trades=arrow_table("trades", [trade(3, "2025-01-02 16:00", 100), trade(4, "2025-01-02 16:00", 50)]))
+    assert rows_of(feed.job.result(), "trade_id", "prev_close") == [(2, 100), (3, 50)]
+
+
 def test_a_batch_is_compared_only_with_its_own_span_of_the_log(spark, folder):
     rows = [trade(number, f"2025-01-0{1 + number // 4} 1{number % 4}:00", 1.0) for number in range(12)]
     log = DeliveryLog(folder)
