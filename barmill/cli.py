@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from barmill.catalogue import all_queries
 from barmill.operators.indicators import DEFAULT_FEATURES, FeatureSpec
 from barmill.operators.series import bar_series
-from barmill.plans import daily_run, features, incremental, ingest, serving, snapshots
+from barmill.plans import daily_run, features, incremental, ingest, screening, serving, snapshots
 from barmill.plans.curate import curate_files
 from barmill.quality import checkpoints
 from barmill.quality.store import QualityError, QualityStore, Verdict
 from barmill.quality.suites import curated_suite
 from barmill.session import get_session
 from barmill.sources.raw_zone import RawZone
+from barmill.sources.tables import load
 from barmill.sources.versioned import VersionedTable, read_table
 from barmill.streaming import bars as bar_streams
 from barmill.streaming import trades as trade_streams
@@ -68,6 +69,7 @@ _OPTIONS = {
     "--output": {"help": "a new folder for the result (default: show its first rows)"},
 }
 _SPEC_OPTIONS = ("--ema-spans", "--momentum-windows", "--atr-window", "--rsi-window", "--macd-spans")
+_SCREENS = {"bars": screening.screen_bars, "frames": screening.screen_frames, "trades": screening.screen_trades}
 _STREAMS = {
     "land-trades": ("trades", trade_streams.land_trades),
     "minute-bars": ("trades", trade_streams.maintain_bars),
@@ -87,9 +89,11 @@ def _store_for(table: DataFrame, root: str) -> QualityStore:
     return QualityStore(table.sparkSession, root, bar_series(table).keys)
 
 
-def _announce(verdict: Verdict) -> None:
-    print(json.dumps(asdict(verdict)))
-    verdict.require_success()
+def _announce(*verdicts: Verdict) -> None:
+    for verdict in verdicts:
+        print(json.dumps(asdict(verdict)))
+    for verdict in verdicts:
+        verdict.require_success()
 
 
 def _ingest_daily(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -114,6 +118,12 @@ def _curate(spark: SparkSession, args: argparse.Namespace) -> None:
     print(*curate_files(spark, args.raw, args.curated, args.symbol).locations())
 
 
+def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Part sound bars, downloads or trades from suspect ones, and store both sides."""
+    screened = _SCREENS[args.name](read_table(spark, args.source), args.target)
+    print(json.dumps({"accepted": screened.accepted.count(), "held": screened.held.count()}))
+
+
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check a bar table against the curated rules; exit with 1 unless all pass."""
     table = read_table(spark, args.path)
@@ -134,6 +144,13 @@ def _run_checkpoint(spark: SparkSession, args: argparse.Namespace) -> None:
     _announce(checkpoints.run_checkpoint(QualityStore(spark, args.quality), args.checkpoint, str(args.run_date)))
 
 
+def _run_suites(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run every suite of a data folder's catalogue on its table; exit with 1 unless all pass."""
+    tables = {name: load(spark, args.data_dir, name) for name in checkpoints.CHECKED_TABLES}
+    catalogue = load(spark, args.data_dir, "rule_suites")
+    _announce(*checkpoints.run_catalogue(QualityStore(spark, args.quality), catalogue, tables, str(args.run_date))[1])
+
+
 def _build_features(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the feature table from curated daily or intraday bars."""
     curated = read_table(spark, args.curated)
@@ -211,9 +228,11 @@ _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     ),
     "ingest-intraday": (_ingest_intraday, ("--source", "--raw", "--run-date", "--interval")),
     "curate": (_curate, ("--raw", "--curated", "--symbol")),
+    "screen": (_screen, ("--source", "--target")),
     "validate": (_validate, ("--path", "--run-date", "--quality", "--time-column")),
     "author-suite": (_author_suite, ("--path", "--checkpoint", "--suite", "--quality", "--time-column")),
     "run-checkpoint": (_run_checkpoint, ("--checkpoint", "--run-date", "--quality")),
+    "run-suites": (_run_suites, ("--data-dir", "--run-date", "--quality")),
     "build-features": (_build_features, ("--curated", "--features", "--time-column", *_SPEC_OPTIONS)),
     "update-features": (_update_features, ("--source", "--features", *_SPEC_OPTIONS)),
     "publish-features": (
@@ -239,6 +258,7 @@ def build_parser() -> argparse.ArgumentParser:
         for option in options:
             subparser.add_argument(option, **_OPTIONS[option])
         subparser.set_defaults(command=command, run_date=dt.date.today())
+    commands.choices["screen"].add_argument("name", choices=_SCREENS)
     commands.choices["stream"].add_argument("name", choices=_STREAMS)
     query = commands.choices["query"]
     query.add_argument("name", choices=all_queries(), metavar="name")

@@ -47,7 +47,8 @@ def ingest_intraday_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table: complete daily bars with Wilder's RSI and a recursive EMA."""
-    return curate.curate_files(spark, table_path(data_dir, "daily_bars"), scratch_folder(spark, "curated")).read()
+    table = curate.curate_files(spark, table_path(data_dir, "daily_bars"), scratch_folder(spark, "curated"))
+    return table.read().selectExpr("symbol", "date", *BAR_VALUES, "rsi", "ema_20")
 
 
 def curate_vendor_frames(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,9 @@ from barmill.sources.versioned import read_table
 STORE_RESULTS = "store_results"
 REFRESH_REPORT = "refresh_report"
 
+CHECKED_TABLES = ("daily_bars", "intraday_bars", "trades")
+"""The input tables to which a catalogue can bind a suite."""
+
 # Suites are settings and become part of a query plan. A catalogue beyond this size is taken for a mistake.
 MOST_SUITES = 10_000
 

@@ -18,7 +18,6 @@ from barmill.quality.store import QualityStore
 from barmill.sources.scratch import materialize, scratch_folder
 from barmill.sources.tables import BAR_VALUES, load, table_path
 
-CHECKED_TABLES = ("daily_bars", "intraday_bars", "trades")
 MOMENTUM_COLUMNS = indicators.momentum().outputs
 PLAUSIBLE_RANGES = (positive("close"), positive("atr_14d"), between("mom_20d", -0.5, 1))
 
@@ -63,7 +62,7 @@ def author_rule_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved suite on the table that it is bound to, per suite and rule."""
-    tables = {name: load(spark, data_dir, name) for name in CHECKED_TABLES}
+    tables = {name: load(spark, data_dir, name) for name in checkpoints.CHECKED_TABLES}
     summary, _ = checkpoints.run_catalogue(_new_store(spark), load(spark, data_dir, "rule_suites"), tables, _today())
     return summary.drop("error")
 

@@ -11,6 +11,8 @@ _START_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One feature build generates more classes than the default cache holds, so repeats would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 _PREFERRED_SETTINGS = {
     # Split a skewed join even where the next step then needs a shuffle of its own.

@@ -70,9 +70,9 @@ class VersionedTable:
         """The Parquet folders of the newest version, for readers that do not use this class."""
         return [f"{self.root}/{folder}" for folder in self.current().folders.values()]
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The newest version, or only some of its partitions. Later writes do not affect the result."""
-        version = self.current()
+    def read(self, partitions: Collection[str] | None = None, number: int | None = None) -> DataFrame:
+        """The newest or a numbered version, or only some of its partitions. Later writes do not affect it."""
+        version = Version(**self._log.read(number)) if number else self.current()
         if not version.number:
             raise FileNotFoundError(f"no table has been written to {self.root}")
         return self._read(version, partitions)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import asdict, astuple, dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -32,8 +33,8 @@ def with_live_features(bars: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES) ->
 
     def on_symbol(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         memory = _Memory(*state.get) if state.exists else _Memory()
-        # Copies go chunk by chunk, so what is held is bounded by the time that a batch spans.
-        arrived = pd.concat(chunk.drop_duplicates("time") for chunk in chunks)
+        # Copies go as the chunks come in, so what is held is bounded by the time that a batch spans.
+        arrived = reduce(lambda held, chunk: pd.concat([held, chunk]).drop_duplicates("time"), chunks)
         times, rows = np.unique(arrived["time"].to_numpy(), return_index=True)
         times, rows = times[times > memory.last_time], rows[times > memory.last_time]
         if len(rows):

@@ -13,6 +13,7 @@ from barmill.operators.bars import complete_bars
 from barmill.operators.indicators import average_true_range, shift
 from barmill.operators.series import Series, add_indicators
 from barmill.operators.trades import BAR_OF_TRADES, IS_VALID, TRADE_ORDER
+from barmill.sources.files import VersionLog
 from barmill.sources.tables import SCHEMAS
 from barmill.sources.versioned import Merge, VersionedTable
 from barmill.streaming.deliveries import DeliveryLog
@@ -103,15 +104,22 @@ def track_spells(trades: DataFrame, root: str, pause: str = "30m") -> StreamJob:
 def alert_on_price_bands(trades: DataFrame, daily_bars: DataFrame, root: str, ranges: float = 3) -> StreamJob:
     """Append the trades that lie more than ``ranges`` times the ATR from the previous daily close.
 
-    The bands are stored now. Call ``refresh_price_bands`` when new daily bars are in; the next batch uses them.
+    A new job takes its bands from ``daily_bars``. Call ``refresh_price_bands`` when later bars are in. The next
+    batch then uses those, while one that runs again keeps the bands of its first attempt.
     """
-    bands = refresh_price_bands(daily_bars, root)
+    bands = VersionedTable(trades.sparkSession, f"{root}/bands")
+    if not bands.exists():
+        refresh_price_bands(daily_bars, root)
+    bands_of_batches = VersionLog(trades.sparkSession, f"{root}/bands_of_batches")
     strays = f"atr_14d > 0 AND abs(price - prev_close) - {double(ranges)} * atr_14d > 1e-9"
 
     def alerts(batch: DataFrame, batch_id: int) -> DataFrame:
         earlier = DeliveryLog(root).earlier_deliveries(batch, batch_id)
         first_day = batch.selectExpr("DATE(min(traded_at))").first()[0]
-        in_force = bands.read().where(F.col("valid_until").isNull() | (F.col("valid_until") >= first_day))
+        if bands_of_batches.latest() <= batch_id:
+            bands_of_batches.add(batch_id + 1, {"version": bands.current().number})
+        stored = bands.read(number=bands_of_batches.read(batch_id + 1)["version"])
+        in_force = stored.where(F.col("valid_until").isNull() | (F.col("valid_until") >= first_day))
         # Copies are removed last, when few rows are left.
         straying = join_previous_day(batch, in_force.drop("valid_until"), "traded_at").where(strays)
         return straying.distinct().join(earlier, "trade_id", "left_anti")

@@ -6,6 +6,7 @@ import pytest
 
 from barmill import read_table
 from barmill.cli import main
+from barmill.quality.suites import curated_suite
 from tests.tables import at, bars, day, delivered, frame, rows_of, trade, walk, write_tables
 
 
@@ -16,6 +17,7 @@ def run(spark, folder, capsys):
     write_tables(
         folder,
         daily_bars=sound,
+        rule_suites=[("basic", "daily_bars", curated_suite().to_json())],
         vendor_bars=delivered(sound + bars("BAD", [0.0] * 30), "2024-03-01"),
         trades=[trade(1, "2024-03-01 15:00", 1.0), trade(2, "2024-03-01 15:07", 2.0)],
         trading_days=[(day("2024-01-02"), at("2024-01-02 14:30"), at("2024-01-02 21:00"))],
@@ -71,6 +73,8 @@ def test_the_other_ingests(spark, run):
         ("update-features --source ~/daily_bars.parquet --features ~/out", "out", 30),
         ("merge-delivery --source ~/vendor_bars.parquet --target ~/out --run-date 2024-03-01", "out", 60),
         ("serve-latest --source ~/daily_bars.parquet --calendar ~/trading_days.parquet --target ~/out", "out", 1),
+        ("screen bars --source ~/daily_bars.parquet --target ~/out", "out", 30),
+        ("run-suites --data-dir ~ --quality ~/out", "out/results", 7),
         ("export --source ~/daily_bars.parquet --target ~/out", "out", 30),
         ("stream minute-bars --source ~/trades.* --target ~/out", "out/output", 2),
         ("query momentum --data-dir ~ --output ~/out", "out", 30),

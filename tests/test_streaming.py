@@ -103,13 +103,15 @@ def test_a_late_trade_joins_two_spells(spark, folder):
     assert rows_of(feed.job.result()) == [("AAA", at("2025-01-02 15:00"), at("2025-01-02 16:00"), 3, 30)]
 
 
-def test_refreshed_bands_apply_from_the_next_batch(spark, folder):
+def test_refreshed_bands_outlast_a_restart_and_apply_from_the_next_new_batch(spark, folder):
     def history(close):
         return frame(spark, "daily_bars", [bar("AAA", date, close) for date in weekdays(20)])
 
     feed = Feed(spark, folder, partial(trades.alert_on_price_bands, daily_bars=history(100.0)), "trades")
     feed.deliver(trades=arrow_table("trades", [trade(1, "2025-01-02 15:00", 100), trade(2, "2025-01-02 15:00", 50)]))
     trades.refresh_price_bands(history(50.0), feed.job.root)
+    feed.job = trades.alert_on_price_bands(read_feed(spark, f"{folder}/trades", "trades"), history(1.0), feed.job.root)
+    feed.crash_before_last_commit()
     feed.deliver(trades=arrow_table("trades", [trade(3, "2025-01-02 16:00", 100), trade(4, "2025-01-02 16:00", 50)]))
     assert rows_of(feed.job.result(), "trade_id", "prev_close") == [(2, 100), (3, 50)]
 
