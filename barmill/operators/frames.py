@@ -11,7 +11,7 @@ from barmill.functions.times import from_nanos
 from barmill.operators.series import Series
 from barmill.sources.tables import BAR_VALUES
 
-FRAME_ROWS = Series(("frame_id",), ("datetime", "position"), bounded=True)
+FRAME_ROWS = Series(("frame_id",), ("nanos", "position"), bounded=True)
 
 _FIELDS = {"adj_close": "adj close", **{name: name for name in BAR_VALUES}}
 
@@ -106,6 +106,7 @@ def flatten_frames(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
             "frame_id",
             "symbol",
             "position",
+            "nanos",
             f"{from_nanos('nanos')} AS datetime",
             *(_typed_value(name, name) for name in BAR_VALUES),
         )

@@ -7,6 +7,7 @@ WITH splits AS (
 SELECT symbol, date, factor, close / factor AS close, high / factor AS high, low / factor AS low,
        open / factor AS open, volume * factor AS volume
 FROM (
-    SELECT *, coalesce((SELECT product(ratio) FROM splits WHERE symbol = bar.symbol AND ex_date > bar.date), 1) AS factor
+    SELECT *,
+           coalesce((SELECT product(ratio) FROM splits WHERE symbol = bar.symbol AND ex_date > bar.date), 1) AS factor
     FROM {distinct_daily_bars} AS bar
 )

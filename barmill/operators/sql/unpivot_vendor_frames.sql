@@ -4,7 +4,8 @@ WITH fields AS (
     WHERE name IN ('adj close', 'close', 'high', 'low', 'open', 'volume')
     GROUP BY ALL
 ), long_form AS (
-    SELECT frame_id, owner AS symbol, position, datetime, name, if(isnan(cells[position + 1]), NULL, cells[position + 1]) AS cell
+    SELECT frame_id, owner AS symbol, position, datetime, name,
+           if(isnan(cells[position + 1]), NULL, cells[position + 1]) AS cell
     FROM fields JOIN {frame_times} USING (frame_id)
     WHERE datetime IS NOT NULL
 )

@@ -5,7 +5,9 @@ WITH known AS (
     QUALIFY run_date = max(run_date) OVER (PARTITION BY snapshot, symbol, date)
 ),
 series_rows AS (
-    SELECT *, (snapshot, symbol) AS series, date AS place FROM known WHERE close + high + low + open + volume IS NOT NULL
+    SELECT *, (snapshot, symbol) AS series, date AS place
+    FROM known
+    WHERE close + high + low + open + volume IS NOT NULL
 )
 SELECT snapshot AS run_date, symbol, bar_number AS bar_count, date, close, ema_9, mom_20d
 FROM {price_features}

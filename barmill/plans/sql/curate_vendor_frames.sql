@@ -8,10 +8,10 @@ readable AS (
 ),
 series_rows AS (
     SELECT frame_id, position, datetime, max(cells[position + 1]) FILTER (name = 'close') AS close,
-           frame_id AS series, (datetime, position) AS place
+           frame_id AS series, (nanos, position) AS place
     FROM {frame_times} JOIN readable USING (frame_id) JOIN fields USING (frame_id)
     WHERE datetime IS NOT NULL
-    GROUP BY frame_id, position, datetime
+    GROUP BY frame_id, position, nanos, datetime
     HAVING count(if(isnan(cells[position + 1]), NULL, cells[position + 1])) = count(*)
 )
 SELECT * FROM {curated_indicators}

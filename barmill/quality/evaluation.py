@@ -27,9 +27,7 @@ def evaluate(df: DataFrame, *suites: Suite, keys: Sequence[str] = ("symbol",)) -
     therefore no results; its ``Verdict`` is a failure.
     """
     counts = _Counts(df, keys)
-    results = [
-        _result(suite, index, rule, counts) for suite in suites for index, rule in enumerate(suite.rules)
-    ]
+    results = [_result(suite, index, rule, counts) for suite in suites for index, rule in enumerate(suite.rules)]
     typed = F.array(*results).cast(f"array<struct<{_RULE}, outcome: struct<{_OUTCOME}>>>")
     rows = counts.per_key().select(*keys, F.inline(typed)).selectExpr("* EXCEPT (outcome)", "outcome.*")
     return rows if results else rows.limit(0)

@@ -2,7 +2,8 @@ WITH outcomes AS (
     SELECT suite, symbol, run_date, generate_subscripts(outcomes, 1)::INT - 1 AS rule_index, unnest(outcomes) AS outcome
     FROM {final_attempts}
 ), numbered AS (
-    SELECT *, count(*) FILTER (outcome.success) OVER (PARTITION BY suite, symbol, rule_index ORDER BY run_date) AS streak,
+    SELECT *,
+           count(*) FILTER (outcome.success) OVER (PARTITION BY suite, symbol, rule_index ORDER BY run_date) AS streak,
            max(run_date) OVER (PARTITION BY suite, symbol, rule_index) AS newest
     FROM outcomes
 )

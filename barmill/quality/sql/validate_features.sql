@@ -1,7 +1,8 @@
 WITH counts AS (
     SELECT symbol, count(*) AS n,
            [0, 0, 0, 0, 0, count(*) FILTER (bar_number > 20 AND mom_5d IS NULL),
-            count(*) FILTER (bar_number > 20 AND mom_10d IS NULL), count(*) FILTER (bar_number > 20 AND mom_20d IS NULL),
+            count(*) FILTER (bar_number > 20 AND mom_10d IS NULL),
+            count(*) FILTER (bar_number > 20 AND mom_20d IS NULL),
             count(*) FILTER (atr_14d <= 0), 0, count(*) FILTER (day_of_week > 5), NULL] AS per_rule
     FROM {daily_features}
     GROUP BY symbol

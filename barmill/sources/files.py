@@ -51,6 +51,9 @@ def read_text(spark: SparkSession, path: str) -> str:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small UTF-8 file."""
     system, location = _locate(spark, path)
+    if system.getScheme() == "file":
+        # Without Hadoop's checksum file beside it, a suite can be edited by hand and still be read.
+        system = system.getRawFileSystem()
     stream = system.create(location, True)
     try:
         stream.write(text.encode())

@@ -6,8 +6,8 @@ goes to a new folder, and a small JSON file then names the folders that make up
     <root>/data/<write id>/...          plain Parquet
     <root>/_versions/00000007.json      schema, and the folder of each partition
 
-Former versions are never removed, so a running reader can finish. One writer at a time is assumed; the later
-of two that race fails.
+Former versions are never removed, so a running reader can finish. One writer at a time is assumed; one that
+finds the table changed under it fails.
 """
 
 import uuid
@@ -116,7 +116,7 @@ class VersionedTable:
             self._commit(base, rows, kept | self._write_partitions(rows, merge.partition), batch_id)
 
     def unused_folders(self) -> list[str]:
-        """The write folders that the newest version does not use, for a retention policy to expire."""
+        """The write folders that the newest version does not use. Expire only old ones: a job may be on them."""
         used = {folder.split("/")[1] for folder in self.current().folders.values()}
         names = list_names(self.spark, f"{self.root}/data")
         return [f"{self.root}/data/{name}" for name in names if name not in used]

@@ -2,7 +2,8 @@ SELECT symbol, min(traded_at) AS first_trade, max(traded_at) AS last_trade, coun
        sum(quantity)::BIGINT AS volume
 FROM (
     SELECT *, count(*) FILTER (starts) OVER (PARTITION BY symbol ORDER BY traded_at) AS spell
-    FROM (SELECT *, traded_at > lag(traded_at) OVER (PARTITION BY symbol ORDER BY traded_at) + INTERVAL 30 MINUTE AS starts
+    FROM (SELECT *,
+                 traded_at > lag(traded_at) OVER (PARTITION BY symbol ORDER BY traded_at) + INTERVAL 30 MINUTE AS starts
           FROM {valid_trades})
 )
 GROUP BY symbol, spell

@@ -118,8 +118,9 @@ def _vendor_frames() -> list[tuple]:
         (times, []),
         (None, sound),
         ([], [("Close", [])]),
+        ([times[0] - nanos for nanos in range(30)], sound),
     ]
-    time_headers = ["('Date', '')", "Date", None] * 4
+    time_headers = ["('Date', '')", "Date", None] * 5
     return [(index, "AAA", day("2025-01-03"), time_headers[index], *content) for index, content in enumerate(contents)]
 
 

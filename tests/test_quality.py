@@ -1,6 +1,7 @@
 """Rules, suites, the gate, checkpoints and reports."""
 
 import json
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -138,6 +139,12 @@ def test_an_authored_checkpoint_can_be_run(store, folder):
     assert rows_of(store.report(), "run_name") == [("first",)]
 
 
+def test_a_saved_suite_can_be_edited_by_hand(store):
+    path = Path(store.save_suite(curated_suite()))
+    path.write_text(path.read_text().replace("10000", "250"))
+    assert store.load_suite("curated_bars").rules[-1] == rules.row_count(1, 250)
+
+
 def test_a_catalogue_with_broken_suites(spark, sample, store):
     text = Suite("ignored", (rules.exists("close"), rules.not_null("close"), rules.not_null("Close"))).to_json()
     entries = [
