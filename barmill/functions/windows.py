@@ -19,6 +19,8 @@ NEGLIGIBLE_WEIGHT = 1e-20
 """History that weighs less than this, four digits beyond double precision, may be left out of a mean."""
 
 _LONGEST_PLAIN_FRAME = 32
+# An offset takes about as long as this many rows of a sliding frame.
+_OFFSET_COST = 3
 # Keeps every weight of an exponential mean below 1. A power of two scales without any loss of digits.
 _WEIGHT_SCALE = 2.0**-540
 
@@ -57,13 +59,13 @@ def _chunk_rows(rows: int) -> int:
     """The chunk length that makes a window of ``rows`` rows cheapest.
 
     Spark aggregates a sliding frame anew for every row. A long frame is therefore put together from equal
-    chunks: 200 rows cost a frame of 20 and 9 offsets. Unlike differences of running sums, that loses no
+    chunks: 200 rows cost a frame of 25 and 7 offsets. Unlike differences of running sums, that loses no
     digits and gives exactly 0 on a flat stretch.
     """
     if rows <= _LONGEST_PLAIN_FRAME:
         return rows
     divisors = [size for size in range(rows, 1, -1) if rows % size == 0]
-    return min(divisors, key=lambda size: size + 2 * rows // size)
+    return min(divisors, key=lambda size: size + _OFFSET_COST * rows // size)
 
 
 def rolling_mean(value: str, rows: int) -> Formula:
