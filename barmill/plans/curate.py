@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from barmill.operators.bars import complete_bars
 from barmill.operators.frames import FRAME_ROWS, flatten_frames
 from barmill.operators.indicators import curated_indicators
-from barmill.operators.series import add_indicators, bar_series
+from barmill.operators.series import add_indicators
 from barmill.sources.raw_files import read_raw_files
 from barmill.sources.versioned import VersionedTable
 
 
 def curate(raw_bars: DataFrame) -> DataFrame:
     """Drop repeated and incomplete bars, and add ``rsi`` and ``ema_20``. Other columns pass through."""
-    return add_indicators(complete_bars(raw_bars), *curated_indicators(), series=bar_series(raw_bars))
+    return add_indicators(complete_bars(raw_bars), *curated_indicators())
 
 
 def curate_files(spark: SparkSession, raw_path: str, curated_path: str, symbol: str | None = None) -> VersionedTable:
@@ -20,7 +20,9 @@ def curate_files(spark: SparkSession, raw_path: str, curated_path: str, symbol:
 
     ``raw_path`` should hold one snapshot, since snapshots overlap. ``symbol`` is for files that name none.
     """
-    return VersionedTable(spark, curated_path).replace(curate(read_raw_files(spark, raw_path, symbol)))
+    # Completeness is judged per file, or a column that only some files have would drop all the others.
+    bars = read_raw_files(spark, raw_path, symbol, complete_only=True).distinct()
+    return VersionedTable(spark, curated_path).replace(add_indicators(bars, *curated_indicators()))
 
 
 def curate_frames(frames: DataFrame, curated_path: str, skipped_path: str) -> VersionedTable:

@@ -1,7 +1,8 @@
 """Stored tables that take in new data without being rebuilt."""
 
 import datetime as dt
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from barmill.operators.bars import complete_bars, with_date
 from barmill.operators.continuation import STATE, continue_indicators
 from barmill.operators.indicators import DEFAULT_FEATURES, FeatureSpec, curated_indicators
 from barmill.operators.revisions import as_current_bars, fold_current_bars
-from barmill.operators.series import bar_series
+from barmill.operators.series import Series, bar_series
+from barmill.sources.files import read_text, write_text
 from barmill.sources.versioned import Merge, VersionedTable
 
 _TAIL = "tail"
@@ -40,23 +42,32 @@ class GrowingFeatureTable:
         """Add bars that follow the stored ones. Bars that are stored already are passed over."""
         base, series = self.table.current(), bar_series(raw_bars)
         bars, tail = with_date(complete_bars(raw_bars), series.time), None
-        if base.number:
+        spark, spec_path, spec = self.table.spark, f"{self.table.root}/_spec.json", json.dumps(asdict(self.spec))
+        if not base.number:
+            write_text(spark, spec_path, spec)
+        elif (built_with := read_text(spark, spec_path)) != spec:
+            raise ValueError(f"{self.table.root} was built with {built_with}; other settings need a rebuild")
+        else:
             tail = self.table.read([_TAIL])
-            bars = self._after_tail(bars, tail, series.time)
+            bars = self._after_tail(bars, tail, series)
         rows = continue_indicators(tail, bars, [*curated_indicators(), *self.spec.indicators()], series)
         partition = F.expr(f"IF({STATE} IS NULL, 'update-{base.number + 1}', '{_TAIL}')")
         self.table.replace_partitions(rows, partition, base)
 
-    def _after_tail(self, bars: DataFrame, tail: DataFrame, time: str) -> DataFrame:
-        ends = tail.where(f"{STATE}.is_last").selectExpr("symbol", f"{quote(time)} AS _stored_until")
-        placed = bars.join(ends, "symbol", "left")
-        earlier = placed.where(f"{quote(time)} <= _stored_until").select("symbol", time)
+    def _after_tail(self, bars: DataFrame, tail: DataFrame, series: Series) -> DataFrame:
+        time, identity = quote(series.time), [*series.keys, series.time]
+        ends = tail.where(f"{STATE}.is_last").selectExpr(*series.keys, f"{time} AS _stored_until")
+        if series.keys:
+            placed = bars.join(ends, list(series.keys), "left")
+        else:
+            placed = bars.withColumn("_stored_until", ends.scalar())
+        earlier = placed.where(f"{time} <= _stored_until").select(*identity)
         # The history is read only if the update reaches back into it.
         if not earlier.isEmpty():
-            unknown = earlier.join(self.table.read(), ["symbol", time], "left_anti").first()
+            unknown = earlier.join(self.table.read(), identity, "left_anti").first()
             if unknown:
-                raise OutOfOrderError(f"{unknown.symbol} is stored beyond {unknown[time]} but lacks that bar")
-        return placed.where(f"_stored_until IS NULL OR {quote(time)} > _stored_until").select(*bars.columns)
+                raise OutOfOrderError(f"later bars are stored, but not {unknown.asDict()}")
+        return placed.where(f"_stored_until IS NULL OR {time} > _stored_until").selectExpr(*map(quote, bars.columns))
 
 
 def merge_delivery(deliveries: DataFrame, table: VersionedTable, run_date: dt.date) -> None:

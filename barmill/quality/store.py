@@ -124,8 +124,9 @@ class QualityStore:
         return self.spark.read.schema(results.schema).parquet(*folders)
 
     def verdicts(self, results: DataFrame, suites: Sequence[str], run_name: str) -> list[Verdict]:
-        """Sum up a run's results in one verdict per suite."""
-        per_series = results.groupBy("suite", *self.keys).agg(*exprs(evaluated="count(1)", passed="count_if(success)"))
+        """Sum up a run's results in one verdict per suite. No rule counts as passed on a table without rows."""
+        counts = exprs(evaluated="count(1)", passed="count_if(success AND element_count > 0)")
+        per_series = results.groupBy("suite", *self.keys).agg(*counts)
         rows = per_series.groupBy("suite").agg(*exprs(**REPORT_FIGURES)).collect()
         found = {row.suite: Verdict(run_name=run_name, **row.asDict()) for row in rows}
         return [found.get(suite, Verdict(suite, run_name)) for suite in suites]

@@ -2,10 +2,11 @@
 
 import hashlib
 import re
+import string
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, TimestampType
 
 from barmill.functions.headers import flatten_columns, parse_header
-from barmill.functions.missing import nan_to_null
+from barmill.functions.missing import drop_incomplete, nan_to_null
 from barmill.functions.sql import with_exprs
 from barmill.functions.times import from_micros, from_nanos
 from barmill.session import ship_with_tasks
@@ -33,15 +34,17 @@ class RawLayoutError(ValueError):
     """A raw file cannot be read as bars."""
 
 
-def read_raw_files(spark: SparkSession, path: str, symbol: str | None = None) -> DataFrame:
+def read_raw_files(spark: SparkSession, path: str, symbol: str | None = None, complete_only: bool = False) -> DataFrame:
     """Read all Parquet files below ``path`` as one table, whatever their layouts.
 
     Columns are matched by their flattened header, and those that a file lacks are null. The time may be a
     date, a timestamp or nanoseconds since 1970. A file without a ``symbol`` column takes the ticker from its
-    headers, or else ``symbol``. NaN becomes null and unknown columns pass through.
+    headers, or else ``symbol``. NaN becomes null and unknown columns pass through. With ``complete_only``, a row
+    is dropped if it lacks a value in a column that its own file has.
 
     Raises:
-        RawLayoutError: If there are no files, or one has no time, close or symbol, or colliding headers.
+        RawLayoutError: If there are no files, or one has no time, close or symbol, or colliding headers, or if
+            daily and intraday files are mixed.
     """
     # Spark refuses nanosecond timestamps otherwise. It reads this setting when the scan runs, so it stays on.
     spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
@@ -51,9 +54,12 @@ def read_raw_files(spark: SparkSession, path: str, symbol: str | None = None) ->
     tables = []
     for alike in _group_by_layout(spark, sorted(paths)):
         try:
-            tables.append(_typed_bars(spark.read.parquet(*map(_literal_path, alike)), symbol))
+            bars = _typed_bars(spark.read.parquet(*map(_literal_path, alike)), symbol)
         except ValueError as error:
             raise RawLayoutError(f"cannot read {unquote(alike[0])}: {error}") from error
+        tables.append(drop_incomplete(bars) if complete_only else bars)
+    if len({"datetime" in table.columns for table in tables}) > 1:
+        raise RawLayoutError(f"{path} holds both daily and intraday files")
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
@@ -65,7 +71,8 @@ def _read_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         layouts = []
         for uri in batch["path"].to_pylist():
-            system, path = pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+            ascii_uri = quote(re.sub(r"^s3[an]:", "s3:", uri), safe=string.punctuation)
+            system, path = pyarrow.fs.FileSystem.from_uri(ascii_uri)
             schema = pyarrow.parquet.read_metadata(path, filesystem=system).schema
             columns = [(column.path, column.physical_type, str(column.logical_type)) for column in schema]
             layouts.append(hashlib.sha256(repr(columns).encode()).hexdigest())

@@ -29,6 +29,7 @@ class RawZone:
     """Bars below ``root``, one folder per value of the column ``period``.
 
     ``buckets`` counts only when the zone is first written. It is then stored, so readers need not know it.
+    So are the columns, which all later bars must have too.
     """
 
     spark: SparkSession
@@ -49,7 +50,10 @@ class RawZone:
         if not files.exists(self.spark, self._layout_path):
             layout = {"buckets": self.buckets, "schema": rows.schema.jsonValue()}
             files.write_text(self.spark, self._layout_path, json.dumps(layout))
-        bucket = symbol_bucket(self._layout()[0])
+        buckets, schema = self._layout()
+        if {field.name: field.dataType for field in schema} != {field.name: field.dataType for field in rows.schema}:
+            raise ValueError(f"{self.root} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
+        bucket = symbol_bucket(buckets)
         rows = rows.withColumns({SYMBOL_KEY: F.lower("symbol"), _BUCKET: bucket})
         if files.exists(self.spark, self.location(period)):
             symbols = (bars if replacing is None else replacing).select("symbol").distinct()

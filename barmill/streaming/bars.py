@@ -11,34 +11,36 @@ from barmill.models.registry import ModelRegistry
 from barmill.operators.bars import HAS_POSITIVE_CLOSE
 from barmill.operators.indicators import DEFAULT_FEATURES, FeatureSpec, curated_indicators
 from barmill.operators.revisions import latest_deliveries
-from barmill.operators.series import Series, add_indicators
+from barmill.operators.series import add_indicators
+from barmill.sources.partitions import read_like, replace_partition
 from barmill.sources.tables import BAR_VALUES
 from barmill.sources.versioned import Merge
 from barmill.streaming.jobs import StreamJob, append_job, merge_job
 from barmill.streaming.live_features import with_live_features
 
 _DELIVERY = ("symbol", "date", "run_date", *BAR_VALUES)
-_BY_COMPLETENESS = Series(("symbol", "is_complete"), ("date",), bounded=True)
 
 
 def maintain_curated(deliveries: DataFrame, root: str, buckets: int = 8) -> StreamJob:
     """Keep the curated table current from vendor deliveries that arrive in any order.
 
-    A revised bar changes the indicators of all later ones, so every symbol in a batch is restated.
-    An incomplete latest delivery stays stored but hidden, to keep an older one from coming back.
+    A revised bar changes the indicators of all later ones, so every symbol in a batch is restated. An incomplete
+    delivery removes its bar, and is noted in ``<root>/withdrawn`` to keep an older one from bringing it back.
     """
+    withdrawn_path = f"{root}/withdrawn"
+
+    def note_withdrawn(batch: DataFrame, batch_id: int) -> DataFrame:
+        incomplete = batch.where(f"NOT ({is_complete(batch)})").select("symbol", "date", "run_date")
+        replace_partition(incomplete, withdrawn_path, batch_id=batch_id)
+        return batch
 
     def restate(rows: DataFrame) -> DataFrame:
-        latest = latest_deliveries(rows.selectExpr(*_DELIVERY))
-        marked = latest.selectExpr("*", f"{is_complete(latest, BAR_VALUES)} AS is_complete")
-        return add_indicators(marked, *curated_indicators(), series=_BY_COMPLETENESS)
-
-    return merge_job(
-        deliveries.selectExpr(*_DELIVERY),
-        root,
-        Merge(("symbol",), symbol_bucket(buckets), restate),
-        present=lambda stored: stored.where("is_complete").drop("is_complete"),
-    )
+        delivered = rows.select(*_DELIVERY)
+        latest = latest_deliveries(delivered.unionByName(read_like(delivered, withdrawn_path)))
+        return add_indicators(drop_incomplete(latest), *curated_indicators())
+
+    merge = Merge(("symbol",), symbol_bucket(buckets), restate)
+    return merge_job(deliveries.select(*_DELIVERY), root, merge, note_withdrawn)
 
 
 def emit_features(bars: DataFrame, root: str, spec: FeatureSpec = DEFAULT_FEATURES) -> StreamJob:

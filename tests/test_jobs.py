@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from barmill import Lake, curate, read_table, run_daily
+from barmill import FeatureSpec, Lake, curate, read_table, run_daily
 from barmill.plans import daily_run, ingest, screening, serving, snapshots
 from barmill.plans.curate import curate_files, curate_frames
 from barmill.plans.features import features_of_raw_bars, write_features
@@ -76,6 +76,15 @@ def test_curation_keeps_extra_columns_and_survives_a_bad_run(spark, folder):
     assert rows_of(read_table(spark, f"{folder}/curated"), "close", "note") == [(1, "x"), (3, "x")]
 
 
+def test_a_column_that_only_some_files_have_drops_no_others(spark, folder):
+    frame(spark, "daily_bars", bars("A", [1.0, 2.0])).selectExpr("*", "nullif(close, 2) AS `Adj Close`").write.parquet(
+        f"{folder}/börse/a"
+    )
+    frame(spark, "daily_bars", bars("B", [3.0])).write.parquet(f"{folder}/börse/b")
+    curated = curate_files(spark, f"{folder}/börse", f"{folder}/curated").read()
+    assert rows_of(curated, "symbol", "close", "adj_close") == [("A", 1, 1), ("B", 3, None)]
+
+
 def test_unreadable_frames_are_listed_with_a_reason(spark, odd_dir, folder):
     curated = curate_frames(load(spark, odd_dir, "vendor_frames"), f"{folder}/curated", f"{folder}/skipped").read()
     assert {"symbol", "high", "low", "open", "volume"} <= set(curated.columns)
@@ -199,6 +208,15 @@ def test_an_update_leaves_final_rows_alone_and_refuses_a_bar_from_the_past(spark
         GrowingFeatureTable(stored).update(frame(spark, "daily_bars", rows[:1]))
 
 
+def test_a_single_series_can_be_updated_but_only_with_its_own_settings(spark, folder):
+    source, stored = frame(spark, "daily_bars", bars("AAA", walk(40))).drop("symbol"), VersionedTable(spark, folder)
+    GrowingFeatureTable(stored).update(source.where("date < '2024-02-01'"))
+    with pytest.raises(ValueError, match="need a rebuild"):
+        GrowingFeatureTable(stored, FeatureSpec(macd_spans=(5, 35, 5))).update(source)
+    GrowingFeatureTable(stored).update(source)
+    assert_same_rows(GrowingFeatureTable(stored).read().toArrow(), features_of_raw_bars(source).toArrow(), 1e-10)
+
+
 def test_deliveries_can_be_merged_in_any_order(spark, odd_dir, folder):
     source, runs = load(spark, odd_dir, "vendor_bars"), [day("2024-12-27"), EARLIER_RUN, RUN]
     forward, backward = VersionedTable(spark, f"{folder}/forward"), VersionedTable(spark, f"{folder}/backward")

@@ -124,6 +124,7 @@ def test_an_empty_table_fails_and_replaces_earlier_results(spark, folder, keys):
     assert store.check(frame(spark, "daily_bars", bars("AAA", [1.0])), curated_suite(), "run").verdict.success
     assert not store.check(frame(spark, "daily_bars", []), curated_suite(), "run").verdict.success
     assert store.results("curated_bars", "run").where("element_count > 0").isEmpty()
+    assert not store.check(frame(spark, "daily_bars", []), Suite("lax", (rules.exists("low"),)), "run").verdict.success
 
 
 def test_an_authored_checkpoint_can_be_run(store, folder):

@@ -85,6 +85,13 @@ def test_an_unusable_file_is_named(spark, folder, columns, complaint):
         read_raw_files(spark, folder)
 
 
+def test_daily_and_intraday_files_are_not_mixed(spark, folder):
+    for time in ("Date", "Datetime"):
+        write(folder, time, {time: [0], "('Close', 'A')": [1.0]})
+    with pytest.raises(RawLayoutError, match="both daily and intraday"):
+        read_raw_files(spark, folder)
+
+
 def test_an_empty_folder_is_refused(spark, folder):
     with pytest.raises(RawLayoutError, match="no raw files"):
         read_raw_files(spark, folder)

@@ -98,6 +98,13 @@ def test_the_raw_zone_replaces_exact_symbols_and_finds_them_in_any_case(spark, f
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"SNAPPY"}
 
 
+def test_the_raw_zone_refuses_other_columns(spark, folder):
+    source = frame(spark, "daily_bars", bars("AAA", [1.0]))
+    RawZone(spark, folder).land(source, OTHER_RUN)
+    with pytest.raises(ValueError, match="holds .*volume"):
+        RawZone(spark, folder).land(source.drop("volume"), RUN)
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert first != second

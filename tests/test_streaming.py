@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
 
-from barmill import FeatureSpec
+from barmill import FeatureSpec, read_table
 from barmill.plans.features import features_of_raw_bars
 from barmill.sources.tables import load
 from barmill.sql_definitions import sql_definition
@@ -23,6 +23,7 @@ from tests.tables import (
     arrow_table,
     at,
     bar,
+    delivered,
     five_minute_bars,
     frame,
     local,
@@ -95,6 +96,14 @@ def test_arrival_order_and_a_crash_do_not_matter(name, shuffled_results, odd_dir
     assert_same_rows(shuffled_results[name].result().select(expected.column_names), expected)
 
 
+def test_a_withdrawn_bar_leaves_the_stored_table_until_a_later_run_mends_it(spark, folder):
+    feed = Feed(spark, folder, bars.maintain_curated, "vendor_bars")
+    steps = [("2025-01-02", 1, [(1,)]), ("2025-01-06", None, []), ("2025-01-03", 2, []), ("2025-01-07", 3, [(3,)])]
+    for run_date, close, expected in steps:
+        feed.deliver(vendor_bars=arrow_table("vendor_bars", delivered([bar("AAA", *weekdays(1), close)], run_date)))
+        assert rows_of(read_table(spark, f"{feed.job.root}/output"), "close") == expected
+
+
 def test_a_late_trade_joins_two_spells(spark, folder):
     feed = Feed(spark, folder, trades.track_spells, "trades")
     feed.deliver(trades=arrow_table("trades", [trade(1, "2025-01-02 15:00", 1.0), trade(2, "2025-01-02 16:00", 1.0)]))
