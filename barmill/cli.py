@@ -1,6 +1,6 @@
 """Ingest, curate, check and publish market data. Every path may be a URI.
 
-The exit code is 1 if the data fails its rules, and 2 if the input or a setting cannot be used.
+The exit code is 1 if the data fails its rules, and 2 if the job could not be carried out.
 """
 
 import argparse
@@ -12,7 +12,8 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from barmill.catalogue import all_queries
@@ -90,6 +91,8 @@ def _store_for(table: DataFrame, root: str) -> QualityStore:
 
 
 def _announce(*verdicts: Verdict) -> None:
+    if not verdicts:
+        raise QualityError("there are no suites to run")
     for verdict in verdicts:
         print(json.dumps(asdict(verdict)))
     for verdict in verdicts:
@@ -274,7 +277,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("barmill").setLevel(logging.INFO)
     try:
         args.command(get_session(), args)
-    except (QualityError, ValueError, AnalysisException) as failure:
-        print(f"barmill: {str(failure).splitlines()[0]}", file=sys.stderr)
+    except (QualityError, ValueError, PySparkException, Py4JJavaError) as failure:
+        reason = str(failure.java_exception if isinstance(failure, Py4JJavaError) else failure)
+        print("barmill:", reason.partition("\n")[0], file=sys.stderr)
         return 1 if isinstance(failure, QualityError) else 2
     return 0

@@ -6,6 +6,7 @@ rather than as one Spark job per step.
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,11 @@ from barmill.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 MOST_PERSISTENCE = 0.99
-# The steps of the GARCH search, in thousandths. The first covers all pairs, the others close in on the best.
-_GRID_STEPS = (50, 10, 2)
+# Pairs of alpha and beta, in thousandths. The search starts on a coarse grid, which is finer where volatility is
+# very persistent, and then walks downhill in steps of two sizes.
+_COARSE_PAIRS = list(product(range(0, 1000, 50), repeat=2))
+_PERSISTENT_PAIRS = list(product(range(10, 50, 10), range(900, 990, 10)))
+_STEPS = (10, 2)
 _ARROW_TYPES = {"int": pa.int32(), "bigint": pa.int64(), "double": pa.float64()}
 
 
@@ -73,14 +77,21 @@ def _garch_variances(squares: np.ndarray, alphas: np.ndarray, betas: np.ndarray)
     return target + alphas[:, None] * shocks[which]
 
 
+def _best_pair(squares: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, float, float]:
+    """The allowed pair with the least loss, that loss, and the variance after the last return."""
+    pairs = pairs[(pairs >= 0).all(axis=1) & ((pairs / 1000).sum(axis=1) <= MOST_PERSISTENCE)]
+    variances = _garch_variances(squares, *(pairs / 1000).T)
+    losses = (np.log(variances[:, :-1]) + squares / variances[:, :-1]).mean(axis=1)
+    best = losses.argmin()
+    return pairs[best], losses[best], variances[best, -1]
+
+
 def _search_garch(returns: np.ndarray) -> tuple:
-    squares = returns**2
-    centre, reach = np.array([500, 500]), 500
-    for step in _GRID_STEPS:
-        grid = np.mgrid[-reach : reach + 1 : step, -reach : reach + 1 : step].reshape(2, -1).T + centre
-        grid = grid[(grid >= 0).all(axis=1) & ((grid / 1000).sum(axis=1) <= MOST_PERSISTENCE)]
-        variances = _garch_variances(squares, *(grid / 1000).T)
-        losses = (np.log(variances[:, :-1]) + squares / variances[:, :-1]).mean(axis=1)
-        best = losses.argmin()
-        centre, reach = grid[best], step * 4 // 5
-    return len(returns), *(centre / 1000), losses[best], np.sqrt(variances[best, -1])
+    squares, moves = returns**2, np.array(list(product(range(-2, 3), repeat=2)))
+    pair, loss, variance = _best_pair(squares, np.array(_COARSE_PAIRS + _PERSISTENT_PAIRS))
+    for step in _STEPS:
+        former_loss = np.inf
+        while loss < former_loss:
+            former_loss = loss
+            pair, loss, variance = _best_pair(squares, pair + step * moves)
+    return len(returns), *(pair / 1000), loss, np.sqrt(variance)

@@ -53,6 +53,8 @@ def exponential_mean(column: str, alpha: float, name: str, recursive: bool = Fal
 
 def momentum(windows: Sequence[int] = (5, 10, 20)) -> Indicator:
     """``mom_<n>d``: the simple return over each number of rows."""
+    if min(windows, default=1) < 1:
+        raise ValueError(f"momentum looks back at least one row, not {min(windows)}")
     returns = {f"mom_{rows}d": f"try_divide(close, {lag('close', rows)}) - 1" for rows in windows}
     return Indicator(returns, lookback=max(windows, default=0))
 

@@ -112,9 +112,9 @@ def _closest_in_tile(
 ) -> pa.Table:
     vectors = return_matrix(tile)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    cosines = vectors[left] @ vectors[right].T
+    cosines = np.round(vectors[left] @ vectors[right].T, _SIMILARITY_DIGITS)
     rows, columns = np.nonzero((cosines >= threshold) & (left[:, None] != right))
-    symbol, neighbour, similarity = left[rows], right[columns], np.round(cosines[rows, columns], _SIMILARITY_DIGITS)
+    symbol, neighbour, similarity = left[rows], right[columns], cosines[rows, columns]
     if not np.array_equal(left, right):
         symbol, neighbour, similarity = np.r_[symbol, neighbour], np.r_[neighbour, symbol], np.tile(similarity, 2)
     order = np.lexsort((neighbour, -similarity, symbol))

@@ -54,6 +54,11 @@ def test_checks_pass_with_exit_code_zero_also_without_symbols(spark, folder, run
 def test_unusable_input_is_told_apart_from_failed_rules(run):
     run("validate --path ~/nowhere --quality ~/quality", exit_code=2)
     run("ingest-intraday --source ~/trades.parquet --raw ~/intraday --interval 5min", exit_code=2)
+    run("run-checkpoint --quality ~/quality --checkpoint unknown", exit_code=2)
+
+
+def test_an_empty_catalogue_does_not_pass(run, empty_dir):
+    run(f"run-suites --data-dir {empty_dir} --quality ~/quality", exit_code=1)
 
 
 def test_the_other_ingests(spark, run):

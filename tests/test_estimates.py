@@ -104,6 +104,7 @@ def test_a_crowd_of_copies_and_look_alikes(spark, folder):
     data_dir = write_tables(folder, daily_bars=rows + bars("FLAT", [1.0] * 80) + bars("SHORT", base[:60]))
     returns = log_returns(load(spark, data_dir, "daily_bars"), RETURN_LIMIT)
     assert_neighbours(rows_of(similarity.similar_symbols(returns, 2024, bucket_size=4)), data_dir)
+    assert similarity.similar_symbols(returns, 2024, threshold=1.0).count() == 40 * 5
 
 
 @pytest.mark.parametrize(

@@ -176,6 +176,7 @@ def test_order_of_input_and_other_symbols_change_nothing(spark):
     [
         lambda: indicators.ema([0]),
         lambda: indicators.simple_rsi(0),
+        lambda: indicators.momentum([5, -2]),
         lambda: indicators.exponential_mean("close", 1.5, "mean"),
     ],
 )

@@ -79,6 +79,16 @@ def test_garch_beats_the_grid(spark, data_dir):
         assert figures[0] <= garch(eligible[symbol], *grid)[0].min() + 1e-10
 
 
+def test_garch_recovers_very_persistent_volatility(spark, folder):
+    variance, returns = 1e-4, []
+    for shock in np.random.default_rng(0).normal(size=8000):
+        returns.append(shock * np.sqrt(variance))
+        variance = 1e-6 + 0.025 * returns[-1] ** 2 + 0.965 * variance
+    data_dir = write_tables(folder, daily_bars=bars("AAA", np.exp(np.cumsum(returns)), "1990-01-01"))
+    (found,) = rows_of(queries.fit_garch_volatility(spark, data_dir), "alpha", "beta")
+    assert found == pytest.approx((0.025, 0.965), abs=0.012)
+
+
 def test_walk_forward_regression(spark, data_dir):
     rows, features = brute_force.complete_bars(data_dir), ["mom_5d", "mom_10d", "mom_20d"]
     rows["target"] = rows.groupby("symbol").close.shift(-1) / rows.close - 1
