@@ -61,13 +61,31 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def new_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Make a folder with a new name below ``parent``. It goes away when the application ends."""
-    folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and working folder that Spark would assume, for readers other than Spark."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+class TemporaryFolder:
+    """A folder with a new name below ``parent``. It goes away when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder that this object made."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 class ConcurrentWriteError(RuntimeError):

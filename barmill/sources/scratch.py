@@ -7,30 +7,63 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from barmill.session import session_settings
-from barmill.sources.files import new_temporary_folder
+from barmill.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder below ``spark.checkpoint.dir`` that lasts as long as the application.
-
-    Only a local session may leave the setting out; it then uses the machine's temporary folder.
-    """
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if not shared:
         if spark.conf.get("spark.master").partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = tempfile.gettempdir()
-    return new_temporary_folder(spark, shared, f"barmill-{label}")
+    return TemporaryFolder(spark, shared, f"barmill-{label}")
+
+
+def _store(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(f"{folder}/rows", compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder below ``spark.checkpoint.dir`` that lasts as long as the application.
+
+    Only a local session may leave the setting out; it then uses the machine's temporary folder.
+    """
+    return _new_folder(spark, label).path
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once into a scratch table and read that. This also cuts its lineage."""
-    spark = df.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _store(df, scratch_folder(df.sparkSession, label))
+
+
+class Workspace:
+    """Scratch tables that last for a ``with`` block. A result that must outlive them takes ``materialize``."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def table(self, df: DataFrame, label: str) -> DataFrame:
+        """Compute ``df`` once and read the stored rows."""
+        folder = _new_folder(df.sparkSession, label)
+        # Nothing reads this job's shuffle files again, and Spark would keep them until it collects garbage.
+        with session_settings(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+            stored = _store(df, folder.path)
+        self._folders[stored] = folder
+        return stored
+
+    def release(self, *tables: DataFrame) -> None:
+        """Free tables of this workspace that nothing will read again."""
+        for table in tables:
+            self._folders.pop(table).remove()
 
 
 @contextmanager
