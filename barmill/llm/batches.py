@@ -1,6 +1,7 @@
 """Working through the Arrow batches of a task in bounded memory."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 from typing import TypeVar
 
 import numpy as np
@@ -38,17 +39,22 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str, size: int) ->
             yield batch.slice(start, end - start)
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Recut batches that are sorted by ``column``, so that the rows of one value stay in one batch."""
-    waiting: list[pa.RecordBatch] = []
+def group_bounds(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
+    """Where each run of rows with equal, non-null ``columns`` starts, and where the last one ends."""
+    changes = (np.asarray(pc.not_equal(batch[name][1:], batch[name][:-1])) for name in columns)
+    return np.concatenate([[0], np.flatnonzero(reduce(np.logical_or, changes)) + 1, [len(batch)]])
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by ``columns``, so that the rows of a group stay in one batch."""
+    unfinished: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
-        last_group = pc.index(batch[column], batch[column][-1]).as_py()
-        if last_group or (waiting and waiting[0][column][0] != batch[column][0]):
-            yield pa.concat_batches([*waiting, batch.slice(0, last_group)])
-            waiting = []
-        waiting.append(batch.slice(last_group))
-    if waiting:
-        yield pa.concat_batches(waiting)
+        batch = pa.concat_batches([*unfinished, batch])
+        last_start = group_bounds(batch, columns)[-2]
+        unfinished = [batch.slice(last_start)]
+        if last_start:
+            yield batch.slice(0, last_start)
+    yield from unfinished
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

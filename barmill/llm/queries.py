@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmill.llm import bpe, exact_copies, language, packing, warc
+from barmill.llm import bpe, exact_copies, jaccard_join, language, licenses, packing, repeated_passages, warc
+from barmill.llm.chat_layouts import canonical_turns
+from barmill.llm.chat_template import format_conversations, masked_texts, parse_turns
 from barmill.llm.rows import row_key
+from barmill.llm.similar_vectors import find_similar
 from barmill.llm.tables import load
 from barmill.llm.tokens import ID_TYPE, tokenize
 from barmill.sources.scratch import scratch_folder
@@ -15,6 +18,30 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 
 
+def conversation_digests(records: DataFrame) -> DataFrame:
+    """Format chat records of any layout, and digest the turns and the trained text that are read back from that."""
+    formatted = F.col("formatted")
+    parts = format_conversations(canonical_turns(records)).withColumns(
+        {"turns": parse_turns(formatted), "trained": F.array_join(masked_texts(formatted, F.col("loss_mask")), "")}
+    )
+    said = r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"
+    # A SHA-256 cannot be put together from those of its parts, so here alone a conversation's parts must meet.
+    whole = parts.groupBy("conv_id").agg(
+        F.expr(f"sort_array(collect_list(struct(part IS NULL, part, {said} AS said, trained))) AS parts"),
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sum(F.length("trained")).alias("loss_chars"),
+        F.sum(F.length(formatted)).alias("formatted_chars"),
+    )
+    return whole.selectExpr(
+        "conv_id",
+        "n_turns",
+        "sha2(array_join(parts.said, ''), 256) AS turns_sha256",
+        "loss_chars",
+        "sha2(array_join(parts.trained, ''), 256) AS loss_sha256",
+        "formatted_chars",
+    )
+
+
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy that stays in its place, and the digest of its normalised text."""
     docs = load(spark, data_dir, "documents")
@@ -24,6 +51,23 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.selectExpr("doc_id", "keep_id", "group_size", "kept AND repeat = 1 AS kept", "text_sha256")
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in a 200-byte string that occurs again, and the digest of the rest."""
+    cut = repeated_passages.cut_repeats(load(spark, data_dir, "documents").select("doc_id", "text"), window=200)
+    return cut.withColumn("n_bytes", F.coalesce(F.octet_length("text").cast("long"), F.lit(0))).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "CAST(size(spans) AS LONG) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license phrases and signatures in every document."""
+    return licenses.scan(load(spark, data_dir, "documents").select("doc_id", "text")).drop("text", "detections")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a model that has not seen the held-out quarter of them."""
     docs = load(spark, data_dir, "documents")
@@ -47,6 +91,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.place_pieces(checked, SEQUENCE_TOKENS)
 
 
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its links at a cosine of 0.93 within its label, and the one that stays for its group."""
+    return find_similar(load(spark, data_dir, "embeddings"), threshold=0.93)
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and digest of every document's byte-level tokens, and the digest of the text they decode to."""
     return bpe.round_trip(load(spark, data_dir, "documents"), BYTE_VOCABULARY).selectExpr(
@@ -55,3 +104,10 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(ids, 256) AS ids_sha256",
         "sha2(text, 256) AS decoded_sha256",
     )
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the least one that a similarity of 0.85 on four-word shingles connects it to."""
+    groups = jaccard_join.find_near_copies(load(spark, data_dir, "documents"), words=4, threshold=0.85)
+    rows = groups.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
+    return rows.select("doc_id", "n_shingles", "component_id")
