@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.llm.batches import flat_bytes, small_batches
-from barmill.llm.rows import lookup_side
+from barmill.operators.lookups import lookup_side
 from barmill.session import ship_with_tasks
 from barmill.sources.scratch import Workspace
 
@@ -98,10 +98,11 @@ class Contest:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The contest between the families, and the contest within each."""
+    """The contest between the families, the contest within each, and the letters beyond ASCII that they know."""
 
     families: Contest
     within: Mapping[str, Contest]
+    alphabet: str
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """``lang_pred`` and ``score`` of each text."""
@@ -113,6 +114,9 @@ class LanguageModel:
                 rows = readable[families == family]
                 languages[rows], confidence = self.within[family].decide(texts.take(rows))
                 scores[rows] = np.minimum(scores[rows], confidence)
+            # The machines know nothing of other scripts, so a text that is half made of those scores 0.
+            foreign = pc.count_substring_regex(texts, rf"[^\P{{L}}A-Za-z{self.alphabet}]").take(readable).to_numpy()
+            scores[readable] *= np.maximum(1 - 2 * foreign / pc.utf8_length(texts).take(readable).to_numpy(), 0)
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), scores], ["lang_pred", "score"])
 
 
@@ -152,7 +156,9 @@ def train(
         family: contest({row: language for row, language in enumerate(languages) if groups[row] == family})
         for family in sorted(set(groups))
     }
-    return LanguageModel(contest(dict(enumerate(groups))), within)
+    seen = "".join(set().union(*sample["snippet"].to_pylist()))
+    alphabet = sorted(letter for letter in {*seen.lower(), *seen.upper(), *seen} if not letter.isascii())
+    return LanguageModel(contest(dict(enumerate(groups))), within, "".join(filter(str.isalpha, alphabet)))
 
 
 def _sample_snippets(labelled: DataFrame, sample_size: int, snippet_chars: int) -> pa.Table:
