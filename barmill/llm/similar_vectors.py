@@ -23,7 +23,7 @@ from barmill.sources.scratch import Workspace, materialize
 
 ship_with_tasks(__name__)
 
-CODES = 12
+CODES = 16
 _DECODED_AT_ONCE = 1024
 _TILE = ("bucket", "left", "right", "label", "dimensions")
 _USABLE = (
@@ -46,7 +46,7 @@ def find_similar(vectors: DataFrame, threshold: float = 0.93, codes: int = CODES
     Args:
         vectors: ``vec_id``, ``embedding`` and ``label``.
         threshold: Above 0 and below 1.
-        codes: The number of independent product codes. Each one more finds about 40% of the pairs still missed.
+        codes: The number of independent product codes. Each one more finds about a third of the pairs still missed.
         block_size: The mean number of vectors in a block, at most. No result depends on it.
     """
     if not 0 < threshold < 1 or codes < 1:
