@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barmill.llm.batches import flat_bytes
-from barmill.llm.rows import byte_chunks, join_groups, keep_chosen, lookup_side, row_key
+from barmill.llm.rows import byte_chunks, join_groups, keep_chosen, row_key
+from barmill.operators.lookups import lookup_side
 from barmill.session import ship_with_tasks
 from barmill.sources.scratch import Workspace, materialize
 

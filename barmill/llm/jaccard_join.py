@@ -21,9 +21,10 @@ from pyspark.sql.types import StructType
 
 from barmill.llm.batches import offsets_of, ranges, run_bounds, small_batches
 from barmill.llm.components import least_keys
-from barmill.llm.rows import join_groups, keep_chosen, lookup_side, row_key
+from barmill.llm.rows import join_groups, keep_chosen, row_key
 from barmill.llm.shingles import BATCH_BYTES, HASH_BITS, frequency_levels, shingle_sets
 from barmill.operators.graph import connected_components
+from barmill.operators.lookups import lookup_side
 from barmill.session import ship_with_tasks
 from barmill.sources.scratch import Workspace, materialize
 

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barmill.llm.rows import byte_chunks, lookup_side
+from barmill.llm.rows import byte_chunks
 from barmill.llm.tokens import ID_TYPE
+from barmill.operators.lookups import lookup_side
 from barmill.session import ship_with_tasks
 from barmill.sources.scratch import materialize
 

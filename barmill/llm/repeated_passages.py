@@ -19,8 +19,9 @@ from pyspark.sql.types import StructType
 
 from barmill.llm.anchors import PIECE_WINDOWS, route
 from barmill.llm.batches import group_bounds, offsets_of, run_bounds, whole_groups
-from barmill.llm.rows import join_groups, keyed_rows, let, lookup_side, row_key
+from barmill.llm.rows import join_groups, keyed_rows, let, row_key
 from barmill.llm.run_index import long_matches
+from barmill.operators.lookups import lookup_side
 from barmill.session import ship_with_tasks
 from barmill.sources.scratch import Workspace, materialize
 

@@ -2,7 +2,8 @@
 
 import pytest
 
-from barmill.llm.rows import BROADCAST_ROWS_SETTING, GROUP_ROWS_SETTING
+from barmill.llm.rows import GROUP_ROWS_SETTING
+from barmill.operators.lookups import BROADCAST_ROWS_SETTING
 from barmill.session import session_settings
 
 
