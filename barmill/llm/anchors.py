@@ -142,6 +142,5 @@ def _pieces(texts: DataFrame, window: int) -> DataFrame:
     """Cut texts so that each window lies in one piece, and number the pieces into blocks of bounded size."""
     chunks = F.posexplode(byte_chunks(F.col("data"), PIECE_WINDOWS, window - 1)).alias("piece", "data")
     pieces = texts.where(F.octet_length("data") >= window).select("key", chunks)
-    return pieces.selectExpr(
-        f"monotonically_increasing_id() DIV {_BLOCK_PIECES} AS block", "key", f"piece * {PIECE_WINDOWS}L AS offset", "data"
-    )
+    block = f"monotonically_increasing_id() DIV {_BLOCK_PIECES} AS block"
+    return pieces.selectExpr(block, "key", f"piece * {PIECE_WINDOWS}L AS offset", "data")

@@ -66,11 +66,13 @@ class Layout:
     @property
     def optional(self) -> set[str]:
         """The paths that it may have besides."""
-        return set().union(*(part.paths(part.text, part.role_field, part.appended) for part in self.parts)) - self.required
+        paths = (part.paths(part.text, part.role_field, part.appended) for part in self.parts)
+        return set().union(*paths) - self.required
 
 
 def _exchange(question: str, answer: str, appended: str | None = None, system: str = "system") -> tuple[Turns, ...]:
-    return Turns(system, "system", optional=True), Turns(question, "user", appended=appended), Turns(answer, "assistant")
+    asked = Turns(question, "user", appended=appended)
+    return Turns(system, "system", optional=True), asked, Turns(answer, "assistant")
 
 
 _SYSTEM = Turns("system", "system", optional=True)
@@ -178,7 +180,9 @@ def _field_paths(record: Column, depth: int) -> Column:
 
     def below(level: Column, levels: int) -> Column:
         deeper = F.flatten(F.transform(level, children))
-        return let(deeper, lambda nodes: F.concat(nodes["path"], below(nodes, levels - 1))) if levels > 1 else deeper["path"]
+        if levels == 1:
+            return deeper["path"]
+        return let(deeper, lambda nodes: F.concat(nodes["path"], below(nodes, levels - 1)))
 
     return F.sort_array(F.array_distinct(below(F.array(node(F.lit("$"), record)), depth)))
 

@@ -7,7 +7,6 @@ can never end its own turn or open another, and dropping each escaping backslash
 import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,12 +53,12 @@ class Template:
 
     def surround(self, role: Column) -> tuple[Column, Column]:
         """What stands before and after the text of a role."""
-        before, between, after = map(F.lit, self.other)
-        return reduce(
-            lambda others, own: tuple(F.when(role == own[0], marker).otherwise(other) for marker, other in zip(own[1], others)),
-            self.markers.items(),
-            (F.concat(before, self.escape(role), between), after),
-        )
+        before, between, closing = map(F.lit, self.other)
+        opening = F.concat(before, self.escape(role), between)
+        for name, (own_opening, own_closing) in self.markers.items():
+            opening = F.when(role == name, own_opening).otherwise(opening)
+            closing = F.when(role == name, own_closing).otherwise(closing)
+        return opening, closing
 
 
 def _beginnings(text: str) -> list[str]:
@@ -101,7 +100,8 @@ def format_conversations(turns: DataFrame, template: Template = INSTRUCT, part_t
     for prefix, size in (("", F.length), ("byte_", F.octet_length)):
         end = F.sum(size(rendered)).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         span += [(end - size("closing") - size("body")).alias(f"{prefix}start"), size("body").alias(f"{prefix}length")]
-    piece = F.struct(F.struct(*span).alias("span"), F.col("role").isin(*template.trained).alias("trained"), rendered.alias("text"))
+    trained = F.col("role").isin(*template.trained).alias("trained")
+    piece = F.struct(F.struct(*span).alias("span"), trained, rendered.alias("text"))
     pieces = rows.select("conv_id", "part", piece.alias("piece"))
     gathered = pieces.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
     return gathered.selectExpr(

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barmill.functions.sql import exprs
 from barmill.llm.batches import offsets_of, ranges, run_bounds, small_batches
 from barmill.llm.components import least_keys
 from barmill.llm.rows import join_groups, keep_chosen, row_key
@@ -62,9 +63,9 @@ def find_near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8, fr
         keepers = least_keys(work, join.sets.select("node", "key", "digest", "members"), components).drop("key")
         linked = join_groups(join.documents.where("size > 0"), keepers, ["digest"], spread_by="key")
         alone = join.documents.where("size = 0").withColumn("keeper", F.col("key"))
-        verdicts = linked.unionByName(alone, allowMissingColumns=True).selectExpr(
-            "key", "key.id AS doc_id", "repeats", "size AS n_shingles", "keeper.id AS component_id", "key = keeper AS kept"
-        )
+        facts = "size AS n_shingles", "keeper.id AS component_id", "key = keeper AS kept"
+        placed = linked.unionByName(alone, allowMissingColumns=True)
+        verdicts = placed.selectExpr("key", "key.id AS doc_id", "repeats", *facts)
         return materialize(verdicts, "near-copies")
 
 
@@ -164,8 +165,10 @@ class _Join:
         for side, other in ("ab", "ba"):
             own = segments.selectExpr(f"node AS {side}", "fragment", "members", f"shingles AS shingles_{side}")
             parts = join_groups(parts, own, [side, "fragment"], spread_by=other).drop("members")
-        sums = parts.groupBy("a", "b", "sizes").agg(F.expr("sum(size(array_intersect(shingles_a, shingles_b))) AS overlap"))
-        return sums.where(self._reaches("overlap", "sizes")).selectExpr("a", "b", "overlap / (sizes - overlap) AS similarity")
+        overlaps = parts.selectExpr("a", "b", "sizes", "size(array_intersect(shingles_a, shingles_b)) AS overlap")
+        sums = overlaps.groupBy("a", "b", "sizes").agg(F.sum("overlap").alias("overlap"))
+        similar = sums.where(self._reaches("overlap", "sizes"))
+        return similar.selectExpr("a", "b", "overlap / (sizes - overlap) AS similarity")
 
     def _reaches(self, overlap: str, sizes: str) -> str:
         """Whether two sets whose sizes add up to ``sizes`` are similar with that overlap, in whole numbers."""
@@ -176,8 +179,8 @@ class _Join:
         """From a row per shingle that the prefixes of ``x`` and ``y`` share, the pairs that have enough early ones."""
         most = f"least(x.size, y.size, least(x.size - x.position, y.size - y.position) + {_WITNESSES - 1})"
         early = met.where(self._reaches(most, "x.size + y.size"))
-        pairs = early.selectExpr("least(x.node, y.node) AS a", "greatest(x.node, y.node) AS b", "x.size + y.size AS sizes")
-        counted = pairs.groupBy("a", "b", "sizes").count()
+        pair = exprs(a="least(x.node, y.node)", b="greatest(x.node, y.node)", sizes="x.size + y.size")
+        counted = early.groupBy(*pair).count()
         return counted.where(f"count >= {_WITNESSES} OR {self._reaches('count', 'sizes')}").drop("count")
 
     def _profiles(self) -> DataFrame:

@@ -23,7 +23,7 @@ FINDINGS = ("n_words", "n_base", "first_word", "last_word", "base_labels", "labe
 _BASE_PRIORITY = 40
 _TOP_PRIORITY = 100
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_RULE_TYPE = "struct<label: string, priority: int, rank: int, base: boolean, gate: array<array<string>>, pattern: string>"
+_RULE_FIELDS = "label: string, priority: int, rank: int, base: boolean, gate: array<array<string>>, pattern: string"
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ def scan(docs: DataFrame, rules: Sequence[Rule] | None = None, phrases: Mapping[
     ]
     own = default_rules() if rules is None else rules
     compiled = [_compile(rule, rank, rank >= len(own)) for rank, rule in enumerate([*own, *base])]
-    table = F.from_json(F.lit(json.dumps(compiled)), f"array<{_RULE_TYPE}>")
+    table = F.from_json(F.lit(json.dumps(compiled)), f"array<struct<{_RULE_FIELDS}>>")
     keywords = sorted({word for rule in compiled for group in rule["gate"] for word in group})
     leading = sorted({word for rule in compiled for word in rule["gate"][0]})
     keywords, leading = (F.from_json(F.lit(json.dumps(words)), "array<string>") for words in (keywords, leading))
@@ -135,8 +135,8 @@ def _survivors(found: Column) -> Column:
     """The detections that none suppresses. Only those in one chain of overlaps are compared with each other."""
 
     def chain_starts(ends: Column) -> Column:
-        opens = F.transform(found, lambda one, index: F.when((index == 0) | (one["start"] > F.get(ends, index - 1)), index))
-        return F.filter(opens, F.isnotnull)
+        indexes = F.transform(found, lambda _, index: index)
+        return F.filter(indexes, lambda index: (index == 0) | (found[index]["start"] > F.get(ends, index - 1)))
 
     def chains(starts: Column) -> Column:
         def chain(start: Column, index: Column) -> Column:

@@ -10,7 +10,6 @@ substrings of one short text, which bounds its size whatever the corpus.
 
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame

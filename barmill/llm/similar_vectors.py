@@ -104,7 +104,7 @@ def _tiles(work: Workspace, nodes: DataFrame, block_size: int) -> DataFrame:
     placed = join_groups(entries, shared, ["bucket"], spread_by="node").selectExpr(
         "node", "bucket", f"pmod(xxhash64(node), {blocks}) AS block", f"explode(sequence(0, {blocks} - 1)) AS other"
     )
-    tiles = placed.selectExpr("node", "bucket", "block", "least(block, other) AS left", "greatest(block, other) AS right")
+    tiles = placed.selectExpr("* EXCEPT (other)", "least(block, other) AS left", "greatest(block, other) AS right")
     return tiles.join(nodes.drop("key"), "node")
 
 

@@ -92,8 +92,8 @@ def write_archives(
         large = work.table(large, "digests")
         groups = large.groupBy(*same).agg(F.max("key.id").alias("refers_to"), F.count("*").alias("members"))
         copies = join_groups(large, work.table(groups.where("members > 1"), "originals"), same, spread_by="key")
-        revisits = work.table(copies.where("NOT key.id <=> refers_to").select("key", "refers_to").distinct(), "revisits")
-        planned = rows.join(lookup_side(revisits), "key", "left").drop("key")
+        revisits = copies.where("NOT key.id <=> refers_to").select("key", "refers_to").distinct()
+        planned = rows.join(lookup_side(work.table(revisits, "revisits")), "key", "left").drop("key")
         planned.mapInArrow(write_records, from_arrow_schema(_INDEX)).write.parquet(f"{folder}/index")
     return read_index(spark, folder)
 

@@ -15,7 +15,7 @@ from barmill.llm.queries import conversation_digests
 TURNS = "conv_id long, turn long, role string, text string"
 EXCHANGE = [("user", "q"), ("assistant", "a")]
 RECORDS = [
-    ("messages", {"id": 1, "messages": [{"role": "human", "content": "q"}, {"role": "model", "content": "a"}]}, EXCHANGE),
+    ("messages", {"id": 1, "messages": [{"role": "human", "content": "q"}, {"role": "bot", "content": "a"}]}, EXCHANGE),
     ("messages", {"system": "s", "messages": [{"role": "tool", "content": None}]}, [("system", "s"), ("tool", "")]),
     ("authored_messages", {"messages": [{"author": {"role": "user"}, "content": {"text": "q"}}]}, EXCHANGE[:1]),
     ("speaker_list", {"conversations": [{"from": "human", "value": "q"}, {"from": "gpt", "value": "a"}]}, EXCHANGE),
@@ -86,7 +86,7 @@ def test_any_turns_can_be_read_back(spark):
 
 def test_a_long_conversation_is_formatted_in_parts(spark):
     turns = spark.range(2500).selectExpr("7L AS conv_id", "id AS turn", "'user' AS role", "string(id) AS text")
-    parts = format_conversations(turns).select("part", parse_turns(F.col("formatted"))["text"]).orderBy("part").collect()
+    parts = sorted(format_conversations(turns).select("part", parse_turns(F.col("formatted"))["text"]).collect())
     assert [len(texts) for _, texts in parts] == [1024, 1024, 452]
     assert [text for _, texts in parts for text in texts] == list(map(str, range(2500)))
 

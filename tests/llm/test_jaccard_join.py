@@ -73,14 +73,19 @@ def test_one_unchanged_row_of_each_group_stays_when_groups_are_salted(spark, as_
 
 def test_every_link_between_different_sets_can_be_listed(spark):
     rows = around_the_threshold()[100:250]
-    found = similar_pairs(documents(spark, [*rows, (9999, rows[0][1].upper().replace("É", "é").replace("Ü", "ü"))]), 2, 0.7, 3)
+    found = similar_pairs(documents(spark, [*rows, (9999, rows[0][1] + "\n")]), words=2, threshold=0.7, fragments=3)
     expected = [(rows[a][0], rows[b][0]) for a, b in brute_force(rows, 2, 70)[1]]
     assert bag(found.select("doc_a", "doc_b")) == bag([*expected, (rows[0][0], 9999)])
 
 
 def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
     compared, verify = [], jaccard_join._Join.verify
-    monkeypatch.setattr(jaccard_join._Join, "verify", lambda join, pairs: compared.append(pairs.count()) or verify(join, pairs))
+
+    def counting(join, pairs):
+        compared.append(pairs.count())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(jaccard_join._Join, "verify", counting)
     base = prose(150, 0)
     found = find_near_copies(documents(spark, [(number, edited(base, 1, number)) for number in range(1000)]))
     assert bag(found.select("component_id")) == {(0,): 1000}

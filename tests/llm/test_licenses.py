@@ -62,7 +62,15 @@ def test_base_phrases_equal_brute_force(spark, folder, medium_dir, empty):
 
 
 def test_suppression_equals_a_comparison_of_all_detections(spark):
-    rules = parse_rules("ab 5 a+b a b\nabc 5 c a b c\nbc 7 b b c c\ncd 5 d c d\nsame 5 c,d c d\nwide 2 d d ~ ~ a\nb 5 b b")
+    rules = parse_rules("""
+        short   5  a+b  a b
+        long    5  c    a b c
+        strong  7  b    b c c
+        first   5  d    c d
+        second  5  c,d  c d
+        wide    2  d    d ~ ~ a
+        single  5  b    b
+    """)
     draw = random.Random(0)
     texts = [" ".join(draw.choices("abcde", k=draw.randrange(60))) for _ in range(200)]
     for row in scan(documents(spark, list(enumerate(texts))), rules, phrases={}).collect():

@@ -89,8 +89,9 @@ def test_a_passage_in_most_documents_is_dealt_out_again_and_still_exact(spark, a
 def test_only_text_that_may_repeat_is_moved(spark):
     passage = prose(300, 0)
     rows = [(n, prose(2000, n) + (passage if n < 3 else "")) for n in range(1, 20)]
+    texts = documents(spark, rows).selectExpr("doc_id AS key", "text AS data")
     with Workspace() as work:
-        moved = route(work, documents(spark, rows).selectExpr("doc_id AS key", "text AS data"), 200, 100, 8192).collect()
+        moved = route(work, texts, window=200, anchor_bytes=100, home_windows=8192).collect()
     assert {row.key for row in moved} == {1, 2}
     assert sum(len(row.data) for row in moved) < 3 * len(passage.encode())
 

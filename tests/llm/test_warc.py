@@ -46,7 +46,8 @@ def archives(spark, tmp_path_factory):
 def test_the_query_equals_its_sql(spark, folder, medium_dir, as_if_huge, empty):
     given = [tuple(row.values()) for row in pq.read_table(f"{medium_dir}/pages.parquet").to_pylist()]
     data_folder(folder, pages=page_table([] if empty else given + PAGES))
-    assert_same_rows(queries.archived_pages(spark, folder).toArrow(), run_statement(ARCHIVED_PAGES_SQL, folder, "pages"))
+    result = queries.archived_pages(spark, folder).toArrow()
+    assert_same_rows(result, run_statement(ARCHIVED_PAGES_SQL, folder, "pages"))
 
 
 def test_the_files_are_plain_warc_and_revisits_point_to_responses(archives):
