@@ -20,9 +20,11 @@ _CLOSE, _HIGH, _LOW, _OPEN = (f"ln(greatest({price}, 1e-9))" for price in ("clos
 _VOLUME = "log1p(greatest(volume, 0))"
 # Smoothing, a cap and a floor for the usual daily range, so that one fault hardly moves it and a halt is no zero.
 _HABIT_ALPHA, _RANGE_CAP, _RANGE_FLOOR = 0.05, 0.15, 0.002
+# A close that is five times off the median of the last five is no level to measure the next open against.
+_LEVEL = "IF(abs(_previous - _median) > ln(5), _median, _previous)"
 _UNIT = f"(_usual_range + {double(_RANGE_FLOOR)})"
 TRAITS = {
-    "gap": f"({_OPEN} - coalesce(_previous, {_OPEN})) / {_UNIT}",
+    "gap": f"({_OPEN} - coalesce({_LEVEL}, {_OPEN})) / {_UNIT}",
     "body": f"({_CLOSE} - {_OPEN}) / {_UNIT}",
     "upper_wick": f"({_HIGH} - greatest({_OPEN}, {_CLOSE})) / {_UNIT}",
     "lower_wick": f"(least({_OPEN}, {_CLOSE}) - {_LOW}) / {_UNIT}",
@@ -39,14 +41,18 @@ def bar_traits(bars: DataFrame) -> DataFrame:
         "_usual_range": Ewm(f"least(abs({_HIGH} - {_LOW}), {double(_RANGE_CAP)})", _HABIT_ALPHA),
         "_usual_volume": Ewm(_VOLUME, _HABIT_ALPHA),
     }
-    described = add_indicators(bars, Indicator({"_previous": lag(_CLOSE)}, [habits, TRAITS], lookback=1))
+    last_five = ", ".join(lag(_CLOSE, rows) for rows in range(1, 6))
+    median = f"IF({lag(_CLOSE, 5)} IS NULL, NULL, sort_array(array({last_five}))[2])"
+    offsets = {"_previous": lag(_CLOSE), "_median": median}
+    described = add_indicators(bars, Indicator(offsets, [habits, TRAITS], lookback=5))
     return described.selectExpr("symbol", "date", *TRAITS)
 
 
-def learn_normal_bars(traits: DataFrame, registry: ModelRegistry, odd_share: float = 0.005) -> int:
-    """Register the centre and shape of the normal bars, and the score that ``odd_share`` of all bars exceed.
+def learn_normal_bars(traits: DataFrame, registry: ModelRegistry, tolerance: float = 4.0) -> int:
+    """Register the centre and shape of the normal bars, and the score above which a bar is an anomaly.
 
     The faults are part of the training data, so each fit leaves out the bars that the one before found far off.
+    The threshold is ``tolerance`` times the typical score of the normal bars, however many others there are.
     """
     distance = f"greatest({', '.join(f'abs({trait})' for trait in TRAITS)})"
     for _ in range(_REFITS):
@@ -55,9 +61,9 @@ def learn_normal_bars(traits: DataFrame, registry: ModelRegistry, odd_share: flo
         covariance = moments.covariance + _LEAST_VARIANCE * np.eye(len(TRAITS))
         model = {"traits": list(TRAITS), "means": moments.means.tolist(), "covariance": covariance.tolist()}
         distance = _distance(model)
-    bars, threshold = traits.selectExpr("count(1)", f"percentile_approx({distance}, {double(1 - odd_share)})").first()
-    version = registry.register(MODEL_NAME, model | {"threshold": max(threshold or 0.0, _TRIM_DISTANCE)})
-    registry.log_metrics(MODEL_NAME, version, {"bars": bars, "normal_bars": moments.count})
+    typical_score = float(np.sqrt(np.trace(np.linalg.solve(covariance, moments.covariance))))
+    version = registry.register(MODEL_NAME, model | {"threshold": max(tolerance * typical_score, _TRIM_DISTANCE)})
+    registry.log_metrics(MODEL_NAME, version, {"bars": traits.count(), "normal_bars": moments.count})
     return version
 
 
