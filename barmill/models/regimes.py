@@ -17,7 +17,6 @@ _AXES = ("trend", "volatility")
 # Cells widen away from the mean, so that even a trillion points fill fewer than 500 along an axis.
 _CELLS_PER_DEVIATION = 16
 _STARTS = 16
-_MOST_PASSES = 100
 _SETTLED_SHARE = 0.005
 
 
@@ -63,9 +62,9 @@ def _nearest(centres: np.ndarray | list) -> str:
 
 
 def _refine(standard: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Move each centre to the mean of its points, until hardly any point changes sides."""
+    """Move each centre to the mean of its points, until hardly any point changes sides. Every pass lowers the cost."""
     former = None
-    for _ in range(_MOST_PASSES):
+    while True:
         moved = "true" if former is None else f"{_nearest(former)} != {_nearest(centres)}"
         figures = exprs(x="avg(_x)", y="avg(_y)", points="count(1)", moved=f"count_if({moved})")
         rows = standard.groupBy(*exprs(regime=_nearest(centres))).agg(*figures).collect()
@@ -90,11 +89,11 @@ def _weighted_k_means(
     while len(centres) < count and odds.any():
         centres = np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
         odds = weights * distances(centres).min(axis=0)
-    labels = None
-    for _ in range(_MOST_PASSES):
-        former, labels = labels, distances(centres).argmin(axis=0)
-        if np.array_equal(former, labels):
-            break
+    cost = np.inf
+    while True:
+        squares = distances(centres)
+        former, cost, labels = cost, float(weights @ squares.min(axis=0)), squares.argmin(axis=0)
+        if not cost < former:
+            return cost, centres
         mass, *sums = (np.bincount(labels, weights * values, len(centres)) for values in (1, *points.T))
         centres[mass > 0] = np.transpose(sums)[mass > 0] / mass[mass > 0, None]
-    return float(weights @ distances(centres).min(axis=0)), centres

@@ -1,19 +1,19 @@
 """Forecasting the next return from a window of feature rows, with one recurrent network for all symbols.
 
-Training is data-parallel (McDonald et al., 2010): in every epoch each task improves its own copy of the
-weights on its partition, and Spark averages the copies. Tasks keep no state, so any of them can be run again.
-Windows are cut inside the tasks, so no row is ever shuffled or stored once per window.
+Training is data-parallel (McDonald et al., 2010): in every epoch a copy of the weights is improved on each shard of
+symbols, and Spark averages the copies. Shards follow from the symbols' hashes, so neither the partitioning nor a
+task that runs again changes the model. Windows are cut inside the tasks, so no row is ever shuffled or stored once
+per window.
 """
 
 import datetime as dt
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from barmill.functions.sql import clip, exprs
 from barmill.models.inputs import INPUT_COLUMNS
@@ -25,6 +25,7 @@ from barmill.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 MODEL_NAME = "sequence"
+_SYMBOLS_PER_SHARD = 64
 _SYMBOLS_AT_ONCE = 256
 _BATCH_SIZE = 256
 _SCORING_BATCH_SIZE = 4096
@@ -80,11 +81,10 @@ def train_sequence_model(
         deviations=[deviation or 1.0 for deviation in deviations],
         weights=GatedNetwork(len(INPUT_COLUMNS), hidden).initial_weights(seed).tolist(),
     )
+    shards = sequences.count() // _SYMBOLS_PER_SHARD + 1
+    sharded = sequences.selectExpr("*", f"pmod(xxhash64(symbol), {shards}) AS shard").groupBy("shard")
     for epoch in range(epochs):
-        train = partial(_train_on_partition, model=model, rate=_LEARNING_RATE / 3**epoch, seed=(seed, epoch))
-        copies = sequences.mapInArrow(train, "place bigint, weight double, examples bigint")
-        averaged = copies.groupBy("place").agg(*exprs(weight="sum(weight * examples) / sum(examples)")).collect()
-        model = replace(model, weights=[row.weight for row in sorted(averaged)] or model.weights)
+        model = _train_epoch(sharded, model, _LEARNING_RATE / 3**epoch, (seed, epoch))
 
     version = registry.register(MODEL_NAME, asdict(model))
     metrics = forecast_returns(sequences, registry, cutoff, version).selectExpr(
@@ -127,7 +127,7 @@ class _Windows:
         return self._inputs[ends[:, None] + self._steps]
 
 
-def _windows(batches: Iterator[pa.RecordBatch], model: SequenceModel) -> Iterator[_Windows]:
+def _windows(batches: Iterable[pa.RecordBatch], model: SequenceModel) -> Iterator[_Windows]:
     for batch in batches:
         for start in range(0, len(batch), _SYMBOLS_AT_ONCE):
             yield _Windows(batch.slice(start, _SYMBOLS_AT_ONCE), model)
@@ -137,15 +137,22 @@ def _in_batches(ends: np.ndarray, size: int) -> Iterator[np.ndarray]:
     return (ends[start : start + size] for start in range(0, len(ends), size))
 
 
-def _train_on_partition(
-    batches: Iterator[pa.RecordBatch], model: SequenceModel, rate: float, seed: tuple[int, ...]
-) -> Iterator[pa.RecordBatch]:
-    """One pass of Adam over a partition. Yields the mean of the weights along the way, which is less noisy."""
-    random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
+def _train_epoch(shards: GroupedData, model: SequenceModel, rate: float, seed: tuple[int, ...]) -> SequenceModel:
+    def train(shard: pa.Table) -> pa.Table:
+        return _train_on_shard(shard, model, rate, seed)
+
+    copies = shards.applyInArrow(train, "place bigint, weight double, examples bigint")
+    averaged = copies.groupBy("place").agg(*exprs(weight="sum(weight * examples) / sum(examples)")).collect()
+    return replace(model, weights=[row.weight for row in sorted(averaged)] or model.weights)
+
+
+def _train_on_shard(shard: pa.Table, model: SequenceModel, rate: float, seed: tuple[int, ...]) -> pa.Table:
+    """One pass of Adam over a shard. Returns the mean of the weights along the way, which is less noisy."""
+    random = np.random.default_rng([*seed, shard["shard"][0].as_py()])
     weights, (fast, slow) = np.array(model.weights), _ADAM_DECAYS
     drift, energy, mean_weights = np.zeros((3, len(weights)))
     steps = examples = 0
-    for windows in _windows(batches, model):
+    for windows in _windows(shard.sort_by("symbol").combine_chunks().to_batches(), model):
         known = windows.column("next_time") < np.datetime64(model.cutoff)
         usable = np.flatnonzero(windows.is_full & known & ~np.isnan(windows.targets))
         for ends in _in_batches(random.permutation(usable), _BATCH_SIZE):
@@ -154,9 +161,8 @@ def _train_on_partition(
             drift, energy = fast * drift + (1 - fast) * gradient, slow * energy + (1 - slow) * gradient**2
             weights -= rate * drift / (1 - fast**steps) / (np.sqrt(energy / (1 - slow**steps)) + 1e-8)
             mean_weights += (weights - mean_weights) * 2 / (steps + 1)
-    if examples:
-        places = np.arange(len(weights))
-        yield pa.record_batch({"place": places, "weight": mean_weights, "examples": np.full_like(places, examples)})
+    places = np.arange(len(weights) if examples else 0)
+    return pa.table({"place": places, "weight": mean_weights[places], "examples": np.full_like(places, examples)})
 
 
 def _forecast_partition(

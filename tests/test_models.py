@@ -234,6 +234,14 @@ def test_the_network_learns_a_cycle(spark, registry):
     assert metrics["test_rmse"] < metrics["rmse_of_no_change"] / 2
 
 
+def test_forecasts_beat_no_change_whatever_the_partitioning(spark, large_dir, registry):
+    sequences = materialize(sequence.feature_sequences(model_inputs(load(spark, large_dir, "daily_bars"))), "sequences")
+    versions = [sequence.train_sequence_model(sequences.repartition(parts), registry, CUTOFF) for parts in (1, 8)]
+    assert_same_rows(*(sequence.forecast_returns(sequences, registry, CUTOFF, one).toArrow() for one in versions))
+    metrics = registry.metrics("sequence")
+    assert metrics["test_rmse"] < metrics["rmse_of_no_change"]
+
+
 def test_forecasts_cover_every_later_bar_with_a_full_window(spark, odd_dir):
     rows = brute_force.complete_bars(odd_dir)
     rows = rows[(rows.groupby("symbol").cumcount() >= 29) & (rows.date >= CUTOFF)]
@@ -258,6 +266,18 @@ def test_planted_faults_that_break_no_rule_are_found(spark, medium_dir, folder):
     assert result.oddest_trait[chosen].tolist() == ["gap"] * 10 + ["upper_wick"] * 10 + ["activity"] * 10
 
 
+@pytest.mark.parametrize("share", [0.02, 0.05])
+def test_however_many_bars_are_spoiled_they_are_flagged(spark, medium_dir, folder, share):
+    rows = brute_force.complete_bars(medium_dir).iloc[:, :7]
+    chosen = rows.sample(frac=share, random_state=0).index
+    # Deliberately corrupted for the test: prices ten times too high.
+    rows.loc[chosen, ["close", "high", "low", "open"]] *= 10
+    data_dir = write_tables(folder, daily_bars=rows.astype({"volume": int}).itertuples(index=False))
+    flagged = local(queries.learn_bar_anomaly_scores(spark, data_dir), "symbol", "date").is_anomaly
+    assert flagged[chosen].mean() > 0.98
+    assert flagged.drop(chosen).mean() < 0.01
+
+
 def test_every_complete_bar_gets_a_finite_score(spark, odd_dir):
     result = local(queries.learn_bar_anomaly_scores(spark, odd_dir), "symbol", "date")
     assert len(result) == len(brute_force.complete_bars(odd_dir))
