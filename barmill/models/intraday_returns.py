@@ -34,11 +34,12 @@ def train_return_model(
 
 
 def predict_returns(features: DataFrame, stored: dict) -> DataFrame:
-    """The ``prediction`` of a loaded model for each bar that has all its features; null if it had no unique fit."""
+    """Add whether a bar ``has_features``, and a loaded model's ``prediction``; null if it had no unique fit."""
     columns = momentum(stored["windows"]).outputs
     prediction = LinearModel(**stored["model"]).sql if stored["model"] else "DOUBLE(NULL)"
-    clipped = _clipped(features.dropna(subset=columns), columns, stored["limit"])
-    return clipped.selectExpr("symbol", "datetime", f"{prediction} AS prediction")
+    has_features = " AND ".join(f"{column} IS NOT NULL" for column in columns)
+    clipped = _clipped(features, columns, stored["limit"])
+    return with_exprs(clipped, {"has_features": has_features, "prediction": prediction}).drop(*columns)
 
 
 def _clipped(df: DataFrame, columns: Sequence[str], limit: float) -> DataFrame:

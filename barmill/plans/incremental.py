@@ -71,9 +71,9 @@ class GrowingFeatureTable:
 
 
 def merge_delivery(deliveries: DataFrame, table: VersionedTable, run_date: dt.date) -> None:
-    """Merge one run's delivery into the table of current bars, rewriting only the years that it touches.
+    """Merge one run's delivery into the table of current bars, rewriting only the months that it touches.
 
     A bar takes the values of its latest delivery. Runs may be merged in any order and more than once.
     """
     delivery = as_current_bars(deliveries.where(F.col("run_date") == run_date))
-    table.merge(delivery, Merge(("symbol", "date"), F.trunc("date", "year"), fold_current_bars))
+    table.merge(delivery, Merge(F.trunc("date", "month"), fold_current_bars))

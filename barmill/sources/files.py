@@ -7,6 +7,7 @@ import hashlib
 import json
 import re
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Any
 
@@ -30,6 +31,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
+def any_data_file(spark: SparkSession, folder: str) -> str | None:
+    """The path of one entry of a folder that is not hidden, without fetching all names; None if there is none."""
+    system, location = _locate(spark, folder)
+    if system.exists(location):
+        entries = system.listStatusIterator(location)
+        while entries.hasNext():
+            if not (name := entries.next().getPath().getName()).startswith(("_", ".")):
+                return f"{folder}/{name}"
+    return None
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, location = _locate(spark, folder)
@@ -73,19 +91,29 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
-class TemporaryFolder:
-    """A folder with a new name below ``parent``. It goes away when the application ends, if not before."""
+class OwnFolder:
+    """A folder with a new, random name below ``parent``. Only what lies in such a folder is ever removed.
 
-    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-        self._system, self._location = _locate(spark, self.path)
-        self._system.mkdirs(self._location)
-        self._system.deleteOnExit(self._location)
+    A ``temporary`` one is made at once, and goes away when the application ends if not before.
+    """
 
-    def remove(self) -> None:
-        """Remove the folder that this object made."""
-        self._system.delete(self._location, True)
-        self._system.cancelDeleteOnExit(self._location)
+    def __init__(self, spark: SparkSession, parent: str, label: str, temporary: bool = False) -> None:
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
+        self._system, self._location = _locate(spark, self.path)
+        if temporary:
+            self._system.mkdirs(self._location)
+            self._system.deleteOnExit(self._location)
+
+    def remove(self, sparing: Collection[str] = ()) -> None:
+        """Remove the folder, or all in it but the names in ``sparing``."""
+        if not sparing:
+            self._system.delete(self._location, True)
+            self._system.cancelDeleteOnExit(self._location)
+            return
+        for entry in self._system.listStatus(self._location):
+            if entry.getPath().getName() not in sparing:
+                self._system.delete(entry.getPath(), True)
 
 
 class ConcurrentWriteError(RuntimeError):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions.sql import quote
-from barmill.sources.files import list_names
+from barmill.sources.files import any_data_file, exists
 
 # The characters that Spark escapes in the name of a partition folder.
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
@@ -38,10 +38,11 @@ def replace_listed_partitions(df: DataFrame, root: str, partitions: Sequence[Map
         return []
     spark, columns = df.sparkSession, list(partitions[0])
     folders = [partition_path(root, **values) for values in partitions]
-    former_files = [list_names(spark, folder) for folder in folders]
+    former_files = [any_data_file(spark, folder) for folder in folders]
     replace_partitions(df, root, *columns)
-    for folder, names in zip(folders, former_files):
-        if list_names(spark, folder) == names:
+    for folder, former in zip(folders, former_files):
+        was_written = not exists(spark, former) if former else any_data_file(spark, folder)
+        if not was_written:
             df.drop(*columns).limit(0).write.mode("overwrite").parquet(folder)
     return folders
 

@@ -7,18 +7,18 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from barmill.session import session_settings
-from barmill.sources.files import TemporaryFolder
+from barmill.sources.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if not shared:
         if spark.conf.get("spark.master").partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = tempfile.gettempdir()
-    return TemporaryFolder(spark, shared, f"barmill-{label}")
+    return OwnFolder(spark, shared, f"barmill-{label}", temporary=True)
 
 
 def _store(df: DataFrame, folder: str) -> DataFrame:
@@ -43,7 +43,7 @@ class Workspace:
     """Scratch tables that last for a ``with`` block. A result that must outlive them takes ``materialize``."""
 
     def __init__(self) -> None:
-        self._folders: dict[DataFrame, TemporaryFolder] = {}
+        self._folders: dict[DataFrame, OwnFolder] = {}
 
     def __enter__(self) -> "Workspace":
         return self
@@ -60,6 +60,11 @@ class Workspace:
         self._folders[stored] = folder
         return stored
 
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table of this workspace last as long as the application."""
+        del self._folders[table]
+        return table
+
     def release(self, *tables: DataFrame) -> None:
         """Free tables of this workspace that nothing will read again."""
         for table in tables:

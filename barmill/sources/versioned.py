@@ -6,19 +6,19 @@ goes to a new folder, and a small JSON file then names the folders that make up
     <root>/data/<write id>/...          plain Parquet
     <root>/_versions/00000007.json      schema, and the folder of each partition
 
-Former versions are never removed, so a running reader can finish. One writer at a time is assumed; one that
-finds the table changed under it fails.
+Former versions stay until their writer expires them, so a running reader can finish. One writer at a time is
+assumed; one that finds the table changed under it fails.
 """
 
-import uuid
-from collections.abc import Callable, Collection
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from barmill.sources.files import VersionLog, list_names
+from barmill.sources.files import OwnFolder, VersionLog, list_names
 from barmill.sources.scratch import cached
 
 _PARTITION = "table_partition"
@@ -40,12 +40,11 @@ class Merge:
     """How changes are folded into a table.
 
     Attributes:
-        keys: Stored rows are affected by the changes that are equal in these never-null columns.
-        partition: A row's partition, such as its day or symbol bucket. It must follow from the keys.
-        combine: Turns the affected stored rows and the changes into the rows that replace them.
+        partition: A row's never-null partition, such as its hour. A merge costs what the partitions that it
+            touches hold, so they should be about as large as a batch of changes.
+        combine: Turns the stored rows of those partitions and the changes into the rows that replace them.
     """
 
-    keys: tuple[str, ...]
     partition: Column
     combine: Callable[[DataFrame], DataFrame]
 
@@ -56,6 +55,7 @@ class VersionedTable:
 
     spark: SparkSession
     root: str
+    _written: dict[OwnFolder, set[str] | None] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def current(self) -> Version:
         """The newest version; number 0 before the first write."""
@@ -88,10 +88,15 @@ class VersionedTable:
         self._commit(base, df, folders)
         return self
 
-    def replace_partitions(self, df: DataFrame, partition: Column, base: Version | None = None) -> None:
-        """Replace the partitions for which ``df`` has rows. Fails if the table has moved on from ``base``."""
+    def replace_partitions(
+        self, df: DataFrame, partition: Column, base: Version | None = None, order: Sequence[str] = ()
+    ) -> None:
+        """Replace the partitions for which ``df`` has rows, each file sorted by ``order``.
+
+        Fails if the table has moved on from ``base``.
+        """
         base = base or self.current()
-        self._commit(base, df, base.folders | self._write_partitions(df, partition))
+        self._commit(base, df, base.folders | self._write_partitions(df, partition, order))
 
     def merge(self, changes: DataFrame, merge: Merge, batch_id: int | None = None) -> None:
         """Fold ``changes`` into the table, rewriting only the partitions that they touch.
@@ -107,14 +112,30 @@ class VersionedTable:
             return
         with cached(changes):
             touched = {row[0] for row in changes.select(merge.partition.cast("string")).distinct().collect()}
-            stored, keys = self._read(base, touched), list(merge.keys)
-            changed = changes.select(*keys).distinct()
-            affected = stored.join(changed, keys, "left_semi").unionByName(changes, allowMissingColumns=True)
-            combined = _gathered(merge.combine(affected), merge.partition)
-            rows = combined.unionByName(stored.join(changed, keys, "left_anti"))
+            affected = self._read(base, touched).unionByName(changes, allowMissingColumns=True)
+            rows = _gathered(merge.combine(affected), merge.partition)
             kept = {name: folder for name, folder in base.folders.items() if name not in touched}
             self._commit(base, rows, kept | self._write_partitions(rows, merge.partition), batch_id)
 
+    def expire(self, keep_versions: int) -> None:
+        """Remove the data that this object wrote and that none of the newest ``keep_versions`` versions uses.
+
+        What other runs wrote is left alone; ``unused_folders`` lists it for a retention policy.
+        """
+        if keep_versions < 1:
+            raise ValueError("the newest version must be kept")
+        numbers = range(1, self._log.latest() + 1)[-keep_versions:]
+        used = defaultdict(set)
+        for folder in {folder for number in numbers for folder in self._log.read(number)["folders"].values()}:
+            write, _, partition = folder.removeprefix("data/").partition("/")
+            used[write].add(partition)
+        for own, spared in list(self._written.items()):
+            if used[own.name] not in (spared, {_WHOLE}):
+                own.remove(sparing=used[own.name])
+                self._written[own] = used[own.name]
+            if not used[own.name]:
+                del self._written[own]
+
     def unused_folders(self) -> list[str]:
         """The write folders that the newest version does not use. Expire only old ones: a job may be on them."""
         used = {folder.split("/")[1] for folder in self.current().folders.values()}
@@ -125,9 +146,10 @@ class VersionedTable:
     def _log(self) -> VersionLog:
         return VersionLog(self.spark, f"{self.root}/_versions")
 
-    @staticmethod
-    def _new_folder() -> str:
-        return f"data/{uuid.uuid4().hex}"
+    def _new_folder(self) -> str:
+        folder = OwnFolder(self.spark, f"{self.root}/data", "write")
+        self._written[folder] = None
+        return f"data/{folder.name}"
 
     def _read(self, version: Version, partitions: Collection[str] | None) -> DataFrame:
         names = version.folders.keys() if partitions is None else version.folders.keys() & partitions
@@ -137,9 +159,10 @@ class VersionedTable:
         # The limit tells the optimizer that there are no rows, so joins with them drop out of the plan.
         return rows if paths else rows.limit(0)
 
-    def _write_partitions(self, df: DataFrame, partition: Column) -> dict[str, str]:
+    def _write_partitions(self, df: DataFrame, partition: Column, order: Sequence[str] = ()) -> dict[str, str]:
         folder = self._new_folder()
         rows = df.withColumn(_PARTITION, partition.cast("string"))
+        rows = rows.sortWithinPartitions(_PARTITION, *order) if order else rows
         rows.write.parquet(f"{self.root}/{folder}", partitionBy=_PARTITION, compression="snappy")
         names = (name for name in list_names(self.spark, f"{self.root}/{folder}") if "=" in name)
         return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in names}

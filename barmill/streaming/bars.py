@@ -1,8 +1,10 @@
 """Jobs on live bars and vendor deliveries."""
 
 import datetime as dt
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barmill.functions.missing import drop_incomplete, is_complete
 from barmill.functions.sql import symbol_bucket
@@ -12,45 +14,68 @@ from barmill.operators.bars import HAS_POSITIVE_CLOSE
 from barmill.operators.indicators import DEFAULT_FEATURES, FeatureSpec, curated_indicators
 from barmill.operators.revisions import latest_deliveries
 from barmill.operators.series import add_indicators
-from barmill.sources.partitions import read_like, replace_partition
+from barmill.sources.files import exists
+from barmill.sources.partitions import partition_path, replace_partitions
 from barmill.sources.tables import BAR_VALUES
 from barmill.sources.versioned import Merge
-from barmill.streaming.jobs import StreamJob, append_job, merge_job
-from barmill.streaming.live_features import with_live_features
+from barmill.streaming.jobs import StreamJob, append_job, fixed_at_first_start, merge_job
+from barmill.streaming.live_features import LATE_BAR, with_live_features, with_live_momentum
 
 _DELIVERY = ("symbol", "date", "run_date", *BAR_VALUES)
 
 
-def maintain_curated(deliveries: DataFrame, root: str, buckets: int = 8) -> StreamJob:
+def maintain_curated(deliveries: DataFrame, root: str, buckets: int = 32) -> StreamJob:
     """Keep the curated table current from vendor deliveries that arrive in any order.
 
-    A revised bar changes the indicators of all later ones, so every symbol in a batch is restated. An incomplete
-    delivery removes its bar, and is noted in ``<root>/withdrawn`` to keep an older one from bringing it back.
+    A revised bar changes the indicators of all later ones, so a batch restates the ``buckets`` of its symbols.
+    Their number is fixed by the first start. An incomplete delivery removes its bar, and is noted in
+    ``<root>/withdrawn`` to keep an older one from bringing it back.
     """
-    withdrawn_path = f"{root}/withdrawn"
+    spark, withdrawn = deliveries.sparkSession, f"{root}/withdrawn"
+    bucket = symbol_bucket(fixed_at_first_start(spark, root, buckets))
 
-    def note_withdrawn(batch: DataFrame, batch_id: int) -> DataFrame:
+    def with_withdrawn(batch: DataFrame, batch_id: int) -> DataFrame:
+        folders = (partition_path(withdrawn, bucket=row[0]) for row in batch.select(bucket).distinct().collect())
         incomplete = batch.where(f"NOT ({is_complete(batch)})").select("symbol", "date", "run_date")
-        replace_partition(incomplete, withdrawn_path, batch_id=batch_id)
-        return batch
+        labelled = incomplete.withColumns({"bucket": bucket, "batch_id": F.lit(batch_id)})
+        replace_partitions(labelled, withdrawn, "bucket", "batch_id")
+        reader = batch.sparkSession.read.schema(batch.schema).option("recursiveFileLookup", True)
+        return batch.unionByName(reader.parquet(*(folder for folder in folders if exists(spark, folder))))
 
     def restate(rows: DataFrame) -> DataFrame:
-        delivered = rows.select(*_DELIVERY)
-        latest = latest_deliveries(delivered.unionByName(read_like(delivered, withdrawn_path)))
-        return add_indicators(drop_incomplete(latest), *curated_indicators())
+        return add_indicators(drop_incomplete(latest_deliveries(rows.select(*_DELIVERY))), *curated_indicators())
 
-    merge = Merge(("symbol",), symbol_bucket(buckets), restate)
-    return merge_job(deliveries.select(*_DELIVERY), root, merge, note_withdrawn)
+    return merge_job(deliveries.select(*_DELIVERY), root, Merge(bucket, restate), with_withdrawn)
 
 
 def emit_features(bars: DataFrame, root: str, spec: FeatureSpec = DEFAULT_FEATURES) -> StreamJob:
-    """Append the features of each complete intraday bar. Batches must follow the order of the bars."""
-    return append_job(with_live_features(drop_incomplete(bars), spec), root)
+    """Append the features of each complete intraday bar. ``missed_bars`` lists those that came too late for that."""
+    return _in_order_job(with_live_features(drop_incomplete(bars), spec), root)
 
 
 def score_bars(bars: DataFrame, registry: ModelRegistry, root: str, since: dt.date) -> StreamJob:
-    """Append the registered return model's prediction for each bar from ``since`` on. Earlier bars warm it up."""
+    """Append the registered return model's prediction for each bar from ``since`` on. Earlier bars warm it up.
+
+    Every bar is stored, scored or not, so that ``missed_bars`` can tell a late one from a copy.
+    """
     model = registry.load(intraday_returns.MODEL_NAME)
-    features = with_live_features(bars.where(HAS_POSITIVE_CLOSE), FeatureSpec(momentum_windows=tuple(model["windows"])))
-    due = features.where(f"datetime >= TIMESTAMP_NTZ '{since}'")
-    return append_job(intraday_returns.predict_returns(due, model), root)
+    features = with_live_momentum(bars.where(HAS_POSITIVE_CLOSE), tuple(model["windows"]))
+    scored = intraday_returns.predict_returns(features, model).selectExpr(
+        "symbol", "datetime", "prediction", LATE_BAR, f"has_features AND datetime >= TIMESTAMP_NTZ '{since}' AS is_due"
+    )
+    job = _in_order_job(scored, root)
+    return replace(job, result=lambda: job.result().where("is_due").drop("is_due"))
+
+
+def missed_bars(spark: SparkSession, root: str) -> DataFrame:
+    """The bars that the job in ``root`` set apart for being out of order, without the copies of those it emitted."""
+    stored = spark.read.parquet(f"{root}/output")
+    late = stored.where("route = 'late'").select("symbol", "datetime", f"{LATE_BAR}.*").distinct()
+    return late.join(stored.where("route = 'in_order'"), ["symbol", "datetime"], "left_anti")
+
+
+def _in_order_job(rows: DataFrame, root: str) -> StreamJob:
+    """Store late bars in a partition of their own, and count them in each batch's progress as ``bars.late``."""
+    routed = rows.withColumn("route", F.expr(f"IF({LATE_BAR} IS NULL, 'in_order', 'late')"))
+    job = append_job(routed.observe("bars", F.count(LATE_BAR).alias("late")), root, "route")
+    return replace(job, result=lambda: job.result().where("route = 'in_order'").drop("route", LATE_BAR))

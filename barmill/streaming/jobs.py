@@ -2,16 +2,20 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from barmill.session import session_settings
+from barmill.sources.files import VersionLog
 from barmill.sources.partitions import read_like, replace_partitions
 from barmill.sources.tables import SCHEMAS
 from barmill.sources.versioned import Merge, VersionedTable
 
+KEEP_VERSIONS_SETTING = "spark.barmill.keepVersions"
+
 # Unless the session says otherwise, state lives on disk and a batch saves only what it changed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -20,6 +24,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+Layout = TypeVar("Layout", int, str)
+
 BatchStep = Callable[[DataFrame, int], DataFrame]
 """Takes the rows of a batch and its number."""
 
@@ -57,6 +63,16 @@ class StreamJob:
         self.start().awaitTermination()
 
 
+def fixed_at_first_start(spark: SparkSession, root: str, layout: Layout) -> Layout:
+    """The ``layout`` with which the job in ``root`` was first started. A table cannot change its partitions later."""
+    log = VersionLog(spark, f"{root}/layout")
+    if not log.latest():
+        if VersionedTable(spark, f"{root}/output").exists():
+            raise ValueError(f"the partitions of {root}/output are not on record; start the job in a new folder")
+        log.add(1, {"layout": layout})
+    return log.read(1)["layout"]
+
+
 def append_job(rows: DataFrame, root: str, *partition_columns: str) -> StreamJob:
     """A job that appends a stream's rows to Parquet in ``<root>/output``, each exactly once."""
     output = f"{root}/output"
@@ -91,11 +107,14 @@ def merge_job(
 ) -> StreamJob:
     """A job that merges what ``prepare`` makes of each batch into the table ``<root>/output``, exactly once.
 
-    ``present`` turns the stored table into the job's result.
+    ``present`` turns the stored table into the job's result. Data that the job has superseded is removed once it
+    lies ``spark.barmill.keepVersions`` batches back, by default 60, which is how long a reader may take.
     """
     table = VersionedTable(rows.sparkSession, f"{root}/output")
+    keep_versions = int(table.spark.conf.get(KEEP_VERSIONS_SETTING, "60"))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         table.merge(prepare(batch, batch_id), merge, batch_id)
+        table.expire(keep_versions)
 
     return StreamJob(table.spark, root, rows.writeStream.foreachBatch(merge_batch), lambda: present(table.read()))

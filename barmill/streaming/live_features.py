@@ -1,8 +1,8 @@
 """The features of the batch build, continued bar by bar from a small state per symbol."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, astuple, dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from barmill.functions.times import from_micros, to_micros
-from barmill.operators.indicators import DEFAULT_FEATURES, FeatureSpec, calendar_flags
+from barmill.operators.indicators import DEFAULT_FEATURES, FeatureSpec, calendar_flags, momentum
 from barmill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+LATE_BAR = "late_bar"
+
+_PRICES = ("close", "high", "low")
 _MEMORY_SCHEMA = (
     "last_time bigint, bars bigint, weighted_sums array<double>, closes array<double>, true_ranges array<double>"
 )
@@ -24,31 +27,43 @@ _MEMORY_SCHEMA = (
 def with_live_features(bars: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES) -> DataFrame:
     """``symbol``, ``datetime`` and the price features of each bar in a stream of intraday bars.
 
-    Within a batch the order is free, but batches must follow each symbol's time order: a bar that is not later
-    than the last one emitted is taken for a copy. Emitted values never change.
+    Within a batch the order is free, and emitted values never change. So a bar that is not later than its symbol's
+    last one of an earlier batch can get no features. It comes out with its prices in ``late_bar`` instead.
     """
     calendar = calendar_flags().outputs
     names = [name for indicator in spec.indicators() for name in indicator.outputs if name not in calendar]
-    settings = asdict(spec)
+    return _continue_series(bars, names, partial(_Memory.all_features, **asdict(spec)))
+
+
+def with_live_momentum(bars: DataFrame, windows: tuple[int, ...]) -> DataFrame:
+    """Like ``with_live_features``, but only momentum is computed and only the last closes are remembered."""
+    return _continue_series(bars, momentum(windows).outputs, partial(_Memory.only_momentum, windows=windows))
+
 
+def _continue_series(bars: DataFrame, names: list[str], advance: Callable[..., dict[str, np.ndarray]]) -> DataFrame:
     def on_symbol(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         memory = _Memory(*state.get) if state.exists else _Memory()
         # Copies go as the chunks come in, so what is held is bounded by the time that a batch spans.
         arrived = reduce(lambda held, chunk: pd.concat([held, chunk]).drop_duplicates("time"), chunks)
         times, rows = np.unique(arrived["time"].to_numpy(), return_index=True)
-        times, rows = times[times > memory.last_time], rows[times > memory.last_time]
-        if len(rows):
-            prices = (arrived[price].to_numpy()[rows] for price in ("close", "high", "low"))
-            features = memory.advance(int(times[-1]), *prices, **settings)
+        prices = {price: arrived[price].to_numpy()[rows] for price in _PRICES}
+        is_late = times <= memory.last_time
+        features = {name: np.full(len(times), np.nan) for name in names}
+        if not is_late.all():
+            for name, values in advance(memory, *(price[~is_late] for price in prices.values())).items():
+                features[name][~is_late] = values
+            memory.last_time = int(times[-1])
             state.update(astuple(memory))
-            yield pd.DataFrame({"symbol": key[0], "time": times, **features})
+        yield pd.DataFrame({"symbol": key[0], "time": times, "is_late": is_late, **prices, **features})
 
-    schema = ", ".join(["symbol string", "time bigint", *(f"{name} double" for name in names)])
-    timed = bars.selectExpr("symbol", f"{to_micros('datetime')} AS time", "close", "high", "low")
+    values = (f"{name} double" for name in (*_PRICES, *names))
+    schema = ", ".join(["symbol string", "time bigint", "is_late boolean", *values])
+    timed = bars.selectExpr("symbol", f"{to_micros('datetime')} AS time", *_PRICES)
     features = timed.groupBy("symbol").applyInPandasWithState(
         on_symbol, schema, _MEMORY_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    return features.selectExpr("symbol", f"{from_micros('time')} AS datetime", *names)
+    late_bar = f"IF(is_late, struct({', '.join(_PRICES)}), NULL) AS {LATE_BAR}"
+    return features.selectExpr("symbol", f"{from_micros('time')} AS datetime", *names, late_bar)
 
 
 @dataclass
@@ -61,9 +76,14 @@ class _Memory:
     closes: list[float] = field(default_factory=list)
     true_ranges: list[float] = field(default_factory=list)
 
-    def advance(
+    def only_momentum(self, close: np.ndarray, *_: np.ndarray, windows: tuple[int, ...]) -> dict[str, np.ndarray]:
+        """Take in the next closes and return their momentum."""
+        closes = _after(self.closes, close, max(windows))
+        self.closes = closes[-max(windows) :].tolist()
+        return _momentum(closes, len(close), windows)
+
+    def all_features(
         self,
-        last_time: int,
         close: np.ndarray,
         high: np.ndarray,
         low: np.ndarray,
@@ -93,13 +113,13 @@ class _Memory:
         loss = sliding_window_view(np.maximum(-changes, 0), rsi_window)[-new:].sum(axis=1)
 
         features = {f"ema_{span}": ema(close, span) for span in ema_spans}
-        features |= {f"mom_{rows}d": _ratio(close, closes[-new - rows : -rows]) - 1 for rows in momentum_windows}
+        features |= _momentum(closes, new, momentum_windows)
         features[f"atr_{atr_window}d"] = sliding_window_view(true_ranges, atr_window)[-new:].mean(axis=1)
         features[f"rsi_{rsi_window}d"] = 100 * _ratio(gain, gain + loss)
         line = ema(close, macd_spans[0]) - ema(close, macd_spans[1])
         signal = ema(line, macd_spans[2])
 
-        self.last_time, self.bars, self.weighted_sums = last_time, self.bars + new, sums
+        self.bars, self.weighted_sums = self.bars + new, sums
         self.closes, self.true_ranges = closes[-depth:].tolist(), true_ranges[-atr_window:].tolist()
         return features | {"macd_line": line, "macd_signal": signal, "macd_hist": line - signal}
 
@@ -109,6 +129,10 @@ def _after(remembered: list[float], values: np.ndarray, length: int) -> np.ndarr
     return np.r_[remembered or np.full(length, np.nan), values]
 
 
+def _momentum(closes: np.ndarray, new: int, windows: tuple[int, ...]) -> dict[str, np.ndarray]:
+    return {f"mom_{rows}d": _ratio(closes[-new:], closes[-new - rows : -rows]) - 1 for rows in windows}
+
+
 def _ratio(dividend: np.ndarray, divisor: np.ndarray) -> np.ndarray:
     return dividend / np.where(divisor == 0, np.nan, divisor)
 

@@ -45,5 +45,5 @@ def monitor_feed(
         totals = counts.groupBy("window_start").agg(*exprs(**{name: f"sum({name})" for name in ("row_count", *faults)}))
         return with_exprs(totals, {"success": f"{' + '.join(faults)} = 0"})
 
-    merge = Merge(("window_start",), F.expr("DATE(window_start)"), add_up)
+    merge = Merge(F.expr("DATE(window_start)"), add_up)
     return merge_job(trades.select("trade_id", "reported_at", *flags), root, merge, counts_of_batch)

@@ -1,4 +1,8 @@
-"""Jobs on the live trade feed. A trade counts exactly once, however late and however often it arrives."""
+"""Jobs on the live trade feed. A trade counts exactly once, however late and however often it arrives.
+
+A job that keeps a table current stores it in partitions of one ``span`` of time. A batch rewrites only those that
+it has trades for, so choose a span near the interval between batches. The first start fixes it.
+"""
 
 from functools import partial
 
@@ -17,11 +21,10 @@ from barmill.sources.files import VersionLog
 from barmill.sources.tables import SCHEMAS
 from barmill.sources.versioned import Merge, VersionedTable
 from barmill.streaming.deliveries import DeliveryLog
-from barmill.streaming.jobs import StreamJob, append_batches_job, merge_job
+from barmill.streaming.jobs import StreamJob, append_batches_job, fixed_at_first_start, merge_job
 
 _LANDED_SCHEMA = f"{SCHEMAS['trades']}, report_date date, route string"
 _ALERT_SCHEMA = "trade_id bigint, symbol string, price double, prev_close double, atr_14d double"
-_DAY_PARTITIONS = 128
 
 
 def _valid(trades: DataFrame) -> DataFrame:
@@ -41,8 +44,9 @@ def land_trades(trades: DataFrame, root: str, late_after_minutes: int = 10) -> S
     return append_batches_job(trades, root, routed, _LANDED_SCHEMA, ["route", "report_date"])
 
 
-def maintain_bars(trades: DataFrame, root: str, bar_size: str = "1m") -> StreamJob:
+def maintain_bars(trades: DataFrame, root: str, bar_size: str = "1m", span: str = "1h") -> StreamJob:
     """Keep a table of bars current. A bar notes its first and last trade, so a late one can take their place."""
+    span = fixed_at_first_start(trades.sparkSession, root, span)
 
     def bars_of_batch(batch: DataFrame, batch_id: int) -> DataFrame:
         new = DeliveryLog(root).first_deliveries(batch, batch_id)
@@ -50,7 +54,7 @@ def maintain_bars(trades: DataFrame, root: str, bar_size: str = "1m") -> StreamJ
             *exprs(**BAR_OF_TRADES, first_trade=f"min({TRADE_ORDER})", last_trade=f"max({TRADE_ORDER})")
         )
 
-    merge = Merge(("symbol", "datetime"), F.expr("DATE(datetime)"), _join_partial_bars)
+    merge = Merge(F.expr(floor_time("datetime", span)), _join_partial_bars)
     return merge_job(_valid(trades), root, merge, bars_of_batch, lambda bars: bars.drop("first_trade", "last_trade"))
 
 
@@ -69,12 +73,13 @@ def _join_partial_bars(parts: DataFrame) -> DataFrame:
     )
 
 
-def track_spells(trades: DataFrame, root: str, pause: str = "30m") -> StreamJob:
+def track_spells(trades: DataFrame, root: str, pause: str = "30m", span: str = "1h") -> StreamJob:
     """Keep a table of each symbol's spells of trading without a break longer than ``pause``.
 
     A late trade can join two spells, so spells stay open to change and are merged as intervals. They are stored
-    by day, so that a batch leaves earlier days alone; the result joins those that run through midnight.
+    in pieces by ``span``, so that a batch leaves earlier ones alone, and the result joins the pieces.
     """
+    span = fixed_at_first_start(trades.sparkSession, root, span)
     spell = exprs(
         first_trade="min(first_trade)",
         last_trade="max(last_trade)",
@@ -86,7 +91,7 @@ def track_spells(trades: DataFrame, root: str, pause: str = "30m") -> StreamJob:
         new = DeliveryLog(root).first_deliveries(batch, batch_id)
         singles = {"first_trade": "traded_at", "last_trade": "traded_at", "trade_count": "1", "volume": "quantity"}
         # Trades in one bucket of that length always share a spell. However busy a symbol, few pieces remain.
-        bucket = exprs(date="DATE(traded_at)", bucket=floor_time("traded_at", pause))
+        bucket = exprs(span=floor_time("traded_at", span), bucket=floor_time("traded_at", pause))
         return with_exprs(new, singles).groupBy("symbol", *bucket).agg(*spell).drop("bucket")
 
     def join_pieces(pieces: DataFrame, keys: tuple[str, ...] = ("symbol",)) -> DataFrame:
@@ -96,8 +101,7 @@ def track_spells(trades: DataFrame, root: str, pause: str = "30m") -> StreamJob:
         numbered = with_exprs(marked, {"number": f"count_if(starts) OVER ({in_order})"})
         return numbered.groupBy(*keys, "number").agg(*spell).drop("number")
 
-    day = ("symbol", "date")
-    merge = Merge(day, F.col("date"), partial(join_pieces, keys=day))
+    merge = Merge(F.col("span"), partial(join_pieces, keys=("symbol", "span")))
     return merge_job(_valid(trades), root, merge, pieces_of_batch, join_pieces)
 
 
@@ -137,14 +141,14 @@ def refresh_price_bands(daily_bars: DataFrame, root: str) -> VersionedTable:
 
 
 def check_against_bars(
-    trades: DataFrame, bars: DataFrame, root: str, bar_size: str = "5m", tolerance: float = 0.005
+    trades: DataFrame, bars: DataFrame, root: str, bar_size: str = "5m", tolerance: float = 0.005, span: str = "1h"
 ) -> StreamJob:
     """Count, per symbol and bar time, the trades and those among them that lie outside the vendor's bar.
 
     Either feed may be ahead by any length of time. Until its bar arrives, a bucket keeps a count per price;
     afterwards a single row of totals.
     """
-    bucket = ("symbol", "datetime")
+    bucket, span = ("symbol", "datetime"), fixed_at_first_start(trades.sparkSession, root, span)
 
     def evidence_of_batch(batch: DataFrame, batch_id: int) -> DataFrame:
         arrived = batch.where("trade_id IS NOT NULL").select("trade_id", "reported_at", *bucket, "price")
@@ -173,6 +177,4 @@ def check_against_bars(
         "trade_id", "reported_at", "symbol", f"{floor_time('traded_at', bar_size)} AS datetime", "price"
     )
     both = placed.unionByName(drop_incomplete(bars).select(*bucket, "high", "low"), allowMissingColumns=True)
-    # A vendor may send years of bars at once. Days share partitions in turn, so that this makes few files.
-    partition = F.expr(f"pmod(unix_date(DATE(datetime)), {_DAY_PARTITIONS})")
-    return merge_job(both, root, Merge(bucket, partition, settle), evidence_of_batch, totals)
+    return merge_job(both, root, Merge(F.expr(floor_time("datetime", span)), settle), evidence_of_batch, totals)

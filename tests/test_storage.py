@@ -9,10 +9,10 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from barmill import read_table
-from barmill.sources.files import ConcurrentWriteError, VersionLog
+from barmill.sources.files import ConcurrentWriteError, VersionLog, exists
 from barmill.sources.partitions import replace_partition
 from barmill.sources.raw_zone import RawZone
-from barmill.sources.scratch import SHARED_FOLDER_SETTING, scratch_folder
+from barmill.sources.scratch import SHARED_FOLDER_SETTING, Workspace, scratch_folder
 from barmill.sources.versioned import Merge, VersionedTable
 from tests.tables import bars, day, frame, rows_of
 
@@ -54,7 +54,7 @@ def test_the_later_of_two_racing_writers_fails(spark, folder):
 
 
 def test_a_merge_rewrites_only_what_it_touches_and_only_once(spark, folder):
-    add_up = Merge(("day", "key"), F.col("day"), lambda rows: rows.groupBy("day", "key").agg(F.sum("n").alias("n")))
+    add_up = Merge(F.col("day"), lambda rows: rows.groupBy("day", "key").agg(F.sum("n").alias("n")))
     table, schema = VersionedTable(spark, folder), "day string, key int, n bigint"
     table.merge(frame(spark, schema, [("a/1", 1, 1), ("b:2", 1, 1), ("b:2", 2, 1)]), add_up, batch_id=0)
     untouched = table.current().folders["a/1"]
@@ -115,3 +115,27 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
 def test_a_cluster_must_name_a_shared_folder(master):
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         scratch_folder(SimpleNamespace(conf={"spark.master": master}), "test")
+
+
+def test_a_workspace_frees_its_tables_but_not_one_that_is_kept(spark):
+    with Workspace() as work:
+        early, late, kept = (work.table(spark.range(3), "test") for _ in range(3))
+        early_file, late_file = early.inputFiles()[0], late.inputFiles()[0]
+        work.release(early)
+        assert (exists(spark, early_file), exists(spark, late_file)) == (False, True)
+        work.keep(kept)
+    assert not exists(spark, late_file)
+    assert kept.count() == 3
+
+
+def test_expiry_spares_recent_versions_and_all_that_other_runs_wrote(spark, folder):
+    VersionedTable(spark, folder).replace(spark.range(100, 101))
+    table, parity = VersionedTable(spark, folder), F.expr("id % 2")
+    table.replace(spark.range(0, 2), parity)
+    for even in (2, 4):
+        table.replace_partitions(spark.range(even, even + 1), parity)
+    table.expire(keep_versions=2)
+    assert rows_of(spark.read.parquet(f"{folder}/data", recursiveFileLookup=True)) == [(1,), (2,), (4,), (100,)]
+    assert rows_of(table.read(number=3)) == [(1,), (2,)]
+    table.replace(spark.range(7, 8)).expire(keep_versions=1)
+    assert rows_of(spark.read.parquet(f"{folder}/data", recursiveFileLookup=True)) == [(7,), (100,)]

@@ -1,5 +1,7 @@
 """Streaming jobs under the worst delivery: any order, copies in different batches, and a crash."""
 
+import os
+import time
 import uuid
 from functools import partial
 from pathlib import Path
@@ -12,11 +14,13 @@ from numpy.testing import assert_allclose
 
 from barmill import FeatureSpec, read_table
 from barmill.plans.features import features_of_raw_bars
+from barmill.session import session_settings
 from barmill.sources.tables import load
+from barmill.sources.versioned import VersionedTable
 from barmill.sql_definitions import sql_definition
 from barmill.streaming import bars, quality, queries, trades
 from barmill.streaming.deliveries import DeliveryLog
-from barmill.streaming.jobs import read_feed
+from barmill.streaming.jobs import KEEP_VERSIONS_SETTING, read_feed
 from tests.comparison import assert_same_rows, run_sql
 from tests.parallel import run_selected
 from tests.tables import (
@@ -146,6 +150,48 @@ def test_live_features_equal_the_batch_build(spark, folder, spec):
     assert_same_rows(live.toArrow(), batch.select(*live.columns).toArrow(), 1e-10)
 
 
+def test_bars_that_come_out_of_order_are_stored_apart_and_counted(spark, folder):
+    rows, feed = five_minute_bars("AAA", walk(10)), Feed(spark, folder, bars.emit_features, "intraday_bars")
+    feed.deliver(intraday_bars=arrow_table("intraday_bars", rows[3:8]))
+    pq.write_table(arrow_table("intraday_bars", rows[:4] + rows[8:]), feed.inboxes["intraday_bars"] / "late.parquet")
+    running = feed.job.start()
+    running.awaitTermination()
+    assert running.lastProgress.observedMetrics["bars"].late == 4
+    assert rows_of(feed.job.result(), "symbol", "datetime") == [row[:2] for row in rows[3:]]
+    assert rows_of(bars.missed_bars(spark, feed.job.root)) == [row[:5] for row in rows[:3]]
+
+
+def test_a_batch_writes_no_more_as_the_table_grows_and_old_copies_go(spark, folder, monkeypatch):
+    for batch, start in enumerate(pd.date_range("2025-01-02 14:00", periods=10, freq="30min")):
+        rows = [trade(100 * batch + minute, str(start + pd.Timedelta(minutes=minute)), 1.0) for minute in range(30)]
+        pq.write_table(arrow_table("trades", rows), path := Path(folder, f"trades-{batch}.parquet"))
+        os.utime(path, (batch, time.time() + batch))
+    written, expire = [], VersionedTable.expire
+
+    def rows_on_disk():
+        return {file: pq.read_metadata(file).num_rows for file in Path(folder, "job", "output").rglob("*.parquet")}
+
+    monkeypatch.setattr(VersionedTable, "expire", lambda *args: written.append(rows_on_disk()) or expire(*args))
+    with session_settings(spark, {KEEP_VERSIONS_SETTING: "1"}):
+        trades.maintain_bars(read_feed(spark, f"{folder}/trades-*", "trades", 1), f"{folder}/job").catch_up()
+    new_rows = [sum(now[file] for file in now.keys() - before) for before, now in zip([{}, *written], written)]
+    assert new_rows == [30, 60] * 5
+    assert sum(rows_on_disk().values()) == 300
+
+
+def test_a_revision_rewrites_only_the_bucket_of_its_symbol(spark, folder):
+    everyone = [bar(f"S{number}", *weekdays(1), 1.0) for number in range(100)]
+    feed = Feed(spark, folder, partial(bars.maintain_curated, buckets=25), "vendor_bars")
+    feed.deliver(vendor_bars=arrow_table("vendor_bars", delivered(everyone, "2025-01-02")))
+    table = VersionedTable(spark, f"{feed.job.root}/output")
+    before = table.locations()
+    feed.job = bars.maintain_curated(read_feed(spark, f"{folder}/vendor_bars", "vendor_bars"), feed.job.root, buckets=2)
+    feed.deliver(vendor_bars=arrow_table("vendor_bars", delivered(everyone[:1], "2025-01-03")))
+    (rewritten,) = set(table.locations()) - set(before)
+    assert spark.read.parquet(rewritten).count() < 10
+    assert table.read().count() == 100
+
+
 def test_live_scores_equal_a_local_least_squares_fit(spark, odd_dir):
     closes = pd.read_parquet(f"{odd_dir}/intraday_bars.parquet").query("close > 0")
     closes = closes.drop_duplicates(["symbol", "datetime"]).sort_values(["symbol", "datetime"])
