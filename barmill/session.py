@@ -21,13 +21,16 @@ _PREFERRED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Enough for any daily series to stay in the window operator's fast buffer.
     "spark.sql.windowExec.buffer.in.memory.threshold": "65536",
+    # Spark refuses the nanosecond timestamps that pandas writes otherwise.
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
 }
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. Master and sizes come from ``spark-submit`` or from ``settings``.
 
-    No result depends on the settings made here or on the time zone, so any other session will do too.
+    No result depends on the settings made here or on the time zone, so any other session will do too. Only raw
+    files with nanosecond timestamps need one of them.
     """
     builder = SparkSession.builder.appName("barmill").config(map={**_START_SETTINGS, **(settings or {})})
     spark = builder.getOrCreate()

@@ -3,7 +3,6 @@
 import hashlib
 import re
 import string
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 from urllib.parse import quote, unquote
@@ -11,7 +10,7 @@ from urllib.parse import quote, unquote
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, TimestampType
 
@@ -20,12 +19,13 @@ from barmill.functions.missing import drop_incomplete, nan_to_null
 from barmill.functions.sql import with_exprs
 from barmill.functions.times import from_micros, from_nanos
 from barmill.session import ship_with_tasks
+from barmill.sources.files import is_file
 from barmill.sources.raw_zone import SYMBOL_KEY
+from barmill.sources.scratch import cached
 from barmill.sources.tables import PRICES
 
 ship_with_tasks(__name__)
 
-_LEAST_FOOTERS_PER_TASK = 64
 _TIME_TYPES = {"date": "DATE", "datetime": "TIMESTAMP_NTZ"}
 _VALUE_TYPES = {**dict.fromkeys(("adj_close", *PRICES), "DOUBLE"), "volume": "BIGINT"}
 
@@ -40,24 +40,23 @@ def read_raw_files(spark: SparkSession, path: str, symbol: str | None = None, co
     Columns are matched by their flattened header, and those that a file lacks are null. The time may be a
     date, a timestamp or nanoseconds since 1970. A file without a ``symbol`` column takes the ticker from its
     headers, or else ``symbol``. NaN becomes null and unknown columns pass through. With ``complete_only``, a row
-    is dropped if it lacks a value in a column that its own file has.
+    is dropped if it lacks a value in a column that its own file has. Files with nanosecond timestamps need
+    ``spark.sql.legacy.parquet.nanosAsLong``, which ``get_session`` turns on.
 
     Raises:
         RawLayoutError: If there are no files, or one has no time, close or symbol, or colliding headers, or if
             daily and intraday files are mixed.
     """
-    # Spark refuses nanosecond timestamps otherwise. It reads this setting when the scan runs, so it stays on.
-    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
-    paths = spark.read.schema("symbol string").parquet(path, recursiveFileLookup=True).inputFiles()
-    if not paths:
-        raise RawLayoutError(f"there are no raw files in {path}")
     tables = []
-    for alike in _group_by_layout(spark, sorted(paths)):
+    for example, alike in _layouts(spark, path):
+        raw = spark.read.schema(spark.read.parquet(example).schema).parquet(path, recursiveFileLookup=True)
         try:
-            bars = _typed_bars(spark.read.parquet(*map(_literal_path, alike)), symbol)
+            bars = _typed_bars(raw.where(alike), symbol)
         except ValueError as error:
-            raise RawLayoutError(f"cannot read {unquote(alike[0])}: {error}") from error
+            raise RawLayoutError(f"cannot read {example}: {error}") from error
         tables.append(drop_incomplete(bars) if complete_only else bars)
+    if not tables:
+        raise RawLayoutError(f"there are no raw files in {path}")
     if len({"datetime" in table.columns for table in tables}) > 1:
         raise RawLayoutError(f"{path} holds both daily and intraday files")
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
@@ -79,15 +78,27 @@ def _read_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield batch.append_column("layout", pa.array(layouts, pa.string()))
 
 
-def _group_by_layout(spark: SparkSession, paths: list[str]) -> list[list[str]]:
-    """Group files by the schema in their footers, which the executors read."""
-    if len(paths) == 1:
-        return [paths]
-    listing = spark.createDataFrame(pa.table({"path": paths})).coalesce(len(paths) // _LEAST_FOOTERS_PER_TASK + 1)
-    groups = defaultdict(list)
-    for path, layout in sorted(listing.mapInArrow(_read_layouts, "path string, layout string").collect()):
-        groups[layout].append(path)
-    return list(groups.values())
+def _layouts(spark: SparkSession, path: str) -> list[tuple[str, Column]]:
+    """For each schema among the footers, which the executors read: one such file, and a filter that picks them all.
+
+    A folder whose files are all alike is named as a whole, so only the files of mixed folders are collected.
+    """
+    if is_file(spark, path):
+        return [(path, F.lit(True))]
+    file = F.col("_metadata.file_path")
+    folder = F.regexp_extract(file, "(.*)/", 1)
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select(file, folder).toDF("path", "folder")
+    with cached(listing.mapInArrow(_read_layouts, "path string, folder string, layout string")) as files:
+        examples = dict(files.groupBy("layout").agg(F.min("path")).collect())
+        if len(examples) <= 1:
+            return [(_literal_path(example), F.lit(True)) for example in examples.values()]
+        folders = files.groupBy("folder").agg((F.min("layout") == F.max("layout")).alias("is_uniform"))
+        named = files.join(folders, "folder").selectExpr("layout", "IF(is_uniform, folder, path) AS place")
+        places = dict(named.groupBy("layout").agg(F.collect_set("place")).collect())
+    return [
+        (_literal_path(examples[layout]), folder.isin(places[layout]) | file.isin(places[layout]))
+        for layout in sorted(examples, key=examples.get)
+    ]
 
 
 def _utc_time(field: StructField) -> str:

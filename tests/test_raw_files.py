@@ -1,11 +1,14 @@
 """Vendor headers, and raw files of different layouts."""
 
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from barmill.functions.headers import header_field, header_ticker, parse_header
 from barmill.functions.sql import exprs
+from barmill.sources import raw_files
 from barmill.sources.raw_files import RawLayoutError, read_raw_files
 from tests.tables import NAN, at, day, frame, rows_of
 
@@ -95,3 +98,13 @@ def test_daily_and_intraday_files_are_not_mixed(spark, folder):
 def test_an_empty_folder_is_refused(spark, folder):
     with pytest.raises(RawLayoutError, match="no raw files"):
         read_raw_files(spark, folder)
+
+
+def test_uniform_folders_are_named_as_wholes(spark, folder):
+    for name, header in (("a b", "Close"), ("a b/é%20", "close")):
+        Path(folder, name).mkdir()
+        for number in range(3):
+            write(f"{folder}/{name}", f"file-{number}", {"symbol": [name], "Date": [0], header: [float(number)]})
+    assert not any("file-" in str(choice) for _, choice in raw_files._layouts(spark, folder))
+    expected = [(name, close) for name in ("a b", "a b/é%20") for close in range(3)]
+    assert rows_of(read_raw_files(spark, folder), "symbol", "close") == expected
