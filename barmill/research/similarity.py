@@ -1,8 +1,9 @@
 """Finding the symbols that move most alike, without comparing all with all.
 
-Random hyperplanes hash each return vector into one bucket per band (Charikar, 2002), and only symbols that
-share a bucket are compared. Those comparisons are exact, so a reported similarity is the true one; what is
-approximate is that a neighbour may be missed.
+Random hyperplanes give each return vector a signature of 64 bytes (Charikar, 2002), and each band of its bits names
+a bucket. The buckets are searched with signatures alone. A vector is fetched only for the first bucket in which it
+meets a likely neighbour. Those comparisons are exact, so a reported similarity is the true one; what is approximate
+is that a neighbour may be missed.
 """
 
 import datetime as dt
@@ -23,6 +24,7 @@ from barmill.sources.scratch import materialize
 ship_with_tasks(__name__)
 
 _LEAST_BITS = 2
+_SIGNATURE_BITS = 512
 # Equal vectors must tie exactly, whatever the order in which their products were summed.
 _SIMILARITY_DIGITS = 13
 
@@ -46,6 +48,7 @@ def similar_symbols(
     least_returns: int = 60,
     recall: float = 0.97,
     bucket_size: int = 256,
+    bits: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """Each symbol's closest ``neighbour``s by the cosine ``similarity`` of their returns in ``year``.
@@ -58,6 +61,7 @@ def similar_symbols(
         least_returns: Symbols with fewer returns in the year take no part.
         recall: The chance of finding a pair that is right at the threshold. Closer pairs fare better.
         bucket_size: The mean bucket size to aim for. Larger buckets are tiled, never cut short.
+        bits: The bits of a band. By default as many as give buckets of ``bucket_size``; ``recall`` holds for any.
         seed: Fixes the hyperplanes.
     """
     moving = year_histories(returns, year, least_returns).where("exists(returns, value -> value != 0)")
@@ -68,13 +72,12 @@ def similar_symbols(
     place = "row_number() OVER (PARTITION BY shape ORDER BY symbol) AS place"
     searched = materialize(vectors.selectExpr("*", place).where(f"place <= {neighbours + 1}"), "searched")
 
-    bits = max(_LEAST_BITS, math.ceil(math.log2(max(searched.count(), 1) / bucket_size)))
+    bits = bits or max(_LEAST_BITS, math.ceil(math.log2(max(searched.count(), 1) / bucket_size)))
     collision = (1 - math.acos(threshold) / math.pi) ** bits
     bands = math.ceil(math.log1p(-recall) / math.log1p(-collision)) if collision < 1 else 1
-    hashing = partial(_hash_into_buckets, year=year, bands=bands, bits=bits, seed=seed)
     histories = searched.select("symbol", "days", "returns")
     candidates = compare_within_groups(
-        histories.mapInArrow(hashing, "symbol string, band bigint, bucket bigint"),
+        promising_buckets(histories, year, threshold, bands, bits, 4 * bucket_size, seed),
         ["band", "bucket"],
         histories,
         partial(_closest_in_tile, neighbours=neighbours, threshold=threshold),
@@ -95,16 +98,41 @@ def similar_symbols(
     return stand_ins.join(found, "stand_in").drop("stand_in")
 
 
-def _hash_into_buckets(
-    batches: Iterator[pa.RecordBatch], year: int, bands: int, bits: int, seed: int
-) -> Iterator[pa.RecordBatch]:
+def promising_buckets(
+    histories: DataFrame, year: int, threshold: float, bands: int, bits: int, block_size: int, seed: int
+) -> DataFrame:
+    """The ``band`` and ``bucket`` in which a ``symbol`` first meets each other one whose signature is close to its."""
+    random = np.random.default_rng(seed)
     days = days_of_year(year)
-    planes = np.random.default_rng(seed).standard_normal((bands, len(days), bits))
-    for batch in batches:
-        vectors = return_matrix(batch, days)
-        for band, normals in enumerate(planes):
-            buckets = (vectors @ normals > 0) @ (1 << np.arange(bits))
-            yield pa.record_batch({"symbol": batch["symbol"], "band": np.full(len(batch), band), "bucket": buckets})
+    planes = random.standard_normal((len(days), _SIGNATURE_BITS)).astype(np.float32)
+    in_band = random.permuted(np.tile(np.arange(_SIGNATURE_BITS) < bits, (bands, 1)), axis=1)
+    # Signatures at the threshold differ in a binomial number of bits. Three deviations more still count as close.
+    share = math.acos(threshold) / math.pi
+    most_apart = _SIGNATURE_BITS * share + 3 * math.sqrt(_SIGNATURE_BITS * share * (1 - share))
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            signs = return_matrix(batch, days) @ planes > 0
+            buckets = np.transpose([signs[:, band] @ (1 << np.arange(bits)) for band in in_band])
+            signatures = list(map(bytes, np.packbits(signs, axis=1)))
+            yield pa.record_batch({"symbol": batch["symbol"], "signature": signatures, "buckets": list(buckets)})
+
+    def meet(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
+        words = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint64).reshape(len(tile), -1)
+        apart = sum(np.bitwise_count(word[left, None] ^ word[right]).astype(np.int16) for word in words.T)
+        rows, columns = np.nonzero((apart <= most_apart) & (left[:, None] != right))
+        pairs = np.array([left[rows], right[columns]])
+        for mask in np.packbits(in_band[: tile["band"][0].as_py()], axis=1).view(np.uint64):
+            if not pairs.size:
+                break
+            pairs = pairs[:, ((words[pairs[0]] ^ words[pairs[1]]) & mask).any(axis=1)]
+        return tile.select(["symbol", "band", "bucket"]).take(np.unique(pairs))
+
+    signed = materialize(histories.mapInArrow(sign, "symbol string, signature binary, buckets array<bigint>"), "signed")
+    members = signed.selectExpr("symbol", "posexplode(buckets) AS (band, bucket)")
+    schema = "symbol string, band int, bucket bigint"
+    met = compare_within_groups(members, ["band", "bucket"], signed.drop("buckets"), meet, schema, block_size)
+    return materialize(met.distinct(), "promising")
 
 
 def _closest_in_tile(

@@ -97,6 +97,15 @@ def test_similar_symbols(spark, large_dir):
     assert_neighbours(rows_of(research_queries.approx_similar_symbols(spark, large_dir)), large_dir)
 
 
+def test_similar_symbols_keep_their_recall_with_the_bands_of_a_large_market(spark, large_dir, monkeypatch):
+    fetched, find = [], similarity.promising_buckets
+    monkeypatch.setattr(similarity, "promising_buckets", lambda *args: fetched.append(find(*args)) or fetched[0])
+    returns = log_returns(load(spark, large_dir, "daily_bars"), RETURN_LIMIT)
+    assert_neighbours(rows_of(similarity.similar_symbols(returns, 2024, bits=8)), large_dir)
+    bands = fetched[0].select("band").distinct().count()
+    assert fetched[0].count() < len(brute_force.year_matrix(large_dir)) * bands / 4
+
+
 def test_a_crowd_of_copies_and_look_alikes(spark, folder):
     base = np.array(walk(80))
     rows = [row for index in range(40) for row in bars(f"COPY{index}", walk(80, seed=99))]
