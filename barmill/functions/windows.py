@@ -156,6 +156,7 @@ class Ewm:
             weighted sum is divided by the sum of the weights.
         warmup: The number of leading rows that show null. They still feed the mean.
         observations: The number of values behind the mean, where the first row stands for several.
+        clamped: Keep rounding from taking the mean beyond the least or greatest value so far.
     """
 
     value: str
@@ -164,6 +165,7 @@ class Ewm:
     recursive: bool = False
     warmup: int = 0
     observations: str | None = None
+    clamped: bool = False
 
     def __post_init__(self) -> None:
         if not 0 < self.alpha <= 1:
@@ -208,6 +210,9 @@ class Ewm:
         mean = f"({self._sum} + coalesce({carried}, 0D) * {double(self.decay**blocks.size)}) / {self._weight}"
         if not self.recursive:
             mean += f" / {self.total_weight(self.observations or blocks.counter)}"
+        if self.clamped:
+            counted = f"IF({quote(self.clock)} IS NULL, NULL, {self.value})"
+            mean = f"least(greatest({mean}, min({counted}) {SO_FAR}), max({counted}) {SO_FAR})"
         return f"IF({shown}, {mean}, NULL)"
 
     def total_weight(self, observations: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions.missing import drop_incomplete, is_complete, nan_to_null
-from barmill.functions.sql import clip, exprs, quote, with_exprs
+from barmill.functions.sql import clip, exprs, quote, quote_all, with_exprs
 from barmill.functions.times import floor_time
 from barmill.operators.indicators import BAR_NUMBER
 from barmill.operators.series import DAILY, bar_series
@@ -45,11 +45,18 @@ def select_period(bars: DataFrame, period: str, as_of: dt.date) -> DataFrame:
 
 
 def _distinct(bars: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Copies are merged before the shuffle as well as after it, so any number of them is harmless."""
+    """Copies are merged before the shuffle as well as after it, so any number of them is harmless.
+
+    Daily bars are gathered as a set per symbol, which the calendar bounds. Windows then need no shuffle of their own.
+    """
+    series = bar_series(bars)
     if columns:
-        series = bar_series(bars)
         bars = bars.selectExpr(*series.keys, series.time, *map(quote, columns))
-    return bars.distinct()
+    if not (series.bounded and series.keys):
+        return bars.distinct()
+    values = quote_all(name for name in bars.columns if name not in series.keys)
+    gathered = bars.groupBy(*series.keys).agg(*exprs(_bars=f"collect_set(struct({values}))"))
+    return gathered.selectExpr(*series.keys, "inline(_bars)").selectExpr(*map(quote, bars.columns))
 
 
 def distinct_bars(bars: DataFrame, *columns: str) -> DataFrame:

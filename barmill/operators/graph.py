@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from barmill.functions.sql import exprs
-from barmill.sources.scratch import materialize
+from barmill.sources.scratch import Workspace
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -18,22 +18,29 @@ def follow_chains(links: DataFrame) -> DataFrame:
     """
     paths = links.selectExpr("node", "target", "1L AS hops", "false AS ended")
     reach = 1
-    while True:
-        # Every open path takes over the path of its target, which doubles its length.
-        onward = paths.selectExpr("node AS target", "struct(target, hops, ended) AS onward")
-        extended = paths.where("NOT ended").join(onward, "target", "left")
-        extended = extended.selectExpr(
-            "node",
-            "coalesce(onward.target, target) AS target",
-            "hops + coalesce(onward.hops, 0) AS hops",
-            "coalesce(onward.ended, true) AS ended",
-        )
-        paths = materialize(paths.where("ended").unionByName(extended), "chains")
-        reach *= 2
-        still_open, longest = paths.selectExpr("count_if(NOT ended)", "max(IF(ended, hops, 0))").first()
-        # All chains shorter than ``reach`` have ended. A longer one would contain one of ``reach - 1`` hops.
-        if not still_open or longest < reach - 1:
-            return paths.where("ended").drop("ended")
+    with Workspace() as work:
+        while True:
+            former, paths = paths, work.table(_doubled(paths), "chains")
+            if reach > 1:
+                work.release(former)
+            reach *= 2
+            still_open, longest = paths.selectExpr("count_if(NOT ended)", "max(IF(ended, hops, 0))").first()
+            # All chains shorter than ``reach`` have ended. A longer one would contain one of ``reach - 1`` hops.
+            if not still_open or longest < reach - 1:
+                return work.keep(paths).where("ended").drop("ended")
+
+
+def _doubled(paths: DataFrame) -> DataFrame:
+    """Every open path takes over the path of its target, which doubles its length."""
+    onward = paths.selectExpr("node AS target", "struct(target, hops, ended) AS onward")
+    extended = paths.where("NOT ended").join(onward, "target", "left")
+    extended = extended.selectExpr(
+        "node",
+        "coalesce(onward.target, target) AS target",
+        "hops + coalesce(onward.hops, 0) AS hops",
+        "coalesce(onward.ended, true) AS ended",
+    )
+    return paths.where("ended").unionByName(extended)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -43,16 +50,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     left. The number of trees at least halves in every two passes. A component's least node has no row.
     """
     contractions = []
-    while True:
-        proper = edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
-        edges = materialize(proper.distinct(), "edges")
-        if edges.isEmpty():
-            break
-        hooks = edges.groupBy(*exprs(node="a")).agg(*exprs(target="min(b)"))
-        roots = follow_chains(hooks).selectExpr("node", "target AS component")
-        contractions.append(roots)
-        edges = _relabel(_relabel(edges, "a", roots), "b", roots)
-    nothing = edges.selectExpr("a AS node", "b AS component").limit(0)
+    nothing = edges.sparkSession.read.schema(edges.selectExpr("a AS node", "b AS component").schema).parquet().limit(0)
+    with Workspace() as work:
+        while True:
+            proper = edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
+            edges = work.table(proper.distinct(), "edges")
+            if edges.isEmpty():
+                break
+            hooks = edges.groupBy(*exprs(node="a")).agg(*exprs(target="min(b)"))
+            roots = follow_chains(hooks).selectExpr("node", "target AS component")
+            contractions.append(roots)
+            edges = _relabel(_relabel(edges, "a", roots), "b", roots)
     return reduce(lambda found, roots: _relabel(found, "component", roots).unionByName(roots), contractions, nothing)
 
 

@@ -67,7 +67,7 @@ def next_return(time: str) -> Indicator:
 
 def ema(spans: Sequence[int] = (9, 20)) -> Indicator:
     """``ema_<span>``: the exponentially weighted mean of all closes so far, without a warm-up."""
-    return Indicator(layers=[{f"ema_{span}": Ewm("close", span_alpha(span)) for span in spans}])
+    return Indicator(layers=[{f"ema_{span}": Ewm("close", span_alpha(span), clamped=True) for span in spans}])
 
 
 def recursive_ema(span: int = 20) -> Indicator:

@@ -54,7 +54,7 @@ def rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekday, month and month-end flag of every daily bar, complete or not."""
-    dates = load(spark, data_dir, "daily_bars").select("symbol", "date").distinct()
+    dates = distinct_bars(load(spark, data_dir, "daily_bars").select("symbol", "date"))
     return add_indicators(dates, indicators.calendar_flags())
 
 

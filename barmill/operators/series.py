@@ -10,6 +10,7 @@ from barmill.functions.missing import nan_to_null
 from barmill.functions.sql import exprs, quote, quote_all, with_exprs
 from barmill.functions.windows import ROW, SERIES, SO_FAR, Blocks, Ewm, Formula
 from barmill.operators.slices import GROUP, SLICE, Sliced, slice_large_groups
+from barmill.sources.scratch import materialize
 
 Layer = dict[str, str | Formula | Ewm]
 
@@ -125,8 +126,12 @@ def add_indicators(df: DataFrame, *indicators: Indicator, series: Series | None
     indicator, rows = combine(*indicators), nan_to_null(df)
     sliced = None
     if not series.bounded:
-        sliced = slice_large_groups(rows, series.keys, series.order, least_rows=2 * indicator.history)
+        sliced = slice_large_groups(rows, series.keys, series.order, least_rows=2 * indicator.history, store=True)
     computed = _compute_in_segments(sliced, indicator, series) if sliced else _compute(rows, indicator, series)
+    if sliced and indicator.carried:
+        # Stored, so that the values to carry do not take a second evaluation of all windows.
+        segments = materialize(computed.selectExpr(*map(quote, columns), GROUP, _SEGMENT, ROW), "segments")
+        computed = _carry_across_segments(segments, indicator.carried)
     return computed.selectExpr(*map(quote, columns))
 
 
@@ -197,8 +202,7 @@ def _compute_in_segments(sliced: Sliced, indicator: Indicator, series: Series) -
         routed = with_exprs(routed, {name: f"coalesce({apart}, {name})" for name in ("_home", "_first", "_last")})
     copies = routed.selectExpr("*", f"explode_outer(sequence(_first, _last)) AS {_SEGMENT}")
     segments = replace(series, keys=(*series.keys, _SEGMENT))
-    rows = _compute(copies, indicator, segments, segmented=True)
-    return _carry_across_segments(rows, indicator.carried) if indicator.carried else rows
+    return _compute(copies, indicator, segments, segmented=True)
 
 
 def _carry_across_segments(rows: DataFrame, carried: tuple[str, ...]) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions.sql import exprs, quote, quote_all, with_exprs
+from barmill.sources.scratch import materialize
 
 SEGMENT_ROWS_SETTING = "spark.barmill.segmentRows"
 """Session setting: the rows of one group that a task should get. By default it follows from the input."""
@@ -73,6 +74,7 @@ def slice_large_groups(
     order: Sequence[str],
     identity: Sequence[str] = (),
     least_rows: int = 1,
+    store: bool = False,
 ) -> Sliced | None:
     """Cut the groups that are too large for one task. Runs one small job to find out if there are any.
 
@@ -82,6 +84,7 @@ def slice_large_groups(
         order: The columns to cut along.
         identity: Further columns that tell rows apart, if ``order`` has ties.
         least_rows: A lower limit for the rows per task.
+        store: Store the rows before they are cut. That takes three passes, which would each compute them anew.
 
     Returns:
         None if every group fits into a task as it is.
@@ -105,6 +108,8 @@ def slice_large_groups(
     if largest <= segment_rows:
         return None
 
+    if store:
+        df = materialize(df, "long-series")
     slice_rows = max(1, segment_rows // _CUTS_PER_SEGMENT)
     cuts = (
         one_in(slice_rows)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barmill.operators.bars import complete_bars
+from barmill.operators.bars import complete_bars, distinct_bars
 from barmill.operators.frames import FRAME_ROWS, flatten_frames
 from barmill.operators.indicators import curated_indicators
 from barmill.operators.series import add_indicators
@@ -21,7 +21,7 @@ def curate_files(spark: SparkSession, raw_path: str, curated_path: str, symbol:
     ``raw_path`` should hold one snapshot, since snapshots overlap. ``symbol`` is for files that name none.
     """
     # Completeness is judged per file, or a column that only some files have would drop all the others.
-    bars = read_raw_files(spark, raw_path, symbol, complete_only=True).distinct()
+    bars = distinct_bars(read_raw_files(spark, raw_path, symbol, complete_only=True))
     return VersionedTable(spark, curated_path).replace(add_indicators(bars, *curated_indicators()))
 
 

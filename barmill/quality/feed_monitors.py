@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barmill.functions.sql import exprs
 from barmill.functions.times import micros_between
+from barmill.operators.lookups import lookup_side
 from barmill.sources.partitions import replace_partitions
+from barmill.sources.scratch import materialize
 
 # 2**14 registers make a sketch of 8 to 16 kB with a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -14,11 +16,14 @@ _SUMMARY_SCHEMA = "row_count bigint, trades binary, symbols binary, report_date
 def unlisted_symbols(trades: DataFrame, instruments: DataFrame) -> DataFrame:
     """The traded symbols that the instrument list lacks, with a ``suggestion`` that ignores case and padding."""
     spelling = "upper(trim(symbol))"
-    reports = trades.where("symbol IS NOT NULL").selectExpr("symbol", "trade_id", "reported_at").distinct()
+    symbols = trades.where("symbol IS NOT NULL").select("symbol").distinct()
+    # The few unlisted symbols are found first, so that only their trades are shuffled.
+    missing = lookup_side(materialize(symbols.join(instruments, "symbol", "left_anti"), "unlisted"))
+    reports = trades.select("symbol", "trade_id", "reported_at").join(missing, "symbol", "left_semi").distinct()
     traded = reports.groupBy("symbol").agg(
         *exprs(trade_count="count(1)", first_reported="min(reported_at)", last_reported="max(reported_at)")
     )
-    unlisted = traded.join(instruments, "symbol", "left_anti").selectExpr("*", f"{spelling} AS spelling")
+    unlisted = traded.selectExpr("*", f"{spelling} AS spelling")
     suggestions = instruments.groupBy(*exprs(spelling=spelling)).agg(*exprs(suggestion="min(symbol)"))
     return unlisted.join(suggestions, "spelling", "left").drop("spelling")
 

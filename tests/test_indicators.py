@@ -183,3 +183,8 @@ def test_order_of_input_and_other_symbols_change_nothing(spark):
 def test_impossible_settings_are_refused(make):
     with pytest.raises(ValueError, match="not"):
         make()
+
+
+def test_the_average_of_a_flat_series_is_exactly_its_close(spark):
+    averages = add_indicators(daily(spark, bars("FLAT", [100.1] * 1200)), indicators.ema())
+    assert set(rows_of(averages, "ema_9", "ema_20")) == {(100.1, 100.1)}

@@ -1,16 +1,21 @@
 """Groups that are too large for one task are split, and the results do not change."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
 from barmill import INTRADAY, Series, add_indicators, indicators
+from barmill.operators import queries
+from barmill.operators.as_of import join_previous_day
 from barmill.operators.graph import connected_components, follow_chains
 from barmill.operators.ranks import exact_median, number_in_order, with_standing
 from barmill.operators.slices import slice_large_groups
 from barmill.plans.features import features_of_raw_bars
+from barmill.session import session_settings
+from barmill.sources.scratch import materialize
 from tests.comparison import assert_same_rows
-from tests.tables import five_minute_bars, frame, local, rows_of, walk
+from tests.tables import bars, five_minute_bars, frame, local, rows_of, trade, walk, write_tables
 
 UNSPLIT = Series(INTRADAY.keys, INTRADAY.order, bounded=True)
 
@@ -47,6 +52,36 @@ def test_a_long_gap_does_not_age_a_split_mean(spark, tiny_segments, others):
     assert_same_rows(split, whole, 1e-12)
 
 
+def test_the_means_of_a_split_trade_series_equal_pandas(spark, folder, tiny_segments):
+    prices = pd.Series(walk(25_000, step=0.001)).mask(lambda prices: prices.index % 97 == 5)
+    rows = [trade(number, f"2025-01-02 15:{number // 500:02d}", price) for number, price in prices.items()]
+    result = queries.trade_price_ewm(spark, write_tables(folder, trades=rows))
+    assert not any(folder in file for file in result.inputFiles()), "a split series is read from scratch space"
+    found = local(result, "trade_id")
+    for column, adjust in (("ewm_adjusted", True), ("ewm_recursive", False)):
+        expected = prices.ewm(alpha=0.01, adjust=adjust, ignore_na=True).mean().mask(prices.isna())
+        assert_allclose(found[column], expected, rtol=1e-12)
+
+
+def test_a_lookup_spreads_a_hot_symbol_when_nothing_is_broadcast(spark):
+    columns = "id", "IF(id % 3 = 0, 'HOT', STRING(id % 500)) AS symbol", "DATE '2024-02-01' AS day"
+    events = materialize(spark.range(0, 90_000, 1, 8).selectExpr(*columns), "events")
+    # The sizes at which Spark calls a partition skewed, scaled down to these few rows.
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.files.maxPartitionBytes": "1m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        known = join_previous_day(events, frame(spark, "daily_bars", bars("HOT", [1.0, 2.0])), "day")
+        hot = local(known.selectExpr("*", "spark_partition_id() AS task"), "id").query("symbol == 'HOT'")
+    assert (hot.close == 2).all()
+    assert hot.task.value_counts().max() < len(hot) / 4
+
+
 @pytest.fixture
 def tied_values(spark):
     """Groups of unequal size, in which half of all values are 0."""

@@ -4,13 +4,14 @@ import re
 
 import pytest
 
-from barmill import add_features, evaluate
+from barmill import add_features, add_indicators, evaluate, indicators
 from barmill.catalogue import all_queries
-from barmill.operators.bars import select_period, select_symbols
+from barmill.operators.bars import complete_bars, select_period, select_symbols
 from barmill.plans.features import features_of_raw_bars
 from barmill.quality.suites import legacy_feature_suite
+from barmill.session import session_settings
 from barmill.sources.tables import load
-from tests.tables import day
+from tests.tables import day, five_minute_bars, frame, rows_of, walk
 
 LAZY_QUERIES = (
     *("momentum", "ema_pair", "macd", "rolling_means", "indicator_parameter_sweep", "trade_price_ewm"),
@@ -38,9 +39,31 @@ def test_all_features_take_one_shuffle_and_two_sorts(spark, small_dir, plan):
     assert (count("Exchange", text), count("Sort", text), count("Window", text)) == (1, 2, 5)
 
 
-def test_curating_on_the_way_adds_only_the_shuffle_that_merges_copies(spark, small_dir, plan):
+def test_curating_on_the_way_adds_no_shuffle(spark, small_dir, plan):
     text = plan(features_of_raw_bars(load(spark, small_dir, "daily_bars")))
-    assert (count("Exchange", text), count("Sort", text), count("Window", text)) == (2, 2, 5)
+    assert (count("Exchange", text), count("Sort", text), count("Window", text)) == (1, 2, 5)
+
+
+def test_a_flood_of_copies_is_merged_before_the_shuffle(spark, plan):
+    flood = spark.range(600_000).selectExpr("'AAA' AS symbol", "DATE '2024-01-01' + INT(id % 2) AS date", "1D AS close")
+    result = add_indicators(complete_bars(flood), indicators.momentum([1]))
+    text = plan(result)
+    assert text.index("partial_collect_set") < text.index("hashpartitioning")
+    assert rows_of(result, "mom_1d") == [(None,), (0,)]
+
+
+def test_a_split_series_is_prepared_once_and_its_windows_are_evaluated_once(spark, plan, tiny_segments):
+    source = frame(spark, "intraday_bars", five_minute_bars("HOT", walk(3000))).distinct()
+    assert "LocalTableScan" not in plan(add_indicators(source, indicators.ema()))
+    # All that is left of the carried index is the window over the segments' closing values.
+    assert count("Window", plan(add_indicators(source, indicators.wilder_rsi()))) == 1
+
+
+def test_only_the_trades_of_unlisted_symbols_are_shuffled(spark, small_dir, plan):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        text = plan(all_queries()["unknown_symbols"](spark, small_dir))
+    assert "BroadcastHashJoin LeftSemi" in text
+    assert text.index("Join type: LeftSemi") < text.index("hashpartitioning")
 
 
 def test_very_different_spans_still_share_a_sort(spark, small_dir, plan):
