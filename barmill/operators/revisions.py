@@ -1,9 +1,11 @@
 """Overlapping vendor deliveries: the same bar arrives on several run dates, at times with other values."""
 
 import datetime as dt
+from bisect import bisect_left
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from barmill.functions.missing import nan_to_null
 from barmill.functions.sql import exprs, quote, quote_all
@@ -25,10 +27,31 @@ def run_dates(deliveries: DataFrame) -> list[dt.date]:
     return sorted(row.run_date for row in deliveries.select("run_date").distinct().collect())
 
 
-def latest_deliveries(deliveries: DataFrame, *extra_keys: str) -> DataFrame:
+def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     """Per bar, the whole row with the greatest ``run_date``, even if an older one is more complete."""
-    values = _of_latest(_values(deliveries, "run_date", *extra_keys), "run_date")
-    return nan_to_null(deliveries).groupBy(*extra_keys, *_BAR_KEY).agg(*exprs(run_date="max(run_date)", **values))
+    values = _of_latest(_values(deliveries, "run_date"), "run_date")
+    return nan_to_null(deliveries).groupBy(*_BAR_KEY).agg(*exprs(run_date="max(run_date)", **values))
+
+
+def known_on(deliveries: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """For each of the sorted ``days``, as its ``run_date``, the latest delivery of every bar up to then.
+
+    A delivery is repeated only for the days until the next one, so no row is made that is not returned.
+    """
+    first, last = (days[0], days[-1]) if days else (dt.date.today(),) * 2
+    span = (last - first).days + 1
+    counts = [bisect_left(days, first + dt.timedelta(offset)) for offset in range(span + 1)]
+    earlier = F.expr(f"array({', '.join(map(str, counts))})")
+
+    def days_before(date: Column) -> Column:
+        # ``least`` skips a null, which so counts as later than all days.
+        return earlier[F.greatest(F.least(F.datediff(date, F.lit(first)), F.lit(span)), F.lit(0))]
+
+    replaced_on = F.lead("run_date").over(Window.partitionBy(*_BAR_KEY).orderBy("run_date"))
+    bounds = {"_from": days_before(F.col("run_date")), "_until": days_before(replaced_on)}
+    versions = nan_to_null(deliveries).distinct().withColumns(bounds)
+    held_on = F.slice(F.lit(list(days)).cast("array<date>"), F.col("_from") + 1, F.col("_until") - F.col("_from"))
+    return versions.withColumn("run_date", F.explode(held_on)).select("run_date", *deliveries.drop("run_date").columns)
 
 
 def as_current_bars(deliveries: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from barmill.plans.curate import curate
 from barmill.plans.features import add_features
 from barmill.plans.ingest import ingest_daily
 from barmill.plans.snapshots import publish_features, read_snapshots, write_snapshot
+from barmill.quality.checkpoints import gate_suite, load_checkpoint
 from barmill.quality.store import QualityStore
 from barmill.quality.suites import curated_suite
 from barmill.sources.files import VersionLog
@@ -25,15 +26,16 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Lake:
-    """The zones below one root folder."""
+    """The zones below one root folder. A new raw zone gets ``buckets`` symbol buckets."""
 
     spark: SparkSession
     root: str
+    buckets: int = RawZone.buckets
 
     @property
     def raw(self) -> RawZone:
         """Bars as they were landed."""
-        return RawZone(self.spark, f"{self.root}/raw")
+        return RawZone(self.spark, f"{self.root}/raw", buckets=self.buckets)
 
     def curated(self, run_date: dt.date) -> VersionedTable:
         """The curated table of one run. Each run has its own, so an older one can still be resumed."""
@@ -64,25 +66,57 @@ class Lake:
         return VersionLog(self.spark, partition_path(f"{self.root}/runs", run_date=run_date))
 
 
-def run_daily(deliveries: DataFrame, lake: Lake, run_date: dt.date, redo: bool = False) -> list[str]:
+@dataclass(frozen=True)
+class Gates:
+    """The names of the saved checkpoints that the two gates of a run take their rules from."""
+
+    curated: str = "curated_bars"
+    features: str = "features"
+
+
+def run_daily(
+    deliveries: DataFrame, lake: Lake, run_date: dt.date, redo: bool = False, gates: Gates = Gates()
+) -> list[str]:
     """Ingest, curate, check, build, check and publish. Returns the stages that had to run.
 
-    Each stage reads what the one before stored. A symbol that fails a check reaches no later stage. Stages
-    that have finished are skipped, unless ``redo`` is set.
+    Each stage reads what the one before stored. Each gate loads its suite anew, and saves the standard one if there
+    is none yet. A symbol that fails a check reaches no later stage, and one that curation leaves without bars is
+    checked as such. Stages that have finished are skipped, unless ``redo`` is set.
     """
-    suite, run_name, curated = curated_suite(), run_date.isoformat(), lake.curated(run_date)
+    ingest = {"ingest": lambda: ingest_daily(deliveries, lake.raw, run_date)}
+    return _run_unfinished(lake, run_date, ingest | _checked_stages(lake, run_date, gates), redo)
+
+
+def run_on_bars(
+    raw_bars: DataFrame, lake: Lake, run_date: dt.date, redo: bool = False, gates: Gates = Gates()
+) -> list[str]:
+    """Like ``run_daily``, from one snapshot of raw bars, which are landed as they are."""
+    ingest = {"ingest": lambda: lake.raw.land(raw_bars, run_date)}
+    return _run_unfinished(lake, run_date, ingest | _checked_stages(lake, run_date, gates), redo)
+
+
+def _checked_stages(lake: Lake, run_date: dt.date, gates: Gates) -> dict[str, Callable[[], object]]:
+    curated = lake.curated(run_date)
+
+    def check_curated() -> None:
+        suite = gate_suite(lake.quality, gates.curated, curated_suite(), curated.root)
+        lake.quality.check(curated.read(), suite, run_date.isoformat(), expected=lake.raw.read(run_date))
 
     def publish() -> None:
-        passed = lake.quality.without_failed(curated.read(), lake.quality.results(suite.name, run_name))
-        publish_features(passed, lake.features, run_date, lake.quality)
+        results = _gate_results(lake, gates.curated, run_date)
+        tables = curated.read(), lake.raw.read(run_date).select("symbol").distinct()
+        passed, symbols = (lake.quality.without_failed(table, results) for table in tables)
+        publish_features(passed, lake.features, run_date, lake.quality, checkpoint=gates.features, expected=symbols)
 
-    stages = {
-        "ingest": lambda: ingest_daily(deliveries, lake.raw, run_date),
+    return {
         "curate": lambda: curated.replace(curate(lake.raw.read(run_date).drop("run_date"))),
-        "check_curated": lambda: lake.quality.check(curated.read(), suite, run_name),
+        "check_curated": check_curated,
         "publish": publish,
     }
-    return _run_unfinished(lake, run_date, stages, redo)
+
+
+def _gate_results(lake: Lake, checkpoint: str, run_date: dt.date) -> DataFrame:
+    return lake.quality.results(load_checkpoint(lake.quality, checkpoint).suite, run_date.isoformat())
 
 
 def run_unchecked(
@@ -115,19 +149,19 @@ def _run_unfinished(lake: Lake, run_date: dt.date, stages: Mapping[str, Callable
     return pending
 
 
-def run_outcomes(lake: Lake, run_date: dt.date) -> DataFrame:
+def run_outcomes(lake: Lake, run_date: dt.date, gates: Gates = Gates()) -> DataFrame:
     """Per symbol, how far it got in a finished daily run, its rows in each zone and its ``last_ema_9``."""
-    results = lake.quality.results(curated_suite().name, run_date.isoformat())
     zones = [
         lake.raw.read(run_date).selectExpr("symbol", "true AS in_raw"),
         lake.curated(run_date).read().selectExpr("symbol", "true AS in_curated"),
-        results.selectExpr("symbol", "success"),
+        _gate_results(lake, gates.curated, run_date).selectExpr("symbol", "success"),
+        _gate_results(lake, gates.features, run_date).selectExpr("symbol", "success AS feature_success"),
         read_snapshots(lake.spark, lake.features, run_date).selectExpr("symbol", "date AS published", "ema_9"),
     ]
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), zones)
-    outcome = """CASE WHEN count(published) > 0 THEN 'published'
-                      WHEN bool_and(success) THEN 'failed_features'
-                      ELSE 'failed_curated' END"""
+    outcome = """CASE WHEN bool_or(NOT success) THEN 'failed_curated'
+                      WHEN bool_or(NOT feature_success) THEN 'failed_features'
+                      ELSE 'published' END"""
     return rows.groupBy("symbol").agg(
         *exprs(
             raw_rows="count(in_raw)",

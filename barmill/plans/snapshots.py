@@ -5,16 +5,18 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from barmill.operators.indicators import BAR_NUMBER, DEFAULT_FEATURES, FeatureSpec, bar_number
-from barmill.operators.revisions import latest_deliveries, run_dates
+from barmill.functions.missing import drop_incomplete
+from barmill.operators.bars import adjust_prices
+from barmill.operators.indicators import BAR_NUMBER, DEFAULT_FEATURES, FeatureSpec, bar_number, curated_indicators
+from barmill.operators.revisions import known_on, run_dates
 from barmill.operators.series import Series, bar_series
-from barmill.plans.features import add_features, features_of_raw_bars
+from barmill.plans.features import add_features
+from barmill.quality.checkpoints import gate_suite
 from barmill.quality.store import QualityStore, Verdict
 from barmill.quality.suites import feature_suite
 from barmill.sources.partitions import partition_path, read_like, replace_listed_partitions, replace_partition
-from barmill.sources.scratch import materialize
+from barmill.sources.scratch import cached
 
 log = logging.getLogger(__name__)
 
@@ -29,22 +31,39 @@ class Publication:
 
 
 def publish_features(
-    curated: DataFrame, root: str, run_date: dt.date, quality: QualityStore, spec: FeatureSpec = DEFAULT_FEATURES
+    curated: DataFrame,
+    root: str,
+    run_date: dt.date,
+    quality: QualityStore,
+    spec: FeatureSpec = DEFAULT_FEATURES,
+    checkpoint: str | None = None,
+    expected: DataFrame | None = None,
 ) -> Publication:
-    """Build the features of curated bars and publish the symbols that pass the feature suite."""
-    return publish_passing(add_features(curated, bar_number(), spec=spec), root, run_date, quality, spec)
+    """Build the features of curated bars, and publish them by ``publish_passing``."""
+    features = add_features(curated, bar_number(), spec=spec)
+    return publish_passing(features, root, run_date, quality, spec, checkpoint, expected)
 
 
 def publish_passing(
-    features: DataFrame, root: str, run_date: dt.date, quality: QualityStore, spec: FeatureSpec = DEFAULT_FEATURES
+    features: DataFrame,
+    root: str,
+    run_date: dt.date,
+    quality: QualityStore,
+    spec: FeatureSpec = DEFAULT_FEATURES,
+    checkpoint: str | None = None,
+    expected: DataFrame | None = None,
 ) -> Publication:
     """Check features that have ``bar_number``, and publish the passing symbols as the snapshot of ``run_date``.
 
-    Results and report are stored first. The features are computed once, so what is published is what was
-    checked. A failing symbol has no rows and holds back no other.
+    The rules are those of the saved ``checkpoint``, which at first use gets the feature suite of ``spec``. Symbols
+    of ``expected`` are checked even if they have no rows. Results and report are stored first. The features are
+    computed once and written once. A failing symbol has no rows and holds back no other.
     """
-    gate = quality.check(materialize(features, "features"), feature_suite(spec), run_date.isoformat())
-    location = write_snapshot(gate.passed.drop(BAR_NUMBER), root, run_date)
+    preset = feature_suite(spec)
+    suite = gate_suite(quality, checkpoint or preset.name, preset, root)
+    with cached(features):
+        gate = quality.check(features, suite, run_date.isoformat(), expected)
+        location = write_snapshot(gate.passed.drop(BAR_NUMBER), root, run_date)
     log.info("published %s without %d failing symbols", location, gate.verdict.symbols_failed)
     return Publication(location, gate.verdict, gate.failed)
 
@@ -62,17 +81,16 @@ def read_snapshots(spark: SparkSession, root: str, run_date: dt.date | None = No
 
 
 def backfill_snapshots(
-    deliveries: DataFrame, root: str, first: dt.date | None = None, last: dt.date | None = None
+    deliveries: DataFrame, root: str, first: dt.date | None = None, last: dt.date | None = None, adjusted: bool = False
 ) -> DataFrame:
     """Rebuild the snapshots of the run dates from ``first`` to ``last``, and return all that ``root`` holds.
 
-    Each is made of what the vendor had delivered by its date, unadjusted and unchecked. All are built in one
-    job, in which a snapshot's date is one more key of the series.
+    Each is made of what the vendor had delivered by its date, unchecked, with prices as traded or ``adjusted``.
+    All are built in one job, in which a snapshot's date is one more key of the series.
     """
     days = [day for day in run_dates(deliveries) if (first or day) <= day <= (last or day)]
-    candidates = deliveries.drop("adj_close").withColumn("snapshot", F.explode(F.lit(days).cast("array<date>")))
-    known = latest_deliveries(candidates.where("run_date <= snapshot"), "snapshot")
-    bars = known.drop("run_date").withColumnRenamed("snapshot", "run_date")
-    features = features_of_raw_bars(bars, series=Series(("run_date", "symbol"), ("date",), bounded=True))
+    priced = adjust_prices(deliveries) if adjusted else deliveries.drop("adj_close")
+    series = Series(("run_date", "symbol"), ("date",), bounded=True)
+    features = add_features(drop_incomplete(known_on(priced, days)), *curated_indicators(), series=series)
     replace_listed_partitions(features, root, [{"run_date": day} for day in days])
     return read_like(features, root)

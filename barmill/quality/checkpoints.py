@@ -2,16 +2,17 @@
 
 import json
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from barmill.functions.sql import exprs
 from barmill.quality.evaluation import evaluate, rule_error
-from barmill.quality.rules import EXISTS, ROW_COUNT, Suite, UnreadableSuiteError
+from barmill.quality.rules import EXISTS, ROW_COUNT, Rule, Suite, UnreadableSuiteError
 from barmill.quality.store import QualityStore, Verdict
 from barmill.sources.tables import small_table
 from barmill.sources.versioned import read_table
@@ -22,8 +23,8 @@ REFRESH_REPORT = "refresh_report"
 CHECKED_TABLES = ("daily_bars", "intraday_bars", "trades")
 """The input tables to which a catalogue can bind a suite."""
 
-# Suites are settings and become part of a query plan. A catalogue beyond this size is taken for a mistake.
-MOST_SUITES = 10_000
+# Suites become part of a query plan, so a long catalogue is worked through in batches.
+_SUITES_PER_PLAN = 50
 
 _RULE_LISTING = pa.schema(
     {
@@ -56,9 +57,14 @@ def save_checkpoint(store: QualityStore, checkpoint: Checkpoint) -> str:
     return store.save("checkpoints", checkpoint.name, json.dumps(asdict(checkpoint), indent=2))
 
 
+def load_checkpoint(store: QualityStore, name: str) -> Checkpoint:
+    """A saved checkpoint."""
+    return Checkpoint(**json.loads(store.load("checkpoints", name)))
+
+
 def run_checkpoint(store: QualityStore, name: str, run_name: str, table: DataFrame | None = None) -> Verdict:
     """Run a saved checkpoint on its own table, or on ``table`` instead."""
-    checkpoint = Checkpoint(**json.loads(store.load("checkpoints", name)))
+    checkpoint = load_checkpoint(store, name)
     store, suite = replace(store, keys=tuple(checkpoint.keys)), store.load_suite(checkpoint.suite)
     if table is None:
         table = read_table(store.spark, checkpoint.table)
@@ -71,6 +77,22 @@ def run_checkpoint(store: QualityStore, name: str, run_name: str, table: DataFra
     return verdict
 
 
+def gate_suite(store: QualityStore, checkpoint: str, preset: Suite, table: str) -> Suite:
+    """The suite that a checkpoint names, as it is saved now. Whichever of the two is missing is saved from ``preset``.
+
+    A suite that cannot be read becomes one rule in error, so that it lets no series through.
+    """
+    if not store.has("checkpoints", checkpoint):
+        save_checkpoint(store, Checkpoint(checkpoint, preset.name, table, store.keys))
+    name = load_checkpoint(store, checkpoint).suite
+    if not store.has("suites", name):
+        store.save_suite(replace(preset, name=name))
+    try:
+        return store.load_suite(name)
+    except UnreadableSuiteError as error:
+        return Suite(name, (Rule(f"unreadable suite ({error})"),))
+
+
 def author_suite(store: QualityStore, suite: Suite, table_path: str, checkpoint: str) -> DataFrame:
     """Save a suite with a checkpoint for it, and try it on the table. Rules that fail are saved too.
 
@@ -93,15 +115,22 @@ def run_catalogue(
 ) -> tuple[DataFrame, list[Verdict]]:
     """Run every suite of a catalogue (``suite``, ``checked_table``, ``suite_json``) and store the results.
 
-    Suites that check the same table share its scan.
+    The suites of a batch that check the same table share its scan.
 
     Returns:
         Per suite and rule, its ``status`` (passed, failed or error), ``failed_symbols``, ``unexpected_count``
         and ``error``, with ``rule_index`` -1 for an unreadable suite; and a verdict per suite.
     """
-    entries = catalogue.select("suite", "checked_table", "suite_json").take(MOST_SUITES + 1)
-    if len(entries) > MOST_SUITES:
-        raise ValueError(f"the catalogue holds more than {MOST_SUITES} suites; run it in parts")
+    entries = catalogue.select("suite", "checked_table", "suite_json").toLocalIterator()
+    batches = iter(lambda: list(islice(entries, _SUITES_PER_PLAN)), [])
+    runs = [_run_batch(store, batch, tables, run_name) for batch in batches]
+    summaries, verdicts = zip(*(runs or [_run_batch(store, [], tables, run_name)]))
+    return reduce(DataFrame.union, summaries), [verdict for batch in verdicts for verdict in batch]
+
+
+def _run_batch(
+    store: QualityStore, entries: Sequence[Row], tables: Mapping[str, DataFrame], run_name: str
+) -> tuple[DataFrame, list[Verdict]]:
     rules, suites_by_table = [], defaultdict(list)
     for name, table, text in entries:
         try:

@@ -18,18 +18,20 @@ _OUTCOME = (
 )
 
 
-def evaluate(df: DataFrame, *suites: Suite, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+def evaluate(
+    df: DataFrame, *suites: Suite, keys: Sequence[str] = ("symbol",), expected: DataFrame | None = None
+) -> DataFrame:
     """Evaluate all rules of all suites in one aggregation, with one more per column that must be unique.
 
     Returns one row per value of ``keys``, ``suite`` and ``rule_index``: the ``rule_type`` and ``column_name``,
     ``success``, and the ``element_count``, ``missing_count``, ``unexpected_count`` and ``unexpected_percent``.
     A rule that cannot be applied fails with an ``error`` and stops no other. An empty table has no keys and
-    therefore no results; its ``Verdict`` is a failure.
+    therefore no results; its ``Verdict`` is a failure. Keys that only ``expected`` has are judged as zero rows.
     """
     counts = _Counts(df, keys)
     results = [_result(suite, index, rule, counts) for suite in suites for index, rule in enumerate(suite.rules)]
     typed = F.array(*results).cast(f"array<struct<{_RULE}, outcome: struct<{_OUTCOME}>>>")
-    rows = counts.per_key().select(*keys, F.inline(typed)).selectExpr("* EXCEPT (outcome)", "outcome.*")
+    rows = counts.per_key(expected).select(*keys, F.inline(typed)).selectExpr("* EXCEPT (outcome)", "outcome.*")
     return rows if results else rows.limit(0)
 
 
@@ -60,10 +62,12 @@ class _Counts:
     def rows_that_repeat(self, value: str) -> str:
         return self._repeats.setdefault(value, f"_repeats_{len(self._repeats)}")
 
-    def per_key(self) -> DataFrame:
+    def per_key(self, expected: DataFrame | None) -> DataFrame:
         matches = (F.count_if(condition).alias(name) for name, condition in self._conditions.items())
         counts = self._df.groupBy(*self._keys).agg(*exprs(_rows="count(1)"), *matches)
-        if not self._repeats:
+        if expected is not None and self._keys:
+            counts = counts.unionByName(expected.select(*self._keys), allowMissingColumns=True)
+        elif not self._repeats:
             return counts
         for value, name in self._repeats.items():
             copies = self._df.groupBy(*self._keys, *exprs(_value=value)).agg(*exprs(**{name: "count(1)"}))

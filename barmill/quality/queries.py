@@ -50,7 +50,7 @@ def curation_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report on the daily bars before and after curation, which shows what curation mends and what not."""
     raw, store = load(spark, data_dir, "daily_bars"), _new_store(spark)
     store.check(raw, suites.curated_suite(), "raw")
-    store.check(curate(raw), suites.curated_suite(), "curated")
+    store.check(curate(raw), suites.curated_suite(), "curated", expected=raw)
     return store.report()
 
 

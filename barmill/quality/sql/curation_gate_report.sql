@@ -4,6 +4,8 @@ WITH symbols AS (
            + bool_or((close <= 0) IS TRUE)::INT + (count(*) > 10000)::INT AS failed
     FROM (SELECT 'raw' AS run_name, * FROM daily_bars UNION ALL SELECT 'curated', * FROM {complete_daily_bars})
     GROUP BY run_name, symbol
+    UNION ALL
+    SELECT 'curated', 1 FROM (SELECT symbol FROM daily_bars EXCEPT SELECT symbol FROM {complete_daily_bars})
 )
 SELECT 'curated_bars' AS suite, run_name, count(failed) AS symbols_checked,
        count(*) FILTER (failed > 0) AS symbols_failed, 7 * count(failed) AS rules_evaluated,

@@ -86,6 +86,10 @@ class QualityStore:
         files.write_text(self.spark, self._document(kind, name), text)
         return self._document(kind, name)
 
+    def has(self, kind: str, name: str) -> bool:
+        """Whether a document has been saved."""
+        return files.exists(self.spark, self._document(kind, name))
+
     def load(self, kind: str, name: str) -> str:
         """The text of a saved document."""
         return files.read_text(self.spark, self._document(kind, name))
@@ -98,9 +102,12 @@ class QualityStore:
         """A saved suite."""
         return Suite.from_json(self.load("suites", name), name)
 
-    def check(self, df: DataFrame, suite: Suite, run_name: str) -> Gate:
-        """Evaluate a suite, and store its results and report whatever the verdict."""
-        stored = self.record(evaluate(df, suite, keys=self.keys), [suite.name], run_name)
+    def check(self, df: DataFrame, suite: Suite, run_name: str, expected: DataFrame | None = None) -> Gate:
+        """Evaluate a suite, and store its results and report whatever the verdict.
+
+        A series of ``expected`` that ``df`` lacks is checked too, as one without rows.
+        """
+        stored = self.record(evaluate(df, suite, keys=self.keys, expected=expected), [suite.name], run_name)
         (verdict,) = self.verdicts(stored, [suite.name], run_name)
         self.refresh_report(verdict)
         passed = df if verdict.success else self.without_failed(df, stored)
@@ -125,7 +132,8 @@ class QualityStore:
 
     def verdicts(self, results: DataFrame, suites: Sequence[str], run_name: str) -> list[Verdict]:
         """Sum up a run's results in one verdict per suite. No rule counts as passed on a table without rows."""
-        counts = exprs(evaluated="count(1)", passed="count_if(success AND element_count > 0)")
+        # With keys, such a table has no results at all.
+        counts = exprs(evaluated="count(1)", passed=f"count_if(success AND (element_count > 0 OR {bool(self.keys)}))")
         per_series = results.groupBy("suite", *self.keys).agg(*counts)
         rows = per_series.groupBy("suite").agg(*exprs(**REPORT_FIGURES)).collect()
         found = {row.suite: Verdict(run_name=run_name, **row.asDict()) for row in rows}

@@ -20,8 +20,13 @@ def curated_suite(time: str = "date", name: str = "curated_bars") -> Suite:
 
 
 def feature_suite(spec: FeatureSpec = DEFAULT_FEATURES) -> Suite:
-    """The gate for publishing: features are filled once warmed up, in range, and dated on weekdays."""
-    return _feature_rules("features", spec, WEEKDAY_NUMBERS, warmup_rows=max(spec.momentum_windows, default=0))
+    """The gate for publishing: features are filled once warmed up, in range, and dated on weekdays.
+
+    Other windows name other columns, so each choice of them has a suite of its own name.
+    """
+    windows = (*spec.ema_spans, "mom", *spec.momentum_windows, "atr", spec.atr_window, "rsi", spec.rsi_window)
+    name = "features" if spec == DEFAULT_FEATURES else "_".join(map(str, ("features_ema", *windows)))
+    return _feature_rules(name, spec, WEEKDAY_NUMBERS, warmup_rows=max(spec.momentum_windows, default=0))
 
 
 def legacy_feature_suite() -> Suite:

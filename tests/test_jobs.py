@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from barmill import FeatureSpec, Lake, curate, read_table, run_daily
+from barmill import FeatureSpec, Lake, curate, read_table, rules, run_daily
+from barmill.operators.revisions import known_on
 from barmill.plans import daily_run, ingest, screening, serving, snapshots
 from barmill.plans.curate import curate_files, curate_frames
 from barmill.plans.features import features_of_raw_bars, write_features
@@ -16,7 +17,7 @@ from barmill.sources.raw_zone import RawZone
 from barmill.sources.tables import load
 from barmill.sources.versioned import VersionedTable
 from tests.comparison import assert_same_rows
-from tests.tables import bar, bars, day, delivered, five_minute_bars, frame, rows_of, trade, walk
+from tests.tables import bar, bars, day, delivered, five_minute_bars, frame, rows_of, trade, walk, weekdays
 
 RUN, EARLIER_RUN = day("2025-01-03"), day("2024-12-31")
 FEATURE_COLUMNS = 21
@@ -153,6 +154,28 @@ def test_a_daily_run_resumes_where_it_stopped_and_then_changes_nothing(lake, del
     assert rows_of(daily_run.run_outcomes(lake, RUN)) == outcomes
 
 
+def test_a_symbol_that_curation_wipes_out_fails_the_stored_report(spark, lake):
+    rows = bars("GOOD", walk(30)) + bars("WIPED", [None, None])
+    run_daily(frame(spark, "vendor_bars", delivered(rows, "2024-12-31")), lake, RUN)
+    failures = lake.quality.results("curated_bars", str(RUN)).where("NOT success")
+    assert rows_of(failures, "symbol", "rule_type", "element_count") == [("WIPED", rules.ROW_COUNT, 0)]
+    report = rows_of(lake.quality.report(), "suite", "symbols_checked", "symbols_failed", "success")
+    assert report == [("curated_bars", 2, 1, False), ("features", 1, 0, True)]
+
+
+def test_editing_the_saved_suites_changes_what_is_published(lake, deliveries):
+    run_daily(deliveries, lake, EARLIER_RUN)
+    lake.quality.save_suite(rules.Suite("curated_bars", (rules.row_count(max_value=2),)))
+    lake.quality.save_suite(rules.Suite("features", (rules.positive("close"),)))
+    run_daily(deliveries, lake, RUN)
+    published = snapshots.read_snapshots(lake.spark, lake.features).select("run_date", "symbol").distinct()
+    assert rows_of(published) == [(EARLIER_RUN, "GOOD"), (RUN, "WEEKEND")]
+
+    lake.quality.save("suites", "features", "{ cut off")
+    curated = lake.curated(RUN).read()
+    assert snapshots.publish_features(curated, lake.features, RUN, lake.quality).verdict.symbols_failed == 3
+
+
 def test_a_half_written_snapshot_is_never_visible(spark, lake):
     def failing_build(curated):
         return curated.selectExpr("*", "IF(date = '2024-01-10', raise_error('disk full'), 0) AS feature")
@@ -178,6 +201,15 @@ def test_a_backfill_leaves_snapshots_outside_its_range(spark, folder):
     assert rows_of(snapshots.backfill_snapshots(source(None), folder, last=EARLIER_RUN), "run_date") == [(RUN,)]
 
 
+def test_thirty_overlapping_deliveries_give_each_snapshot_one_row_per_bar(spark):
+    runs = weekdays(30, "2024-06-03")
+    rows = [row for close, run in enumerate(runs) for row in delivered(bars("EVERY", [float(close)]), str(run))]
+    rows += delivered(bars("ONCE", [7.0]), str(runs[10]))
+    known = known_on(frame(spark, "vendor_bars", rows * 2), runs[5:25])
+    expected = [("EVERY", runs[at], at) for at in range(5, 25)] + [("ONCE", run, 7) for run in runs[10:25]]
+    assert rows_of(known, "symbol", "run_date", "close") == expected
+
+
 def test_updates_give_every_column_of_a_full_rebuild(spark, odd_dir, folder):
     source, table = load(spark, odd_dir, "daily_bars"), GrowingFeatureTable(VersionedTable(spark, folder))
     starts = ["1900-01-01", "2024-01-09", "2024-01-10", "2024-06-03", "2024-12-02", "2100-01-01"]

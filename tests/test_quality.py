@@ -205,3 +205,12 @@ def test_publishing_one_run_date_again_leaves_the_others(spark, odd_dir, folder)
     runs = load(spark, odd_dir, "validation_runs")
     whole = rows_of(publish_report(runs, folder))
     assert rows_of(publish_report(runs.where(runs.run_date == day("2024-01-02")), folder)) == whole
+
+
+def test_a_long_catalogue_is_worked_through_in_batches(spark, folder, monkeypatch):
+    monkeypatch.setattr("barmill.quality.checkpoints._SUITES_PER_PLAN", 2)
+    entries = [(f"least_{rows}", "daily_bars", Suite("", (rules.row_count(rows),)).to_json()) for rows in range(5)]
+    tables = {"daily_bars": frame(spark, "daily_bars", bars("AAA", [1.0, 2.0]))}
+    summary, verdicts = run_catalogue(QualityStore(spark, folder), frame(spark, "rule_suites", entries), tables, "run")
+    assert [status for _, status in rows_of(summary, "suite", "status")] == ["passed"] * 3 + ["failed"] * 2
+    assert [verdict.success for verdict in verdicts] == [True] * 3 + [False] * 2
