@@ -20,7 +20,10 @@ from barmill.catalogue import all_queries
 from barmill.operators.indicators import DEFAULT_FEATURES, FeatureSpec
 from barmill.operators.series import bar_series
 from barmill.plans import daily_run, features, incremental, ingest, screening, serving, snapshots
+from barmill.plans.archive import compact_trades
+from barmill.plans.companies import build_histories
 from barmill.plans.curate import curate_files
+from barmill.plans.restatements import report_restatements
 from barmill.quality import checkpoints
 from barmill.quality.store import QualityError, QualityStore, Verdict
 from barmill.quality.suites import curated_suite
@@ -57,7 +60,13 @@ _OPTIONS = {
     "--symbol": {"help": "the symbol of files that name none"},
     "--period": {"default": "1y", "help": "how far to look back: max, ytd, or like 5d, 6mo, 1y"},
     "--interval": {"default": "5m", "help": "the bar size, like 1s, 5m, 1h"},
-    "--buckets": {"type": int, "default": RawZone.buckets, "help": "the symbol buckets of a new raw folder"},
+    "--buckets": {"type": int, "help": "the symbol buckets of a new raw folder (default: 8) or curated stream (32)"},
+    "--span": {"help": "the time that a partition of a new trade stream's table covers (default: 1h)"},
+    "--actions": {"required": True, "help": "the table of corporate actions"},
+    "--cutoff": {"type": dt.datetime.fromisoformat, "help": "take trades reported before this time (default: all)"},
+    "--file-megabytes": {"type": int, "default": 256, "help": "the size of an archive file"},
+    "--curated-checkpoint": {"default": daily_run.Gates.curated, "help": "the checkpoint of the first gate"},
+    "--feature-checkpoint": {"help": "the checkpoint of the gate before publishing (default: features)"},
     "--time-column": {"help": "default: datetime if there is one, else date"},
     "--ema-spans": {"type": int, "nargs": "+", "default": DEFAULT_FEATURES.ema_spans},
     "--momentum-windows": {"type": int, "nargs": "+", "default": DEFAULT_FEATURES.momentum_windows},
@@ -69,6 +78,7 @@ _OPTIONS = {
     "--files-per-batch": {"type": int, "help": "default: all that have arrived"},
     "--output": {"help": "a new folder for the result (default: show its first rows)"},
 }
+_SYMBOLS_SHOWN = 20
 _SPEC_OPTIONS = ("--ema-spans", "--momentum-windows", "--atr-window", "--rsi-window", "--macd-spans")
 _SCREENS = {"bars": screening.screen_bars, "frames": screening.screen_frames, "trades": screening.screen_trades}
 _STREAMS = {
@@ -101,13 +111,13 @@ def _announce(*verdicts: Verdict) -> None:
 
 def _ingest_daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land each symbol's whole adjusted history under the run date."""
-    zone = RawZone(spark, args.raw, buckets=args.buckets)
+    zone = RawZone(spark, args.raw, buckets=args.buckets or RawZone.buckets)
     print(ingest.ingest_daily(read_table(spark, args.source), zone, args.run_date, args.symbols))
 
 
 def _ingest_yearly(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land each symbol's recent adjusted bars under the year of the run."""
-    zone = RawZone(spark, f"{args.raw}/{args.prefix}", period="year", buckets=args.buckets)
+    zone = RawZone(spark, f"{args.raw}/{args.prefix}", period="year", buckets=args.buckets or RawZone.buckets)
     print(ingest.ingest_yearly(read_table(spark, args.source), zone, args.run_date, args.symbols, args.period))
 
 
@@ -170,20 +180,24 @@ def _update_features(spark: SparkSession, args: argparse.Namespace) -> None:
 def _publish_features(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the symbols whose features pass their rules under the run date; exit with 1 if none does."""
     curated = read_table(spark, args.curated)
-    store = _store_for(curated, args.quality)
-    published = snapshots.publish_features(curated, args.features, args.run_date, store, _spec(args))
+    store, spec = _store_for(curated, args.quality), _spec(args)
+    published = snapshots.publish_features(curated, args.features, args.run_date, store, spec, args.feature_checkpoint)
     print(json.dumps({"location": published.location, **asdict(published.verdict)}))
-    for row in published.failed_symbols.toLocalIterator():
+    for row in published.failed_symbols.take(_SYMBOLS_SHOWN):
         print("held back:", *row)
+    if published.verdict.symbols_failed > _SYMBOLS_SHOWN:
+        print(f"the others are in {args.quality}/results")
     if published.verdict.symbols_failed == published.verdict.symbols_checked:
         published.verdict.require_success()
 
 
 def _daily_run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run or resume all stages from vendor deliveries to the published snapshot."""
-    lake = daily_run.Lake(spark, args.lake)
-    daily_run.run_daily(read_table(spark, args.source), lake, args.run_date, args.redo)
-    daily_run.run_outcomes(lake, args.run_date).groupBy("outcome").count().show()
+    """Run or resume all stages from vendor deliveries, or one snapshot of raw bars, to the published snapshot."""
+    lake, source = daily_run.Lake(spark, args.lake, args.buckets or RawZone.buckets), read_table(spark, args.source)
+    gates = daily_run.Gates(args.curated_checkpoint, args.feature_checkpoint or daily_run.Gates.features)
+    run = daily_run.run_daily if "run_date" in source.columns else daily_run.run_on_bars
+    run(source, lake, args.run_date, args.redo, gates)
+    daily_run.run_outcomes(lake, args.run_date, gates).groupBy("outcome").count().show()
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -191,6 +205,25 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     snapshots.backfill_snapshots(read_table(spark, args.source), args.features, args.first, args.last)
 
 
+def _restatements(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Report what each snapshot changed in the history of the one before."""
+    report = report_restatements(spark, args.features, args.target, args.first, args.last)
+    report.groupBy("run_date").count().orderBy("run_date", ascending=False).show()
+
+
+def _company_histories(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build each company's features across its ticker changes, splits and dividends."""
+    built = build_histories(read_table(spark, args.source), read_table(spark, args.actions), args.target)
+    print(json.dumps({name: table.count() for name, table in vars(built).items()}))
+
+
+def _compact_trades(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add landed trades to an archive with a few sorted files per trading day."""
+    days = compact_trades(args.source, VersionedTable(spark, args.target), args.cutoff, args.file_megabytes << 20)
+    for day, (before, after) in days.items():
+        print(json.dumps({"trade_date": str(day), "before": asdict(before), "after": asdict(after)}))
+
+
 def _merge_delivery(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the deliveries of the run date into the table of current bars."""
     incremental.merge_delivery(read_table(spark, args.source), VersionedTable(spark, args.target), args.run_date)
@@ -210,7 +243,10 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a streaming job on the files that arrive in a folder."""
     table, define = _STREAMS[args.name]
-    job = define(read_feed(spark, args.source, table, args.files_per_batch), args.target)
+    layout = {name: value for name in ("buckets", "span") if (value := getattr(args, name))}
+    if unknown := layout.keys() - inspect.signature(define).parameters.keys():
+        raise ValueError(f"the stream {args.name} takes no --{unknown.pop()}")
+    job = define(read_feed(spark, args.source, table, args.files_per_batch), args.target, **layout)
     job.start(args.every).awaitTermination()
 
 
@@ -240,14 +276,20 @@ _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "update-features": (_update_features, ("--source", "--features", *_SPEC_OPTIONS)),
     "publish-features": (
         _publish_features,
-        ("--curated", "--features", "--run-date", "--quality", *_SPEC_OPTIONS),
+        ("--curated", "--features", "--run-date", "--quality", "--feature-checkpoint", *_SPEC_OPTIONS),
+    ),
+    "daily-run": (
+        _daily_run,
+        ("--source", "--lake", "--run-date", "--redo", "--buckets", "--curated-checkpoint", "--feature-checkpoint"),
     ),
-    "daily-run": (_daily_run, ("--source", "--lake", "--run-date", "--redo")),
     "backfill": (_backfill, ("--source", "--features", "--first", "--last")),
+    "restatements": (_restatements, ("--features", "--target", "--first", "--last")),
+    "company-histories": (_company_histories, ("--source", "--actions", "--target")),
+    "compact-trades": (_compact_trades, ("--source", "--target", "--cutoff", "--file-megabytes")),
     "merge-delivery": (_merge_delivery, ("--source", "--target", "--run-date")),
     "serve-latest": (_serve_latest, ("--source", "--calendar", "--target")),
     "export": (_export, ("--source", "--target")),
-    "stream": (_stream, ("--source", "--target", "--every", "--files-per-batch")),
+    "stream": (_stream, ("--source", "--target", "--every", "--files-per-batch", "--buckets", "--span")),
     "query": (_query, ("--data-dir", "--output")),
 }
 

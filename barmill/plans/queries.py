@@ -9,6 +9,8 @@ from barmill.operators.corporate_actions import symbol_map
 from barmill.operators.indicators import bar_number
 from barmill.operators.revisions import revision_history, run_dates
 from barmill.plans import curate, daily_run, features, incremental, ingest, screening, serving, snapshots
+from barmill.plans.companies import build_histories
+from barmill.plans.restatements import report_restatements
 from barmill.sources.raw_zone import RawZone
 from barmill.sources.scratch import scratch_folder
 from barmill.sources.tables import BAR_VALUES, SCHEMAS, load, table_path
@@ -115,6 +117,20 @@ def backfill_feature_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.groupBy("run_date", "symbol").agg(*exprs(bar_count="count(1)", date="max(date)", **last_bar))
 
 
+def snapshot_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symbols whose adjusted history each run's snapshot changed, against the one before, and by how much."""
+    root = scratch_folder(spark, "features")
+    snapshots.backfill_snapshots(load(spark, data_dir, "vendor_bars"), root, adjusted=True)
+    return report_restatements(spark, root, scratch_folder(spark, "restatements"))
+
+
+def build_company_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's bars as one series across its ticker changes, adjusted for splits and dividends."""
+    bars, actions = load(spark, data_dir, "daily_bars"), load(spark, data_dir, "corporate_actions")
+    histories = build_histories(bars, actions, scratch_folder(spark, "companies"))
+    return histories.features.selectExpr("company", "date", "source_symbol", "factor", "close", "mom_20d")
+
+
 def incremental_feature_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table as it stands after a first build and two updates."""
     bars, table = load(spark, data_dir, "daily_bars"), incremental.GrowingFeatureTable(_new_table(spark, "features"))

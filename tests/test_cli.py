@@ -73,7 +73,7 @@ def test_the_other_ingests(spark, run):
 @pytest.mark.parametrize(
     ("line", "table", "rows"),
     [
-        ("daily-run --source ~/vendor_bars.parquet --lake ~/out", "out/features", 30),
+        ("daily-run --source ~/vendor_bars.parquet --lake ~/out --buckets 2", "out/features", 30),
         ("backfill --source ~/vendor_bars.parquet --features ~/out --first 2024-03-01", "out", 60),
         ("update-features --source ~/daily_bars.parquet --features ~/out", "out", 30),
         ("merge-delivery --source ~/vendor_bars.parquet --target ~/out --run-date 2024-03-01", "out", 60),
@@ -82,6 +82,13 @@ def test_the_other_ingests(spark, run):
         ("run-suites --data-dir ~ --quality ~/out", "out/results", 7),
         ("export --source ~/daily_bars.parquet --target ~/out", "out", 30),
         ("stream minute-bars --source ~/trades.* --target ~/out", "out/output", 2),
+        ("stream curated --source ~/vendor_bars.* --target ~/out --buckets 2", "out/output", 60),
+        ("compact-trades --source ~/trades.parquet --target ~/out --cutoff 2024-03-01T15:05", "out", 1),
+        (
+            "company-histories --source ~/daily_bars.parquet --actions ~/corporate_actions.parquet --target ~/out",
+            "out/features",
+            30,
+        ),
         ("query momentum --data-dir ~ --output ~/out", "out", 30),
     ],
 )
