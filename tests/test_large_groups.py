@@ -79,7 +79,8 @@ def test_a_lookup_spreads_a_hot_symbol_when_nothing_is_broadcast(spark):
         known = join_previous_day(events, frame(spark, "daily_bars", bars("HOT", [1.0, 2.0])), "day")
         hot = local(known.selectExpr("*", "spark_partition_id() AS task"), "id").query("symbol == 'HOT'")
     assert (hot.close == 2).all()
-    assert hot.task.value_counts().max() < len(hot) / 4
+    # Spark cuts a skewed partition into pieces as large as the ordinary ones.
+    assert hot.task.value_counts().max() <= events.count() / int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @pytest.fixture
