@@ -1,7 +1,7 @@
 """Packing tokenized documents into training sequences by best-fit decreasing.
 
-A document is cut only if it is longer than a sequence: into full windows and a rest. The pieces are dealt into
-shards of bounded size, and each shard is packed on its own. A shard is a random draw of all lengths, so it packs
+A document is cut only if it is longer than a sequence: into full windows and a rest. The pieces' lengths are dealt
+into shards of bounded size, and each shard is packed on its own. A shard is a random draw of all lengths, so it packs
 about as tightly as the whole corpus would.
 """
 
@@ -106,8 +106,10 @@ def place_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 16_384) -
     pieces = pieces.drop("sequence_id", "offset")
     numbered = pieces.select(F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("number"))
     stored = materialize(numbered, "pieces")
-    shards = max(1, math.ceil(stored.count() / shard_pieces))
-    dealt = stored.withColumn("shard", F.pmod(F.xxhash64("piece.doc_id", "piece.start"), F.lit(shards)))
+    count = stored.count()
+    shards = max(1, math.ceil(count / shard_pieces))
+    lengths = stored.select("number", "piece.doc_id", "piece.start", "piece.length")
+    dealt = lengths.withColumn("shard", F.pmod(F.xxhash64("doc_id", "start"), F.lit(shards)))
 
     # A shard is crowded only where very many rows share an id. Their row numbers then split it.
     sizes = dealt.groupBy("shard").count().where(F.col("count") > 2 * shard_pieces)
@@ -116,13 +118,13 @@ def place_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 16_384) -
     dealt = dealt.join(lookup_side(splits, shards), "shard", "left").withColumn("shard", F.col("shard") + part * shards)
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([(name, "ascending") for name in (".piece.doc_id", ".piece.start", "number")])
-        windows, offsets = best_fit_decreasing(shard.flatten()["piece.length"].to_numpy(), capacity)
+        shard = shard.sort_by([(name, "ascending") for name in ("doc_id", "start", "number")])
+        windows, offsets = best_fit_decreasing(shard["length"].to_numpy(), capacity)
         first_id = shard["shard"][0].as_py() << 32
-        return pa.table({"piece": shard["piece"], "sequence_id": first_id + windows, "offset": offsets})
+        return pa.table({"number": shard["number"], "sequence_id": first_id + windows, "offset": offsets})
 
-    schema = StructType([stored.schema["piece"], *StructType.fromDDL("sequence_id long, offset long")])
-    return dealt.groupBy("shard").applyInArrow(pack_shard, schema).select("piece.*", "sequence_id", "offset")
+    places = dealt.groupBy("shard").applyInArrow(pack_shard, "number long, sequence_id long, offset long")
+    return stored.join(lookup_side(places, count), "number").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:
