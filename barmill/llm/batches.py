@@ -37,6 +37,8 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str, size: int) ->
         bounds = run_bounds(offsets_of(lengths)[:-1] // size)
         for start, end in zip(bounds, bounds[1:]):
             yield batch.slice(start, end - start)
+            # Arrow would hold on to the memory of each step, also while the worker waits for another task.
+            pa.default_memory_pool().release_unused()
 
 
 def group_bounds(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:

@@ -20,7 +20,7 @@ from barmill.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 ID_TYPE = np.dtype("<u4")
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 _MEMO_BYTES = 64 << 20
 _WORDS_PER_CALL = 1024
 
