@@ -184,11 +184,13 @@ def _examples(snippets: pa.Array) -> tuple[list[Example], np.ndarray]:
     for start, end in zip(offsets, offsets[1:]):
         grams = _cells(data, start, end)
         cells, counts = np.unique(grams[grams > 0], return_counts=True)
-        rates.append((cells, counts / max(np.count_nonzero(grams[0]), 1)))
+        rates.append((cells.astype(np.int32), counts.astype(np.float32) / np.float32(np.count_nonzero(grams[0]))))
         totals[cells] += counts
     scale = (totals + 1 + len(rates) / 100) ** -0.5
     scale /= np.median([np.linalg.norm(values * scale[cells]) for cells, values in rates] or [1])
-    return [(cells, values * scale[cells]) for cells, values in rates], scale
+    for cells, values in rates:
+        values *= scale[cells]
+    return rates, scale
 
 
 def _fit_machine(examples: Sequence[Example], signs: Sequence[int], cost: float = 1.0) -> np.ndarray:
