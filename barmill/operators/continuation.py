@@ -81,4 +81,4 @@ def _resume(mean: Ewm, saved: str) -> Ewm:
     """Let the last stored row stand for the whole history: it feeds in the weighted sum reached so far."""
     history = saved if mean.recursive else f"{saved} * {mean.total_weight(_POSITION)}"
     value = f"IF(_state IS NULL, {mean.value}, {history})"
-    return replace(mean, value=value, clock="_live", observations=_POSITION)
+    return replace(mean, value=value, clock="_live", observations=_POSITION, clamped=False)
