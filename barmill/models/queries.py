@@ -10,7 +10,7 @@ from barmill.models.registry import ModelRegistry
 from barmill.models.walk_forward import walk_forward
 from barmill.operators.bars import RETURN_LIMIT, complete_bars, log_returns
 from barmill.research.similarity import year_histories
-from barmill.sources.scratch import materialize, scratch_folder
+from barmill.sources.scratch import Workspace, materialize, scratch_folder
 from barmill.sources.tables import load
 from barmill.sources.versioned import VersionedTable
 
@@ -46,10 +46,12 @@ def walk_forward_regression(spark: SparkSession, data_dir: str, year: int = STUD
 
 def train_direction_classifier(spark: SparkSession, data_dir: str, cutoff: dt.date = TEST_START) -> DataFrame:
     """The probability of a higher next close for every example from ``cutoff`` on, learned from earlier ones."""
-    inputs, registry = materialize(model_inputs(load(spark, data_dir, "daily_bars")), "inputs"), _new_registry(spark)
-    direction.train_direction(inputs, registry, cutoff)
-    later = inputs.where(inputs["date"] >= cutoff).where("label IS NOT NULL")
-    return direction.score_direction(later, registry).selectExpr("symbol", "date", "label", "p_up")
+    with Workspace() as work:
+        inputs, registry = work.table(model_inputs(load(spark, data_dir, "daily_bars")), "inputs"), _new_registry(spark)
+        direction.train_direction(inputs, registry, cutoff)
+        later = inputs.where(inputs["date"] >= cutoff).where("label IS NOT NULL")
+        scored = direction.score_direction(later, registry)
+        return materialize(scored.selectExpr("symbol", "date", "label", "p_up"), "directions")
 
 
 def select_volatility_model(
@@ -57,9 +59,11 @@ def select_volatility_model(
 ) -> DataFrame:
     """The best forecaster's volatility for every example from ``test_from`` on, beside what came to pass."""
     examples = volatility.volatility_examples(_clipped_returns(spark, data_dir)).where("actual IS NOT NULL")
-    examples, registry = materialize(examples, "examples"), _new_registry(spark)
-    volatility.select_forecaster(examples, registry, validate_from, test_from)
-    return volatility.forecast_volatility(examples.where(examples["date"] >= test_from), registry)
+    with Workspace() as work:
+        examples, registry = work.table(examples, "examples"), _new_registry(spark)
+        volatility.select_forecaster(examples, registry, validate_from, test_from)
+        later = examples.where(examples["date"] >= test_from)
+        return materialize(volatility.forecast_volatility(later, registry), "volatility")
 
 
 def learn_market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,31 +76,36 @@ def learn_market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_return_factors(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
     """Each symbol's exposure to the three strongest common factors of a year's returns."""
-    histories = materialize(year_histories(_clipped_returns(spark, data_dir), year, least_returns=60), "histories")
-    registry = _new_registry(spark)
-    factors.learn_factors(histories, registry, year)
-    return factors.factor_exposures(histories, registry)
+    with Workspace() as work:
+        histories = work.table(year_histories(_clipped_returns(spark, data_dir), year, least_returns=60), "histories")
+        registry = _new_registry(spark)
+        factors.learn_factors(histories, registry, year)
+        return materialize(factors.factor_exposures(histories, registry), "exposures")
 
 
 def headline_sentiment(spark: SparkSession, data_dir: str, cutoff: dt.date = HEADLINE_TEST_START) -> DataFrame:
     """The sentiment of every headline, learned from those labelled before ``cutoff``."""
-    headlines = materialize(sentiment.titled_headlines(load(spark, data_dir, "headlines"), cutoff), "headlines")
-    registry = _new_registry(spark)
-    sentiment.train_sentiment(headlines, registry)
-    return sentiment.predict_sentiment(headlines, registry).selectExpr("headline_id", "in_training", "predicted")
+    with Workspace() as work:
+        headlines = work.table(sentiment.titled_headlines(load(spark, data_dir, "headlines"), cutoff), "headlines")
+        registry = _new_registry(spark)
+        sentiment.train_sentiment(headlines, registry)
+        predicted = sentiment.predict_sentiment(headlines, registry)
+        return materialize(predicted.selectExpr("headline_id", "in_training", "predicted"), "sentiment")
 
 
 def sequence_model_forecast(spark: SparkSession, data_dir: str, cutoff: dt.date = TEST_START) -> DataFrame:
     """A recurrent network's forecast of the next return for every bar from ``cutoff`` on."""
-    sequences = materialize(sequence.feature_sequences(model_inputs(load(spark, data_dir, "daily_bars"))), "sequences")
-    registry = _new_registry(spark)
-    sequence.train_sequence_model(sequences, registry, cutoff)
-    return sequence.forecast_returns(sequences, registry, cutoff)
+    inputs, registry = model_inputs(load(spark, data_dir, "daily_bars")), _new_registry(spark)
+    with Workspace() as work:
+        sequences = work.table(sequence.feature_sequences(inputs), "sequences")
+        sequence.train_sequence_model(sequences, registry, cutoff)
+        return materialize(sequence.forecast_returns(sequences, registry, cutoff), "forecasts")
 
 
 def learn_bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How odd each complete daily bar is, and in what respect."""
-    traits = materialize(anomalies.bar_traits(complete_bars(load(spark, data_dir, "daily_bars"))), "traits")
-    registry = _new_registry(spark)
-    anomalies.learn_normal_bars(traits, registry)
-    return anomalies.score_anomalies(traits, registry)
+    with Workspace() as work:
+        traits = work.table(anomalies.bar_traits(complete_bars(load(spark, data_dir, "daily_bars"))), "traits")
+        registry = _new_registry(spark)
+        anomalies.learn_normal_bars(traits, registry)
+        return materialize(anomalies.score_anomalies(traits, registry), "scores")

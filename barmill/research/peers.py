@@ -11,7 +11,7 @@ from barmill.operators.bars import return_histories
 from barmill.operators.graph import connected_components
 from barmill.operators.tiles import Comparison, compare_within_groups, return_matrix
 from barmill.session import ship_with_tasks
-from barmill.sources.scratch import materialize
+from barmill.sources.scratch import Workspace, materialize
 
 ship_with_tasks(__name__)
 
@@ -36,11 +36,13 @@ def cluster_peers(
     Every symbol with a return gets the least symbol of its cluster and the cluster's size. A tile hands on a
     spanning forest of its links, not the links themselves, so pairs are never shuffled.
     """
-    histories = materialize(return_histories(returns), "histories")
     compare = partial(_spanning_links, least_days=least_days, threshold=threshold)
-    attached = connected_components(_compare_peers(histories, instruments, compare, "a string, b string", block_size))
+    with Workspace() as work:
+        histories = work.table(return_histories(returns), "histories")
+        links = _compare_peers(histories, instruments, compare, "a string, b string", block_size)
+        attached, symbols = connected_components(links), materialize(histories.select("symbol"), "symbols")
     sizes = attached.groupBy(*exprs(cluster_symbol="component")).agg(*exprs(others="count(1)"))
-    labelled = histories.join(attached.withColumnRenamed("node", "symbol"), "symbol", "left").selectExpr(
+    labelled = symbols.join(attached.withColumnRenamed("node", "symbol"), "symbol", "left").selectExpr(
         "symbol", "coalesce(component, symbol) AS cluster_symbol"
     )
     return labelled.join(sizes, "cluster_symbol", "left").selectExpr(

@@ -19,7 +19,7 @@ from barmill.functions.sql import exprs
 from barmill.operators.bars import return_histories
 from barmill.operators.tiles import compare_within_groups, return_matrix
 from barmill.session import ship_with_tasks
-from barmill.sources.scratch import materialize
+from barmill.sources.scratch import Workspace, materialize
 
 ship_with_tasks(__name__)
 
@@ -66,40 +66,42 @@ def similar_symbols(
     """
     moving = year_histories(returns, year, least_returns).where("exists(returns, value -> value != 0)")
     shape = "struct(xxhash64(days, returns), hash(days, returns)) AS shape"
-    vectors = materialize(moving.selectExpr("*", shape), "vectors")
-    # Of symbols with equal returns only the least few can be anyone's neighbour, and all the others have the
-    # same neighbours as the last of these. So a crowd of copies is searched as a handful.
-    place = "row_number() OVER (PARTITION BY shape ORDER BY symbol) AS place"
-    searched = materialize(vectors.selectExpr("*", place).where(f"place <= {neighbours + 1}"), "searched")
-
-    bits = bits or max(_LEAST_BITS, math.ceil(math.log2(max(searched.count(), 1) / bucket_size)))
-    collision = (1 - math.acos(threshold) / math.pi) ** bits
-    bands = math.ceil(math.log1p(-recall) / math.log1p(-collision)) if collision < 1 else 1
-    histories = searched.select("symbol", "days", "returns")
-    candidates = compare_within_groups(
-        promising_buckets(histories, year, threshold, bands, bits, 4 * bucket_size, seed),
-        ["band", "bucket"],
-        histories,
-        partial(_closest_in_tile, neighbours=neighbours, threshold=threshold),
-        "symbol string, neighbour string, similarity double",
-        block_size=4 * bucket_size,
-    )
-    found = (
-        candidates.groupBy("symbol", "neighbour")
-        .agg(*exprs(similarity="max(similarity)"))
-        .selectExpr("*", "row_number() OVER (PARTITION BY symbol ORDER BY similarity DESC, neighbour) AS closeness")
-        .where(f"closeness <= {neighbours}")
-        .selectExpr("symbol AS stand_in", "neighbour", "similarity")
-    )
-    last_searched = searched.where(f"place = {neighbours + 1}").selectExpr("shape", "symbol AS last_searched")
-    stand_ins = vectors.join(last_searched, "shape", "left").selectExpr(
-        "symbol", "least(symbol, last_searched) AS stand_in"
-    )
-    return stand_ins.join(found, "stand_in").drop("stand_in")
+    with Workspace() as work:
+        vectors = work.table(moving.selectExpr("*", shape), "vectors")
+        # Of symbols with equal returns only the least few can be anyone's neighbour, and all the others have the
+        # same neighbours as the last of these. So a crowd of copies is searched as a handful.
+        place = "row_number() OVER (PARTITION BY shape ORDER BY symbol) AS place"
+        searched = work.table(vectors.selectExpr("*", place).where(f"place <= {neighbours + 1}"), "searched")
+
+        bits = bits or max(_LEAST_BITS, math.ceil(math.log2(max(searched.count(), 1) / bucket_size)))
+        collision = (1 - math.acos(threshold) / math.pi) ** bits
+        bands = math.ceil(math.log1p(-recall) / math.log1p(-collision)) if collision < 1 else 1
+        histories = searched.select("symbol", "days", "returns")
+        candidates = compare_within_groups(
+            promising_buckets(work, histories, year, threshold, bands, bits, 4 * bucket_size, seed),
+            ["band", "bucket"],
+            histories,
+            partial(_closest_in_tile, neighbours=neighbours, threshold=threshold),
+            "symbol string, neighbour string, similarity double",
+            block_size=4 * bucket_size,
+        )
+        closeness = "row_number() OVER (PARTITION BY symbol ORDER BY similarity DESC, neighbour) AS closeness"
+        found = (
+            candidates.groupBy("symbol", "neighbour")
+            .agg(*exprs(similarity="max(similarity)"))
+            .selectExpr("*", closeness)
+            .where(f"closeness <= {neighbours}")
+            .selectExpr("symbol AS stand_in", "neighbour", "similarity")
+        )
+        last_searched = searched.where(f"place = {neighbours + 1}").selectExpr("shape", "symbol AS last_searched")
+        stand_ins = vectors.join(last_searched, "shape", "left").selectExpr(
+            "symbol", "least(symbol, last_searched) AS stand_in"
+        )
+        return materialize(stand_ins.join(found, "stand_in").drop("stand_in"), "neighbours")
 
 
 def promising_buckets(
-    histories: DataFrame, year: int, threshold: float, bands: int, bits: int, block_size: int, seed: int
+    work: Workspace, histories: DataFrame, year: int, threshold: float, bands: int, bits: int, block: int, seed: int
 ) -> DataFrame:
     """The ``band`` and ``bucket`` in which a ``symbol`` first meets each other one whose signature is close to its."""
     random = np.random.default_rng(seed)
@@ -128,11 +130,11 @@ def promising_buckets(
             pairs = pairs[:, ((words[pairs[0]] ^ words[pairs[1]]) & mask).any(axis=1)]
         return tile.select(["symbol", "band", "bucket"]).take(np.unique(pairs))
 
-    signed = materialize(histories.mapInArrow(sign, "symbol string, signature binary, buckets array<bigint>"), "signed")
+    signed = work.table(histories.mapInArrow(sign, "symbol string, signature binary, buckets array<bigint>"), "signed")
     members = signed.selectExpr("symbol", "posexplode(buckets) AS (band, bucket)")
     schema = "symbol string, band int, bucket bigint"
-    met = compare_within_groups(members, ["band", "bucket"], signed.drop("buckets"), meet, schema, block_size)
-    return materialize(met.distinct(), "promising")
+    met = compare_within_groups(members, ["band", "bucket"], signed.drop("buckets"), meet, schema, block)
+    return work.table(met.distinct(), "promising")
 
 
 def _closest_in_tile(

@@ -86,9 +86,9 @@ def size_of(spark: SparkSession, path: str) -> int:
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
-    """``path`` with the scheme and working folder that Spark would assume, for readers other than Spark."""
+    """``path`` with the scheme and working folder that Spark would assume, as PyArrow spells it."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
+    return re.sub(r"^s3[an]:", "s3:", system.makeQualified(location).toUri().toASCIIString())
 
 
 class OwnFolder:

@@ -99,11 +99,16 @@ def test_similar_symbols(spark, large_dir):
 
 def test_similar_symbols_keep_their_recall_with_the_bands_of_a_large_market(spark, large_dir, monkeypatch):
     fetched, find = [], similarity.promising_buckets
-    monkeypatch.setattr(similarity, "promising_buckets", lambda *args: fetched.append(find(*args)) or fetched[0])
+
+    def recording(*args):
+        buckets = find(*args)
+        fetched.extend(buckets.collect())
+        return buckets
+
+    monkeypatch.setattr(similarity, "promising_buckets", recording)
     returns = log_returns(load(spark, large_dir, "daily_bars"), RETURN_LIMIT)
     assert_neighbours(rows_of(similarity.similar_symbols(returns, 2024, bits=8)), large_dir)
-    bands = fetched[0].select("band").distinct().count()
-    assert fetched[0].count() < len(brute_force.year_matrix(large_dir)) * bands / 4
+    assert len(fetched) < len(brute_force.year_matrix(large_dir)) * len({row.band for row in fetched}) / 4
 
 
 def test_a_crowd_of_copies_and_look_alikes(spark, folder):
