@@ -11,7 +11,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from barmill.llm.rows import byte_chunks
 from barmill.llm.tokens import ID_TYPE
