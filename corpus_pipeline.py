@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 return the columns that they were given. Every stage accepts nulls in any column, repeated rows and empty tables.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from barmill.llm import exact_copies, jaccard_join, language, packing, repeated_
 from barmill.llm.queries import END_ID, SEQUENCE_TOKENS, WORD_VOCABULARY
 from barmill.llm.tables import load
 from barmill.llm.tokens import tokenize
+from barmill.session import get_session
 from barmill.sources.scratch import Workspace, materialize
 
 
@@ -60,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             if former is not source:
                 work.release(former)
         return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    """Run the stages, and write a row per padded training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data-dir", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    args = parser.parse_args()
+    packing.assemble_sequences(run(get_session(), args.data_dir), SEQUENCE_TOKENS).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
