@@ -28,7 +28,7 @@ _LEAST_SEGMENT_ROWS = 50_000
 _MOST_SEGMENT_ROWS = 2_000_000
 _CUTS_PER_SEGMENT = 16
 _PROBES_PER_SEGMENT = 128
-# Bounds what is broadcast. Larger inputs get longer slices instead of more cuts.
+# Bounds what is broadcast. Once the large groups alone hold 31 billion rows, they get longer slices.
 _MOST_CUTS = 250_000
 
 
@@ -100,11 +100,13 @@ def slice_large_groups(
     fixed_rows = int(df.sparkSession.conf.get(SEGMENT_ROWS_SETTING, "0"))
     probe_rows = max(1, (fixed_rows or _LEAST_SEGMENT_ROWS) // _PROBES_PER_SEGMENT)
     estimates = one_in(probe_rows).groupBy(GROUP).agg(*exprs(estimate=f"count(1) * {probe_rows}"))
-    total, largest = estimates.selectExpr("coalesce(sum(estimate), 0)", "coalesce(max(estimate), 0)").first()
+    may_be_cut = f"IF(estimate > {(fixed_rows or _LEAST_SEGMENT_ROWS) // 4}, estimate, 0)"
+    figures = ("sum(estimate)", "max(estimate)", f"sum({may_be_cut})")
+    total, largest, in_large_groups = estimates.selectExpr(*(f"coalesce({one}, 0)" for one in figures)).first()
 
     fair_share = total // (4 * df.sparkSession.sparkContext.defaultParallelism)
     segment_rows = fixed_rows or min(max(fair_share, _LEAST_SEGMENT_ROWS), _MOST_SEGMENT_ROWS)
-    segment_rows = max(segment_rows, least_rows, total * _CUTS_PER_SEGMENT // _MOST_CUTS)
+    segment_rows = max(segment_rows, least_rows, in_large_groups * _CUTS_PER_SEGMENT // _MOST_CUTS)
     if largest <= segment_rows:
         return None
 
