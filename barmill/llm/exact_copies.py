@@ -53,7 +53,7 @@ def find_copies(docs: DataFrame, chunk_bytes: int = 1 << 18, primes: Sequence[in
         prints = work.table(fingerprints(texts, chunk_bytes, primes), "fingerprints")
         grouped = _with_groups(work, prints, ["fingerprint"])
         differences = _differences(work, texts, grouped, chunk_bytes)
-        if differences:
+        if differences is not None:
             refined = prints.join(differences, "key", "left").withColumn("variant", F.coalesce("variant", F.array()))
             grouped = _with_groups(work, refined, ["fingerprint", "variant"])
         verdicts = grouped.selectExpr(

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from barmill.llm import bpe, queries
-from barmill.llm.tokens import ID_TYPE, WordMemo, read_vocabulary
+from barmill.llm.tokens import ID_TYPE, WordMemo, read_vocabulary, tokenize
+from barmill.session import session_settings
 from tests.llm.corpora import bag, data_folder, document_table, documents, given_documents, odd_documents, prose
 
 SCRAPS = [*" \n\t.,'1aé=\xa0 　\x1c\x85😀՘", "  ", "'s", "the", "aaaa", "<|endoftext|>", "<|endoftext"]
@@ -46,6 +48,16 @@ def test_any_ids_decode_as_in_the_library(codec, library, ids):
     assert codec.decode(pa.array([packed(ids)])).to_pylist() == [library.decode(ids, skip_special_tokens=False)]
 
 
+@pytest.mark.parametrize("name", [queries.WORD_VOCABULARY, queries.BYTE_VOCABULARY])
+def test_a_library_tokenizer_gives_the_same_ids_word_by_word(spark, name):
+    draw, tokenizer = random.Random(0), Tokenizer.from_str(read_vocabulary(name))
+    scraps = [*SCRAPS, *"İΣßǅʼ\u0301\u0958漢", " word", "\nWord", "<|ENDOFTEXT|>"]
+    rows = [(number, "".join(draw.choices(scraps, k=number % 12))) for number in range(3000)]
+    expected = [(number, packed(tokenizer.encode(text, add_special_tokens=False).ids)) for number, text in rows]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        assert bag(tokenize(documents(spark, rows).coalesce(1), name)) == bag(expected)
+
+
 def test_very_long_words_are_encoded_whole(codec, library):
     words = ["a" * 100_001, "=" * 5000, " " * 50_000, prose(20_000, 0).replace(" ", ""), "0123456789" * 5000]
     assert codec.encode(pa.array(words)).to_pylist() == [packed(library.encode(word).ids) for word in words]
