@@ -20,10 +20,13 @@ from barmill.sources.scratch import Workspace
 
 ship_with_tasks(__name__)
 
+RANKED_SHINGLES_SETTING = "spark.barmill.llm.rankedShingles"
+"""Session setting: how many of the commonest shingles get a level. Each takes 16 bytes on every Python worker."""
+
 HASH_BITS = 58
 BATCH_BYTES = 1 << 20
 _COUNTED_BYTES = 4 << 20
-_LEVEL_CELLS = 1 << 22
+_CELLS_PER_SHINGLE = 16
 _RANKED_SHINGLES = 1 << 18
 _SHORT_WORD = 32
 _BYTE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
@@ -74,7 +77,7 @@ def shingle_sets(texts: pa.Array, words: int, levels: np.ndarray | None = None)
     sizes = np.maximum(counts - words + 1, counts > 0)
     codes = (codes[ranges(starts[:-1], sizes)] >> np.uint64(64 - HASH_BITS)).view(np.int64)
     if levels is not None:
-        codes |= levels[codes & (_LEVEL_CELLS - 1)].astype(np.int64) << HASH_BITS
+        codes |= levels[codes & (len(levels) - 1)].astype(np.int64) << HASH_BITS
 
     offsets = offsets_of(sizes)
     for start, end in zip(offsets.tolist(), offsets[1:].tolist()):
@@ -87,7 +90,7 @@ def shingle_sets(texts: pa.Array, words: int, levels: np.ndarray | None = None)
 
 
 def frequency_levels(docs: DataFrame, words: int) -> np.ndarray:
-    """A table of fixed size that gives the commonest shingles of all documents a level: the log of their count.
+    """A table of bounded size that gives the commonest shingles of all documents a level: the log of their count.
 
     A shingle is counted wherever it recurs within a few megabytes of text, so the mass of unique ones is never
     shuffled. The table only sets the order of shingles, and a join is exact under any order.
@@ -101,17 +104,19 @@ def frequency_levels(docs: DataFrame, words: int) -> np.ndarray:
             bounds = run_bounds(again)
             yield pa.record_batch({"code": again[bounds[:-1]], "documents": np.diff(bounds) + 1})
 
+    capacity = int(docs.sparkSession.conf.get(RANKED_SHINGLES_SETTING, str(_RANKED_SHINGLES)))
     counts = docs.select("text").mapInArrow(count_recurring, "code long, documents long")
-    level = F.expr(f"CAST(least(log2(sum(documents)), {(1 << 63 - HASH_BITS) - 1}) AS TINYINT) AS level")
+    highest = 2 ** (63 - HASH_BITS) - 1
+    summed = counts.groupBy("code").agg(F.expr(f"CAST(least(log2(sum(documents)), {highest}) AS TINYINT) AS level"))
     with Workspace() as work:
-        ranked = work.table(counts.groupBy("code").agg(level), "frequencies")
+        ranked = work.table(summed, "frequencies")
         lowest, total = 0, 0
         for level, shingles in sorted(ranked.groupBy("level").count().collect(), reverse=True):
             total += shingles
-            if total > _RANKED_SHINGLES:
+            if total > capacity:
                 lowest = level + 1
                 break
         common = ranked.where(F.col("level") >= lowest).toArrow()
-    levels = np.zeros(_LEVEL_CELLS, np.int8)
-    np.maximum.at(levels, common["code"].to_numpy() & (_LEVEL_CELLS - 1), common["level"].to_numpy())
+    levels = np.zeros(_CELLS_PER_SHINGLE << (capacity - 1).bit_length(), np.int8)
+    np.maximum.at(levels, common["code"].to_numpy() & (len(levels) - 1), common["level"].to_numpy())
     return levels

@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 
 from barmill.llm import jaccard_join, queries
 from barmill.llm.jaccard_join import drop_near_copies, find_near_copies, similar_pairs
-from barmill.llm.shingles import shingle_sets
+from barmill.llm.shingles import RANKED_SHINGLES_SETTING, shingle_sets
+from barmill.session import session_settings
 from tests.llm.corpora import (
     bag,
     data_folder,
@@ -68,7 +69,9 @@ def test_the_query_equals_brute_force(spark, folder, medium_dir, empty):
 def test_one_unchanged_row_of_each_group_stays_when_groups_are_salted(spark, as_if_huge):
     rows = around_the_threshold()
     expected = [row for row, (doc_id, _, least) in zip(rows, brute_force(rows, 5, 80)[0]) if doc_id == least]
-    assert bag(drop_near_copies(documents(spark, rows + rows[:9]))) == bag(documents(spark, expected))
+    # With no shingle ranked as common, the order is as bad as it can be.
+    with session_settings(spark, {RANKED_SHINGLES_SETTING: "0"}):
+        assert bag(drop_near_copies(documents(spark, rows + rows[:9]))) == bag(documents(spark, expected))
 
 
 def test_every_link_between_different_sets_can_be_listed(spark):
