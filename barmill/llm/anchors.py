@@ -81,7 +81,7 @@ def route(work: Workspace, texts: DataFrame, window: int, anchor_bytes: int, hom
     """Store the stretches of ``texts`` that may repeat, as ``key``, ``offset``, ``home`` and ``data``.
 
     Every occurrence of a repeated window lies in exactly one stretch, and those stretches have the same home. A
-    collision of hashes only moves text that need not have moved.
+    collision of hashes, or an anchor that two pieces of a text both see, only moves text that need not have moved.
 
     Args:
         work: Holds the result.

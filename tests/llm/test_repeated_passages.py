@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barmill.llm import queries
-from barmill.llm.anchors import route
+from barmill.llm.anchors import PIECE_WINDOWS, route
 from barmill.llm.repeated_passages import cut_repeats, remove_repeats
 from barmill.llm.run_index import RunIndex, long_matches, suffix_array
 from barmill.sources.scratch import Workspace
@@ -91,9 +91,10 @@ def test_only_text_that_may_repeat_is_moved(spark):
     rows = [(n, prose(2000, n) + (passage if n < 3 else "")) for n in range(1, 20)]
     texts = documents(spark, rows).selectExpr("doc_id AS key", "text AS data")
     with Workspace() as work:
-        moved = route(work, texts, window=200, anchor_bytes=100, home_windows=8192).collect()
-    assert {row.key for row in moved} == {1, 2}
-    assert sum(len(row.data) for row in moved) < 3 * len(passage.encode())
+        moved = route(work, texts, window=200, anchor_bytes=100, home_windows=PIECE_WINDOWS).collect()
+    # An anchor at the border of two pieces is seen by both, so a few windows there move needlessly.
+    assert all(abs(row.offset - PIECE_WINDOWS) <= 101 and len(row.data) <= 300 for row in moved if row.key > 2)
+    assert sum(len(row.data) for row in moved if row.key <= 2) < 3 * len(passage.encode())
 
 
 def test_removal_leaves_whole_characters_and_the_other_columns(spark):
