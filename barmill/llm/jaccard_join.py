@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barmill.functions.sql import exprs
+from barmill.functions.sql import exprs, with_exprs
 from barmill.llm.batches import offsets_of, ranges, run_bounds, small_batches
 from barmill.llm.components import least_keys
 from barmill.llm.rows import join_groups, keep_chosen, row_key
@@ -33,6 +33,9 @@ ship_with_tasks(__name__)
 
 # Prefixes are lengthened so that similar sets share this many shingles within them, which chance hardly does.
 _WITNESSES = 4
+# That slack would let a large group of near misses meet pair by pair. So it is not given to two sets that each have
+# a prefix shingle in common with more than this many others.
+_CROWD = 32
 _SALT_MEMBERS = 256
 
 
@@ -98,7 +101,7 @@ class _Join:
     Attributes:
         documents: Per ``key``, its ``repeats`` and the ``size`` and ``digest`` of its set.
         sets: Per distinct set, a number (``node``), its least ``key``, its ``members`` and its ``prefix``.
-        shared: The ``position`` of each prefix ``shingle`` in each ``node``, where another prefix has it too.
+        shared: The ``position`` of each prefix ``shingle`` in each ``node``, where it has further ``members``.
     """
 
     def __init__(self, work: Workspace, docs: DataFrame, words: int, threshold: float, fragments: int) -> None:
@@ -116,30 +119,34 @@ class _Join:
         self.sets = work.table(sets.withColumn("node", F.monotonically_increasing_id()), "sets")
         postings = self.sets.select("node", "size", F.posexplode("prefix").alias("position", "shingle"))
         lists = work.table(postings.groupBy("shingle").agg(F.count("*").alias("members")).where("members > 1"), "lists")
-        self.shared = work.table(join_groups(postings, lists, ["shingle"], spread_by="node").drop("members"), "shared")
+        self.shared = work.table(join_groups(postings, lists, ["shingle"], spread_by="node"), "shared")
 
     def pairs_with_hubs(self) -> DataFrame:
         """Pair each set with the hub of each of its shingles: the set that has the fewest rarer ones before it."""
         hub = F.min(F.struct("position", "node", "size")).alias("y")
         hubs = self._work.table(self.shared.groupBy("shingle").agg(hub, F.count("*").alias("members")), "hubs")
-        met = join_groups(self.shared, hubs, ["shingle"], spread_by="node").where("node != y.node")
-        return self._candidates(met.select(F.struct("position", "node", "size").alias("x"), "y"))
+        met = join_groups(self.shared.drop("members"), hubs, ["shingle"], spread_by="node").where("node != y.node")
+        return self._candidates(met.selectExpr("struct(position, node, size) AS x", "y", f"{_WITNESSES} AS wanted"))
 
     def pairs_across(self, components: DataFrame) -> DataFrame:
         """All pairs that can reach the threshold and do not yet lie in one of ``components``."""
-        placed = self.shared.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        crowded = f"bool_or(members > {_CROWD}) OVER (PARTITION BY node)"
+        placed = self.shared.join(components, "node", "left")
+        placed = with_exprs(placed, {"component": "coalesce(component, node)", "crowded": crowded})
+        most = f"size - position + IF(members > {_CROWD}, 0, {_WITNESSES - 1})"
         # Only so early a shingle can pair a set with one that is at least as large.
-        early = self._reaches(f"size - position + {_WITNESSES - 1}", "2 * size")
-        lists = placed.groupBy("shingle").agg(
+        early = self._reaches(most, "2 * size")
+        lists = placed.groupBy("shingle", "members").agg(
             F.expr("min(struct(position, component)).component AS main"),
-            F.expr(f"min(component) != max(component) AND bool_or({early}) AS undecided"),
-            F.count("*").alias("members"),
+            F.expr(f"min(IF({early}, size, NULL)) AS least_size"),
+            F.expr("min(component) != max(component) AS undecided"),
         )
-        lists = self._work.table(lists.where("undecided").drop("undecided"), "undecided")
-        entries = self._work.table(join_groups(placed, lists, ["shingle"], spread_by="node"), "entries")
+        lists = self._work.table(lists.where("undecided AND least_size IS NOT NULL").drop("undecided"), "undecided")
+        entries = join_groups(placed.drop("members"), lists, ["shingle"], spread_by="node")
+        entries = self._work.table(entries.where(self._reaches(most, "size + least_size")), "entries")
 
         # Members of the main component never meet each other, and a long list is split by salt.
-        entry, salts = "struct(node, size, position, component)", f"ceil(members / {_SALT_MEMBERS})"
+        entry, salts = "struct(node, size, position, component, crowded)", f"ceil(members / {_SALT_MEMBERS})"
         smaller = entries.where(early).selectExpr(
             "shingle", "component = main AS from_main", f"explode(sequence(0, {salts} - 1)) AS salt", f"{entry} AS x"
         )
@@ -150,7 +157,8 @@ class _Join:
             f"{entry} AS y",
         )
         met = smaller.join(larger, ["shingle", "from_main", "salt"]).where("x.component != y.component")
-        return self._candidates(met.where("x.size < y.size OR x.size = y.size AND x.node < y.node"))
+        met = met.where("x.size < y.size OR x.size = y.size AND x.node < y.node")
+        return self._candidates(met.selectExpr("x", "y", f"IF(x.crowded AND y.crowded, 1, {_WITNESSES}) AS wanted"))
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         """Those of the stored pairs ``(a, b)`` whose overlaps, summed over all fragments, reach the threshold."""
@@ -176,12 +184,12 @@ class _Join:
         return f"({overlap}) * {wanted + whole}L >= ({sizes}) * {wanted}L"
 
     def _candidates(self, met: DataFrame) -> DataFrame:
-        """From a row per shingle that the prefixes of ``x`` and ``y`` share, the pairs that have enough early ones."""
-        most = f"least(x.size, y.size, least(x.size - x.position, y.size - y.position) + {_WITNESSES - 1})"
+        """From a row per shingle that the prefixes of ``x`` and ``y`` share, the pairs with ``wanted`` early ones."""
+        most = "least(x.size, y.size, least(x.size - x.position, y.size - y.position) + wanted - 1)"
         early = met.where(self._reaches(most, "x.size + y.size"))
         pair = exprs(a="least(x.node, y.node)", b="greatest(x.node, y.node)", sizes="x.size + y.size")
-        counted = early.groupBy(*pair).count()
-        return counted.where(f"count >= {_WITNESSES} OR {self._reaches('count', 'sizes')}").drop("count")
+        counted = early.groupBy(*pair, "wanted").count()
+        return counted.where(f"count >= wanted OR {self._reaches('count', 'sizes')}").drop("count", "wanted")
 
     def _profiles(self) -> DataFrame:
         words, levels, (wanted, whole) = self._words, self._levels, self._threshold.as_integer_ratio()
