@@ -2,7 +2,8 @@
 
 The vectors that pass a filter form a bucket. A large bucket is hashed into blocks, and each pair of blocks is a
 tile that one task compares by a matrix product. A tile returns a row per vector and never per pair: how many links
-it found, and a vector of the same group. A pair counts only in the first bucket that it shares.
+it found, and a vector of the same group. A pair counts only in the first bucket that it shares. The members of a
+clique of near copies are linked without being compared, so they need no tiles among themselves.
 """
 
 from collections.abc import Iterator
@@ -13,8 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barmill.functions.sql import exprs
 from barmill.llm.batches import group_bounds, offsets_of, whole_groups
 from barmill.llm.cap_filters import ProductCodes
+from barmill.llm.cliques import find_cliques
 from barmill.llm.components import least_keys
 from barmill.llm.rows import join_groups, row_key
 from barmill.operators.graph import connected_components
@@ -25,6 +28,7 @@ ship_with_tasks(__name__)
 
 CODES = 16
 _DECODED_AT_ONCE = 1024
+_CROWD = 32
 _TILE = ("bucket", "left", "right", "label", "dimensions")
 _USABLE = (
     "label IS NOT NULL AND embedding IS NOT NULL AND exists(embedding, x -> x != 0)"
@@ -56,12 +60,17 @@ def find_similar(vectors: DataFrame, threshold: float = 0.93, codes: int = CODES
     with Workspace() as work:
         distinct = rows.where(_USABLE).groupBy(*same).agg(F.min("key").alias("key"), F.count("*").alias("members"))
         nodes = work.table(_with_buckets(distinct, threshold, codes), "vectors")
-        found = work.table(_compare(_tiles(work, nodes, block_size), threshold), "links")
-        components = connected_components(found.selectExpr("node AS a", "neighbour AS b"))
-        counted = nodes.drop("buckets").join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        entries = _shared_entries(work, nodes)
+        cliques = find_cliques(work, _crowds(entries, nodes), threshold)
+        tiles = _tiles(work, entries, cliques, block_size).join(nodes.drop("key"), "node")
+        found = work.table(_compare(tiles, threshold), "links")
+        edges = found.select("node", "neighbour").union(cliques.select("node", "clique"))
+        components = connected_components(edges.toDF("a", "b"))
+        links = found.groupBy("node").agg(F.sum("links").alias("links"))
+        counted = nodes.drop("buckets").join(links, "node", "left").join(cliques, "node", "left")
         keepers = least_keys(work, counted, components).drop("key")
         linked = join_groups(rows.where(_USABLE), keepers, same, spread_by="key")
-        linked = linked.selectExpr("key.id", "coalesce(links, 0) + members - 1", "keeper.id")
+        linked = linked.selectExpr("key.id", "coalesce(links, 0) + coalesce(clique_rows, members) - 1", "keeper.id")
         result = linked.union(rows.where(f"NOT ({_USABLE})").selectExpr("key.id", "0L", "key.id"))
         result = result.toDF("vec_id", "n_links", "component_id").selectExpr("*", "vec_id <=> component_id AS kept")
         return materialize(result, "similar-vectors")
@@ -96,27 +105,45 @@ def _with_buckets(vectors: DataFrame, threshold: float, codes: int) -> DataFrame
     return sized.selectExpr("monotonically_increasing_id() AS node", *vectors.columns, "dimensions", buckets)
 
 
-def _tiles(work: Workspace, nodes: DataFrame, block_size: int) -> DataFrame:
-    """A row for each vector in each of its tiles. Most buckets hold one vector, which is then never moved."""
+def _shared_entries(work: Workspace, nodes: DataFrame) -> DataFrame:
+    """Each ``node`` in each ``bucket`` that has further ``members``. Most have none, and move no vector."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = work.table(entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"), "buckets")
-    blocks = f"ceil(members / {block_size})"
-    placed = join_groups(entries, shared, ["bucket"], spread_by="node").selectExpr(
-        "node", "bucket", f"pmod(xxhash64(node), {blocks}) AS block", f"explode(sequence(0, {blocks} - 1)) AS other"
+    return work.table(join_groups(entries, shared, ["bucket"], spread_by="node"), "entries")
+
+
+def _crowds(entries: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The vectors in large buckets, each with the largest of its own. Near copies mostly agree on that one."""
+    large = entries.where(F.col("members") > _CROWD)
+    chosen = large.groupBy("node").agg(*exprs(bucket="max(struct(members, bucket)).bucket")).join(nodes, "node")
+    return chosen.selectExpr("node", "embedding", "members AS rows", "struct(bucket, label, dimensions) AS crowd")
+
+
+def _tiles(work: Workspace, entries: DataFrame, cliques: DataFrame, block_size: int) -> DataFrame:
+    """A row for each vector in each of its tiles. The blocks of a bucket's main clique face only the other blocks."""
+    placed = entries.join(cliques, "node", "left").select("node", "bucket", "clique")
+    main = "max(IF(clique IS NULL, NULL, struct(count, clique)))"
+    facts = exprs(main=f"{main}.clique", in_main=f"coalesce({main}.count, 0)", members="sum(count)")
+    buckets = placed.groupBy("bucket", "clique").count().groupBy("bucket").agg(*facts).where("in_main < members")
+    outer, inner = f"ceil((members - in_main) / {block_size})", f"ceil(in_main / {block_size})"
+    blocks = join_groups(placed, work.table(buckets, "mixed"), ["bucket"], spread_by="node").selectExpr(
+        "node",
+        "bucket",
+        "coalesce(clique, node) AS clique",
+        f"IF(clique = main, {outer} + pmod(xxhash64(node), {inner}), pmod(xxhash64(node), {outer})) AS block",
+        f"explode(sequence(0, {outer} + IF(clique = main, 0, {inner}) - 1)) AS other",
     )
-    tiles = placed.selectExpr("* EXCEPT (other)", "least(block, other) AS left", "greatest(block, other) AS right")
-    return tiles.join(nodes.drop("key"), "node")
+    return blocks.selectExpr("* EXCEPT (other)", "least(block, other) AS left", "greatest(block, other) AS right")
 
 
 def _compare(tiles: DataFrame, threshold: float) -> DataFrame:
     def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, _TILE):
             values, offsets = _unit_vectors(batch["embedding"])
-            bounds = group_bounds(batch, _TILE).tolist()
+            bounds, cliques = group_bounds(batch, _TILE).tolist(), batch["clique"].to_numpy()
             for start, end in zip(bounds, bounds[1:]):
                 units = values[offsets[start] : offsets[end]].reshape(end - start, -1)
-                close = units @ units.T >= threshold
-                np.fill_diagonal(close, False)
+                close = (units @ units.T >= threshold) & (cliques[start:end, None] != cliques[start:end])
                 if close.any():
                     yield _summarise(batch[start:end], close & close.T)
 

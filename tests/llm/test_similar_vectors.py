@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from barmill.llm import queries
+from barmill.llm import queries, similar_vectors
 from barmill.llm.cap_filters import ProductCodes
 from barmill.llm.similar_vectors import CODES, find_similar
 from tests.llm.corpora import CLASHING, bag, data_folder, least_reachable
@@ -86,3 +86,20 @@ def test_a_large_cluster_is_compared_in_tiles_and_each_link_counts_once(spark, a
     cluster = turned(np.repeat(units(1, 16, 0), 40, axis=0), 0.97, 1)
     table = vector_table([(number, list(cluster[number % 40]), 0) for number in range(50)])
     assert bag(find_similar(spark.createDataFrame(table), block_size=15)) == bag(brute_force(table))
+
+
+def test_a_crowd_of_near_copies_is_linked_without_comparing_its_members(spark, monkeypatch):
+    centre = units(1, 64, 0)
+    crowd, fringe = turned(np.repeat(centre, 1500, axis=0), 0.995, 1), turned(np.repeat(centre, 2, axis=0), 0.975, 2)
+    rows = [(number, list(vector), 0) for number, vector in enumerate([*fringe, *crowd, *crowd[:9], *units(50, 64, 3)])]
+    moved, compare = [], similar_vectors._compare
+
+    def counting(tiles, threshold):
+        moved.append(tiles.count())
+        return compare(tiles, threshold)
+
+    monkeypatch.setattr(similar_vectors, "_compare", counting)
+    table = vector_table(rows)
+    assert bag(find_similar(spark.createDataFrame(table), block_size=50)) == bag(brute_force(table))
+    # Comparing all 30 blocks with each other would move every vector about 2,000 times.
+    assert moved[0] < 100 * len(rows)
