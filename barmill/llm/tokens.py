@@ -5,6 +5,8 @@ A document's ``ids`` are one binary of little-endian unsigned 32-bit integers, a
 
 import os
 from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
@@ -95,19 +97,39 @@ class WordMemo:
         return self._ids.take(slots)
 
 
+class _LibraryTokenizer:
+    """A tokenizer of the ``tokenizers`` library, without padding, truncation or added tokens."""
+
+    def __init__(self, vocabulary: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(vocabulary)
+        self._tokenizer.no_padding()
+        self._tokenizer.no_truncation()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        tokens = self._tokenizer.get_vocab().items() if suffix else ()
+        self._word_ends = frozenset(token for name, token in tokens if name.endswith(suffix))
+        self.specials = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """The ids of each text."""
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        """Like ``encode``. Where tokens mark the ends of words, those of letters go as one text, which is faster."""
+        is_plain = [word.lstrip(" \n").isalpha() for word in words] if self._word_ends else []
+        (ids,) = self.encode([" ".join(compress(words, is_plain))])
+        ends = [end for end, token in enumerate(ids, 1) if token in self._word_ends]
+        if not ends or len(ends) != sum(is_plain):
+            return self.encode(words)
+        plain = (ids[start:end] for start, end in zip([0, *ends], ends))
+        others = iter(self.encode([word for word, taken in zip(words, is_plain) if not taken]))
+        return [next(plain if taken else others) for taken in is_plain]
+
+
 def _library_encoder(vocabulary: str) -> Callable[[pa.Array], pa.Array]:
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    memo, probe = WordMemo(encode), pa.array([_PROBE])
-    specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    by_word = memo(probe) == _encode_each(encode, probe) and all(map(is_one_word, specials))
-    return memo if by_word else lambda texts: _encode_each(encode, texts)
+    library, probe = _LibraryTokenizer(vocabulary), pa.array([_PROBE])
+    by_word, whole = WordMemo(library.encode_words), partial(_encode_each, library.encode)
+    return by_word if by_word(probe) == whole(probe) and all(map(is_one_word, library.specials)) else whole
 
 
 def tokenize(docs: DataFrame, vocabulary_path: str) -> DataFrame:
