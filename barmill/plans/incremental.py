@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import re
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -75,5 +76,8 @@ def merge_delivery(deliveries: DataFrame, table: VersionedTable, run_date: dt.da
 
     A bar takes the values of its latest delivery. Runs may be merged in any order and more than once.
     """
+    if any(not re.fullmatch(r"-?\d+-\d\d", name) for name in table.current().folders):
+        raise ValueError(f"{table.root} is not partitioned by month; merge its deliveries into a new table")
     delivery = as_current_bars(deliveries.where(F.col("run_date") == run_date))
-    table.merge(delivery, Merge(F.trunc("date", "month"), fold_current_bars))
+    month = F.format_string("%d-%02d", F.year("date"), F.month("date"))
+    table.merge(delivery, Merge(month, fold_current_bars))

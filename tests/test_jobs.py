@@ -258,6 +258,17 @@ def test_deliveries_can_be_merged_in_any_order(spark, odd_dir, folder):
     assert_same_rows(backward.read().toArrow(), forward.read().toArrow(), tolerance=0)
 
 
+def test_a_delivery_rewrites_only_its_months_and_refuses_other_partitions(spark, folder):
+    rows, table = bars("AAA", walk(60)), VersionedTable(spark, folder)
+    source = frame(spark, "vendor_bars", delivered(rows, str(EARLIER_RUN)) + delivered(rows[-7:], str(RUN)))
+    merge_delivery(source, table, EARLIER_RUN)
+    before = table.current().folders
+    merge_delivery(source, table, RUN)
+    assert [month for month, _ in table.current().folders.items() - before.items()] == ["2024-03"]
+    with pytest.raises(ValueError, match="not partitioned by month"):
+        merge_delivery(source, table.replace(table.read()), RUN)
+
+
 def test_export_files_are_in_order_by_name(spark, small_dir, folder, tiny_segments):
     source = load(spark, small_dir, "daily_bars")
     serving.export_chronologically(source.limit(5), folder)
