@@ -41,6 +41,7 @@ _LETTER = r"\p{L}"
 _CELL_BITS = 17
 _LONGEST_GRAM = 4
 _STEP_BYTES = 1 << 17
+_MARGIN_TOLERANCE = 0.1
 # ASCII letters in lower case, the rest of ASCII as a gap, and all other bytes as they are.
 _FOLDED = np.array([byte if byte > 127 else (byte | 32) * chr(byte).isalpha() for byte in range(256)], np.uint32)
 
@@ -194,20 +195,31 @@ def _examples(snippets: pa.Array) -> tuple[list[Example], np.ndarray]:
 
 
 def _fit_machine(examples: Sequence[Example], signs: Sequence[int], cost: float = 1.0) -> np.ndarray:
-    """The weights of a linear machine with hinge loss, by dual coordinate descent (Hsieh et al., 2008)."""
+    """The weights of a linear machine with hinge loss, by dual coordinate descent (Hsieh et al., 2008).
+
+    Between two passes over all examples, only those that still move are visited, until they have settled.
+    """
     weights, duals = np.zeros(1 << _CELL_BITS), [0.0] * len(examples)
     norms = [float(values @ values) for _, values in examples]
-    shuffler, worst = np.random.default_rng(0), np.inf
-    while worst > 0.1:
-        worst = 0.0
-        for row in shuffler.permutation(len(examples)).tolist():
+    shuffler = np.random.default_rng(0)
+
+    def improve(rows: Sequence[int]) -> list[int]:
+        """Returns the examples that moved; none if all margins were nearly right."""
+        moved, worst = [], 0.0
+        for row in shuffler.permutation(rows).tolist():
             cells, values = examples[row]
-            shortfall = 1 - signs[row] * float(weights.take(cells) @ values)
-            step = min(max(shortfall / norms[row], -duals[row]), cost - duals[row])
-            if step:
+            current = weights.take(cells)
+            shortfall = 1 - signs[row] * float(current @ values)
+            if step := min(max(shortfall / norms[row], -duals[row]), cost - duals[row]):
                 duals[row] += step
-                weights[cells] += step * signs[row] * values
+                weights.put(cells, current + step * signs[row] * values)
+                moved.append(row)
                 worst = max(worst, abs(step) * norms[row])
+        return moved if worst > _MARGIN_TOLERANCE else []
+
+    while moving := improve(range(len(examples))):
+        while moving:
+            moving = improve(moving)
     return weights
 
 
