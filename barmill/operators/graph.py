@@ -1,26 +1,27 @@
 """Chains and clusters of any length, in a logarithmic number of passes.
 
 Each pass is written to shared scratch space, so plans stay short and a lost executor costs one pass at most.
+A large cluster comes to point at a single node, so every join is salted where that node is hot.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
-from barmill.functions.sql import exprs
-from barmill.sources.scratch import Workspace
+from barmill.functions.sql import exprs, with_exprs
+from barmill.operators.lookups import look_up
+from barmill.sources.scratch import Workspace, materialize
 
 
-def follow_chains(links: DataFrame) -> DataFrame:
+def follow_chains(links: DataFrame, most_links: int | None = None) -> DataFrame:
     """Follow ``node -> target`` links, one per node at most, to a node that has none.
 
     Returns ``node``, that final ``target`` and the number of ``hops``. Nodes that run into a loop are left out.
+    ``most_links`` spares counting the links, where a bound is known.
     """
     paths = links.selectExpr("node", "target", "1L AS hops", "false AS ended")
-    reach = 1
+    reach, still_open = 1, links.count() if most_links is None else most_links
     with Workspace() as work:
         while True:
-            former, paths = paths, work.table(_doubled(paths), "chains")
+            former, paths = paths, work.table(_doubled(paths, still_open), "chains")
             if reach > 1:
                 work.release(former)
             reach *= 2
@@ -30,10 +31,10 @@ def follow_chains(links: DataFrame) -> DataFrame:
                 return work.keep(paths).where("ended").drop("ended")
 
 
-def _doubled(paths: DataFrame) -> DataFrame:
+def _doubled(paths: DataFrame, still_open: int) -> DataFrame:
     """Every open path takes over the path of its target, which doubles its length."""
     onward = paths.selectExpr("node AS target", "struct(target, hops, ended) AS onward")
-    extended = paths.where("NOT ended").join(onward, "target", "left")
+    extended = look_up(paths.where("NOT ended"), onward, "target", still_open)
     extended = extended.selectExpr(
         "node",
         "coalesce(onward.target, target) AS target",
@@ -49,21 +50,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every node hooks onto its least smaller neighbour and the resulting trees are contracted, until no edge is
     left. The number of trees at least halves in every two passes. A component's least node has no row.
     """
-    contractions = []
-    nothing = edges.sparkSession.read.schema(edges.selectExpr("a AS node", "b AS component").schema).parquet().limit(0)
+    found, found_rows = None, 0
     with Workspace() as work:
         while True:
             proper = edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
             edges = work.table(proper.distinct(), "edges")
-            if edges.isEmpty():
+            if not (count := edges.count()):
                 break
             hooks = edges.groupBy(*exprs(node="a")).agg(*exprs(target="min(b)"))
-            roots = follow_chains(hooks).selectExpr("node", "target AS component")
-            contractions.append(roots)
-            edges = _relabel(_relabel(edges, "a", roots), "b", roots)
-    return reduce(lambda found, roots: _relabel(found, "component", roots).unionByName(roots), contractions, nothing)
+            roots = follow_chains(hooks, count).selectExpr("node", "target AS component")
+            edges = _relabel(edges, ["a", "b"], roots, count)
+            if found is not None:
+                roots = materialize(_relabel(found, ["component"], roots, found_rows).union(roots), "components")
+            found, found_rows = roots, found_rows + count
+    if found is None:
+        return edges.sparkSession.read.schema(edges.schema).parquet().limit(0).toDF("node", "component")
+    return found
 
 
-def _relabel(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    joined = df.join(roots.selectExpr(f"node AS {column}", "component AS _root"), column, "left")
-    return joined.selectExpr(*(f"coalesce(_root, {name}) AS {name}" if name == column else name for name in df.columns))
+def _relabel(rows: DataFrame, columns: list[str], roots: DataFrame, most_rows: int) -> DataFrame:
+    """Replace the nodes in some columns by their roots, where they have one."""
+    joined = rows
+    for name in columns:
+        joined = look_up(joined, roots.toDF(name, f"_root_{name}"), name, most_rows)
+    return with_exprs(joined, {name: f"coalesce(_root_{name}, {name})" for name in columns}).select(*rows.columns)

@@ -1,4 +1,4 @@
-"""Joining a narrow table to a wide one without shuffling the wide one, where its size allows that."""
+"""Lookup joins: by broadcast where the size of the table allows that, and salted where a key is hot."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS_SETTING = "spark.barmill.broadcastRows"
 """Session setting: the most rows that a lookup table may have to be broadcast."""
 
+KEY_ROWS_SETTING = "spark.barmill.keyRows"
+"""Session setting: the most rows of one key that ``look_up`` sends to one task."""
+
 _BROADCAST_ROWS = 500_000
+_KEY_ROWS = 500_000
 
 
 def lookup_side(table: DataFrame, rows: int | None = None) -> DataFrame:
@@ -16,3 +20,18 @@ def lookup_side(table: DataFrame, rows: int | None = None) -> DataFrame:
     """
     limit = int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
     return F.broadcast(table) if (table.count() if rows is None else rows) <= limit else table
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, most_rows: int) -> DataFrame:
+    """Left-join distinct ``rows``, of which there are at most ``most_rows``, to their one row of ``table``.
+
+    The rows of a hot key are salted by their hash, and its row of ``table`` is repeated once for each salt.
+    """
+    limit = int(rows.sparkSession.conf.get(KEY_ROWS_SETTING, str(_KEY_ROWS)))
+    if most_rows <= limit:
+        return rows.join(table, key, "left")
+    hot = rows.groupBy(key).agg(F.ceil(F.count("*") / limit).alias("_salts")).where("_salts > 1")
+    hot, salts = lookup_side(hot, most_rows // limit), F.coalesce("_salts", F.lit(1))
+    salted = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64("*"), salts))
+    repeated = table.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("_salts").join(repeated.drop("_salts"), [key, "_salt"], "left").drop("_salt")

@@ -9,6 +9,7 @@ from barmill import INTRADAY, Series, add_indicators, indicators
 from barmill.operators import queries
 from barmill.operators.as_of import join_previous_day
 from barmill.operators.graph import connected_components, follow_chains
+from barmill.operators.lookups import KEY_ROWS_SETTING, look_up
 from barmill.operators.ranks import exact_median, number_in_order, with_standing
 from barmill.operators.slices import slice_large_groups
 from barmill.plans.features import features_of_raw_bars
@@ -125,3 +126,26 @@ def test_components_of_paths_in_random_order(spark):
     edges = [(int(a), int(b)) for path in paths for a, b in zip(path, path[1:])]
     expected = sorted((node, path.min()) for path in paths for node in path if node != path.min())
     assert rows_of(connected_components(frame(spark, "a int, b int", [*edges, (500, 500)]))) == expected
+
+
+@pytest.fixture
+def salting_alone(spark):
+    """Makes a key with a few dozen rows hot, and keeps Spark from broadcasting or splitting a join by itself."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, {**settings, KEY_ROWS_SETTING: "20"}):
+        yield
+
+
+def test_a_node_that_a_third_of_all_links_point_at_is_spread_over_the_tasks(spark, salting_alone):
+    links = spark.range(6000).selectExpr("id AS node", "IF(id % 3 = 0, 0, id) AS target")
+    onward = spark.range(3000).selectExpr("id AS target", "-id AS onward")
+    found = local(look_up(links, onward, "target", 6000).selectExpr("*", "spark_partition_id() AS task"), "node")
+    assert found.node.tolist() == list(range(6000))
+    assert_allclose(found.onward, -found.target.where(found.target < 3000))
+    assert found.query("target == 0").task.value_counts().max() < 500
+
+
+def test_components_around_hot_nodes(spark, salting_alone):
+    stars = [(leaf, leaf % 3) for leaf in range(3, 600)]
+    found = connected_components(frame(spark, "a int, b int", [*stars, (600, 1), (600, 2)]))
+    assert rows_of(found) == [(2, 1), *((leaf, min(centre, 1)) for leaf, centre in stars), (600, 1)]
