@@ -63,7 +63,10 @@ def find_copies(docs: DataFrame, chunk_bytes: int = 1 << 18, primes: Sequence[in
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """Exactly one row of each group of ``find_copies``, with all its columns and its text unchanged."""
+    """Exactly one row of each group of ``find_copies``, with all its columns and its text unchanged.
+
+    A tie between rows with one id and text goes to that whose other columns sort first as text.
+    """
     return keep_chosen(docs, find_copies(docs))
 
 

@@ -73,7 +73,10 @@ def find_near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8, fr
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Exactly one row of each group of ``find_near_copies``, with all its columns unchanged."""
+    """Exactly one row of each group of ``find_near_copies``, with all its columns unchanged.
+
+    A tie between rows with one id and text goes to that whose other columns sort first as text.
+    """
     return keep_chosen(docs, find_near_copies(docs, words, threshold))
 
 

@@ -57,10 +57,14 @@ def join_groups(members: DataFrame, groups: DataFrame, on: Sequence[str], spread
 
 
 def keep_chosen(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``key`` that is ``kept`` in ``verdicts``, where ``repeats`` counts its rows."""
+    """One row of ``docs`` for each ``key`` that is ``kept`` in ``verdicts``, where ``repeats`` counts its rows.
+
+    Of rows that differ only in other columns than id and text, that which sorts first when written out stays.
+    """
     rows = keyed_rows(docs)
     chosen = rows.join(lookup_side(verdicts.where("NOT kept OR repeats > 1").select("key")), "key", "left_anti")
     repeated = verdicts.where("kept AND repeats > 1").select("key")
     if not repeated.isEmpty():
-        chosen = chosen.unionByName(rows.join(lookup_side(repeated), "key", "left_semi").dropDuplicates(["key"]))
+        tied = rows.join(lookup_side(repeated), "key", "left_semi").groupBy("key")
+        chosen = chosen.unionByName(tied.agg(F.min_by("row", F.col("row").cast("string")).alias("row")))
     return chosen.select("row.*")

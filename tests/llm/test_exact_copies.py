@@ -38,3 +38,10 @@ def test_one_unchanged_row_of_each_text_stays(spark):
     rows = sorted(odd_documents(), key=lambda row: (row[0] is None, row[0]), reverse=True)
     first = {re.sub(r"[ \t-\r]+", " ", text or ""): (doc_id, text) for doc_id, text in rows}
     assert bag(drop_copies(documents(spark, rows))) == bag(documents(spark, list(first.values())))
+
+
+def test_a_tie_between_rows_with_one_id_and_text_does_not_depend_on_their_order(spark):
+    orders = enumerate(["abc", "cba", "bac"])
+    rows = [(number, f"text {number}", source, {"seen": 1}) for number, order in orders for source in order]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, notes map<string, int>")
+    assert bag(drop_copies(docs).select("doc_id", "source")) == bag([(0, "a"), (1, "a"), (2, "a")])
