@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barmill.functions.sql import exprs
 from barmill.llm.rows import let
 
 
@@ -81,17 +82,16 @@ def format_conversations(turns: DataFrame, template: Template = INSTRUCT, part_t
 
     The mask lists the texts of the trained roles, each with its ``start`` and ``length`` in characters and its
     ``byte_start`` and ``byte_length`` in UTF-8. A conversation is cut into parts by ``turn DIV part_turns``, so no
-    task gathers a huge one. Its parts in order, the null part last, make up the whole text.
+    task gathers a huge one. Its parts in order, the null part last, make up the whole text. ``is_whole`` says that
+    all its turns lie in part 0, as they do in any ordinary conversation.
 
     Turns are ordered by ``turn``, null last, and ties by role and text. Repeated rows are repeated turns. A null role
     or text is empty, and the rows with a null ``conv_id`` are one conversation. Other columns are ignored, and an
     empty table stays empty.
     """
-    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    rows = turns.select("conv_id", F.expr(f"turn DIV {part_turns} AS part"), "turn", role, text)
     opening, closing = template.surround(F.col("role"))
     # The shuffle comes first, so that it moves each text once and not beside its escaped form.
-    rows = rows.repartition("conv_id", "part")
+    rows = _dealt_into_parts(turns, part_turns)
     rows = rows.withColumns({"opening": opening, "body": template.escape(F.col("text")), "closing": closing})
     rendered = F.concat("opening", "body", "closing")
 
@@ -102,16 +102,27 @@ def format_conversations(turns: DataFrame, template: Template = INSTRUCT, part_t
         span += [(end - size("closing") - size("body")).alias(f"{prefix}start"), size("body").alias(f"{prefix}length")]
     trained = F.col("role").isin(*template.trained).alias("trained")
     piece = F.struct(F.struct(*span).alias("span"), trained, rendered.alias("text"))
-    pieces = rows.select("conv_id", "part", piece.alias("piece"))
-    gathered = pieces.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
+    pieces = rows.select("conv_id", "part", "is_whole", piece.alias("piece"))
+    gathered = pieces.groupBy("conv_id", "part", "is_whole").agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
     return gathered.selectExpr(
         "conv_id",
         "part",
         "array_join(pieces.text, '') AS formatted",
         "filter(pieces, piece -> piece.trained).span AS loss_mask",
+        "is_whole",
     )
 
 
+def _dealt_into_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """The turns, partitioned by conversation and ``part``, each with whether that part ``is_whole``."""
+    said = F.struct("turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
+    rows = turns.select("conv_id", F.expr(f"turn DIV {part_turns} AS home"), said.alias("said"))
+    # A turn of any other part also leaves a mark, without its text, in part 0. The marks merge before the shuffle.
+    routed = rows.selectExpr("*", "explode(array_distinct(array(home, 0L))) AS part")
+    facts = exprs(turns="collect_list(IF(part <=> home, said, NULL))", is_whole="every(home <=> 0)")
+    return routed.groupBy("conv_id", "part").agg(*facts).selectExpr("conv_id", "part", "is_whole", "inline(turns)")
+
+
 def parse_turns(formatted: Column, template: Template = INSTRUCT) -> Column:
     """The ``role`` and ``text`` of each turn of a formatted text, from its control strings alone."""
     before, between, after = template.other

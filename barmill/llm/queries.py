@@ -25,9 +25,11 @@ def conversation_digests(records: DataFrame) -> DataFrame:
         {"turns": parse_turns(formatted), "trained": F.array_join(masked_texts(formatted, F.col("loss_mask")), "")}
     )
     said = r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"
-    # A SHA-256 cannot be put together from those of its parts, so here alone a conversation's parts must meet.
-    whole = parts.groupBy("conv_id").agg(
-        F.expr(f"sort_array(collect_list(struct(part IS NULL, part, {said} AS said, trained))) AS parts"),
+    # A whole conversation is digested where it was formatted. A SHA-256 cannot be put together from those of its
+    # parts, so the texts of any other must meet.
+    early = f"IF(is_whole, sha2({said}, 256), {said}) AS said, IF(is_whole, sha2(trained, 256), trained) AS trained"
+    whole = parts.groupBy("conv_id", "is_whole").agg(
+        F.expr(f"sort_array(collect_list(struct(part IS NULL, part, {early}))) AS parts"),
         F.sum(F.size("turns")).alias("n_turns"),
         F.sum(F.length("trained")).alias("loss_chars"),
         F.sum(F.length(formatted)).alias("formatted_chars"),
@@ -35,9 +37,9 @@ def conversation_digests(records: DataFrame) -> DataFrame:
     return whole.selectExpr(
         "conv_id",
         "n_turns",
-        "sha2(array_join(parts.said, ''), 256) AS turns_sha256",
+        "IF(is_whole, parts[0].said, sha2(array_join(parts.said, ''), 256)) AS turns_sha256",
         "loss_chars",
-        "sha2(array_join(parts.trained, ''), 256) AS loss_sha256",
+        "IF(is_whole, parts[0].trained, sha2(array_join(parts.trained, ''), 256)) AS loss_sha256",
         "formatted_chars",
     )
 

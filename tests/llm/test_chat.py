@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from barmill.llm.chat_layouts import canonical_turns, classify, json_records, layout_census, table_records
 from barmill.llm.chat_template import INSTRUCT, Template, format_conversations, parse_turns
 from barmill.llm.queries import conversation_digests
+from tests.llm.corpora import bag
 
 TURNS = "conv_id long, turn long, role string, text string"
 EXCHANGE = [("user", "q"), ("assistant", "a")]
@@ -91,6 +92,14 @@ def test_a_long_conversation_is_formatted_in_parts(spark):
     assert [text for _, texts in parts for text in texts] == list(map(str, range(2500)))
 
 
+def test_a_part_is_whole_only_if_its_conversation_has_no_other(spark):
+    numbers = {1: [0, 9], 2: [0, 10], 3: [0, None], 4: [25], None: [3, 3]}
+    turns = spark.createDataFrame([(conv, turn, "user", "q") for conv in numbers for turn in numbers[conv]], TURNS)
+    found = format_conversations(turns, part_turns=10).select("conv_id", "part", "is_whole")
+    split = [(2, 0, False), (2, 1, False), (3, 0, False), (3, None, False), (4, 2, False)]
+    assert bag(found) == bag([(1, 0, True), (None, 0, True), *split])
+
+
 def test_no_turns_give_no_rows_and_no_python_runs(spark, small_dir, capsys):
     turns = spark.read.parquet(f"{small_dir}/conversations.parquet")
     assert conversation_digests(table_records(turns.where("false"))).isEmpty()
