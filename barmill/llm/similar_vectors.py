@@ -27,6 +27,8 @@ from barmill.sources.scratch import Workspace, materialize
 ship_with_tasks(__name__)
 
 CODES = 16
+# Keeps the number of a filter within 31 bits.
+_MOST_CODES = 128
 _DECODED_AT_ONCE = 1024
 _CROWD = 32
 _TILE = ("bucket", "left", "right", "label", "dimensions")
@@ -53,23 +55,25 @@ def find_similar(vectors: DataFrame, threshold: float = 0.93, codes: int = CODES
         codes: The number of independent product codes. Each one more finds about a third of the pairs still missed.
         block_size: The mean number of vectors in a block, at most. No result depends on it.
     """
-    if not 0 < threshold < 1 or codes < 1:
-        raise ValueError("threshold must lie between 0 and 1, and codes must be positive")
+    if not 0 < threshold < 1 or not 1 <= codes <= _MOST_CODES:
+        raise ValueError(f"threshold must lie between 0 and 1, and codes from 1 to {_MOST_CODES}")
     rows = vectors.select(row_key("vec_id", ["label", "embedding"]), F.col("label").cast("string"), "embedding")
     same = ["label", "embedding"]
     with Workspace() as work:
         distinct = rows.where(_USABLE).groupBy(*same).agg(F.min("key").alias("key"), F.count("*").alias("members"))
-        nodes = work.table(_with_buckets(distinct, threshold, codes), "vectors")
-        entries = _shared_entries(work, nodes)
+        decoded = work.table(_with_filters(distinct, threshold, codes), "vectors")
+        nodes, entries = decoded.drop("filters"), _shared_entries(work, decoded)
         cliques = find_cliques(work, _crowds(entries, nodes), threshold)
         tiles = _tiles(work, entries, cliques, block_size).join(nodes.drop("key"), "node")
         found = work.table(_compare(tiles, threshold), "links")
         edges = found.select("node", "neighbour").union(cliques.select("node", "clique"))
         components = connected_components(edges.toDF("a", "b"))
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
-        counted = nodes.drop("buckets").join(links, "node", "left").join(cliques, "node", "left")
-        keepers = least_keys(work, counted, components).drop("key")
-        linked = join_groups(rows.where(_USABLE), keepers, same, spread_by="key")
+        # From here on, a vector is needed only to find its copies.
+        slim = nodes.withColumn("embedding", F.expr("IF(members > 1, embedding, NULL)"))
+        keepers = least_keys(work, slim.join(links, "node", "left").join(cliques, "node", "left"), components)
+        copies = join_groups(rows.where(_USABLE), keepers.where("members > 1").drop("key"), same, spread_by="key")
+        linked = keepers.where("members = 1").unionByName(copies)
         linked = linked.selectExpr("key.id", "coalesce(links, 0) + coalesce(clique_rows, members) - 1", "keeper.id")
         result = linked.union(rows.where(f"NOT ({_USABLE})").selectExpr("key.id", "0L", "key.id"))
         result = result.toDF("vec_id", "n_links", "component_id").selectExpr("*", "vec_id <=> component_id AS kept")
@@ -86,8 +90,8 @@ def _unit_vectors(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values, offsets
 
 
-def _with_buckets(vectors: DataFrame, threshold: float, codes: int) -> DataFrame:
-    @F.arrow_udf("array<long>")
+def _with_filters(vectors: DataFrame, threshold: float, codes: int) -> DataFrame:
+    @F.arrow_udf("array<int>")
     def passed_filters(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codes_for = lru_cache(4)(partial(ProductCodes.draw, threshold=threshold, codes=codes))
         for embeddings in batches:
@@ -97,17 +101,18 @@ def _with_buckets(vectors: DataFrame, threshold: float, codes: int) -> DataFrame
                 for start in range(0, len(rows), _DECODED_AT_ONCE):
                     units = _unit_vectors(embeddings.take(rows[start : start + _DECODED_AT_ONCE]))[0]
                     filters, offsets = codes_for(dimensions).list_decode(units.reshape(-1, dimensions))
-                    parts.append(pa.ListArray.from_arrays(offsets, filters))
+                    parts.append(pa.ListArray.from_arrays(offsets, filters.astype(np.int32)))
             yield pa.concat_arrays(parts).take(np.argsort(np.argsort(lengths, kind="stable")))
 
     sized = vectors.withColumns({"dimensions": F.size("embedding"), "filters": passed_filters("embedding")})
-    buckets = "array_distinct(transform(filters, passed -> xxhash64(passed, label, dimensions))) AS buckets"
-    return sized.selectExpr("monotonically_increasing_id() AS node", *vectors.columns, "dimensions", buckets)
+    return sized.withColumn("node", F.monotonically_increasing_id())
 
 
 def _shared_entries(work: Workspace, nodes: DataFrame) -> DataFrame:
     """Each ``node`` in each ``bucket`` that has further ``members``. Most have none, and move no vector."""
-    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
+    passed = nodes.selectExpr("node", "xxhash64(label, dimensions) AS space", "filters")
+    entries = passed.selectExpr("node", "space", "explode(filters) AS passed")
+    entries = entries.selectExpr("node", "shiftleft(space, 32) | passed AS bucket")
     shared = work.table(entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"), "buckets")
     return work.table(join_groups(entries, shared, ["bucket"], spread_by="node"), "entries")
 
@@ -120,15 +125,20 @@ def _crowds(entries: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _tiles(work: Workspace, entries: DataFrame, cliques: DataFrame, block_size: int) -> DataFrame:
-    """A row for each vector in each of its tiles. The blocks of a bucket's main clique face only the other blocks."""
+    """A row for each vector in each of its tiles, with those of its ``buckets`` in which anything is compared.
+
+    The blocks of a bucket's main clique face only the other blocks.
+    """
     placed = entries.join(cliques, "node", "left").select("node", "bucket", "clique")
     main = "max(IF(clique IS NULL, NULL, struct(count, clique)))"
     facts = exprs(main=f"{main}.clique", in_main=f"coalesce({main}.count, 0)", members="sum(count)")
     buckets = placed.groupBy("bucket", "clique").count().groupBy("bucket").agg(*facts).where("in_main < members")
     outer, inner = f"ceil((members - in_main) / {block_size})", f"ceil(in_main / {block_size})"
-    blocks = join_groups(placed, work.table(buckets, "mixed"), ["bucket"], spread_by="node").selectExpr(
+    mixed = join_groups(placed, work.table(buckets, "mixed"), ["bucket"], spread_by="node")
+    blocks = mixed.withColumn("buckets", F.expr("collect_list(bucket) OVER (PARTITION BY node)")).selectExpr(
         "node",
         "bucket",
+        "buckets",
         "coalesce(clique, node) AS clique",
         f"IF(clique = main, {outer} + pmod(xxhash64(node), {inner}), pmod(xxhash64(node), {outer})) AS block",
         f"explode(sequence(0, {outer} + IF(clique = main, 0, {inner}) - 1)) AS other",
