@@ -127,12 +127,18 @@ def _crowds(entries: DataFrame, nodes: DataFrame) -> DataFrame:
 def _tiles(work: Workspace, entries: DataFrame, cliques: DataFrame, block_size: int) -> DataFrame:
     """A row for each vector in each of its tiles, with those of its ``buckets`` in which anything is compared.
 
-    The blocks of a bucket's main clique face only the other blocks.
+    The blocks of a bucket's main clique face only the other blocks. Near copies share many buckets, and one whose
+    members all come from the same bucket before it holds no new pair and gets no tile.
     """
     placed = entries.join(cliques, "node", "left").select("node", "bucket", "clique")
     main = "max(IF(clique IS NULL, NULL, struct(count, clique)))"
     facts = exprs(main=f"{main}.clique", in_main=f"coalesce({main}.count, 0)", members="sum(count)")
-    buckets = placed.groupBy("bucket", "clique").count().groupBy("bucket").agg(*facts).where("in_main < members")
+    facts += exprs(is_covered="min(earliest) = max(latest) AND max(latest) < bucket")
+    traced = placed.selectExpr("*", "coalesce(lag(bucket) OVER (PARTITION BY node ORDER BY bucket), bucket) AS before")
+    parts = traced.groupBy("bucket", "clique").agg(
+        *exprs(count="count(1)", earliest="min(before)", latest="max(before)")
+    )
+    buckets = parts.groupBy("bucket").agg(*facts).where("in_main < members AND NOT is_covered").drop("is_covered")
     outer, inner = f"ceil((members - in_main) / {block_size})", f"ceil(in_main / {block_size})"
     mixed = join_groups(placed, work.table(buckets, "mixed"), ["bucket"], spread_by="node")
     blocks = mixed.withColumn("buckets", F.expr("collect_list(bucket) OVER (PARTITION BY node)")).selectExpr(

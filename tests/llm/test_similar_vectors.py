@@ -88,17 +88,31 @@ def test_a_large_cluster_is_compared_in_tiles_and_each_link_counts_once(spark, a
     assert bag(find_similar(spark.createDataFrame(table), block_size=15)) == bag(brute_force(table))
 
 
-def test_a_crowd_of_near_copies_is_linked_without_comparing_its_members(spark, monkeypatch):
-    centre = units(1, 64, 0)
-    crowd, fringe = turned(np.repeat(centre, 1500, axis=0), 0.995, 1), turned(np.repeat(centre, 2, axis=0), 0.975, 2)
-    rows = [(number, list(vector), 0) for number, vector in enumerate([*fringe, *crowd, *crowd[:9], *units(50, 64, 3)])]
-    moved, compare = [], similar_vectors._compare
+@pytest.fixture
+def moved(monkeypatch):
+    """The number of vectors that each search sends to its tiles."""
+    counts, compare = [], similar_vectors._compare
 
     def counting(tiles, threshold):
-        moved.append(tiles.count())
+        counts.append(tiles.count())
         return compare(tiles, threshold)
 
     monkeypatch.setattr(similar_vectors, "_compare", counting)
+    return counts
+
+
+def test_a_pair_is_not_compared_in_every_bucket_that_it_shares(spark, moved):
+    vectors = units(200, 64, 0)
+    table = vector_table([(number, list(one), 0) for number, one in enumerate([*vectors, *turned(vectors, 0.99, 1)])])
+    assert bag(find_similar(spark.createDataFrame(table))) == bag(brute_force(table))
+    # Such a pair shares dozens of buckets.
+    assert moved[0] < 3 * len(table)
+
+
+def test_a_crowd_of_near_copies_is_linked_without_comparing_its_members(spark, moved):
+    centre = units(1, 64, 0)
+    crowd, fringe = turned(np.repeat(centre, 1500, axis=0), 0.995, 1), turned(np.repeat(centre, 2, axis=0), 0.975, 2)
+    rows = [(number, list(vector), 0) for number, vector in enumerate([*fringe, *crowd, *crowd[:9], *units(50, 64, 3)])]
     table = vector_table(rows)
     assert bag(find_similar(spark.createDataFrame(table), block_size=50)) == bag(brute_force(table))
     # Comparing all 30 blocks with each other would move every vector about 2,000 times.
