@@ -4,13 +4,15 @@ The global order of shingles, rare ones first, is cut into fragments, and so eve
 fragment counts the overlap of a pair's segments on its own, and the sum over the fragments decides the pair. No
 task ever holds two whole documents.
 
-Only pairs that can reach the threshold are counted: their sizes are close, and their first few common shingles come
-early in both sets. Equal sets take part once. A large group of near copies is first tied to its most typical
-members, and pairs that are then known to be connected are skipped, so it does not cost the square of its size.
+Only pairs that can reach the threshold are counted: their sizes are close, their first few common shingles come
+early in both sets, and their parity bitmaps differ little. Equal sets take part once. A large group of near copies is
+first tied to its most typical members, and pairs that are then known to be connected are skipped. What is left of it
+is screened by its bitmaps in tiles of bounded size, so that no row is made for a pair that they rule out.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,21 +24,29 @@ from pyspark.sql.types import StructType
 from barmill.functions.sql import exprs, with_exprs
 from barmill.llm.batches import offsets_of, ranges, run_bounds, small_batches
 from barmill.llm.components import least_keys
+from barmill.llm.parities import least_differences, parity_bitmaps
 from barmill.llm.rows import join_groups, keep_chosen, row_key
 from barmill.llm.shingles import BATCH_BYTES, HASH_BITS, frequency_levels, shingle_sets
 from barmill.operators.graph import connected_components
-from barmill.operators.lookups import lookup_side
+from barmill.operators.lookups import likely_matches, lookup_side
 from barmill.session import ship_with_tasks
 from barmill.sources.scratch import Workspace, materialize
 
 ship_with_tasks(__name__)
 
+PASS_SHINGLES_SETTING = "spark.barmill.llm.passShingles"
+"""Session setting: the shingles of all pairs that are verified together. By default a quarter of the corpus."""
+
+_LEAST_PASS_SHINGLES = 10_000_000
 # Prefixes are lengthened so that similar sets share this many shingles within them, which chance hardly does.
 _WITNESSES = 4
-# That slack would let a large group of near misses meet pair by pair. So it is not given to two sets that each have
+# That slack would let a large group of near misses meet pair by pair. So it is not given to two sets that may have
 # a prefix shingle in common with more than this many others.
 _CROWD = 32
-_SALT_MEMBERS = 256
+# A block of a crowd holds about this many sets, or fewer if they are large.
+_BLOCK_SETS = 1024
+_BLOCK_SHINGLES = 1 << 24
+_PAIRS = "a long, b long, sizes long"
 
 
 def find_near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8, fragments: int = 8) -> DataFrame:
@@ -59,10 +69,11 @@ def find_near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8, fr
         join = _Join(work, docs, words, threshold, fragments)
         tried = work.table(join.pairs_with_hubs(), "pairs")
         components = work.table(connected_components(join.verify(tried)), "components")
-        remaining = work.table(join.pairs_across(components).join(tried, ["a", "b"], "left_anti"), "pairs")
-        links = work.table(join.verify(remaining), "links")
-        if not links.isEmpty():
-            components = connected_components(links.select("a", "b").union(components))
+        for choose in (join.pairs_spanning_crowds, join.pairs_across):
+            pairs = work.table(choose(components).join(tried, ["a", "b"], "left_anti"), "pairs")
+            links, tried = join.verify(pairs), tried.union(pairs)
+            if not links.isEmpty():
+                components = connected_components(links.select("a", "b").union(components))
         keepers = least_keys(work, join.sets.select("node", "key", "digest", "members"), components).drop("key")
         linked = join_groups(join.documents.where("size > 0"), keepers, ["digest"], spread_by="key")
         alone = join.documents.where("size = 0").withColumn("keeper", F.col("key"))
@@ -103,8 +114,10 @@ class _Join:
 
     Attributes:
         documents: Per ``key``, its ``repeats`` and the ``size`` and ``digest`` of its set.
-        sets: Per distinct set, a number (``node``), its least ``key``, its ``members`` and its ``prefix``.
+        sets: Per distinct set, a number (``node``), its least ``key`` and its ``members``.
         shared: The ``position`` of each prefix ``shingle`` in each ``node``, where it has further ``members``.
+        hubs: Per such ``shingle``, the set ``y`` that has the fewest rarer ones before it.
+        crowds: Per ``crowd``, the sets that have a very common prefix shingle of one hub, and how early at best.
     """
 
     def __init__(self, work: Workspace, docs: DataFrame, words: int, threshold: float, fragments: int) -> None:
@@ -115,62 +128,126 @@ class _Join:
         self._texts = docs.select(row_key(), "text")
         self._levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(docs, words))
 
-        profiles = work.table(self._profiles(), "profiles")
+        profiles = work.table(self._profiles().withColumn("node", F.monotonically_increasing_id()), "profiles")
         self.documents = profiles.groupBy("key", "size", "digest").agg(F.count("*").alias("repeats"))
-        sets = profiles.where("size > 0").groupBy("digest", "size")
-        sets = sets.agg(F.min("key").alias("key"), F.count("*").alias("members"), F.first("prefix").alias("prefix"))
-        self.sets = work.table(sets.withColumn("node", F.monotonically_increasing_id()), "sets")
-        postings = self.sets.select("node", "size", F.posexplode("prefix").alias("position", "shingle"))
+        profiles, self._bitmaps = profiles.where("size > 0"), profiles.select("node", "bitmap")
+        sets = profiles.groupBy("digest", "size").agg(*exprs(least="min(struct(key, node))", members="count(1)"))
+        self.sets = work.table(sets.select("digest", "size", "least.*", "members"), "sets")
+        share = max(self.sets.selectExpr("sum(size) DIV 4").first()[0] or 0, _LEAST_PASS_SHINGLES)
+        self._pass_shingles = int(docs.sparkSession.conf.get(PASS_SHINGLES_SETTING, str(share)))
+
+        copies = work.table(profiles.select("node").join(self.sets, "node", "left_anti"), "copies")
+        distinct = profiles.join(lookup_side(copies), "node", "left_anti")
+        postings = distinct.select("node", "size", F.posexplode("prefix").alias("position", "shingle"))
         lists = work.table(postings.groupBy("shingle").agg(F.count("*").alias("members")).where("members > 1"), "lists")
+        postings = likely_matches(postings, lists, ["shingle"])
         self.shared = work.table(join_groups(postings, lists, ["shingle"], spread_by="node"), "shared")
+        hubs = self.shared.groupBy("shingle").agg(*exprs(y="min(struct(position, node, size))", members="count(1)"))
+        self.hubs = work.table(hubs, "hubs")
+
+        common, hubs = (table.where(f"members > {_CROWD}") for table in (self.shared, self.hubs))
+        crowds = join_groups(common.drop("members"), hubs, ["shingle"], spread_by="node")
+        crowds = crowds.groupBy(*exprs(crowd="y.node"), "node", "size").agg(*exprs(position="min(position)"))
+        self.crowds = work.table(self._with_bitmaps(work.table(crowds, "crowds")), "crowds")
 
     def pairs_with_hubs(self) -> DataFrame:
-        """Pair each set with the hub of each of its shingles: the set that has the fewest rarer ones before it."""
-        hub = F.min(F.struct("position", "node", "size")).alias("y")
-        hubs = self._work.table(self.shared.groupBy("shingle").agg(hub, F.count("*").alias("members")), "hubs")
-        met = join_groups(self.shared.drop("members"), hubs, ["shingle"], spread_by="node").where("node != y.node")
+        """Pair each set with the hub of each of its shingles."""
+        met = join_groups(self.shared.drop("members"), self.hubs, ["shingle"], spread_by="node").where("node != y.node")
         return self._candidates(met.selectExpr("struct(position, node, size) AS x", "y", f"{_WITNESSES} AS wanted"))
 
+    def pairs_spanning_crowds(self, components: DataFrame) -> DataFrame:
+        """Just enough of the likeliest pairs in each tile of a crowd to connect what can be, if they all hold."""
+        return self._crowd_pairs(components, spanning=True)
+
     def pairs_across(self, components: DataFrame) -> DataFrame:
         """All pairs that can reach the threshold and do not yet lie in one of ``components``."""
-        crowded = f"bool_or(members > {_CROWD}) OVER (PARTITION BY node)"
-        placed = self.shared.join(components, "node", "left")
-        placed = with_exprs(placed, {"component": "coalesce(component, node)", "crowded": crowded})
-        most = f"size - position + IF(members > {_CROWD}, 0, {_WITNESSES - 1})"
+        return self._list_pairs(components).union(self._crowd_pairs(components, spanning=False)).distinct()
+
+    def verify(self, pairs: DataFrame) -> DataFrame:
+        """Those of the stored pairs ``(a, b)`` whose overlaps, summed over all fragments, reach the threshold.
+
+        Many pairs take several passes, each of which frees its space before the next.
+        """
+        passes = -(-(pairs.agg(F.sum("sizes")).first()[0] or 0) // self._pass_shingles)
+        found = [pairs.selectExpr("a", "b", "0D AS similarity").limit(0)]
+        for number in range(passes):
+            with Workspace() as work:
+                due = pairs.where(f"pmod(xxhash64(a, b), {passes}) = {number}")
+                found.append(self._work.table(self._similar(work, due), "links"))
+        return reduce(DataFrame.union, found)
+
+    def _list_pairs(self, components: DataFrame) -> DataFrame:
+        """The candidates that meet in a prefix shingle which only a few sets have."""
+        marks = f"bit_or(IF(members > {_CROWD}, shiftleft(1L, INT(shingle & 63)), 0L)) OVER (PARTITION BY node)"
+        placed = with_exprs(_placed(self.shared, components), {"common": marks}).where(f"members <= {_CROWD}")
+        most = f"size - position + {_WITNESSES - 1}"
         # Only so early a shingle can pair a set with one that is at least as large.
         early = self._reaches(most, "2 * size")
-        lists = placed.groupBy("shingle", "members").agg(
-            F.expr("min(struct(position, component)).component AS main"),
+        lists = placed.groupBy("shingle").agg(
             F.expr(f"min(IF({early}, size, NULL)) AS least_size"),
             F.expr("min(component) != max(component) AS undecided"),
         )
         lists = self._work.table(lists.where("undecided AND least_size IS NOT NULL").drop("undecided"), "undecided")
-        entries = join_groups(placed.drop("members"), lists, ["shingle"], spread_by="node")
-        entries = self._work.table(entries.where(self._reaches(most, "size + least_size")), "entries")
-
-        # Members of the main component never meet each other, and a long list is split by salt.
-        entry, salts = "struct(node, size, position, component, crowded)", f"ceil(members / {_SALT_MEMBERS})"
-        smaller = entries.where(early).selectExpr(
-            "shingle", "component = main AS from_main", f"explode(sequence(0, {salts} - 1)) AS salt", f"{entry} AS x"
+        entries = placed.join(lists, "shingle").where(self._reaches(most, "size + least_size"))
+        entries = self._work.table(entries, "entries")
+
+        entry = "struct(node, size, position, component, common)"
+        smaller = entries.where(early).selectExpr("shingle", f"{entry} AS x")
+        met = smaller.join(entries.selectExpr("shingle", f"{entry} AS y"), "shingle")
+        met = met.where("x.component != y.component AND (x.size < y.size OR x.size = y.size AND x.node < y.node)")
+        return self._candidates(met.selectExpr("x", "y", f"IF(x.common & y.common = 0, {_WITNESSES}, 1) AS wanted"))
+
+    def _crowd_pairs(self, components: DataFrame, spanning: bool) -> DataFrame:
+        """The candidates within crowds. A large component gets blocks of its own, which never meet each other."""
+        if self.crowds.isEmpty():
+            return self.crowds.selectExpr("node AS a", "node AS b", "size AS sizes").limit(0)
+        threshold = self._threshold
+
+        def screen_tile(tile: pa.Table) -> pa.Table:
+            names = "node", "size", "position", "component", "block"
+            node, size, position, component, block = (tile[name].to_numpy() for name in names)
+            left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
+            x, y, rest = left[:, None], right, size - position
+            is_open = (component[x] != component[y]) & ((block[x] != block[y]) | (x < y))
+            x, y = np.nonzero(is_open & (_margin(np.minimum(rest[x], rest[y]), size[x] + size[y], threshold) >= 0))
+            x, y, bitmaps = left[x], right[y], tile["bitmap"].combine_chunks()
+            sizes = size[x] + size[y]
+            margins = _margin((sizes - least_differences(bitmaps, x, bitmaps, y)) // 2, sizes, threshold)
+            kept = np.flatnonzero(margins >= 0)
+            if spanning:
+                kept = kept[np.argsort(-margins[kept], kind="stable")]
+                kept = kept[_spanning_forest(x[kept], y[kept], component)]
+            a, b = node[x[kept]], node[y[kept]]
+            return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b), "sizes": sizes[kept]})
+
+        placed = _placed(self.crowds, components)
+        early = f"IF({self._reaches('size - position', '2 * size')}, size, NULL)"
+        bounds = placed.groupBy("crowd").agg(*exprs(least_size=f"min({early})", members="count(1)"))
+        placed = join_groups(placed, self._work.table(bounds, "bounds"), ["crowd"], spread_by="node").drop("members")
+        placed = placed.where(self._reaches("size - position", "size + least_size"))
+
+        load = f"sum(1 / {_BLOCK_SETS} + size / {_BLOCK_SHINGLES})"
+        loads = placed.groupBy("crowd", "component").agg(*exprs(load=load, members="count(1)"))
+        layout = exprs(
+            main="max(struct(load, component)).component",
+            main_blocks="floor(max(load))",
+            open_blocks="ceil(sum(load) - IF(max(load) < 1, 0, max(load)))",
+            members="sum(members)",
+            parts="count(1)",
         )
-        larger = entries.selectExpr(
-            "shingle",
-            "explode(IF(component = main, array(false), array(false, true))) AS from_main",
-            f"pmod(xxhash64(node), {salts}) AS salt",
-            f"{entry} AS y",
-        )
-        met = smaller.join(larger, ["shingle", "from_main", "salt"]).where("x.component != y.component")
-        met = met.where("x.size < y.size OR x.size = y.size AND x.node < y.node")
-        return self._candidates(met.selectExpr("x", "y", f"IF(x.crowded AND y.crowded, 1, {_WITNESSES}) AS wanted"))
-
-    def verify(self, pairs: DataFrame) -> DataFrame:
-        """Those of the stored pairs ``(a, b)`` whose overlaps, summed over all fragments, reach the threshold."""
-        if pairs.isEmpty():
-            return pairs.selectExpr("a", "b", "0D AS similarity")
-        nodes = pairs.selectExpr("explode(array(a, b)) AS node").groupBy("node").agg(F.count("*").alias("members"))
-        nodes = self._work.table(nodes.join(self.sets.select("node", "key"), "node"), "involved")
-        texts = self._texts.join(lookup_side(nodes), "key").select("node", "members", "text").distinct()
-        segments = self._work.table(self._segments(texts), "segments")
+        layouts = self._work.table(loads.groupBy("crowd").agg(*layout).where("parts > 1"), "layouts")
+        block = """IF(component = main AND main_blocks > 0,
+                      open_blocks + pmod(xxhash64(node), main_blocks), pmod(xxhash64(node), open_blocks))"""
+        dealt = with_exprs(join_groups(placed, layouts, ["crowd"], spread_by="node"), {"block": block})
+        partners = "explode(sequence(0, open_blocks + IF(block < open_blocks, main_blocks, 0) - 1)) AS partner"
+        tiles = dealt.selectExpr("crowd", "node", "size", "position", "component", "block", "bitmap", partners)
+        tiles = with_exprs(tiles, {"low": "least(block, partner)", "high": "greatest(block, partner)"})
+        return tiles.groupBy("crowd", "low", "high").applyInArrow(screen_tile, _PAIRS).distinct()
+
+    def _similar(self, work: Workspace, pairs: DataFrame) -> DataFrame:
+        nodes = work.table(_involved(pairs).join(self.sets.select("node", "key"), "node"), "involved")
+        texts = likely_matches(self._texts, nodes, ["key"]).join(lookup_side(nodes), "key")
+        segments = work.table(self._segments(texts.select("node", "members", "text").distinct()), "segments")
 
         parts = pairs.withColumn("fragment", F.expr(f"explode(sequence(0L, {self._fragments}))"))
         for side, other in ("ab", "ba"):
@@ -192,7 +269,27 @@ class _Join:
         early = met.where(self._reaches(most, "x.size + y.size"))
         pair = exprs(a="least(x.node, y.node)", b="greatest(x.node, y.node)", sizes="x.size + y.size")
         counted = early.groupBy(*pair, "wanted").count()
-        return counted.where(f"count >= wanted OR {self._reaches('count', 'sizes')}").drop("count", "wanted")
+        pairs = counted.where(f"count >= wanted OR {self._reaches('count', 'sizes')}").drop("count", "wanted")
+        return self._screened(self._work.table(pairs, "candidates"))
+
+    def _screened(self, pairs: DataFrame) -> DataFrame:
+        """Those of the stored pairs that their bitmaps do not rule out."""
+        threshold = self._threshold
+
+        def screen_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows, sizes = np.arange(len(batch)), batch["sizes"].to_numpy()
+                most = (sizes - least_differences(batch["bitmap_a"], rows, batch["bitmap_b"], rows)) // 2
+                yield batch.select(["a", "b", "sizes"]).filter(_margin(most, sizes, threshold) >= 0)
+
+        bitmaps = self._work.table(self._with_bitmaps(_involved(pairs)), "bitmaps")
+        for side, other in ("ab", "ba"):
+            own = bitmaps.selectExpr(f"node AS {side}", "members", f"bitmap AS bitmap_{side}")
+            pairs = join_groups(pairs, own, [side], spread_by=other).drop("members")
+        return pairs.mapInArrow(screen_pairs, _PAIRS)
+
+    def _with_bitmaps(self, nodes: DataFrame) -> DataFrame:
+        return nodes.join(likely_matches(self._bitmaps, nodes, ["node"]), "node")
 
     def _profiles(self) -> DataFrame:
         words, levels, (wanted, whole) = self._words, self._levels, self._threshold.as_integer_ratio()
@@ -204,9 +301,10 @@ class _Join:
                 digests = [xxhash.xxh3_128_digest(codes[start:end]) for start, end in zip(offsets, offsets[1:])]
                 lengths = np.minimum(sizes * (whole - wanted) // whole + _WITNESSES, sizes)
                 prefixes = pa.ListArray.from_arrays(offsets_of(lengths), codes[ranges(offsets[:-1], lengths)])
-                yield pa.record_batch({"key": batch["key"], "size": sizes, "digest": digests, "prefix": prefixes})
+                columns = [batch["key"], sizes, digests, prefixes, parity_bitmaps(codes, offsets)]
+                yield pa.record_batch(columns, ["key", "size", "digest", "prefix", "bitmap"])
 
-        facts = StructType.fromDDL("size long, digest binary, prefix array<long>")
+        facts = StructType.fromDDL("size long, digest binary, prefix array<long>, bitmap array<long>")
         return self._texts.mapInArrow(profile_texts, StructType([self._texts.schema["key"], *facts]))
 
     def _segments(self, texts: DataFrame) -> DataFrame:
@@ -222,3 +320,29 @@ class _Join:
                 yield pa.record_batch(columns, ["node", "members", "fragment", "shingles"])
 
         return texts.mapInArrow(cut_segments, "node long, members long, fragment long, shingles array<long>")
+
+
+def _placed(rows: DataFrame, components: DataFrame) -> DataFrame:
+    return with_exprs(rows.join(components, "node", "left"), {"component": "coalesce(component, node)"})
+
+
+def _involved(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("explode(array(a, b)) AS node").groupBy("node").agg(F.count("*").alias("members"))
+
+
+def _margin(overlaps: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """Negative where two sets whose sizes add up to ``sizes`` are not similar with that overlap."""
+    wanted, whole = threshold.as_integer_ratio()
+    return overlaps * (wanted + whole) - sizes * wanted
+
+
+def _spanning_forest(x: np.ndarray, y: np.ndarray, components: np.ndarray) -> list[int]:
+    """The numbers of those pairs of rows that connect all that the pairs can, with a preference for earlier ones."""
+    labels, pairs, chosen = components.copy(), np.arange(len(x)), []
+    while len(pairs := pairs[labels[x[pairs]] != labels[y[pairs]]]):
+        ends = np.stack([labels[x[pairs]], labels[y[pairs]]], axis=1).ravel()
+        for pair in pairs[np.unique(np.unique(ends, return_index=True)[1] // 2)].tolist():
+            if labels[x[pair]] != labels[y[pair]]:
+                labels[labels == labels[x[pair]]] = labels[y[pair]]
+                chosen.append(pair)
+    return chosen

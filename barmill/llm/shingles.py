@@ -21,13 +21,15 @@ from barmill.sources.scratch import Workspace
 ship_with_tasks(__name__)
 
 RANKED_SHINGLES_SETTING = "spark.barmill.llm.rankedShingles"
-"""Session setting: how many of the commonest shingles get a level. Each takes 16 bytes on every Python worker."""
+"""Session setting: how many of the commonest shingles may get a level. Each takes 16 bytes on every Python worker."""
 
 HASH_BITS = 58
 BATCH_BYTES = 1 << 20
 _COUNTED_BYTES = 4 << 20
 _CELLS_PER_SHINGLE = 16
-_RANKED_SHINGLES = 1 << 18
+_LEAST_SHINGLES = 1 << 18
+_RANKED_SHINGLES = 1 << 22
+_SAMPLE_BITS = 4
 _SHORT_WORD = 32
 _BYTE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 
@@ -92,22 +94,27 @@ def shingle_sets(texts: pa.Array, words: int, levels: np.ndarray | None = None)
 def frequency_levels(docs: DataFrame, words: int) -> np.ndarray:
     """A table of bounded size that gives the commonest shingles of all documents a level: the log of their count.
 
-    A shingle is counted wherever it recurs within a few megabytes of text, so the mass of unique ones is never
-    shuffled. The table only sets the order of shingles, and a join is exact under any order.
+    A shingle is counted wherever it recurs within a few megabytes of text. Of its other occurrences one in 16 is
+    drawn, so the mass of unique shingles is never shuffled, and yet one that some dozens of documents share is
+    noticed however far apart they lie. The table only sets the order of shingles, and a join is exact under any order.
     """
 
     def count_recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", _COUNTED_BYTES):
             parts = small_batches([batch], "text", BATCH_BYTES)
             codes = np.sort(np.concatenate([shingle_sets(part["text"], words)[0] for part in parts]))
-            again = codes[1:][codes[1:] == codes[:-1]]
-            bounds = run_bounds(again)
-            yield pa.record_batch({"code": again[bounds[:-1]], "documents": np.diff(bounds) + 1})
+            bounds = run_bounds(codes)
+            codes, documents = codes[bounds[:-1]], np.diff(bounds)
+            draws = codes.view(np.uint64) * np.uint64(xxhash.xxh3_64_intdigest(codes) | 1)
+            counted = (documents > 1) | (draws >> np.uint64(64 - _SAMPLE_BITS) == 0)
+            yield pa.record_batch({"code": codes[counted], "documents": documents[counted]})
 
     capacity = int(docs.sparkSession.conf.get(RANKED_SHINGLES_SETTING, str(_RANKED_SHINGLES)))
     counts = docs.select("text").mapInArrow(count_recurring, "code long, documents long")
     highest = 2 ** (63 - HASH_BITS) - 1
-    summed = counts.groupBy("code").agg(F.expr(f"CAST(least(log2(sum(documents)), {highest}) AS TINYINT) AS level"))
+    estimate = f"sum(IF(documents = 1, {1 << _SAMPLE_BITS}, documents))"
+    level = F.expr(f"CAST(least(log2({estimate}), {highest}) AS TINYINT) AS level")
+    summed = counts.groupBy("code").agg(level, F.sum("documents").alias("seen")).where("seen > 1").drop("seen")
     with Workspace() as work:
         ranked = work.table(summed, "frequencies")
         lowest, total = 0, 0
@@ -117,6 +124,6 @@ def frequency_levels(docs: DataFrame, words: int) -> np.ndarray:
                 lowest = level + 1
                 break
         common = ranked.where(F.col("level") >= lowest).toArrow()
-    levels = np.zeros(_CELLS_PER_SHINGLE << (capacity - 1).bit_length(), np.int8)
+    levels = np.zeros(_CELLS_PER_SHINGLE << (max(len(common), _LEAST_SHINGLES) - 1).bit_length(), np.int8)
     np.maximum.at(levels, common["code"].to_numpy() & (len(levels) - 1), common["level"].to_numpy())
     return levels

@@ -1,5 +1,7 @@
 """Lookup joins: by broadcast where the size of the table allows that, and salted where a key is hot."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ KEY_ROWS_SETTING = "spark.barmill.keyRows"
 
 _BROADCAST_ROWS = 500_000
 _KEY_ROWS = 500_000
+_FILTER_WORDS = 1 << 19
 
 
 def lookup_side(table: DataFrame, rows: int | None = None) -> DataFrame:
@@ -22,6 +25,20 @@ def lookup_side(table: DataFrame, rows: int | None = None) -> DataFrame:
     return F.broadcast(table) if (table.count() if rows is None else rows) <= limit else table
 
 
+def likely_matches(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All ``rows`` that match a row of ``table``, and a few others, without shuffling them.
+
+    Only a bitmap of the keys' hashes is broadcast. Its size is fixed, so a very large table lets more others pass.
+    The columns ``on`` must have the same types on both sides.
+    """
+    code = F.xxhash64(*on)
+    word = F.pmod(F.shiftright(code, 6), F.lit(_FILTER_WORDS))
+    marks = table.select(word.alias("_word"), F.pmod(code, F.lit(64)).cast("int").alias("_bit"))
+    marks = marks.groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit)) AS _bits"))
+    marked = F.getbit("_bits", F.pmod(code, F.lit(64)).cast("int")) == 1
+    return rows.join(F.broadcast(marks), (word == F.col("_word")) & marked, "left_semi")
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str, most_rows: int) -> DataFrame:
     """Left-join distinct ``rows``, of which there are at most ``most_rows``, to their one row of ``table``.
 

@@ -9,8 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barmill.llm import jaccard_join, queries
-from barmill.llm.jaccard_join import drop_near_copies, find_near_copies, similar_pairs
-from barmill.llm.shingles import RANKED_SHINGLES_SETTING, shingle_sets
+from barmill.llm.jaccard_join import PASS_SHINGLES_SETTING, drop_near_copies, find_near_copies, similar_pairs
+from barmill.llm.parities import least_differences, parity_bitmaps
+from barmill.llm.shingles import RANKED_SHINGLES_SETTING, frequency_levels, shingle_sets
 from barmill.session import session_settings
 from tests.llm.corpora import (
     bag,
@@ -93,3 +94,52 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     found = find_near_copies(documents(spark, [(number, edited(base, 1, number)) for number in range(1000)]))
     assert bag(found.select("component_id")) == {(0,): 1000}
     assert sum(compared) < 5000
+
+
+def test_a_crowd_of_near_misses_without_its_original_is_not_compared_pair_by_pair(spark, monkeypatch):
+    compared, verify = [], jaccard_join._Join.verify
+
+    def counting(join, pairs):
+        compared.append(pairs.count())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(jaccard_join._Join, "verify", counting)
+    monkeypatch.setattr(jaccard_join, "_BLOCK_SETS", 200)
+    base = prose(140, 0)
+    rows = [(number, edited(base, 1 + number % 2, number)) for number in range(700)]
+    found = find_near_copies(documents(spark, rows), words=4, threshold=0.85)
+    assert bag(found.select("doc_id", "n_shingles", "component_id")) == bag(brute_force(rows, 4, 85)[0])
+    assert sum(compared) < 10 * len(rows)
+
+
+def test_only_a_share_of_the_segments_is_stored_at_a_time(spark, monkeypatch):
+    stored, segments = [], jaccard_join._Join._segments
+
+    def counting(join, texts):
+        stored.append(texts.count())
+        return segments(join, texts)
+
+    monkeypatch.setattr(jaccard_join._Join, "_segments", counting)
+    rows = [(number, edited(prose(100, number // 2), number % 2, number)) for number in range(200)]
+    with session_settings(spark, {PASS_SHINGLES_SETTING: "7000"}):
+        found = similar_pairs(documents(spark, rows))
+    assert bag(found.select("doc_a", "doc_b")) == bag((number, number + 1) for number in range(0, 200, 2))
+    assert len(stored) == 3 and max(stored) < 120
+
+
+def test_a_shingle_is_ranked_even_if_it_never_recurs_within_a_task(spark):
+    passage = prose(200, 0)
+    docs = spark.range(0, 96, numPartitions=96).selectExpr(f"concat('{passage} ', id) AS text")
+    levels = frequency_levels(docs, 4)
+    assert np.mean(levels[shingle_sets(pa.array([passage]), 4)[0] & (len(levels) - 1)] > 0) > 0.9
+
+
+def test_bitmaps_of_any_widths_never_overstate_a_difference():
+    words = prose(3000, 0).split()
+    texts = [" ".join(words[start:end]) for start in (0, 9) for end in (0, 20, 255, 270, 520, 3000)]
+    bitmaps, sets = parity_bitmaps(*shingle_sets(pa.array(texts), 4)), [shingles(text, 4) for text in texts]
+    x, y = np.indices((len(texts), len(texts) - 1)).reshape(2, -1)
+    exact = np.array([len(sets[a] ^ sets[b + 1]) for a, b in zip(x, y)])
+    bounds = least_differences(bitmaps, x, bitmaps[1:], y)
+    assert (bounds <= exact).all()
+    assert (bounds >= 0.75 * exact)[exact < 50].all()
