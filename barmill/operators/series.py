@@ -10,6 +10,7 @@ from barmill.functions.missing import nan_to_null
 from barmill.functions.sql import exprs, quote, quote_all, with_exprs
 from barmill.functions.windows import ROW, SERIES, SO_FAR, Blocks, Ewm, Formula
 from barmill.operators.slices import GROUP, SLICE, Sliced, slice_large_groups
+from barmill.operators.spreading import spread
 from barmill.sources.scratch import materialize
 
 Layer = dict[str, str | Formula | Ewm]
@@ -25,11 +26,13 @@ class Series:
         keys: The columns that name a series; none if the table is a single series.
         order: The time column, and then any tie-breakers.
         bounded: Whether a series is known to fit into one task. Otherwise long ones are looked for and split.
+        is_spread: Whether the rows are already dealt out to enough tasks, each series to one.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     bounded: bool = False
+    is_spread: bool = False
 
     @property
     def time(self) -> str:
@@ -119,6 +122,7 @@ def add_indicators(df: DataFrame, *indicators: Indicator, series: Series | None
 
     ``series`` is by default that of ``bar_series``. One that is too long for a task is split into segments, each
     with a copy of the neighbouring rows that its values depend on, so the results are those of the whole series.
+    The number of tasks grows with the input, so their memory does not.
     """
     series = series or bar_series(df)
     outputs = (name for indicator in indicators for name in indicator.outputs)
@@ -142,6 +146,7 @@ def _compute(rows: DataFrame, indicator: Indicator, series: Series, segmented: b
     counters = {block.counter: f"count({quote(block.clock)}) {SO_FAR}" for block in blocks}
     start = f"coalesce(first(_rows_before) {SO_FAR}, 0)" if segmented else "0L"
     first_pass = {ROW: f"{start} + row_number() OVER ({SERIES})", **counters, **indicator.offsets}
+    rows = rows if series.is_spread else spread(rows, series.keys)
     rows = _project(rows, first_pass, {SERIES: series.window})
     rows = with_exprs(rows, {block.name: f"({block.counter} - 1) DIV {block.size}" for block in blocks})
 

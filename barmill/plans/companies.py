@@ -9,13 +9,15 @@ from barmill.functions.missing import drop_incomplete
 from barmill.functions.sql import exprs, with_exprs
 from barmill.operators.corporate_actions import symbol_map
 from barmill.operators.indicators import curated_indicators
+from barmill.operators.lookups import lookup_side
 from barmill.operators.series import Series
+from barmill.operators.spreading import spread
 from barmill.plans.features import add_features
 from barmill.sources.scratch import Workspace
 from barmill.sources.tables import BAR_VALUES, PRICES
 from barmill.sources.versioned import VersionedTable
 
-_COMPANY_DAYS = Series(("company",), ("date",), bounded=True)
+_COMPANY_DAYS = Series(("company",), ("date",), bounded=True, is_spread=True)
 
 
 @dataclass(frozen=True)
@@ -40,10 +42,11 @@ def build_histories(daily_bars: DataFrame, actions: DataFrame, root: str) -> Com
 
     with Workspace() as work:
         symbols = work.table(symbol_map(actions, daily_bars.limit(0)).drop("bar_count"), "symbols")
+        renamed = lookup_side(symbols)
 
         def with_company(rows: DataFrame) -> DataFrame:
             names = {"company": "coalesce(current_symbol, symbol)", "hops": "coalesce(hops, 0)"}
-            return with_exprs(rows.join(symbols, "symbol", "left"), names)
+            return with_exprs(rows.join(renamed, "symbol", "left"), names)
 
         bars = with_company(drop_incomplete(daily_bars).where("close > 0")).withColumnRenamed("symbol", "source_symbol")
         winner = f"min(struct(hops, source_symbol, {', '.join(BAR_VALUES)}))"
@@ -73,7 +76,8 @@ def _back_adjust(bars: DataFrame, events: DataFrame) -> DataFrame:
     last_close = F.last("close", ignorenulls=True).over(so_far.orderBy("date", F.asc_nulls_last("kind")))
     multiplier = F.expr("CASE WHEN kind = 'split' THEN 1 / size WHEN size < last_close THEN 1 - size / last_close END")
     factor = F.product(multiplier).over(so_far.orderBy(F.desc("date"), F.desc_nulls_first("kind")))
-    timeline = bars.unionByName(events, allowMissingColumns=True).withColumn("last_close", last_close)
+    timeline = spread(bars.unionByName(events, allowMissingColumns=True), _COMPANY_DAYS.keys)
+    timeline = timeline.withColumn("last_close", last_close)
     factored = timeline.withColumn("factor", F.coalesce(factor, F.lit(1.0))).where("kind IS NULL")
     prices = (f"{price} * factor AS {price}" for price in PRICES)
     return factored.selectExpr("company", "date", "source_symbol", "factor", *prices, "volume")
