@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from barmill.functions.missing import nan_to_null
 from barmill.functions.sql import exprs, quote, quote_all
+from barmill.operators.spreading import spread
 
 _BAR_KEY = ("symbol", "date")
+# Up to this many histories of one symbol share a task.
+_DAYS_PER_TASK = 16
 
 
 def _values(df: DataFrame, *bookkeeping: str) -> list[str]:
@@ -36,7 +39,8 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
 def known_on(deliveries: DataFrame, days: Sequence[dt.date]) -> DataFrame:
     """For each of the sorted ``days``, as its ``run_date``, the latest delivery of every bar up to then.
 
-    A delivery is repeated only for the days until the next one, so no row is made that is not returned.
+    A delivery is repeated only for the days until the next one, so no row is made that is not returned. A large
+    result comes spread over tasks by whole histories. For a few days that happens before the rows are repeated.
     """
     first, last = (days[0], days[-1]) if days else (dt.date.today(),) * 2
     span = (last - first).days + 1
@@ -49,9 +53,13 @@ def known_on(deliveries: DataFrame, days: Sequence[dt.date]) -> DataFrame:
 
     replaced_on = F.lead("run_date").over(Window.partitionBy(*_BAR_KEY).orderBy("run_date"))
     bounds = {"_from": days_before(F.col("run_date")), "_until": days_before(replaced_on)}
-    versions = nan_to_null(deliveries).distinct().withColumns(bounds)
+    versions, together = nan_to_null(deliveries).distinct(), len(days) <= _DAYS_PER_TASK
+    if together:
+        versions = spread(versions.repartition("symbol"), ["symbol"], growth=len(days))
     held_on = F.slice(F.lit(list(days)).cast("array<date>"), F.col("_from") + 1, F.col("_until") - F.col("_from"))
-    return versions.withColumn("run_date", F.explode(held_on)).select("run_date", *deliveries.drop("run_date").columns)
+    known = versions.withColumns(bounds).withColumn("run_date", F.explode(held_on))
+    known = known.select("run_date", *deliveries.drop("run_date").columns)
+    return known if together else spread(known, ["run_date", "symbol"], growth=len(days))
 
 
 def as_current_bars(deliveries: DataFrame) -> DataFrame:

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from barmill.functions.sql import double, exprs, quote
+from barmill.operators.lookups import likely_matches
 from barmill.sources.files import list_names
 from barmill.sources.partitions import partition_path, read_like, replace_listed_partitions
-from barmill.sources.scratch import cached
+from barmill.sources.scratch import Workspace, cached
 from barmill.sources.tables import BAR_VALUES
 
 _MEASURED = ("ema_9", "mom_20d")
+_STRETCH = ("run_date", "symbol", "month")
 _REPORT_SCHEMA = (
     "run_date date, symbol string, previous_run_date date, added_bars bigint, removed_bars bigint, "
     "revised_bars bigint, restated_bars bigint, max_ema_9_change double, max_mom_20d_change double"
@@ -43,7 +45,7 @@ def report_restatements(
     pairs = pairwise(map(dt.date.fromisoformat, names))
     previous = {newer: older for older, newer in pairs if (first or newer) <= newer <= (last or newer)}
     if previous:
-        with cached(_differing_bars(spark, root, previous)) as differing:
+        with Workspace() as work, cached(_differing_bars(work, spark, root, previous)) as differing:
             for name, table in (("changes", _changed_values), ("report", _summary)):
                 partitions = [{"run_date": day} for day in previous]
                 replace_listed_partitions(table(differing, tolerance), f"{target}/{name}", partitions)
@@ -55,21 +57,39 @@ def _mapped_run_date(days: Mapping[dt.date, dt.date]) -> Column:
     return F.create_map(*map(F.lit, chain.from_iterable(days.items())))[F.col("run_date")]
 
 
-def _differing_bars(spark: SparkSession, root: str, previous: Mapping[dt.date, dt.date]) -> DataFrame:
-    """Per newer ``run_date``, the bars whose numbers are not the same, as the structs ``old`` and ``new``."""
+def _differing_bars(work: Workspace, spark: SparkSession, root: str, previous: Mapping[dt.date, dt.date]) -> DataFrame:
+    """Per newer ``run_date``, the bars whose numbers are not the same, as the structs ``old`` and ``new``.
+
+    A snapshot mostly repeats the one before, so only the months of a symbol whose checksums differ are shuffled.
+    """
 
     def side(days: Sequence[dt.date], name: str) -> DataFrame:
         rows = spark.read.option("basePath", root).parquet(*(partition_path(root, run_date=day) for day in days))
         numbers = [quote(field.name) for field in rows.schema if isinstance(field.dataType, NumericType)]
-        return rows.select("run_date", "symbol", "date", F.struct(*numbers).alias(name))
+        month = F.trunc("date", "month").alias("month")
+        return rows.select("run_date", "symbol", "date", month, F.struct(*numbers).alias(name))
 
     newer = side(list(previous), "new").where(F.col("date") <= _mapped_run_date(previous))
     older = side(list(previous.values()), "old").where("date <= run_date")
     older = older.withColumn("run_date", _mapped_run_date({older: newer for newer, older in previous.items()}))
+    unequal = work.table(_unequal_months(newer, older), "unequal-months")
+    newer, older = (likely_matches(rows, unequal, _STRETCH).drop("month") for rows in (newer, older))
     both = newer.join(older, ["run_date", "symbol", "date"], "full").where("NOT old <=> new")
     return both.withColumn("previous_run_date", _mapped_run_date(previous))
 
 
+def _unequal_months(newer: DataFrame, older: DataFrame) -> DataFrame:
+    """The months of a symbol in which the 64-bit hashes of the bars do not add up to the same on both sides."""
+
+    def hashes(rows: DataFrame, name: str, sign: str) -> DataFrame:
+        # A hash passes over nulls, and so would miss a value that moved into an empty column beside it.
+        values = (f"{name}.{field}, {name}.{field} IS NULL" for field in map(quote, rows.schema[name].dataType.names))
+        return rows.selectExpr(*_STRETCH, f"{sign}CAST(xxhash64(date, {', '.join(values)}) AS DECIMAL(20)) AS hash")
+
+    sums = hashes(newer, "new", "+").union(hashes(older, "old", "-")).groupBy(*_STRETCH).agg(*exprs(gap="sum(hash)"))
+    return sums.where("gap != 0 OR symbol IS NULL").drop("gap")
+
+
 def _changed(columns: Sequence[str], tolerance: float) -> str:
     tests = (
         f"coalesce(abs(new.{name} - old.{name}) > {double(tolerance)}, NOT new.{name} <=> old.{name})"

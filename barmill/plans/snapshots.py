@@ -90,7 +90,7 @@ def backfill_snapshots(
     """
     days = [day for day in run_dates(deliveries) if (first or day) <= day <= (last or day)]
     priced = adjust_prices(deliveries) if adjusted else deliveries.drop("adj_close")
-    series = Series(("run_date", "symbol"), ("date",), bounded=True)
+    series = Series(("run_date", "symbol"), ("date",), bounded=True, is_spread=True)
     features = add_features(drop_incomplete(known_on(priced, days)), *curated_indicators(), series=series)
     replace_listed_partitions(features, root, [{"run_date": day} for day in days])
     return read_like(features, root)

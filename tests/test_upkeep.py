@@ -5,12 +5,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from barmill.plans import restatements, snapshots
 from barmill.plans.archive import compact_trades
 from barmill.plans.companies import build_histories
 from barmill.plans.restatements import report_restatements
 from barmill.plans.snapshots import backfill_snapshots
 from barmill.sources.versioned import VersionedTable
-from tests.tables import arrow_table, at, bars, day, delivered, frame, rows_of, trade
+from tests.tables import arrow_table, at, bars, day, delivered, frame, rows_of, trade, walk
 
 
 def test_changed_values_are_stored_and_a_rerun_replaces_only_its_run_date(spark, folder):
@@ -66,3 +67,34 @@ def test_compaction_rewrites_only_the_days_that_gain_a_trade(spark, folder):
     tables = [pq.read_table(file, columns=["symbol", "traded_at"]) for file in Path(archive.root).rglob("*.parquet")]
     assert sum(map(len, tables)) == 401
     assert all(table.equals(table.sort_by([("symbol", "ascending"), ("traded_at", "ascending")])) for table in tables)
+
+
+def test_only_the_months_that_differ_are_compared_bar_by_bar(spark, folder, monkeypatch):
+    compared, likely_matches = [], restatements.likely_matches
+
+    def counting(*arguments):
+        compared.append((rows := likely_matches(*arguments)).count())
+        return rows
+
+    monkeypatch.setattr(restatements, "likely_matches", counting)
+    history = delivered(bars("AAA", walk(262)) + bars("BBB", walk(262)), "2025-01-02")
+    revision = delivered(bars("AAA", [1.0], "2024-12-31"), "2025-01-03")
+    backfill_snapshots(frame(spark, "vendor_bars", history + revision), f"{folder}/features")
+    report = report_restatements(spark, f"{folder}/features", f"{folder}/restatements")
+    assert rows_of(report, "symbol", "added_bars", "removed_bars", "revised_bars") == [("AAA", 0, 0, 1)]
+    assert compared == [22, 22]
+
+
+def test_a_value_that_moves_into_an_empty_column_is_a_change(spark, folder):
+    schema = "symbol string, date date, close double, high double, low double, open double, volume bigint"
+    for run_date, values in {"2024-02-01": (1.0, None), "2024-02-02": (None, 1.0)}.items():
+        rows = frame(spark, f"{schema}, ema_9 double, mom_20d double", [(*bars("AAA", [1.0])[0], *values)])
+        snapshots.write_snapshot(rows, f"{folder}/features", day(run_date))
+    assert rows_of(report_restatements(spark, f"{folder}/features", f"{folder}/report"), "restated_bars") == [(1,)]
+
+
+def test_deliveries_are_shuffled_before_they_are_repeated_for_each_snapshot(spark, folder, monkeypatch, capsys):
+    monkeypatch.setattr(snapshots, "replace_listed_partitions", lambda features, *_: features.explain())
+    backfill_snapshots(frame(spark, "vendor_bars", delivered(bars("AAA", [1.0, 2.0]), "2024-02-01")), folder)
+    plan = capsys.readouterr().out
+    assert plan.index("Generate") < plan.index("Exchange")
