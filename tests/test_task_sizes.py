@@ -8,8 +8,12 @@ import pytest
 
 from barmill.operators.spreading import TASK_BYTES_SETTING
 from barmill.plans import queries
+from barmill.plans.daily_run import Lake, run_unchecked
+from barmill.plans.snapshots import read_snapshots
 from barmill.session import session_settings
-from tests.tables import bars, rows_of, walk, write_tables
+from barmill.sources.scratch import scratch_folder
+from barmill.sources.tables import load
+from tests.tables import bars, day, rows_of, walk, write_tables
 
 SYMBOLS, DAYS = 200, 30
 
@@ -33,3 +37,12 @@ def assert_spread(spark, data_dir, job):
 
 def test_company_histories_are_spread_by_the_size_of_their_input(spark, data_dir):
     assert_spread(spark, data_dir, queries.build_company_histories)
+
+
+def test_a_daily_run_is_spread_by_the_size_of_its_input(spark, data_dir):
+    def run(spark, data_dir):
+        lake = Lake(spark, scratch_folder(spark, "lake"))
+        run_unchecked(load(spark, data_dir, "daily_bars"), lake, day("2025-01-03"))
+        return read_snapshots(spark, lake.features)
+
+    assert_spread(spark, data_dir, run)
