@@ -10,16 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions.sql import exprs
+from barmill.operators.slices import SEGMENT_ROWS_SETTING
+from barmill.operators.sorted_files import FILE, KEEP_ORDER, sorted_per_file
+from barmill.operators.spreading import bounded_tasks
 from barmill.operators.trades import IS_VALID
+from barmill.session import session_settings
 from barmill.sources.scratch import Workspace
 from barmill.sources.tables import SCHEMAS, small_table
-from barmill.sources.versioned import VersionedTable
+from barmill.sources.versioned import Version, VersionedTable
 
 log = logging.getLogger(__name__)
 
 # Used until a day holds enough trades for their size to outweigh the files' footers.
 _USUAL_BYTES_PER_TRADE = 24
 _MEASURABLE_ROWS = 10_000
+_SORTED_ROWS = 1_000_000
+_ORDER = ("symbol", "traded_at", "trade_id")
 _FILE_PLAN = pa.schema({"trade_date": pa.date32(), "first_file": pa.int32(), "files": pa.int32()})
 
 
@@ -52,7 +58,7 @@ def compact_trades(
         archive.replace(dated.limit(0), F.col("trade_date"))
     base = archive.current()
 
-    with Workspace() as work:
+    with Workspace() as work, bounded_tasks(landed):
         arrived = work.table(dated.distinct(), "arrived")
         known = archive.read([str(row.trade_date) for row in arrived.select("trade_date").distinct().collect()])
         new = work.table(arrived.join(known, "trade_id", "left_anti"), "new-trades")
@@ -63,7 +69,7 @@ def compact_trades(
         before = dict.fromkeys(sorted(gains), DaySize()) | _day_sizes(archive.read(days))
         files = {day: _files_needed(held, gains[day], file_bytes) for day, held in before.items()}
         rows = _dealt_to_files(archive.read(days).unionByName(new), files)
-        archive.replace_partitions(rows, F.col("trade_date"), base, order=("symbol", "traded_at", "trade_id"))
+        _write_sorted(rows, archive, base, files, {day: held.rows + gains[day] for day, held in before.items()})
 
     after = _day_sizes(archive.read(days))
     for day in before:
@@ -84,7 +90,7 @@ def _files_needed(held: DaySize, gained: int, file_bytes: int) -> int:
 
 
 def _dealt_to_files(trades: DataFrame, files: dict[dt.date, int]) -> DataFrame:
-    """One partition per file. Trades are dealt by id, so a busy symbol makes no file larger than the others."""
+    """Add the number of a ``_file``. Trades are dealt by id, so a busy symbol makes no file larger than the others."""
     plan, total = [], 0
     for day, count in files.items():
         plan.append((day, total, count))
@@ -92,4 +98,18 @@ def _dealt_to_files(trades: DataFrame, files: dict[dt.date, int]) -> DataFrame:
     # The plan has one row per date.
     planned = trades.join(F.broadcast(small_table(trades.sparkSession, plan, _FILE_PLAN)), "trade_date")
     file = F.expr("CAST(first_file + pmod(xxhash64(trade_id), files) AS INT)")
-    return planned.repartitionById(total, file).select(*trades.columns)
+    return planned.select(*trades.columns, file.alias(FILE))
+
+
+def _write_sorted(
+    trades: DataFrame, archive: VersionedTable, base: Version, files: dict[dt.date, int], rows: dict[dt.date, int]
+) -> None:
+    """A task sorts the file that it writes, unless that holds too many trades."""
+    limit, total = int(archive.spark.conf.get(SEGMENT_ROWS_SETTING, "0")) or _SORTED_ROWS, sum(files.values())
+    if all(rows[day] <= limit * files[day] for day in files):
+        dealt = trades.repartitionById(total, F.col(FILE)).drop(FILE)
+        archive.replace_partitions(dealt, F.col("trade_date"), base, order=_ORDER)
+        return
+    in_order = sorted_per_file(trades, _ORDER, total, tasks=math.ceil(sum(rows.values()) / limit))
+    with session_settings(archive.spark, KEEP_ORDER):
+        archive.replace_partitions(in_order, F.col("trade_date"), base)

@@ -5,11 +5,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from barmill.operators.spreading import TASK_BYTES_SETTING, bounded_tasks
 from barmill.plans import restatements, snapshots
 from barmill.plans.archive import compact_trades
 from barmill.plans.companies import build_histories
 from barmill.plans.restatements import report_restatements
 from barmill.plans.snapshots import backfill_snapshots
+from barmill.session import session_settings
 from barmill.sources.versioned import VersionedTable
 from tests.tables import arrow_table, at, bars, day, delivered, frame, rows_of, trade, walk
 
@@ -98,3 +100,33 @@ def test_deliveries_are_shuffled_before_they_are_repeated_for_each_snapshot(spar
     backfill_snapshots(frame(spark, "vendor_bars", delivered(bars("AAA", [1.0, 2.0]), "2024-02-01")), folder)
     plan = capsys.readouterr().out
     assert plan.index("Generate") < plan.index("Exchange")
+
+
+def test_a_large_file_is_sorted_by_many_tasks_and_stays_one_file(spark, folder, tiny_segments, monkeypatch, capsys):
+    replace_partitions = VersionedTable.replace_partitions
+
+    def explaining(table, df, *arguments, **options):
+        df.explain()
+        replace_partitions(table, df, *arguments, **options)
+
+    monkeypatch.setattr(VersionedTable, "replace_partitions", explaining)
+    rows = [trade(n, f"2025-01-0{2 + n % 2} 15:{59 - n % 60:02d}", 1.0 + n, f"S{n % 7}") for n in range(600)]
+    rows[0] = (*rows[0][:-1], None)
+    frame(spark, "trades", rows * 2).write.parquet(f"{folder}/landing")
+    archive = VersionedTable(spark, f"{folder}/archive")
+    report = compact_trades(f"{folder}/landing", archive, file_bytes=4000)
+    assert "rangepartitioning" in capsys.readouterr().out
+    assert [(after.rows, after.files) for _, after in report.values()] == [(300, 2)] * 2
+    assert rows_of(archive.read().drop("trade_date")) == rows
+    for file in Path(archive.root).rglob("*.parquet"):
+        table = pq.read_table(file, columns=["symbol", "traded_at", "trade_id"])
+        assert table.equals(table.sort_by([(name, "ascending") for name in table.column_names]))
+
+
+def test_copies_are_merged_in_as_many_tasks_as_the_input_calls_for(spark, folder):
+    spark.range(0, 100_000, numPartitions=1).write.parquet(f"{folder}/ids")
+    ids = spark.read.parquet(f"{folder}/ids")
+    with session_settings(spark, {TASK_BYTES_SETTING: "2000", "spark.sql.adaptive.enabled": "false"}):
+        with bounded_tasks(ids):
+            assert min(ids.rdd.getNumPartitions(), ids.distinct().rdd.getNumPartitions()) > 32
+        assert ids.distinct().rdd.getNumPartitions() <= 8
