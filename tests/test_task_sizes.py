@@ -6,6 +6,7 @@ from urllib.parse import unquote, urlparse
 import pyarrow.parquet as pq
 import pytest
 
+from barmill import add_features
 from barmill.operators.spreading import TASK_BYTES_SETTING
 from barmill.plans import queries
 from barmill.plans.daily_run import Lake, run_unchecked
@@ -46,3 +47,14 @@ def test_a_daily_run_is_spread_by_the_size_of_its_input(spark, data_dir):
         return read_snapshots(spark, lake.features)
 
     assert_spread(spark, data_dir, run)
+
+
+def test_features_are_spread_by_the_size_of_their_input(spark, data_dir):
+    assert_spread(spark, data_dir, queries.build_features)
+
+
+def test_spreading_takes_the_place_of_the_shuffle_of_the_windows(spark, data_dir, capsys):
+    with session_settings(spark, {TASK_BYTES_SETTING: "1000"}):
+        add_features(load(spark, data_dir, "daily_bars")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") == 1
