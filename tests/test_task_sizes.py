@@ -58,3 +58,7 @@ def test_spreading_takes_the_place_of_the_shuffle_of_the_windows(spark, data_dir
         add_features(load(spark, data_dir, "daily_bars")).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") == 1
+
+
+def test_feature_updates_are_spread_by_the_size_of_their_input(spark, data_dir):
+    assert_spread(spark, data_dir, queries.incremental_feature_update)
