@@ -23,6 +23,11 @@ _TASK_BYTES = 4 << 20
 _PLAIN_STEP_FACTOR = 4
 _MEASURED_FILES = 64
 
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
+
 
 def spread(df: DataFrame, keys: Sequence[str], growth: int = 1) -> DataFrame:
     """Deal the rows out by ``keys``, if the files behind them are too large for the tasks they would get anyway.
@@ -31,10 +36,21 @@ def spread(df: DataFrame, keys: Sequence[str], growth: int = 1) -> DataFrame:
     """
     if not keys or df.isStreaming:
         return df
-    spark = df.sparkSession
-    tasks = math.ceil(_stored_bytes(df) * growth / _task_bytes(spark))
-    usual = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(tasks, *map(quote, keys)) if tasks > usual else df
+    tasks = _window_tasks(df, growth)
+    return df.repartition(tasks, *map(quote, keys)) if tasks else df
+
+
+def spread_throughout(df: DataFrame) -> AbstractContextManager[None]:
+    """Within a ``with`` block, size the stages before the windows of ``df`` for its files as well.
+
+    Scans stay small, and no shuffle has fewer partitions than ``spread`` makes. Where the session has too few,
+    copies are thus merged in the very tasks that compute the windows, which also saves a shuffle.
+    """
+    spark, tasks = df.sparkSession, _window_tasks(df)
+    sizes = {_SPLIT_BYTES: str(_PLAIN_STEP_FACTOR * _task_bytes(spark))} if tasks else {}
+    if tasks > int(spark.conf.get(_PARTITIONS)):
+        sizes |= {_PARTITIONS: str(tasks), _COALESCING: "false"}
+    return session_settings(spark, sizes)
 
 
 def bounded_tasks(df: DataFrame) -> AbstractContextManager[None]:
@@ -45,11 +61,23 @@ def bounded_tasks(df: DataFrame) -> AbstractContextManager[None]:
     spark = df.sparkSession
     split = _PLAIN_STEP_FACTOR * _task_bytes(spark)
     tasks = math.ceil(_stored_bytes(df) / split)
-    partitions = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    sizes = {"spark.sql.files.maxPartitionBytes": str(split), "spark.sql.shuffle.partitions": str(partitions)}
+    partitions = max(tasks, int(spark.conf.get(_PARTITIONS)))
+    sizes = {_SPLIT_BYTES: str(split), _PARTITIONS: str(partitions)}
     return session_settings(spark, sizes if tasks > 1 else {})
 
 
+def _window_tasks(df: DataFrame, growth: int = 1) -> int:
+    """The tasks that windows on the files behind ``df`` need; 0 if those that they get anyway will do."""
+    spark = df.sparkSession
+    tasks, partitions = math.ceil(_stored_bytes(df) * growth / _task_bytes(spark)), int(spark.conf.get(_PARTITIONS))
+    if tasks <= min(spark.sparkContext.defaultParallelism, partitions):
+        return 0
+    # Spark drops a repartition that repeats the keys and count of the shuffle before it, and then coalesces that one.
+    while tasks in (partitions, int(spark.conf.get(_INITIAL_PARTITIONS, None) or 0)):
+        tasks += 1
+    return tasks
+
+
 def _task_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_BYTES_SETTING, str(_TASK_BYTES)))
 

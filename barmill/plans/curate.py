@@ -6,6 +6,7 @@ from barmill.operators.bars import complete_bars, distinct_bars
 from barmill.operators.frames import FRAME_ROWS, flatten_frames
 from barmill.operators.indicators import curated_indicators
 from barmill.operators.series import add_indicators
+from barmill.operators.spreading import spread_throughout
 from barmill.sources.raw_files import read_raw_files
 from barmill.sources.versioned import VersionedTable
 
@@ -15,6 +16,12 @@ def curate(raw_bars: DataFrame) -> DataFrame:
     return add_indicators(complete_bars(raw_bars), *curated_indicators())
 
 
+def write_curated(curated: DataFrame, table: VersionedTable) -> VersionedTable:
+    """Replace ``table`` with curated bars, in tasks that all follow the size of the input."""
+    with spread_throughout(curated):
+        return table.replace(curated)
+
+
 def curate_files(spark: SparkSession, raw_path: str, curated_path: str, symbol: str | None = None) -> VersionedTable:
     """Replace the curated table with the curated raw files. If that fails, the former table stays readable.
 
@@ -22,7 +29,7 @@ def curate_files(spark: SparkSession, raw_path: str, curated_path: str, symbol:
     """
     # Completeness is judged per file, or a column that only some files have would drop all the others.
     bars = distinct_bars(read_raw_files(spark, raw_path, symbol, complete_only=True))
-    return VersionedTable(spark, curated_path).replace(add_indicators(bars, *curated_indicators()))
+    return write_curated(add_indicators(bars, *curated_indicators()), VersionedTable(spark, curated_path))
 
 
 def curate_frames(frames: DataFrame, curated_path: str, skipped_path: str) -> VersionedTable:

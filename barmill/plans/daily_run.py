@@ -9,7 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from barmill.functions.sql import exprs
-from barmill.plans.curate import curate
+from barmill.operators.spreading import spread_throughout
+from barmill.plans.curate import curate, write_curated
 from barmill.plans.features import add_features
 from barmill.plans.ingest import ingest_daily
 from barmill.plans.snapshots import publish_features, read_snapshots, write_snapshot
@@ -109,7 +110,7 @@ def _checked_stages(lake: Lake, run_date: dt.date, gates: Gates) -> dict[str, Ca
         publish_features(passed, lake.features, run_date, lake.quality, checkpoint=gates.features, expected=symbols)
 
     return {
-        "curate": lambda: curated.replace(curate(lake.raw.read(run_date).drop("run_date"))),
+        "curate": lambda: write_curated(curate(lake.raw.read(run_date).drop("run_date")), curated),
         "check_curated": check_curated,
         "publish": publish,
     }
@@ -128,9 +129,16 @@ def run_unchecked(
 ) -> list[str]:
     """Curate the bars up to ``run_date`` and publish ``build`` of them without checks, as resumable stages."""
     curated = lake.curated(run_date)
+
+    def publish() -> None:
+        bars = curated.read()
+        features = build(bars)
+        with spread_throughout(bars):
+            write_snapshot(features, lake.features, run_date)
+
     stages = {
-        "curate_unchecked": lambda: curated.replace(curate(raw_bars.where(raw_bars["date"] <= run_date))),
-        "publish_unchecked": lambda: write_snapshot(build(curated.read()), lake.features, run_date),
+        "curate_unchecked": lambda: write_curated(curate(raw_bars.where(raw_bars["date"] <= run_date)), curated),
+        "publish_unchecked": publish,
     }
     return _run_unfinished(lake, run_date, stages, redo)
 

@@ -1,12 +1,15 @@
 """Jobs whose tasks follow the size of the input, with sizes set so low that a few rows count as many."""
 
+import math
+from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import unquote, urlparse
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
 
-from barmill import add_features
+from barmill import add_features, curate
 from barmill.operators.spreading import TASK_BYTES_SETTING
 from barmill.plans import queries
 from barmill.plans.daily_run import Lake, run_unchecked
@@ -17,6 +20,9 @@ from barmill.sources.tables import load
 from tests.tables import bars, day, rows_of, walk, write_tables
 
 SYMBOLS, DAYS = 200, 30
+TASKS = 32
+PARTITIONS = "spark.sql.shuffle.partitions"
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +42,27 @@ def assert_spread(spark, data_dir, job):
     assert max(len(file[stored.columns[0]].unique()) for file in files) < SYMBOLS / 10
 
 
+def small_tasks(data_dir):
+    """The setting under which the daily bars call for exactly ``TASKS`` tasks."""
+    return {TASK_BYTES_SETTING: str(math.ceil(Path(data_dir, "daily_bars.parquet").stat().st_size / TASKS))}
+
+
+@contextmanager
+def counted_tasks(spark):
+    """A list that, after the ``with`` block, holds the number of tasks of each stage that ran in it."""
+    context, group, counts = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    infos = filter(None, map(tracker.getStageInfo, sorted(stages)))
+    counts.extend(info.numCompletedTasks for info in infos if info.numCompletedTasks)
+
+
 def test_company_histories_are_spread_by_the_size_of_their_input(spark, data_dir):
     assert_spread(spark, data_dir, queries.build_company_histories)
 
@@ -62,3 +89,20 @@ def test_spreading_takes_the_place_of_the_shuffle_of_the_windows(spark, data_dir
 
 def test_feature_updates_are_spread_by_the_size_of_their_input(spark, data_dir):
     assert_spread(spark, data_dir, queries.incremental_feature_update)
+
+
+@pytest.mark.parametrize("setting", [PARTITIONS, INITIAL_PARTITIONS])
+def test_windows_keep_their_tasks_where_the_session_has_just_as_many_partitions(spark, data_dir, setting):
+    with session_settings(spark, small_tasks(data_dir) | {setting: str(TASKS)}):
+        assert curate(load(spark, data_dir, "daily_bars")).rdd.getNumPartitions() >= TASKS
+
+
+def test_every_stage_of_a_daily_run_follows_the_size_of_its_input(spark, data_dir, folder):
+    with session_settings(spark, small_tasks(data_dir)):
+        settings = spark.conf.getAll
+        with counted_tasks(spark) as tasks:
+            run_unchecked(load(spark, data_dir, "daily_bars"), Lake(spark, folder), day("2025-01-03"))
+        assert spark.conf.getAll == settings
+    raw_scan, curation, curated_scan, publication = tasks
+    assert min(raw_scan, curated_scan) >= TASKS / 4
+    assert min(curation, publication) >= TASKS
