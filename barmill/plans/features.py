@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from barmill.operators.bars import complete_bars, with_date
 from barmill.operators.indicators import DEFAULT_FEATURES, FeatureSpec, curated_indicators
 from barmill.operators.series import Indicator, Series, add_indicators, bar_series
+from barmill.operators.spreading import spread_throughout
 from barmill.sources.versioned import VersionedTable
 
 
@@ -29,5 +30,6 @@ def features_of_raw_bars(
 
 def write_features(features: DataFrame, path: str) -> VersionedTable:
     """Replace the feature table at ``path``. Within a file, each symbol's rows are in time order."""
-    series = bar_series(features)
-    return VersionedTable(features.sparkSession, path).replace(features.sortWithinPartitions(*series.keys, series.time))
+    series, table = bar_series(features), VersionedTable(features.sparkSession, path)
+    with spread_throughout(features):
+        return table.replace(features.sortWithinPartitions(*series.keys, series.time))

@@ -106,3 +106,14 @@ def test_every_stage_of_a_daily_run_follows_the_size_of_its_input(spark, data_di
     raw_scan, curation, curated_scan, publication = tasks
     assert min(raw_scan, curated_scan) >= TASKS / 4
     assert min(curation, publication) >= TASKS
+
+
+@pytest.mark.parametrize("partitions", [2, TASKS])
+def test_a_feature_build_merges_copies_in_the_tasks_of_its_windows(spark, data_dir, partitions):
+    expected = rows_of(queries.build_features(spark, data_dir))
+    with session_settings(spark, small_tasks(data_dir) | {PARTITIONS: str(partitions)}), counted_tasks(spark) as tasks:
+        stored = queries.build_features(spark, data_dir)
+    assert rows_of(stored) == expected
+    scan, windows = tasks
+    assert scan >= TASKS / 4
+    assert windows >= TASKS
