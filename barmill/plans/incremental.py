@@ -14,6 +14,7 @@ from barmill.operators.continuation import STATE, continue_indicators
 from barmill.operators.indicators import DEFAULT_FEATURES, FeatureSpec, curated_indicators
 from barmill.operators.revisions import as_current_bars, fold_current_bars
 from barmill.operators.series import Series, bar_series
+from barmill.operators.spreading import bounded_tasks, spread_throughout
 from barmill.sources.files import read_text, write_text
 from barmill.sources.versioned import Merge, VersionedTable
 
@@ -53,7 +54,8 @@ class GrowingFeatureTable:
             bars = self._after_tail(bars, tail, series)
         rows = continue_indicators(tail, bars, [*curated_indicators(), *self.spec.indicators()], series)
         partition = F.expr(f"IF({STATE} IS NULL, 'update-{base.number + 1}', '{_TAIL}')")
-        self.table.replace_partitions(rows, partition, base)
+        with spread_throughout(rows):
+            self.table.replace_partitions(rows, partition, base)
 
     def _after_tail(self, bars: DataFrame, tail: DataFrame, series: Series) -> DataFrame:
         time, identity = quote(series.time), [*series.keys, series.time]
@@ -63,9 +65,13 @@ class GrowingFeatureTable:
         else:
             placed = bars.withColumn("_stored_until", ends.scalar())
         earlier = placed.where(f"{time} <= _stored_until").select(*identity)
+        with bounded_tasks(earlier):
+            reaches_back = not earlier.isEmpty()
         # The history is read only if the update reaches back into it.
-        if not earlier.isEmpty():
-            unknown = earlier.join(self.table.read(), identity, "left_anti").first()
+        if reaches_back:
+            unstored = earlier.join(self.table.read(), identity, "left_anti")
+            with bounded_tasks(unstored):
+                unknown = unstored.first()
             if unknown:
                 raise OutOfOrderError(f"later bars are stored, but not {unknown.asDict()}")
         return placed.where(f"_stored_until IS NULL OR {time} > _stored_until").selectExpr(*map(quote, bars.columns))

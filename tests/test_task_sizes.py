@@ -13,10 +13,13 @@ from barmill import add_features, curate
 from barmill.operators.spreading import TASK_BYTES_SETTING
 from barmill.plans import queries
 from barmill.plans.daily_run import Lake, run_unchecked
+from barmill.plans.incremental import GrowingFeatureTable
 from barmill.plans.snapshots import read_snapshots
 from barmill.session import session_settings
 from barmill.sources.scratch import scratch_folder
 from barmill.sources.tables import load
+from barmill.sources.versioned import VersionedTable
+from tests.comparison import assert_same_rows
 from tests.tables import bars, day, rows_of, walk, write_tables
 
 SYMBOLS, DAYS = 200, 30
@@ -117,3 +120,15 @@ def test_a_feature_build_merges_copies_in_the_tasks_of_its_windows(spark, data_d
     scan, windows = tasks
     assert scan >= TASKS / 4
     assert windows >= TASKS
+
+
+def test_a_growing_table_merges_copies_in_the_tasks_of_its_windows_and_equals_a_rebuild(spark, data_dir, folder):
+    source, table = load(spark, data_dir, "daily_bars"), GrowingFeatureTable(VersionedTable(spark, folder))
+    with session_settings(spark, small_tasks(data_dir) | {PARTITIONS: str(TASKS)}), counted_tasks(spark) as tasks:
+        table.update(source.where("date < '2024-12-20'"))
+    scan, windows = tasks
+    assert scan >= TASKS / 4
+    assert windows >= TASKS
+    with session_settings(spark, {TASK_BYTES_SETTING: "100000"}):
+        table.update(source)
+    assert_same_rows(table.read().toArrow(), queries.build_features(spark, data_dir).toArrow(), 1e-10)
