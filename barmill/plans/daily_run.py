Gated runs: reuse what each gate has already computed

Symptom: publish_by_saved_suites built the features twice in each run, and scanned the raw and curated bars again just to list symbols that the first gate had stored.
Evidence: The feature window stage ran four times for two runs. Storing the second gate's results wrote to the whole results folder, so Spark dropped the cached features, which read the first gate's results from there.
Fix: A gate writes only below its own suite's folder, in the same layout, so the cache survives. Later steps take the symbols from the stored results, and run_outcomes reads raw and curated bars only if their counts are used.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1802 -> 1099 s, shuffle 6.70 -> 5.34 GB, spill 0.00 -> 0.00 GB, read 12.33 -> 11.47 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 8655 -> 5294 s, shuffle 33.42 -> 25.25 GB, spill 0.00 -> 0.00 GB, read 74.27 -> 68.99 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1738 -> 1114 s, shuffle 6.70 -> 5.34 GB, spill 0.00 -> 0.00 GB, read 12.33 -> 11.47 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -104,9 +104,9 @@ def _checked_stages(lake: Lake, run_date: dt.date, gates: Gates) -> dict[str, Ca
         lake.quality.check(curated.read(), suite, run_date.isoformat(), expected=lake.raw.read(run_date))
 
     def publish() -> None:
-        results = _gate_results(lake, gates.curated, run_date)
-        tables = curated.read(), lake.raw.read(run_date).select("symbol").distinct()
-        passed, symbols = (lake.quality.without_failed(table, results) for table in tables)
+        judged = _judged_symbols(lake, gates.curated, run_date)
+        passed = lake.quality.without_failed(curated.read(), judged)
+        symbols = judged.groupBy("symbol").agg(*exprs(success="bool_and(success)")).where("success")
         publish_features(passed, lake.features, run_date, lake.quality, checkpoint=gates.features, expected=symbols)
 
     return {
@@ -120,6 +120,15 @@ def _gate_results(lake: Lake, checkpoint: str, run_date: dt.date) -> DataFrame:
     return lake.quality.results(load_checkpoint(lake.quality, checkpoint).suite, run_date.isoformat())
 
 
+def _judged_symbols(lake: Lake, checkpoint: str, run_date: dt.date) -> DataFrame:
+    """Every ``symbol`` that a run landed, with the ``success`` of each rule of the curated gate."""
+    suite = load_checkpoint(lake.quality, checkpoint).suite
+    if lake.quality.reported_verdict(suite, run_date.isoformat()).symbols_checked:
+        return _gate_results(lake, checkpoint, run_date).select("symbol", "success")
+    # A suite without rules stores no results and holds nothing back.
+    return lake.raw.read(run_date).selectExpr("symbol", "true AS success")
+
+
 def run_unchecked(
     raw_bars: DataFrame,
     lake: Lake,
@@ -158,24 +167,31 @@ def _run_unfinished(lake: Lake, run_date: dt.date, stages: Mapping[str, Callable
 
 
 def run_outcomes(lake: Lake, run_date: dt.date, gates: Gates = Gates()) -> DataFrame:
-    """Per symbol, how far it got in a finished daily run, its rows in each zone and its ``last_ema_9``."""
-    zones = [
-        lake.raw.read(run_date).selectExpr("symbol", "true AS in_raw"),
-        lake.curated(run_date).read().selectExpr("symbol", "true AS in_curated"),
-        _gate_results(lake, gates.curated, run_date).selectExpr("symbol", "success"),
+    """Per symbol, how far it got in a finished daily run, its rows in each zone and its ``last_ema_9``.
+
+    Outcomes come from the stored results and the snapshot. Raw and curated bars are read only if their counts are used.
+    """
+    stored = _stacked(
+        _judged_symbols(lake, gates.curated, run_date),
         _gate_results(lake, gates.features, run_date).selectExpr("symbol", "success AS feature_success"),
         read_snapshots(lake.spark, lake.features, run_date).selectExpr("symbol", "date AS published", "ema_9"),
-    ]
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), zones)
+    )
     outcome = """CASE WHEN bool_or(NOT success) THEN 'failed_curated'
                       WHEN bool_or(NOT feature_success) THEN 'failed_features'
                       ELSE 'published' END"""
-    return rows.groupBy("symbol").agg(
-        *exprs(
-            raw_rows="count(in_raw)",
-            curated_rows="count(in_curated)",
-            outcome=outcome,
-            published_rows="count(published)",
-            last_ema_9="max_by(ema_9, published)",
-        )
+    figures = {"outcome": outcome, "published_rows": "count(published)", "last_ema_9": "max_by(ema_9, published)"}
+    # A struct compares null symbols as equal.
+    series = exprs(_series="struct(symbol)")
+    outcomes = stored.groupBy("symbol").agg(*exprs(**figures)).select("*", *series)
+    bars = _stacked(
+        lake.raw.read(run_date).selectExpr("symbol", "true AS in_raw"),
+        lake.curated(run_date).read().selectExpr("symbol", "true AS in_curated"),
     )
+    counts = bars.groupBy(*series).agg(*exprs(raw_rows="count(in_raw)", curated_rows="count(in_curated)"))
+    return outcomes.join(counts, "_series", "left").selectExpr(
+        "symbol", "coalesce(raw_rows, 0) AS raw_rows", "coalesce(curated_rows, 0) AS curated_rows", *figures
+    )
+
+
+def _stacked(*tables: DataFrame) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

@@ -124,10 +124,15 @@ class QualityStore:
         """Replace the stored results of these suites in this run, and return them as stored."""
         if not suites:
             return results
-        keys = F.create_map(*(F.lit(text) for suite in suites for text in (suite, files.safe_name(suite))))
-        labelled = results.withColumns({"suite_key": keys[F.col("suite")], "run_name": F.lit(run_name)})
-        partitions = [_partition(suite, run_name) for suite in suites]
-        folders = replace_listed_partitions(labelled, f"{self.root}/results", partitions)
+        root, labelled = f"{self.root}/results", results.withColumn("run_name", F.lit(run_name))
+        if len(suites) == 1:
+            # A write empties every cache that reads from below its folder, such as that of rows another gate passed.
+            root, partitions = partition_path(root, suite_key=files.safe_name(suites[0])), [{"run_name": run_name}]
+        else:
+            keys = F.create_map(*(F.lit(text) for suite in suites for text in (suite, files.safe_name(suite))))
+            labelled = labelled.withColumn("suite_key", keys[F.col("suite")])
+            partitions = [_partition(suite, run_name) for suite in suites]
+        folders = replace_listed_partitions(labelled, root, partitions)
         return self.spark.read.schema(results.schema).parquet(*folders)
 
     def verdicts(self, results: DataFrame, suites: Sequence[str], run_name: str) -> list[Verdict]:
@@ -142,8 +147,12 @@ class QualityStore:
     def refresh_report(self, *verdicts: Verdict) -> None:
         """Put verdicts into the report, each in place of any earlier one for its suite and run."""
         for verdict in verdicts:
-            folder = partition_path(f"{self.root}/report", **_partition(verdict.suite, verdict.run_name))
-            files.write_text(self.spark, f"{folder}/report.json", json.dumps(asdict(verdict)))
+            path = self._report_file(verdict.suite, verdict.run_name)
+            files.write_text(self.spark, path, json.dumps(asdict(verdict)))
+
+    def reported_verdict(self, suite: str, run_name: str) -> Verdict:
+        """The verdict that the report holds for one run of one suite."""
+        return Verdict(**json.loads(files.read_text(self.spark, self._report_file(suite, run_name))))
 
     def results(self, suite: str, run_name: str) -> DataFrame:
         """The stored results of one run of one suite."""
@@ -156,6 +165,9 @@ class QualityStore:
     def _document(self, kind: str, name: str) -> str:
         return f"{self.root}/{kind}/{files.safe_name(name)}.json"
 
+    def _report_file(self, suite: str, run_name: str) -> str:
+        return partition_path(f"{self.root}/report", **_partition(suite, run_name)) + "/report.json"
+
 
 def _partition(suite: str, run_name: str) -> dict[str, str]:
     return {"suite_key": files.safe_name(suite), "run_name": run_name}

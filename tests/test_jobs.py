@@ -176,6 +176,44 @@ def test_editing_the_saved_suites_changes_what_is_published(lake, deliveries):
     assert snapshots.publish_features(curated, lake.features, RUN, lake.quality).verdict.symbols_failed == 3
 
 
+def test_a_gated_run_computes_its_features_once_and_does_not_go_back_to_the_raw_bars(lake, deliveries, monkeypatch):
+    computed, expected_files = lake.spark.sparkContext.accumulator(0), []
+    publish_passing = snapshots.publish_passing
+
+    def count_rows(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    def counting(features, *arguments):
+        expected_files.extend(arguments[-1].inputFiles())
+        return publish_passing(features.mapInArrow(count_rows, features.schema), *arguments)
+
+    def zones(files):
+        return {file.partition(lake.root)[2].split("/")[1] for file in files}
+
+    monkeypatch.setattr(snapshots, "publish_passing", counting)
+    run_daily(deliveries, lake, RUN)
+    assert computed.value == 31
+    assert zones(expected_files) == {"quality"}
+    outcomes = daily_run.run_outcomes(lake, RUN).select("symbol", "outcome", "published_rows")
+    assert zones(outcomes.inputFiles()) == {"quality", "features"}
+
+
+@pytest.mark.parametrize(
+    ("curated_rules", "without_bars"), [((rules.row_count(1),), "failed_curated"), ((), "failed_features")]
+)
+def test_outcomes_cover_copies_and_symbols_that_are_null_or_wiped_out(spark, lake, curated_rules, without_bars):
+    rows = bars("GOOD", [1.0, 1.0]) * 2 + bars("WIPED", [None]) + bars(None, [1.0, 2.0, 3.0])
+    lake.quality.save_suite(rules.Suite("curated_bars", curated_rules))
+    daily_run.run_on_bars(frame(spark, "daily_bars", rows), lake, RUN)
+    assert rows_of(daily_run.run_outcomes(lake, RUN)) == [
+        (None, 3, 0, without_bars, 0, None),
+        ("GOOD", 4, 2, "published", 2, pytest.approx(1)),
+        ("WIPED", 1, 0, without_bars, 0, None),
+    ]
+
+
 def test_a_half_written_snapshot_is_never_visible(spark, lake):
     def failing_build(curated):
         return curated.selectExpr("*", "IF(date = '2024-01-10', raise_error('disk full'), 0) AS feature")
