Snapshot restatements: let one scan serve both neighbours

Symptom: snapshot_restatements read every snapshot but the first and the last four times.
Evidence: Of 4,620,496 stored rows, the checksums read 7,425,229 and the fetch of the differing months as many again, because a snapshot was scanned once as the newer side and once as the older.
Fix: Snapshots go in turn to the two sides of the same full join, and each scanned bar is labelled with both comparisons that it enters. Each pass now reads a snapshot once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1626 -> 1015 s, shuffle 2.28 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 18.83 -> 12.27 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 5108 -> 5853 s, shuffle 15.90 -> 15.91 GB, spill 0.00 -> 0.00 GB, read 113.22 -> 73.82 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 994 -> 1349 s, shuffle 2.28 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 18.83 -> 12.27 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from barmill.functions.sql import double, exprs, quote
+from barmill.functions.sql import double, exprs, quote, with_exprs
 from barmill.operators.lookups import likely_matches
 from barmill.sources.files import list_names
 from barmill.sources.partitions import partition_path, read_like, replace_listed_partitions
@@ -16,7 +16,8 @@ from barmill.sources.scratch import Workspace, cached
 from barmill.sources.tables import BAR_VALUES
 
 _MEASURED = ("ema_9", "mom_20d")
-_STRETCH = ("run_date", "symbol", "month")
+_BAR = ("run_date", "symbol", "date")
+_STRETCH = ("run_date", "symbol", "_month")
 _REPORT_SCHEMA = (
     "run_date date, symbol string, previous_run_date date, added_bars bigint, removed_bars bigint, "
     "revised_bars bigint, restated_bars bigint, max_ema_9_change double, max_mom_20d_change double"
@@ -60,33 +61,50 @@ def _mapped_run_date(days: Mapping[dt.date, dt.date]) -> Column:
 def _differing_bars(work: Workspace, spark: SparkSession, root: str, previous: Mapping[dt.date, dt.date]) -> DataFrame:
     """Per newer ``run_date``, the bars whose numbers are not the same, as the structs ``old`` and ``new``.
 
+    Snapshots go in turn to the even and the odd side of the join, so one scan of each serves both its neighbours.
     A snapshot mostly repeats the one before, so only the months of a symbol whose checksums differ are shuffled.
     """
 
-    def side(days: Sequence[dt.date], name: str) -> DataFrame:
-        rows = spark.read.option("basePath", root).parquet(*(partition_path(root, run_date=day) for day in days))
-        numbers = [quote(field.name) for field in rows.schema if isinstance(field.dataType, NumericType)]
-        month = F.trunc("date", "month").alias("month")
-        return rows.select("run_date", "symbol", "date", month, F.struct(*numbers).alias(name))
+    def read(days: Sequence[dt.date]) -> DataFrame:
+        return spark.read.option("basePath", root).parquet(*(partition_path(root, run_date=day) for day in days))
+
+    run_dates = sorted({*previous, *previous.values()})
+    even_days, odd_days = run_dates[::2], run_dates[1::2]
+    sides = read(even_days), read(odd_days)
+    numeric = (quote(field.name) for side in sides for field in side.schema if isinstance(field.dataType, NumericType))
+    numbers = list(dict.fromkeys(numeric))
+    even, odd = (_compared_bars(side, numbers, previous) for side in sides)
+    unequal = work.table(_unequal_months(even, odd), "unequal-months")
+    even = likely_matches(even, unequal, _STRETCH).selectExpr(*_BAR, "numbers AS even")
+    odd = likely_matches(odd, unequal, _STRETCH).selectExpr(*_BAR, "numbers AS odd")
+    both = even.join(odd, list(_BAR), "full").where("NOT even <=> odd")
+    odd_is_newer = F.col("run_date").isin(odd_days)
+    return both.select(
+        *_BAR,
+        F.when(odd_is_newer, F.col("even")).otherwise(F.col("odd")).alias("old"),
+        F.when(odd_is_newer, F.col("odd")).otherwise(F.col("even")).alias("new"),
+        _mapped_run_date(previous).alias("previous_run_date"),
+    )
+
 
-    newer = side(list(previous), "new").where(F.col("date") <= _mapped_run_date(previous))
-    older = side(list(previous.values()), "old").where("date <= run_date")
-    older = older.withColumn("run_date", _mapped_run_date({older: newer for newer, older in previous.items()}))
-    unequal = work.table(_unequal_months(newer, older), "unequal-months")
-    newer, older = (likely_matches(rows, unequal, _STRETCH).drop("month") for rows in (newer, older))
-    both = newer.join(older, ["run_date", "symbol", "date"], "full").where("NOT old <=> new")
-    return both.withColumn("previous_run_date", _mapped_run_date(previous))
+def _compared_bars(snapshots: DataFrame, numbers: Sequence[str], previous: Mapping[dt.date, dt.date]) -> DataFrame:
+    """The bars of some snapshots, once for each comparison that they enter, under its newer ``run_date``."""
+    # A hash passes over nulls, and so would miss a value that moved into an empty column beside it.
+    values = ", ".join(f"{name}, {name} IS NULL" for name in numbers)
+    rows = with_exprs(snapshots, {"_month": "trunc(date, 'month')", "_hash": f"xxhash64(date, {values})"})
+    next_run = _mapped_run_date({older: newer for newer, older in previous.items()})
+    rows = rows.withColumn("run_date", F.explode(F.array("run_date", next_run)))
+    compared = rows.where(F.col("date") <= _mapped_run_date(previous))
+    return compared.select(*_BAR, "_month", "_hash", F.struct(*numbers).alias("numbers"))
 
 
-def _unequal_months(newer: DataFrame, older: DataFrame) -> DataFrame:
+def _unequal_months(even: DataFrame, odd: DataFrame) -> DataFrame:
     """The months of a symbol in which the 64-bit hashes of the bars do not add up to the same on both sides."""
 
-    def hashes(rows: DataFrame, name: str, sign: str) -> DataFrame:
-        # A hash passes over nulls, and so would miss a value that moved into an empty column beside it.
-        values = (f"{name}.{field}, {name}.{field} IS NULL" for field in map(quote, rows.schema[name].dataType.names))
-        return rows.selectExpr(*_STRETCH, f"{sign}CAST(xxhash64(date, {', '.join(values)}) AS DECIMAL(20)) AS hash")
+    def hashes(rows: DataFrame, sign: str) -> DataFrame:
+        return rows.selectExpr(*_STRETCH, f"{sign}CAST(_hash AS DECIMAL(20)) AS hash")
 
-    sums = hashes(newer, "new", "+").union(hashes(older, "old", "-")).groupBy(*_STRETCH).agg(*exprs(gap="sum(hash)"))
+    sums = hashes(even, "+").union(hashes(odd, "-")).groupBy(*_STRETCH).agg(*exprs(gap="sum(hash)"))
     return sums.where("gap != 0 OR symbol IS NULL").drop("gap")
 
 

@@ -13,7 +13,7 @@ from barmill.plans.restatements import report_restatements
 from barmill.plans.snapshots import backfill_snapshots
 from barmill.session import session_settings
 from barmill.sources.versioned import VersionedTable
-from tests.tables import arrow_table, at, bars, day, delivered, frame, rows_of, trade, walk
+from tests.tables import arrow_table, at, bar, bars, day, delivered, frame, rows_of, trade, walk
 
 
 def test_changed_values_are_stored_and_a_rerun_replaces_only_its_run_date(spark, folder):
@@ -95,6 +95,52 @@ def test_a_value_that_moves_into_an_empty_column_is_a_change(spark, folder):
     assert rows_of(report_restatements(spark, f"{folder}/features", f"{folder}/report"), "restated_bars") == [(1,)]
 
 
+def write_snapshots(spark, root, snapshot_bars):
+    """Snapshots by run date, with the close standing in for both features."""
+    for run_date, rows in snapshot_bars.items():
+        features = frame(spark, "daily_bars", rows).selectExpr("*", "close AS ema_9", "close AS mom_20d")
+        snapshots.write_snapshot(features, root, day(run_date))
+
+
+def test_one_scan_of_a_snapshot_serves_both_its_neighbours(spark, folder, monkeypatch):
+    scanned, likely_matches = [], restatements.likely_matches
+
+    def listing(rows, *arguments):
+        scanned.extend(rows.inputFiles())
+        return likely_matches(rows, *arguments)
+
+    monkeypatch.setattr(restatements, "likely_matches", listing)
+    root, target = f"{folder}/features", f"{folder}/restatements"
+    write_snapshots(spark, root, {f"2024-02-0{run}": bars("AAA", [float(run)]) for run in range(1, 5)})
+    for first in (None, day("2024-02-03")):
+        scanned.clear()
+        report_restatements(spark, root, target, first)
+        assert len(scanned) == len(set(scanned)) > 0
+        changes = spark.read.parquet(f"{target}/changes").where("column_name = 'ema_9'")
+        expected = [(day(f"2024-02-0{run}"), run - 1, run) for run in range(2, 5)]
+        assert rows_of(changes, "run_date", "old_value", "new_value") == expected
+
+
+def test_restatements_of_null_keys_copies_later_dates_and_an_empty_snapshot(spark, folder):
+    odd = [*bars(None, [1.0]), bar("UNDATED", None, 1.0), bar("AHEAD", day("2024-02-03"), 1.0)]
+    snapshot_bars = {
+        "2024-02-01": odd + bars("TWICE", [1.0]) * 2,
+        "2024-02-02": odd + bars("TWICE", [3.0]) * 2,
+        "2024-02-05": [],
+        "2024-02-06": odd,
+    }
+    write_snapshots(spark, f"{folder}/features", snapshot_bars)
+    report = report_restatements(spark, f"{folder}/features", f"{folder}/restatements")
+    assert rows_of(report, "run_date", "symbol", "added_bars", "removed_bars", "revised_bars", "max_ema_9_change") == [
+        (day("2024-02-02"), None, 1, 1, 0, 0),
+        (day("2024-02-02"), "TWICE", 0, 0, 4, 2),
+        (day("2024-02-05"), None, 0, 1, 0, 0),
+        (day("2024-02-05"), "TWICE", 0, 2, 0, 0),
+        (day("2024-02-06"), None, 1, 0, 0, 0),
+        (day("2024-02-06"), "AHEAD", 1, 0, 0, 0),
+    ]
+
+
 def test_deliveries_are_shuffled_before_they_are_repeated_for_each_snapshot(spark, folder, monkeypatch, capsys):
     monkeypatch.setattr(snapshots, "replace_listed_partitions", lambda features, *_: features.explain())
     backfill_snapshots(frame(spark, "vendor_bars", delivered(bars("AAA", [1.0, 2.0]), "2024-02-01")), folder)
