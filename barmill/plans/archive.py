@@ -15,6 +15,7 @@ from barmill.operators.sorted_files import FILE, KEEP_ORDER, sorted_per_file
 from barmill.operators.spreading import bounded_tasks
 from barmill.operators.trades import IS_VALID
 from barmill.session import session_settings
+from barmill.sources.files import data_file_sizes
 from barmill.sources.scratch import Workspace
 from barmill.sources.tables import SCHEMAS, small_table
 from barmill.sources.versioned import Version, VersionedTable
@@ -59,29 +60,49 @@ def compact_trades(
     base = archive.current()
 
     with Workspace() as work, bounded_tasks(landed):
-        arrived = work.table(dated.distinct(), "arrived")
-        known = archive.read([str(row.trade_date) for row in arrived.select("trade_date").distinct().collect()])
-        new = work.table(arrived.join(known, "trade_id", "left_anti"), "new-trades")
-        gains = dict(new.groupBy("trade_date").count().collect())
+        new, gains = _new_trades(work, dated, archive)
         if not gains:
             return {}
-        days = list(map(str, gains))
-        before = dict.fromkeys(sorted(gains), DaySize()) | _day_sizes(archive.read(days))
+        stored = archive.read(list(map(str, gains)))
+        before = dict.fromkeys(sorted(gains), DaySize()) | _day_sizes(archive, _rows_per_day(stored))
         files = {day: _files_needed(held, gains[day], file_bytes) for day, held in before.items()}
-        rows = _dealt_to_files(archive.read(days).unionByName(new), files)
-        _write_sorted(rows, archive, base, files, {day: held.rows + gains[day] for day, held in before.items()})
+        rows = {day: held.rows + gains[day] for day, held in before.items()}
+        _write_sorted(_dealt_to_files(stored.unionByName(new), files), archive, base, files, rows)
 
-    after = _day_sizes(archive.read(days))
+    after = _day_sizes(archive, rows)
     for day in before:
         log.info("archived %s: %s before, %s after", day, before[day], after[day])
     return {day: (before[day], after[day]) for day in before}
 
 
-def _day_sizes(stored: DataFrame) -> dict[dt.date, DaySize]:
-    per_file = stored.select("trade_date", "_metadata.file_path", "_metadata.file_size")
-    per_file = per_file.groupBy(*per_file.columns).count()
-    days = per_file.groupBy("trade_date").agg(*exprs(rows="sum(count)", files="count(1)", size="sum(file_size)"))
-    return {day: DaySize(*figures) for day, *figures in days.collect()}
+def _new_trades(work: Workspace, landed: DataFrame, archive: VersionedTable) -> tuple[DataFrame, dict[dt.date, int]]:
+    """The landed trades that the archive lacks, stored once each, and their number per day.
+
+    They are counted by a join of ids and days. Whole trades are joined only if some were archived before.
+    """
+    arrived = work.table(landed.distinct(), "arrived")
+    arrivals = _rows_per_day(arrived)
+    archived_days = archive.current().folders.keys() & map(str, arrivals)
+    if not archived_days:
+        return arrived, arrivals
+    new = arrived.join(archive.read(archived_days), "trade_id", "left_anti")
+    # Ids compress so well that coalescing by bytes would put several times as many rows into a task.
+    with session_settings(archive.spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        gains = _rows_per_day(new)
+        if gains == arrivals:
+            return arrived, arrivals
+        return work.table(new.where(F.col("trade_date").isin(list(map(str, gains)))), "new-trades"), gains
+
+
+def _rows_per_day(trades: DataFrame) -> dict[dt.date, int]:
+    return dict(trades.groupBy("trade_date").count().collect())
+
+
+def _day_sizes(archive: VersionedTable, rows: dict[dt.date, int]) -> dict[dt.date, DaySize]:
+    """What the archive now holds of the days whose ``rows`` are known. Their files are listed, not read."""
+    folders = archive.current().folders
+    sizes = {day: data_file_sizes(archive.spark, f"{archive.root}/{folders[str(day)]}") for day in rows}
+    return {day: DaySize(rows[day], len(sizes[day]), sum(sizes[day])) for day in rows}
 
 
 def _files_needed(held: DaySize, gained: int, file_bytes: int) -> int:

@@ -85,6 +85,13 @@ def size_of(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def data_file_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """The bytes of each file in a folder that is not hidden."""
+    system, location = _locate(spark, folder)
+    entries = system.listStatus(location)
+    return [entry.getLen() for entry in entries if not entry.getPath().getName().startswith(("_", "."))]
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme and working folder that Spark would assume, as PyArrow spells it."""
     system, location = _locate(spark, path)

@@ -1,5 +1,6 @@
 """Restatement reports, company histories and the trade archive."""
 
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,13 +8,14 @@ import pytest
 
 from barmill.operators.spreading import TASK_BYTES_SETTING, bounded_tasks
 from barmill.plans import restatements, snapshots
-from barmill.plans.archive import compact_trades
+from barmill.plans.archive import DaySize, compact_trades
 from barmill.plans.companies import build_histories
 from barmill.plans.restatements import report_restatements
 from barmill.plans.snapshots import backfill_snapshots
 from barmill.session import session_settings
 from barmill.sources.versioned import VersionedTable
 from tests.tables import arrow_table, at, bar, bars, day, delivered, frame, rows_of, trade, walk
+from tests.test_task_sizes import counted_tasks
 
 
 def test_changed_values_are_stored_and_a_rerun_replaces_only_its_run_date(spark, folder):
@@ -71,6 +73,37 @@ def test_compaction_rewrites_only_the_days_that_gain_a_trade(spark, folder):
     assert all(table.equals(table.sort_by([("symbol", "ascending"), ("traded_at", "ascending")])) for table in tables)
 
 
+def test_a_new_day_is_neither_copied_twice_nor_read_back_for_the_report(spark, folder):
+    rows = [trade(n, "2025-01-02 15:00", 1.0) for n in range(100)]
+    frame(spark, "trades", rows * 2).write.parquet(f"{folder}/landing")
+    archive = VersionedTable(spark, f"{folder}/archive")
+    with counted_tasks(spark) as stages:
+        report = compact_trades(f"{folder}/landing", archive, file_bytes=1000)
+    # The empty table, the file plan, and two each for merging copies, counting and writing.
+    assert len(stages) <= 8
+    sizes = [file.stat().st_size for file in Path(archive.root).rglob("*.parquet")]
+    assert report == {day("2025-01-02"): (DaySize(), DaySize(100, 3, sum(sizes)))}
+
+
+def test_compaction_of_repeated_ids_null_values_and_invalid_trades(spark, folder):
+    archive = VersionedTable(spark, f"{folder}/archive")
+
+    def compact(night, rows):
+        frame(spark, "trades", rows).write.parquet(f"{folder}/{night}")
+        report = compact_trades(f"{folder}/{night}", archive)
+        return {date.day: (before.rows, after.rows) for date, (before, after) in report.items()}
+
+    without_id, without_venue = trade(None, "2025-01-02 15:00", 1.0), (*trade(1, "2025-01-02 15:00", 1.0)[:-1], None)
+    first = [without_id, without_venue, trade(1, "2025-01-02 15:00", 2.0), trade(2, "2025-01-03 15:00", 1.0)]
+    second = [without_id, trade(3, "2025-01-06 15:00", 1.0)]
+    redated, late = trade(1, "2025-01-06 15:00", 1.0), trade(4, "2025-01-03 16:00", 1.0)
+    assert compact("invalid", [trade(9, "2025-01-02 15:00", 1.0, symbol=None)]) == {}
+    assert compact("first", first * 2) == {2: (0, 3), 3: (0, 1)}
+    assert compact("second", [*first, *second, redated]) == {2: (3, 4), 6: (0, 1)}
+    assert compact("third", [late]) == {3: (1, 2)}
+    assert Counter(rows_of(archive.read().drop("trade_date"))) == Counter([*first, *second, late])
+
+
 def test_only_the_months_that_differ_are_compared_bar_by_bar(spark, folder, monkeypatch):
     compared, likely_matches = [], restatements.likely_matches
 
